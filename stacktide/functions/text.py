@@ -90,6 +90,11 @@ def spelling_key(tool: Column) -> Column:
     return ascii_lower(tool, drop=" -_.")
 
 
+def words(text: Column) -> Column:
+    """The distinct lower-cased runs of letters and digits in a text, in any script."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
 def joined(items: Column | str) -> Column:
     """A list's non-null elements as one text, for flat output."""
     return F.array_join(items, "|")
