@@ -1,5 +1,6 @@
 """Calendar expressions."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def dated_between(first: date, last: date) -> Column:
     return F.col("scraped_date").between(F.lit(first), F.lit(last))
 
 
+def one_of_days(days: Iterable[date], column: str = "scraped_date") -> Column:
+    """Whether a row is dated on one of `days`."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -44,16 +44,19 @@ def decode_base64(content: Column) -> Column:
     """
 
     def decode(symbols: Column) -> Column:
-        digits = F.replace(symbols, F.lit("="))
-        spare = F.octet_length(digits) % 4
-        padded = (spare != 1) & symbols.endswith(F.repeat(F.lit("="), (4 - spare) % 4))
-        return F.when(padded, F.unbase64(digits))
+        def if_padded(data: Column) -> Column:
+            padding = F.repeat(F.lit("="), F.pmod(-F.octet_length(data), F.lit(3)))
+            return F.when(symbols.endswith(padding), data)
 
-    def symbols_of(text: Column) -> Column:
-        is_ascii = F.length(text) == F.octet_length(text)
-        return F.when(is_ascii, F.regexp_replace(text, "[^A-Za-z0-9+/=]+", ""))
+        return let(F.try_to_binary(F.replace(symbols, F.lit("=")), F.lit("base64")), if_padded)
 
-    return let(let(content, symbols_of), decode)
+    def clean_and_decode(text: Column) -> Column:
+        # Nearly all texts are merely wrapped, and the general pattern is ten times slower.
+        unwrapped = let(F.replace(text, F.lit("\n")), decode)
+        scrubbed = let(F.regexp_replace(text, "[^A-Za-z0-9+/=]+", ""), decode)
+        return F.when(F.length(text) == F.octet_length(text), F.coalesce(unwrapped, scrubbed))
+
+    return let(content, clean_and_decode)
 
 
 def decode_utf8(data: Column) -> Column:
@@ -92,7 +95,7 @@ def spelling_key(tool: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The distinct lower-cased runs of letters and digits in a text, in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\p{Alnum}+"), 0))
 
 
 def joined(items: Column | str) -> Column:

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from stacktide.functions.dates import one_of_days
 from stacktide.models.labelers import Labeler
 from stacktide.operators.replies import validate_signals
 from stacktide.operators.signals import fallback_tools
@@ -115,7 +116,7 @@ def load_report(journal: DataFrame) -> DataFrame:
 
 
 def _of_days(snapshots: DataFrame, days: Collection[date]) -> DataFrame:
-    return snapshots.where(F.col("scraped_date").isin(*days))
+    return snapshots.where(one_of_days(days))
 
 
 def _first_fault(snapshots: DataFrame) -> Row | None:

@@ -23,7 +23,9 @@ def refresh(
     return extract(warehouse.snapshots.unchecked(), warehouse, labeler)
 
 
-def refresh_momentum(captures: Captures, warehouse: Warehouse, labeler: Labeler, view: View) -> DataFrame:
+def refresh_momentum(
+    captures: Captures, warehouse: Warehouse, labeler: Labeler, view: View, **scrape_options
+) -> DataFrame:
     """`refresh`, then save the momentum table and return it read back."""
-    refresh(captures, warehouse, labeler)
+    refresh(captures, warehouse, labeler, **scrape_options)
     return publish_momentum(warehouse.store.read(), warehouse.path("dashboard"), view)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stacktide.functions.dates import one_of_days
 from stacktide.operators import store_checks
 from stacktide.operators.catalog import merge_records
 from stacktide.operators.history import momentum_history
@@ -126,5 +127,5 @@ def _renew(table: DayTable, rows: DataFrame, days: Collection[date] | None) -> D
     elif table.exists():
         table.replace_days(rows, days)
     else:
-        table.overwrite(rows.where(F.col(table.partition).isin(*days)))
+        table.overwrite(rows.where(one_of_days(days, table.partition)))
     return table

@@ -1,6 +1,6 @@
 """Cheap stand-ins for the language model, learnt from the labels that it has given so far."""
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ def catalog_terms() -> Column:
 
 
 def category_classifier() -> Classifier:
-    """Naive Bayes over hashed words, which fits in one pass and needs no vocabulary."""
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16)
-    return Classifier(CATEGORIES, {"terms": catalog_terms()}, [hashing, NaiveBayes(smoothing=0.05)])
+    """Logistic regression over hashed words, whose size doesn't grow with the vocabulary."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14)
+    regression = LogisticRegression(regParam=5e-4, standardization=False, maxIter=30, tol=1e-3)
+    return Classifier(CATEGORIES, {"terms": catalog_terms()}, [hashing, regression])
 
 
 def maturity_classifier() -> Classifier:

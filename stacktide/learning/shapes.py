@@ -29,7 +29,10 @@ def trend_shapes(signals: DataFrame, as_of: date, weeks: int = 12, min_mentions:
 def cluster_shapes(shapes: DataFrame, clusters: int = 5) -> DataFrame:
     """Add each shape's k-means `cluster`, and its `distance` to that cluster's mean shape."""
     points = checkpointed(shapes.withColumn("features", array_to_vector("shape")))
-    assigned = assign_clusters(points, clusters)
+    if points.isEmpty():
+        return shapes.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=1e-3, seed=0)
+    assigned = k_means.fit(points).transform(points)
     means = (
         assigned.select("cluster", F.posexplode("shape").alias("week", "share"))
         .groupBy("cluster", "week")
@@ -41,11 +44,3 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5) -> DataFrame:
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     with_means = assigned.join(F.broadcast(means), "cluster")
     return with_means.select(*shapes.columns, "cluster", distance.alias("distance"))
-
-
-def assign_clusters(points: DataFrame, clusters: int, max_passes: int = 30) -> DataFrame:
-    """Add the k-means `cluster` of each row's `features`. The seed is fixed."""
-    if points.isEmpty():
-        return points.withColumn("cluster", F.lit(0))
-    means = KMeans(k=clusters, predictionCol="cluster", maxIter=max_passes, tol=1e-3, seed=0)
-    return means.fit(points).transform(points)

@@ -11,6 +11,7 @@ from stacktide.learning.labels import catalog_terms
 from stacktide.operators.joins import lookup
 from stacktide.operators.layout import spread
 from stacktide.operators.ranking import top, top_per_group
+from stacktide.session import checkpointed
 
 # A term of every repository. Its rules name the commonest tools, for when no word suggests any.
 ANY_TERM = ""
@@ -22,11 +23,11 @@ def fit_tagger(
     catalog: DataFrame, tool_sets: DataFrame, suggestions: int = 3, min_chance: float = 0.05
 ) -> DataFrame:
     """The rules `(term, tool, chance)` learnt from the catalog repositories that have a tool set."""
-    described = catalog.select("repo_name", catalog_terms().alias("terms"))
+    tagged = catalog.join(tool_sets.select("repo_name").distinct(), "repo_name", "left_semi")
+    described = checkpointed(spread(tagged).select("repo_name", catalog_terms().alias("terms")))
     uses = lookup(spread(tool_sets), described, ["repo_name"], ["tool"], "inner")
     holders = (
-        described.join(tool_sets.select("repo_name").distinct(), "repo_name", "left_semi")
-        .select(F.explode("terms").alias("term"))
+        described.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("holders"))
     )

@@ -1,63 +1,52 @@
 """Finds themes finer than the categories in what is written about repositories."""
 
-import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacktide.functions.scores import commonest, recency_counts, totals
 from stacktide.functions.text import words
-from stacktide.learning.shapes import assign_clusters
 from stacktide.operators.joins import lookup
 from stacktide.operators.layout import spread
 from stacktide.operators.momentum import with_momentum_score
 from stacktide.operators.ranking import top_per_group
 from stacktide.schemas import CATEGORIES
-from stacktide.session import checkpointed, staged
+from stacktide.session import checkpointed
 
 
 def discover_themes(
-    signals: DataFrame,
-    records: DataFrame,
-    as_of: date,
-    themes: int = 28,
-    vocabulary_size: int = 2000,
-    keywords: int = 5,
+    signals: DataFrame, records: DataFrame, as_of: date, max_themes: int = 100, related: int = 3
 ) -> DataFrame:
-    """One row per theme: its `keywords`, commonest category, repositories and momentum.
+    """One row per theme: its `related` words, commonest category, repositories and momentum.
 
-    A repository is described by the topical words of all its use cases, descriptions and README
-    snippets, and k-means groups those descriptions. Repositories without any topical word make up
-    a last row with a null `theme`. Momentum counts signals.
+    A theme is named by a topical word, and each repository joins the one that stands out most in
+    its use cases, descriptions and README snippets, by TF-IDF. Repositories without a topical word
+    make up a row with a null `theme`. Momentum counts the signals of a theme's repositories.
     """
-    repos = staged(_repo_activity(signals, as_of), "theme-repos")
-    terms = staged(_repo_terms(signals, records), "theme-terms")
-    weights = _topical_terms(terms, repos, vocabulary_size)
-    bags = (
-        terms.where(F.col("term").isin(*weights))
-        .groupBy("repo_name")
-        .agg(F.collect_list("term").alias("terms"))
+    repos = checkpointed(_repo_activity(signals, as_of))
+    terms = checkpointed(_repo_terms(signals, records))
+    vocabulary = F.broadcast(_topical_terms(terms, repos).limit(max_themes))
+    topical = checkpointed(terms.join(vocabulary, "term"))
+    salience = F.col("texts") * F.col("rarity")
+    members = top_per_group(topical, ["repo_name"], [salience.desc(), "term"], 1).selectExpr(
+        "repo_name", "term AS theme"
     )
-    clustered = assign_clusters(checkpointed(_unit_vectors(bags, weights)), themes, max_passes=15)
-    members = clustered.select("repo_name", "terms", F.col("cluster").alias("theme"))
-    term_counts = members.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
-    names = (
-        top_per_group(term_counts, ["theme"], [F.desc("count"), "term"], keywords)
+    companions = topical.join(members, "repo_name").where("term != theme").groupBy("theme", "term").count()
+    related_words = (
+        top_per_group(companions, ["theme"], [F.desc("count"), "term"], related)
         .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("keywords"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("related"))
     )
     activity = (
         members.join(repos, "repo_name", "full")
-        .fillna(0, ["last_7d", "last_30d"])
+        .fillna(0)
         .groupBy("theme", "category")
         .agg(F.count("*").alias("repos"), *totals("last_7d", "last_30d"))
         .groupBy("theme")
         .agg(commonest("category", "repos").alias("category"), *totals("repos", "last_7d", "last_30d"))
     )
-    scored = with_momentum_score(names.join(activity, "theme", "right"))
+    scored = with_momentum_score(related_words.join(activity, "theme", "right"))
     return scored.withColumn("rising", F.col("momentum_score") > 1)
 
 
@@ -73,52 +62,40 @@ def _repo_activity(signals: DataFrame, as_of: date) -> DataFrame:
 
 
 def _repo_terms(signals: DataFrame, records: DataFrame) -> DataFrame:
+    """For each repository and word, the number of its distinct `texts` that hold the word."""
     texts = signals.selectExpr("repo_name", "use_case AS text").union(
         records.select("repo_name", F.explode(F.array("description", "readme_snippet")))
     )
-    distinct_texts = spread(texts.where(F.col("repo_name") != "").distinct())
-    return distinct_texts.select("repo_name", F.explode(words(F.col("text"))).alias("term")).distinct()
+    return (
+        spread(texts.where(F.col("repo_name") != "").distinct())
+        .select("repo_name", F.explode(words(F.col("text"))).alias("term"))
+        .groupBy("repo_name", "term")
+        .agg(F.count("*").alias("texts"))
+    )
 
 
 def _topical_terms(
-    terms: DataFrame, repos: DataFrame, size: int, min_repos: int = 5, min_lift: float = 1.5
-) -> dict[str, float]:
-    """The `size` commonest words that lean toward some category, with their inverse frequency.
+    terms: DataFrame, repos: DataFrame, min_repos: int = 3, min_excess: float = 0.25
+) -> DataFrame:
+    """The words that lean toward some category, commonest first, with their `rarity`.
 
-    Filler words are spread over the categories like the repositories themselves, so they drop out
-    without a stop list, in any language.
+    A word leans if a category's share of its repositories exceeds that category's share of all by
+    `min_excess`. Filler words don't, so no stop list is needed in any language.
     """
     labelled = repos.select("repo_name", "category").dropna()
-    sizes = dict(labelled.groupBy("category").count().collect())
-    total = sum(sizes.values())
-    base_share = F.coalesce(
-        *[F.when(F.col("category") == name, sizes.get(name, 0) / (total or 1)) for name in CATEGORIES]
+    # One row for each of the known categories.
+    sizes = labelled.groupBy("category").count().selectExpr(
+        "category", "count AS category_repos", "sum(count) OVER () AS all_repos"
     )
-    expected = F.col("holders") * base_share
-    leans = (F.col("count") >= expected * min_lift) & (F.col("count") - expected >= F.col("holders") / 4)
-    topical = (
+    excess = F.expr("count / holders - category_repos / all_repos")
+    return (
         lookup(terms, labelled, ["repo_name"], ["term"], "inner")
         .groupBy("term", "category")
         .count()
         .withColumn("holders", F.sum("count").over(Window.partitionBy("term")))
-        .where(leans & (F.col("count") >= min_repos) & F.col("term").rlike(r"\p{L}"))
-        .select("term", "holders")
+        .join(F.broadcast(sizes), "category")
+        .where((F.col("count") >= min_repos) & (excess >= min_excess) & F.col("term").rlike(r"\p{L}"))
+        .selectExpr("term", "ln(1 + all_repos / holders) AS rarity")
         .distinct()
+        .orderBy("rarity", "term")
     )
-    commonest_terms = topical.orderBy(F.desc("holders"), "term").take(size)
-    return {term: math.log(1 + total / holders) for term, holders in commonest_terms}
-
-
-def _unit_vectors(bags: DataFrame, weights: dict[str, float]) -> DataFrame:
-    # A vocabulary may not be empty; the empty word never occurs.
-    weights = weights or {"": 1.0}
-    steps = [
-        CountVectorizerModel.from_vocabulary(list(weights), "terms", "present"),
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"
-        ),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    for step in steps:
-        bags = step.transform(bags)
-    return bags.drop("present", "weighted")

@@ -56,7 +56,7 @@ class Network:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, slice_links: int = SLICE_LINKS
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, slice_links: int = SLICE_LINKS
 ) -> DataFrame:
     """Each node's `degree` and weighted PageRank `rank`, within the relative error `tolerance`.
 
@@ -68,24 +68,21 @@ def pagerank(
     restart = (1 - damping) / max(node_count, 1)
     guess = restart + damping * F.col("strength") / total
     state = network.nodes.withColumns({"rank": guess, "next": guess})
+    plain = restart + damping * F.sum(F.col("next") * F.col("weight") / F.col("strength"))
+    previous = _own("rank")
+    carried = [
+        *[_own(column).alias(column) for column in ("degree", "strength", "slices")],
+        _own("next").alias("rank"),
+        F.abs(plain - _own("next")).alias("residual"),
+    ]
     boost = 1.0
     for step in count(1):
-        inflow = F.sum(F.col("next") * F.col("weight") / F.col("strength"))
-        plain = restart + damping * inflow
-        state = (
-            network.send(state)
-            .groupBy("node")
-            .agg(
-                *[_own(column).alias(column) for column in ("degree", "strength", "slices")],
-                _own("next").alias("rank"),
-                (boost * plain + (1 - boost) * _own("rank")).alias("next"),
-                F.abs(plain - _own("next")).alias("residual"),
-            )
-        )
+        extrapolated = boost * plain + (1 - boost) * previous
+        state = network.send(state).groupBy("node").agg(*carried, extrapolated.alias("next"))
         boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
         if step % STEPS_PER_CHECKPOINT == 0:
             state = checkpointed(state)
-            if _rank_error(state, damping, restart) <= tolerance:
+            if _rank_error(state, damping, restart) <= tolerance / (1 + tolerance):
                 return state.select("node", "degree", "rank")
 
 
@@ -150,7 +147,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _rank_error(state: DataFrame, damping: float, restart: float) -> float:
-    """An upper bound on every rank's relative error.
+    """An upper bound on every rank's error, relative to that rank.
 
     The ranks are the restart shares spread through the graph, and their errors are the residuals
     spread in the same way. Residuals can be compared with the restart share, or with the nodes'

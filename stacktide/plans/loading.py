@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +92,8 @@ def extract_until_bad_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a strict load gets: each pending day's outcome and stored rows."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
     load = extract(_current(spark, data_dir), warehouse, labeler_for(spark, data_dir), strict=True)
-    outcomes = spark.createDataFrame(
-        [(day, load.outcome(day)) for day in load.pending], "scraped_date date, outcome string"
-    )
+    columns = {"scraped_date": load.pending, "outcome": [load.outcome(day) for day in load.pending]}
+    outcomes = spark.createDataFrame(pa.table(columns), "scraped_date date, outcome string")
     stored = warehouse.store.read(load.pending).groupBy("scraped_date").count()
     return join_days(outcomes, stored, "left").select(
         "scraped_date", "outcome", F.zeroifnull("count").alias("stored_rows")

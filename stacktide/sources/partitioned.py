@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stacktide.functions.dates import one_of_days
 from stacktide.operators.layout import cluster_by
 from stacktide.session import cached
 from stacktide.sources import paths
@@ -35,14 +36,16 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or just some partitions. What doesn't exist yet reads as empty."""
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if paths.exists(self.spark, folder)]
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = self._folders(partitions)
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         if partitions is not None:
             reader = reader.option("basePath", self.path)
-        return reader.load(folders).select(*self.schema.names)
+        return reader.load(folders).selectExpr(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall into, in order."""
@@ -71,7 +74,7 @@ class PartitionedTable:
         if not self.exists():
             self.overwrite(rows)
             return
-        with cached(rows.select(*self.schema.names)) as rows:
+        with cached(rows.selectExpr(*self.schema.names)) as rows:
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
             stored = self.read(self.partitions_of(rows)).alias("old")
             replaced = rows.select(*keys).distinct().alias("new")
@@ -80,11 +83,14 @@ class PartitionedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _folder(self, value) -> str:
-        return f"{self.path}/{self.partition}={value}"
+    def _folders(self, partitions: Collection) -> list[str]:
+        names = [f"{self.partition}={value}" for value in partitions]
+        return paths.existing(self.spark, self.path, names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.selectExpr(
+            *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
+        )
         clustered = cluster_by(self._with_partition(typed), self.partition)
         writer = clustered.write.format(self.file_format).partitionBy(self.partition)
         return writer.option("ignoreNullFields", "false")
@@ -113,7 +119,7 @@ class DayTable(PartitionedTable):
 
         A day without new rows is cleared. Rows of other days are ignored.
         """
-        with cached(rows.where(F.col(self.partition).isin(*days))) as rows:
+        with cached(rows.where(one_of_days(days, self.partition))) as rows:
             counts = dict(rows.groupBy(self.partition).count().collect())
             self.overwrite(rows)
         self.clear_days(set(days) - set(counts))
@@ -121,10 +127,9 @@ class DayTable(PartitionedTable):
 
     def clear_days(self, days: Collection[date]) -> None:
         """Overwrite `days` with no rows, which `overwrite` can't express."""
-        for folder in map(self._folder, days):
-            if paths.exists(self.spark, folder):
-                nothing = self.read([]).drop(self.partition)
-                nothing.write.format(self.file_format).mode("overwrite").save(folder)
+        for folder in self._folders(days):
+            nothing = self.read([]).drop(self.partition)
+            nothing.write.format(self.file_format).mode("overwrite").save(folder)
 
 
 class KeyedTable(PartitionedTable):

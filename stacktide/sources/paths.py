@@ -1,5 +1,7 @@
 """Questions about paths on any file system that Spark can read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those `names` that exist in `folder`."""
+    file_system, location = _locate(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of folders from the top of the file system down to `path`."""
     file_system, location = _locate(spark, path)
