@@ -32,15 +32,12 @@ class Network:
             F.ceil(F.count("*") / slice_links).alias("slices"),
         )
         self.nodes = checkpointed(nodes)
-        targets = F.collect_list(F.struct("other", "weight"))
-        itself = F.struct(F.col("node").alias("other"), F.lit(None).cast("bigint").alias("weight"))
-        self._lists = staged(
-            lookup(self.links, self.nodes, ["node"], ["other"])
-            .withColumn("slice", F.pmod(F.xxhash64("other"), "slices"))
-            .groupBy("node", "slice")
-            .agg(F.when(F.col("slice") == 0, F.array_append(targets, itself)).otherwise(targets).alias("targets")),
-            "adjacency",
+        sliced = lookup(self.links, self.nodes, ["node"], ["other"]).selectExpr(
+            "node", "pmod(xxhash64(other), slices) AS slice", "other", "weight"
         )
+        to_itself = self.nodes.selectExpr("node", "0", "node AS other", "NULL")
+        targets = F.collect_list(F.struct("other", "weight")).alias("targets")
+        self._lists = staged(sliced.union(to_itself).groupBy("node", "slice").agg(targets), "adjacency")
 
     def send(self, state: DataFrame) -> DataFrame:
         """Each node's state as received by every neighbour, which becomes `node`, with the `weight`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stacktide.defaults import SNIPPET_CHARS
 from stacktide.functions import strict_json
-from stacktide.functions.binding import once
+from stacktide.functions.binding import let, once
 from stacktide.functions.text import decode_base64, decode_utf8
 from stacktide.operators.captures import CAPTURE_VERSION, RATE_LIMIT_STATUSES, lookup_succeeded
 from stacktide.operators.joins import lookup
@@ -20,12 +20,12 @@ from stacktide.schemas import REPO_DAY_KEY
 
 def decode_topics(payloads: DataFrame) -> DataFrame:
     """Payloads with `names` in place of status and body; null unless it is a list of strings."""
-    return _decoded(payloads, "names", strict_json.as_string_list(_body_member("names")))
+    return _decoded(payloads, "names", let(_body_member("names"), strict_json.as_string_list))
 
 
 def decode_readmes(payloads: DataFrame, chars: int = SNIPPET_CHARS) -> DataFrame:
     """Payloads with `readme_snippet` in place of status and body; empty if anything is wrong."""
-    text = decode_utf8(decode_base64(strict_json.as_string(_body_member("content"))))
+    text = decode_utf8(decode_base64(let(_body_member("content"), strict_json.as_string)))
     return _decoded(payloads, "readme_snippet", F.coalesce(F.substring(text, 1, chars), F.lit("")))
 
 

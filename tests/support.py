@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stacktide.schemas import TABLES
+from stacktide.sources.partitioned import DayTable
 
 TODAY = date(2024, 4, 29)
 
@@ -21,6 +23,18 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def days_ago(days: int) -> date:
     return TODAY - timedelta(days)
 
@@ -50,6 +64,15 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def files_of(table: DayTable, day: date) -> set[str]:
+    """The names of the data files that hold one day of a table."""
+    return {file.name for file in Path(table.path, f"{table.partition}={day}").glob("part-*")}
+
+
+def dicts(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The chosen columns, or all, as sorted tuples with nulls first."""
     return sorted(map(tuple, rows.select(*columns or rows.columns).collect()), key=_sort_key)
