@@ -1,10 +1,12 @@
 """Reads the repository cards of a trending page.
 
-Spark has no HTML functions, so this one step runs in Python, over Arrow batches. It only picks
-the raw texts; cleaning them is left to column expressions.
+Spark has no HTML functions, so this one step runs in Python, over Arrow batches. It only picks the
+raw texts; cleaning them is left to column expressions. Reading pages is the scrape job's main cost,
+and splitting them with one pattern is several times faster than `html.parser`.
 """
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,93 +20,73 @@ LANGUAGE_ITEMPROP = "programmingLanguage"
 STARS_TODAY_CLASSES = {"d-inline-block", "float-sm-right"}
 STARS_TOTAL_HREF_END = "/stargazers"
 
-# HTML elements that have no end tag, and those whose content is no text of the page.
+# The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CODE_TAGS = ("script", "style")
-
-
-class CardReader(HTMLParser):
-    """Gathers, for the first `limit` cards of a page, the first match of each field."""
-
-    def __init__(self, limit: int):
-        super().__init__()
-        self.limit = limit
-        self.cards: list[dict] = []
-        self.path: list[str] = []
-        # Cards and fields whose element is still open, with that element's depth in `path`.
-        self.open_cards: list[tuple[int, dict]] = []
-        self.open_fields: list[tuple[int, dict, str]] = []
-        self.text_node = ""
-
-    def handle_starttag(self, tag, attrs):
-        self.end_text_node()
-        depth = len(self.path)
-        attributes = {name: value or "" for name, value in reversed(attrs)}
-        for card_depth, card in self.open_cards:
-            for field in self.fields_of(tag, attributes, card_depth):
-                if field not in card:
-                    card[field] = ""
-                    self.open_fields.append((depth, card, field))
-                    if field == "title":
-                        card["href"] = attributes.get("href")
-        is_card = tag == "article" and CARD_CLASS in attributes.get("class", "").split()
-        if is_card and len(self.cards) < self.limit:
-            self.cards.append({})
-            self.open_cards.append((depth, self.cards[-1]))
-        self.path.append(tag)
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def fields_of(self, tag: str, attributes: dict, card_depth: int):
-        if tag == "a":
-            if "h2" in self.path[card_depth:]:
-                yield "title"
-            if attributes.get("href", "").endswith(STARS_TOTAL_HREF_END):
-                yield "stars_total"
-        elif tag == "p":
-            yield "description"
-        elif tag == "span" and STARS_TODAY_CLASSES.issubset(attributes.get("class", "").split()):
-            yield "stars_today"
-        if attributes.get("itemprop") == LANGUAGE_ITEMPROP:
-            yield "language"
-
-    def handle_endtag(self, tag):
-        self.end_text_node()
-        if tag not in self.path:
-            return
-        while self.path.pop() != tag:
-            pass
-        for still_open in (self.open_fields, self.open_cards):
-            while still_open and still_open[-1][0] >= len(self.path):
-                still_open.pop()
-
-    def handle_data(self, data):
-        if self.open_fields and self.path[-1] not in CODE_TAGS:
-            self.text_node += data
-
-    def handle_comment(self, data):
-        self.end_text_node()
-
-    def end_text_node(self):
-        if self.text_node:
-            for _, card, field in self.open_fields:
-                card[field] += self.text_node.strip()
-            self.text_node = ""
-
-
-def read_cards(page: str | None, limit: int) -> list[dict]:
+
+# Every alternative also ends at the end of the page, so broken markup is scanned only once.
+MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)[\s/>].*?(?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+
+class Page:
+    """A page as a numbered sequence of tags. Comments and scripts count as tags without a name."""
+
+    def __init__(self, html: str):
+        pieces = MARKUP.split(html)
+        self.names = [name and name.lower() for name in pieces[2::4]]
+        self.raw_attributes = pieces[3::4]
+        self.texts_after = pieces[4::4]
+
+    def attribute(self, tag: int, wanted: str) -> str:
+        """The first value of an attribute; empty if the tag has none."""
+        raw = self.raw_attributes[tag]
+        if raw and wanted in raw.lower():
+            for name, *value in ATTRIBUTE.findall(raw):
+                if name.lower() == wanted:
+                    return unescape("".join(value))
+        return ""
+
+    def end(self, tag: int, bound: int) -> int:
+        """The tag that ends the element which `tag` starts, or `bound` if none before it does."""
+        name = self.names[tag]
+        if name in VOID_TAGS:
+            return tag
+        closing, depth = f"/{name}", 0
+        for other in range(tag, bound):
+            if self.names[other] == name:
+                depth += not SELF_CLOSING.search(self.raw_attributes[other][-2:])
+            elif self.names[other] == closing:
+                depth -= 1
+            if depth == 0:
+                return other
+        return bound
+
+    def text(self, tag: int, bound: int) -> str:
+        """An element's text nodes, each stripped, joined by nothing."""
+        nodes = self.texts_after[tag : self.end(tag, bound)]
+        return "".join([unescape(node).strip() for node in nodes if node])
+
+
+def read_cards(html: str | None, limit: int) -> list[dict]:
     """The raw fields of a page's first `limit` cards. An unreadable page has none."""
-    reader = CardReader(limit)
+    page = Page(html or "")
+    articles = [tag for tag, name in enumerate(page.names) if name == "article"]
     try:
-        reader.feed(page or "")
-        reader.close()
-    except (AssertionError, ValueError):
+        starts = [tag for tag in articles if CARD_CLASS in page.attribute(tag, "class").split()]
+        return [_read_card(page, start) for start in starts[:limit]]
+    except ValueError:
+        # A numeric entity with thousands of digits can't be decoded.
         return []
-    reader.end_text_node()
-    return reader.cards
 
 
-def cards(page: Column, limit: int) -> Column:
+def cards(html: Column, limit: int) -> Column:
     """`read_cards` over a column of pages: an array of structs with `CARD_FIELDS`."""
     fields = ", ".join(f"{field} string" for field in CARD_FIELDS)
 
@@ -113,4 +95,32 @@ def cards(page: Column, limit: int) -> Column:
         card = pa.struct([(field, pa.string()) for field in CARD_FIELDS])
         return pa.array([read_cards(page.as_py(), limit) for page in pages], pa.list_(card))
 
-    return read_pages(page)
+    return read_pages(html)
+
+
+def _read_card(page: Page, start: int) -> dict:
+    """The text of each field's first match within a card."""
+    end = page.end(start, len(page.names))
+    matches = {}
+    heading_end = start
+    for tag in range(start + 1, end):
+        name = page.names[tag]
+        if name is None or name[0] == "/":
+            continue
+        if name == "h2" and tag >= heading_end:
+            heading_end = page.end(tag, end)
+        elif name == "p":
+            matches.setdefault("description", tag)
+        elif name == "span" and STARS_TODAY_CLASSES.issubset(page.attribute(tag, "class").split()):
+            matches.setdefault("stars_today", tag)
+        elif name == "a":
+            if tag < heading_end:
+                matches.setdefault("title", tag)
+            if page.attribute(tag, "href").endswith(STARS_TOTAL_HREF_END):
+                matches.setdefault("stars_total", tag)
+        if page.attribute(tag, "itemprop") == LANGUAGE_ITEMPROP:
+            matches.setdefault("language", tag)
+    card = {field: page.text(tag, end) for field, tag in matches.items()}
+    if "title" in matches:
+        card["href"] = page.attribute(matches["title"], "href")
+    return card

@@ -24,7 +24,9 @@ def parse_count(text: Column, sql_type: str = "bigint") -> Column:
     number = F.regexp_extract(plain, WRITTEN_COUNT, 1).try_cast("double")
     suffix = F.regexp_extract(plain, WRITTEN_COUNT, 2)
     factor = F.when(suffix.isin("k", "K"), 1e3).when(suffix.isin("m", "M"), 1e6).otherwise(1.0)
-    return F.coalesce((number * factor).try_cast(sql_type), F.lit(0))
+    # The double 2^63 is the one overflowing value that a cast lets through.
+    count = F.nullif(number * factor, F.lit(2.0**63)).try_cast(sql_type)
+    return F.zeroifnull(count)
 
 
 def clean_repo_name(text: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stacktide.defaults import SITE_URL, SNIPPET_CHARS
 from stacktide.operators.captures import latest_captures, listing_entries, source_fallback
 from stacktide.operators.lookups import attach_readmes, attach_topics
+from stacktide.schemas import LISTING_KEY
 from stacktide.session import staged
 from stacktide.sources.snapshot_archive import SnapshotArchive
 from stacktide.sources.tables import read_table
@@ -25,10 +26,13 @@ class Captures(NamedTuple):
         return cls(*[read_table(spark, data_dir, name) for name in cls._fields])
 
 
-def build_snapshots(listings: DataFrame, captures: Captures, chars: int = SNIPPET_CHARS) -> DataFrame:
-    """The entries of `listings`, completed with their topics and README snippets."""
-    with_topics = attach_topics(listing_entries(listings), captures.topic_payloads)
-    return attach_readmes(with_topics, captures.readme_payloads, chars)
+def build_snapshots(
+    captures: Captures, limit: int | None = None, chars: int = SNIPPET_CHARS, site_url: str = SITE_URL
+) -> DataFrame:
+    """The entries of every captured listing, completed with their topics and README snippets."""
+    parsed = latest_captures(captures.trending_pages, captures.search_results, limit, site_url)
+    entries = staged(listing_entries(source_fallback(parsed)), "entries")
+    return attach_readmes(attach_topics(entries, captures.topic_payloads), captures.readme_payloads, chars)
 
 
 def scrape(
@@ -42,6 +46,5 @@ def scrape(
 
     A listing whose captures give no rows clears its earlier snapshot. Other listings stay.
     """
-    parsed = latest_captures(captures.trending_pages, captures.search_results, limit, site_url)
-    listings = staged(source_fallback(parsed), "listings")
-    archive.save(build_snapshots(listings, captures, chars), covered=listings)
+    covered = captures.trending_pages.unionByName(captures.search_results).select(*LISTING_KEY)
+    archive.save(build_snapshots(captures, limit, chars, site_url), covered)

@@ -1,5 +1,6 @@
 """Fitting, saving and applying a classifier with a fixed list of classes."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,8 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stacktide.operators.layout import spread
 from stacktide.session import checkpointed
 
+MIN_TASK_EXAMPLES = 20_000
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -20,26 +24,34 @@ class Classifier:
     stages: Sequence[Transformer | Estimator]
 
     def fit(self, examples: DataFrame, target: str, path: str) -> None:
-        """Learn to predict the column `target`, and save the model at `path`.
+        """Learn to predict the column `target` of rows about repositories, and save the model at `path`.
 
         One blank example of each class acts as a prior, so a class without examples keeps its
         number and a small chance.
         """
         classes = F.lit(list(self.classes))
         prior = examples.sparkSession.range(0, 1, 1, 1).select(F.explode(classes).alias(target))
-        rows = examples.unionByName(prior, allowMissingColumns=True).select(
+        rows = spread(examples).unionByName(prior, allowMissingColumns=True).select(
+            "repo_name",
             (F.array_position(classes, F.col(target)) - 1).alias(
                 "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
             ),
             *[value.alias(name) for name, value in self.inputs.items()],
         )
-        Pipeline(stages=list(self.stages)).fit(checkpointed(rows)).save(path)
+        Pipeline(stages=list(self.stages)).fit(_in_fixed_order(checkpointed(rows))).save(path)
 
     def predict(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the `predicted` class and the `chances` of all classes, by the model saved at `path`."""
-        scored = PipelineModel.load(path).transform(rows.withColumns(self.inputs))
+        scored = PipelineModel.load(path).transform(spread(rows).withColumns(self.inputs))
         return scored.select(
             *rows.columns,
             F.lit(list(self.classes))[F.col("prediction").cast("int")].alias("predicted"),
             vector_to_array("probability").alias("chances"),
         )
+
+
+def _in_fixed_order(examples: DataFrame) -> DataFrame:
+    """Examples laid out by their content alone, so that equal examples give an equal model."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(examples.count() / MIN_TASK_EXAMPLES))
+    return examples.repartition(tasks, "repo_name").sortWithinPartitions(*examples.columns)

@@ -4,13 +4,13 @@ There are too many tools for one class each, so the model is a table of rules: h
 repository with some word is to use some tool.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.learning.labels import catalog_terms
 from stacktide.operators.joins import lookup
 from stacktide.operators.layout import spread
-from stacktide.operators.ranking import top, top_per_group
+from stacktide.operators.ranking import top_per_group
 from stacktide.session import checkpointed
 
 # A term of every repository. Its rules name the commonest tools, for when no word suggests any.
@@ -19,35 +19,36 @@ ANY_TERM = ""
 DOUBT = 3
 
 
-def fit_tagger(
-    catalog: DataFrame, tool_sets: DataFrame, suggestions: int = 3, min_chance: float = 0.05
-) -> DataFrame:
-    """The rules `(term, tool, chance)` learnt from the catalog repositories that have a tool set."""
-    tagged = catalog.join(tool_sets.select("repo_name").distinct(), "repo_name", "left_semi")
-    described = checkpointed(spread(tagged).select("repo_name", catalog_terms().alias("terms")))
+def fit_tagger(catalog: DataFrame, tool_sets: DataFrame, suggestions: int = 3) -> DataFrame:
+    """The rules `(term, tool, chance)` learnt from the catalog repositories that have a tool set.
+
+    A tool is scored by its best rule, so only a term's best `suggestions` rules can ever decide a
+    suggestion, and the others needn't be kept.
+    """
+    tagged = spread(catalog).join(tool_sets.select("repo_name").distinct(), "repo_name", "left_semi")
+    described = checkpointed(tagged.select("repo_name", _terms().alias("terms")))
+    term = F.explode("terms").alias("term")
+    holders = described.select(term).groupBy("term").agg(F.count("*").alias("holders"))
     uses = lookup(spread(tool_sets), described, ["repo_name"], ["tool"], "inner")
-    holders = (
-        described.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("holders"))
-    )
-    together = uses.select(F.explode("terms").alias("term"), "tool").groupBy("term", "tool").count()
-    rules = (
-        lookup(together, holders, ["term"], ["tool"], "inner")
+    together = uses.select(term, "tool").groupBy("term", "tool").count()
+    return (
+        top_per_group(together, ["term"], [F.desc("count"), "tool"], suggestions)
+        .join(holders, "term")
         .select("term", "tool", (F.col("count") / (F.col("holders") + DOUBT)).alias("chance"))
-        .where(F.col("chance") >= min_chance)
     )
-    commonest = top(uses.groupBy("tool").count(), [F.desc("count"), "tool"], suggestions)
-    return rules.union(commonest.select(F.lit(ANY_TERM), "tool", min_chance / (F.col("place") + 1)))
 
 
 def suggest_tools(catalog: DataFrame, rules: DataFrame, suggestions: int = 3) -> DataFrame:
     """For each repository, the tools that its words speak for most strongly, with `place` from 1."""
-    terms = catalog.select("repo_name", F.explode(F.array_append(catalog_terms(), ANY_TERM)).alias("term"))
+    terms = spread(catalog).select("repo_name", F.explode(_terms()).alias("term"))
     evidence = (
         lookup(terms, rules, ["term"], ["repo_name"], "inner")
         .groupBy("repo_name", "tool")
-        .agg(F.max("chance").alias("chance"), F.count("*").alias("terms"))
+        .agg(F.max("chance").alias("chance"))
     )
-    best = top_per_group(evidence, ["repo_name"], [F.desc("chance"), F.desc("terms"), "tool"], suggestions)
+    best = top_per_group(evidence, ["repo_name"], [F.desc("chance"), "tool"], suggestions)
     return best.select("repo_name", "place", "tool")
+
+
+def _terms() -> Column:
+    return F.array_append(catalog_terms(), ANY_TERM)

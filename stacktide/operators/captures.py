@@ -144,7 +144,7 @@ def listing_entries(listings: DataFrame) -> DataFrame:
 def fallback_share(listings: DataFrame) -> DataFrame:
     """Per day, how many listings came from their page, from a search, or got nothing."""
     searched = F.col("source") == "search"
-    entries = F.zeroifnull(F.sum(F.size("entries")))
+    entries = F.zeroifnull(F.sum(F.array_size("entries")))
     search_rows = F.sum(F.when(searched, F.size("entries")).otherwise(0))
     return listings.groupBy("scraped_date").agg(
         F.count("*").alias("listings"),

@@ -80,30 +80,33 @@ def frequent_stacks(
 
     Stacks grow a tool at a time, and only from smaller stacks that proved frequent. At most
     `one_in` times the mean set size tools can be frequent, which bounds every list built here
-    however large a single set is.
+    however large a single set is. Sets with the same frequent tools are worked on once.
     """
     members = tool_sets(signals)
     set_count = members.select("repo_name").distinct().count()
     is_frequent = (F.col("repos") >= min_repos) & (F.col("repos") * one_in >= set_count)
-
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        return occurrences.groupBy("prefix", "tool").agg(F.count("*").alias("repos")).where(is_frequent)
-
-    occurrences = members.withColumn("prefix", F.array().cast("array<string>"))
-    levels = [frequent(occurrences)]
-    for size in range(2, max_size + 1):
-        occurrences = (
-            lookup(occurrences, levels[-1], ["prefix", "tool"], ["repo_name"], "left_semi")
-            .groupBy("repo_name", "prefix")
-            .agg(F.sort_array(F.collect_list("tool")).alias("items"))
-            .transform(_ordered_pairs)
-            .select("repo_name", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("tool"))
+    items = F.sort_array(F.collect_list("tool")).alias("items")
+
+    common = members.groupBy("tool").agg(F.count("*").alias("repos")).where(is_frequent)
+    branches = (
+        lookup(members, common, ["tool"], ["repo_name"], "left_semi")
+        .groupBy("repo_name")
+        .agg(items)
+        .groupBy("items")
+        .agg(F.min("repo_name").alias("repo_name"), F.count("*").alias("copies"))
+        .withColumn("prefix", F.array().cast("array<string>"))
+    )
+    levels = []
+    for _ in range(2, max_size + 1):
+        occurrences = _ordered_pairs(staged(branches.where("size(items) > 1"), "stacks")).selectExpr(
+            "repo_name", "copies", "array_append(prefix, a) AS prefix", "b AS tool"
         )
-        if size < max_size:
-            occurrences = staged(occurrences, "stacks")
-        levels.append(frequent(occurrences))
+        counts = occurrences.groupBy("prefix", "tool").agg(F.sum("copies").alias("repos"))
+        levels.append(counts.where(is_frequent))
+        surviving = lookup(occurrences, levels[-1], ["prefix", "tool"], ["repo_name"], "left_semi")
+        branches = surviving.groupBy("repo_name", "copies", "prefix").agg(items)
     stack = F.array_append("prefix", F.col("tool"))
-    return reduce(DataFrame.union, levels[1:]).select(
+    return reduce(DataFrame.union, levels).select(
         stack.alias("stack"),
         F.size(stack).alias("size"),
         "repos",

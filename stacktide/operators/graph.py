@@ -13,7 +13,6 @@ from stacktide.session import checkpointed, staged
 
 SLICE_LINKS = 10_000
 STEPS_PER_CHECKPOINT = 5
-# If all nodes moved at once, neighbours would keep swapping communities.
 MOVING_PERCENT = 70
 
 
@@ -112,6 +111,9 @@ def communities(
     On each level, nodes move to the neighbouring community that adds most modularity, and then
     every community becomes one node. A level that doesn't improve is dropped, and the search ends
     when no further merging could add `min_gain`.
+
+    If all nodes moved freely at once, neighbours would keep swapping places. So at first a node may
+    only join a stronger one, and in later sweeps only a pseudo-random share of the nodes moves.
     """
     network = Network(_both_ways(edges), slice_links)
     total = network.nodes.agg(F.sum("strength")).first()[0]
@@ -120,8 +122,10 @@ def communities(
     seeds = count()
     while headroom >= min_gain:
         state = network.nodes.selectExpr("node", "strength", "slices", "loop", "node AS group")
+        may_move = F.expr("volume > strength OR (volume = strength AND option < node)")
         for _ in range(sweeps):
-            state = checkpointed(_move_nodes(network, state, total, next(seeds)))
+            state = checkpointed(_move_nodes(network, state, total, may_move))
+            may_move = F.expr(f"pmod(xxhash64({next(seeds)}, node), 100) < {MOVING_PERCENT}")
         groups = state.select("node", "group")
         links = _relabel(network.links, groups).groupBy("node", "other")
         network = Network(links.agg(F.sum("weight").alias("weight")), slice_links)
@@ -155,18 +159,19 @@ def _rank_error(state: DataFrame, damping: float, restart: float) -> float:
     return state.agg(F.zeroifnull(F.least(by_restart, by_strength))).first()[0]
 
 
-def _move_nodes(network: Network, state: DataFrame, total: int, seed: int) -> DataFrame:
+def _move_nodes(network: Network, state: DataFrame, total: int, may_move: Column) -> DataFrame:
+    """Put each node into the best `option` for which `may_move` holds, or leave it in its group."""
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
     ties = (
         network.send(lookup(state, volumes, ["group"], ["node"]))
         .groupBy("node", F.col("group").alias("option"), "volume")
         .agg(F.zeroifnull(F.sum("weight")).alias("tie"))
     )
-    stays = F.col("option") == F.col("group")
-    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    tie = F.col("tie") - F.when(stays, F.col("loop")).otherwise(0)
-    gain = tie - F.col("strength") / total * others_volume
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < MOVING_PERCENT
+    gain = F.expr(
+        f"""IF(option = group, tie - loop - strength / {total} * (volume - strength),
+                               tie - strength / {total} * volume)"""
+    )
+    stays = F.expr("option = group")
     return (
         lookup(ties, state, ["node"], ["option"], "inner")
         .where(stays | may_move)

@@ -132,6 +132,12 @@ def topic_momentum(records: DataFrame, as_of: date, window: int = WINDOW_DAYS) -
     return _momentum_with_repos(mentions.dropna(subset="topic"), "topic", "appearances", as_of)
 
 
+def language_momentum(signals: DataFrame, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
+    """Momentum of the repositories' main languages, whether or not the model names them as tools."""
+    written_in = trailing_window(signals, as_of, window).where(F.col("language") != "")
+    return _momentum_with_repos(written_in, "language", "appearances", as_of)
+
+
 def _tally(mentions: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
     return mentions.groupBy(*keys, "maturity").agg(
         F.count("*").alias("appearances"),

@@ -23,6 +23,11 @@ def rank_momentum(momentum: DataFrame) -> DataFrame:
     return momentum.orderBy(*momentum_order())
 
 
+def momentum_places(momentum: DataFrame) -> DataFrame:
+    """The whole momentum table with each row's `place` in that order, for paging through it."""
+    return number_rows(momentum, [], momentum_order())
+
+
 def momentum_at_least(scored: DataFrame, min_momentum: float = MIN_MOMENTUM) -> DataFrame:
     """Rows that reach the threshold. A null score reaches none."""
     return scored.where(F.col("momentum_score") >= min_momentum)

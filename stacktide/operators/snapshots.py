@@ -24,6 +24,11 @@ def snapshot_dates(files: DataFrame) -> DataFrame:
     return files.withColumn("scraped_date", snapshot_day("file_name")).dropna(subset="scraped_date")
 
 
+def current_files(files: DataFrame) -> DataFrame:
+    """The latest delivery of each name to each feed's folder."""
+    return latest(files, FILE_KEY, FILE_VERSION)
+
+
 def current_snapshots(files: DataFrame) -> DataFrame:
     """The latest delivery for each feed and day. Files with other names are left out."""
     return latest(snapshot_dates(files), LISTING_KEY, FILE_VERSION)
@@ -31,7 +36,7 @@ def current_snapshots(files: DataFrame) -> DataFrame:
 
 def file_inventory(files: DataFrame) -> DataFrame:
     """Every delivery's day and `status`, and the number of `elements` of those that are ok."""
-    current = latest(files, FILE_KEY, FILE_VERSION).selectExpr(*FILE_KEY, "file_id AS current_id")
+    current = current_files(files).selectExpr(*FILE_KEY, "file_id AS current_id")
     measured = spread(files).select(
         "file_id",
         *FILE_KEY,

@@ -28,6 +28,11 @@ def label_with_model(spark: SparkSession, data_dir: str, provider: str = "keywor
     return flat(labels, "record_id", "failed", *LABEL_FIELDS)
 
 
+def call_outcomes(spark: SparkSession, data_dir: str, provider: str = "keywords") -> DataFrame:
+    """Every record's raw reply from the model, or the error that its call ended in."""
+    return _ask(spark, data_dir, provider)
+
+
 def label_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's checked label from the chat model that the session's settings name."""
     labels = replies.validate_signals(_ask(spark, data_dir, "chat"))
@@ -54,6 +59,12 @@ def validate_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(checked.withColumnRenamed("reply_fault", "fault"), "reply_id", "fault", *LABEL_FIELDS)
 
 
+def reply_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each provider's replies have each fault, to see what a prompt should stress."""
+    checked = replies.validate_signals(spread(_replies(spark, data_dir).dropDuplicates(["reply_id"])))
+    return checked.groupBy("provider", F.col("reply_fault").alias("fault")).agg(F.count("*").alias("replies"))
+
+
 def assemble_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal of every record that the local model labelled validly."""
     assembled = signals.assemble_signals(_labelled(spark, data_dir))

@@ -100,6 +100,8 @@ VALIDATE_MODEL_REPLIES = f"""
 SELECT reply_id, fault, {FLAT_LABEL} FROM {CHECKED_REPLIES} WHERE fault IS NULL
 UNION ALL BY NAME SELECT reply_id, fault FROM {CHECKED_REPLIES} WHERE fault IS NOT NULL"""
 
+REPLY_FAULTS = f"SELECT provider, fault, count(*) AS replies FROM {CHECKED_REPLIES} GROUP BY ALL"
+
 ASSEMBLE_SIGNALS = f"""
 SELECT record_id, scraped_date, repo_name, stars_today, language, category,
        {joined("tools")} AS tools, maturity, confidence::FLOAT AS confidence, use_case, tools_from

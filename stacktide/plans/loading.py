@@ -14,7 +14,6 @@ from stacktide.jobs.scrape import Captures
 from stacktide.models.labelers import labeler_for
 from stacktide.operators import snapshots
 from stacktide.operators.joins import join_days
-from stacktide.operators.ranking import latest
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY, RECORD_FIELDS
 from stacktide.sources.snapshot_folder import read_snapshots, write_snapshot_files
@@ -35,12 +34,14 @@ def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.file_inventory(_files(spark, data_dir))
 
 
+def list_snapshot_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON files that a scan of the exported folders finds, with the checksum of each."""
+    return _exported(spark, data_dir).select("feed_id", "file_name", F.md5("content").alias("md5"))
+
+
 def read_snapshot_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of the current files, exported to folders of real files and scanned from there."""
-    root = Warehouse.scratch(spark).path("delivered")
-    current = latest(_files(spark, data_dir), snapshots.FILE_KEY, snapshots.FILE_VERSION)
-    write_snapshot_files(current, root)
-    elements = snapshots.snapshot_elements(snapshots.snapshot_dates(read_snapshots(spark, root)))
+    elements = snapshots.snapshot_elements(snapshots.snapshot_dates(_exported(spark, data_dir)))
     texts = [
         strict_json.as_string(strict_json.member(F.col("element"), field)).alias(field)
         for field in ("repo_name", "description", "readme_snippet")
@@ -57,6 +58,16 @@ def validate_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(saved.dropna(subset="pos"), "file_id", "pos", "scraped_date", "fault", *RECORD_FIELDS)
 
 
+def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and fault, how many current files and records a load would quarantine, and since when."""
+    return (
+        snapshots.validate_raw(_current(spark, data_dir))
+        .dropna(subset="fault")
+        .groupBy("feed_id", "fault")
+        .agg(F.count("*").alias("rejected"), F.min("scraped_date").alias("first_day"))
+    )
+
+
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the next load must process."""
     return snapshots.pending_days(_files(spark, data_dir), read_signals(spark, data_dir))
@@ -69,6 +80,13 @@ def extract_new_days(spark: SparkSession, data_dir: str, provider: str = "keywor
     return flat(warehouse.store.read())
 
 
+def incremental_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the incremental load did on each pending day."""
+    warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
+    extract(_current(spark, data_dir), warehouse, labeler_for(spark, data_dir))
+    return load_report(warehouse.journal.read())
+
+
 def extract_force_all_days(spark: SparkSession, data_dir: str, provider: str = "cloud_a") -> DataFrame:
     """The store after relabelling every snapshot day with another provider."""
     labeler = labeler_for(spark, data_dir, provider)
@@ -135,5 +153,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")
 
 
+def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = Warehouse.scratch(spark).path("delivered")
+    write_snapshot_files(snapshots.current_files(_files(spark, data_dir)), root)
+    return read_snapshots(spark, root)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.current_snapshots(_files(spark, data_dir))

@@ -79,6 +79,11 @@ SELECT file_id, feed_id, scraped_date, status,
        CASE WHEN status = 'ok' THEN json_array_length(document)::INT END AS elements
 FROM {FILES}"""
 
+LIST_SNAPSHOT_FOLDER = rf"""
+SELECT feed_id, file_name, md5(content) AS md5 FROM {FILES}
+WHERE status <> 'superseded' AND content <> ''
+  AND regexp_full_match(file_name, '[A-Za-z0-9][\w .-]{{0,194}}\.json')"""
+
 READ_SNAPSHOT_FOLDER = f"""
 SELECT feed_id, scraped_date, pos, {json_string("item", "repo_name")} AS repo_name,
        {json_string("item", "description")} AS description,
@@ -92,6 +97,12 @@ FROM {VALID_RECORDS}
 UNION ALL BY NAME
 SELECT file_id, pos, scraped_date, fault FROM {CHECKED_RECORDS} WHERE fault IS NOT NULL"""
 
+REJECTED_INPUT = f"""
+SELECT feed_id, fault, count(*) AS rejected, min(scraped_date) AS first_day
+FROM (SELECT feed_id, scraped_date, fault FROM {CHECKED_RECORDS} WHERE fault IS NOT NULL
+      UNION ALL SELECT feed_id, scraped_date, 'file' FROM {FILES} WHERE status = 'bad_content')
+GROUP BY ALL"""
+
 PENDING_DAYS = f"""
 SELECT scraped_date, count(DISTINCT feed_id) AS feeds, min(arrived_at) AS waiting_since
 FROM {FILES} WHERE scraped_date IS NOT NULL AND scraped_date NOT IN {STORED_DAYS} GROUP BY ALL"""
@@ -131,3 +142,10 @@ LEFT JOIN (SELECT scraped_date, count(*) - count(fault) AS valid, count(fault) A
            FROM {CHECKED_RECORDS} GROUP BY ALL) USING (scraped_date)
 LEFT JOIN (SELECT scraped_date, count(*) AS signals, sum(len(tools)) AS named
            FROM {KEYWORD_SIGNALS} GROUP BY ALL) USING (scraped_date)"""
+
+INCREMENTAL_LOAD_REPORT = f"""
+SELECT scraped_date, records, bad_files, quarantined, failures, stored_rows AS rows_written
+FROM ({EXTRACT_RESUME_AFTER_STOP})
+JOIN (SELECT scraped_date, count(*) FILTER (status = 'bad_content') AS bad_files
+      FROM {FILES} GROUP BY ALL) USING (scraped_date)
+WHERE scraped_date NOT IN {STORED_DAYS}"""

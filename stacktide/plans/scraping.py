@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from stacktide.defaults import SITE_URL
 from stacktide.functions.text import absolute_url, clean_repo_name, parse_count
-from stacktide.jobs.scrape import Captures, scrape
+from stacktide.jobs import scrape
+from stacktide.jobs.scrape import Captures
 from stacktide.operators import captures, listings, lookups
+from stacktide.operators.snapshots import file_inventory
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY, RECORD_FIELDS, REPO_DAY_KEY
+from stacktide.sources.snapshot_folder import read_snapshots
 from stacktide.sources.tables import read_records, read_table
 from stacktide.sources.warehouse import Warehouse
 
@@ -18,10 +21,16 @@ from stacktide.sources.warehouse import Warehouse
 def scrape_to_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the scrape job saves, read back with one row per entry."""
     archive = Warehouse.scratch(spark).snapshots
-    scrape(Captures.read(spark, data_dir), archive)
+    scrape.scrape(Captures.read(spark, data_dir), archive)
     return flat(archive.read(), *LISTING_KEY, "pos", "source", *RECORD_FIELDS)
 
 
+def build_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the scrape job: the entries that it would save."""
+    entries = scrape.build_snapshots(Captures.read(spark, data_dir))
+    return flat(entries, *LISTING_KEY, "pos", "source", *RECORD_FIELDS)
+
+
 def parse_trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository cards of every captured page."""
     entries = captures.parse_trending_pages(read_table(spark, data_dir, "trending_pages"))
@@ -125,6 +134,14 @@ def write_daily_snapshots(
     return flat(archive.read(), *LISTING_KEY, "place", *RECORD_FIELDS)
 
 
+def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings exported as one JSON array file per feed and day, with each file's length."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.snapshots.save(listings.first_n_per_day(read_records(spark, data_dir)))
+    warehouse.snapshots.export(warehouse.path("exported"))
+    return file_inventory(read_snapshots(spark, warehouse.path("exported"))).drop("file_id")
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "trending_pages")
     searches = read_table(spark, data_dir, "search_results")

@@ -50,3 +50,7 @@ WRITE_DAILY_SNAPSHOTS = f"""
 SELECT feed_id, scraped_date, place, repo_name, description, language, stars_today, stars_total,
        {joined("topics")} AS topics, url, readme_snippet
 FROM {PLACED_RECORDS} WHERE place < if(scraped_date = {TODAY} - 1, 5, 25)"""
+
+EXPORT_SNAPSHOTS = f"""
+SELECT feed_id, scraped_date, 'ok' AS status, count(*)::INT AS elements
+FROM {PLACED_RECORDS} WHERE place < 25 GROUP BY feed_id, scraped_date"""

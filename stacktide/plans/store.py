@@ -1,15 +1,16 @@
 """Queries that inspect, correct and summarize the signal store."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacktide.jobs import upkeep
 from stacktide.operators import store_checks
+from stacktide.operators.joins import lookup
 from stacktide.operators.signals import newest_run_signals
 from stacktide.plans import REPORT_DAY, flat
-from stacktide.schemas import REPO_DAY_KEY
+from stacktide.schemas import REPO_DAY_KEY, SIGNAL_FIELDS
 from stacktide.sources.tables import read_signals, read_table
 from stacktide.sources.warehouse import Warehouse
 
@@ -33,7 +34,7 @@ def retry_missing_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = read_table(spark, data_dir, "model_replies")
     filled = upkeep.fill_gaps(warehouse, records, replies).where("filled")
     stored = warehouse.store.read(warehouse.store.partitions_of(filled))
-    return flat(stored.join(filled, REPO_DAY_KEY, "left_semi"))
+    return flat(lookup(stored, filled, REPO_DAY_KEY, SIGNAL_FIELDS, "left_semi"))
 
 
 def signal_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,12 @@ def signal_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(store_checks.store_summary(store.read()).select(F.lit("after"), "*"))
 
 
+def read_last_week(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The signals of the seven days up to `as_of`, read from a store without listing other days."""
+    store = Warehouse.scratch(spark, read_signals(spark, data_dir)).store
+    return flat(store.read([as_of - timedelta(days) for days in range(7)]))
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest stored day."""
     return store_checks.date_bounds(read_signals(spark, data_dir))

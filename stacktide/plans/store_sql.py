@@ -37,6 +37,8 @@ SELECT 'after' AS stage, count(*) AS row_count, count(DISTINCT scraped_date) AS
 FROM tech_signals
 UNION ALL SELECT 'before', 0, 0, NULL, NULL, 0"""
 
+READ_LAST_WEEK = f"{flat_signals('tech_signals')} WHERE scraped_date BETWEEN {TODAY} - 6 AND {TODAY}"
+
 DATE_BOUNDS = "SELECT min(scraped_date) AS first_day, max(scraped_date) AS last_day FROM tech_signals"
 
 PROCESSED_DATES = f"FROM {STORED_DAYS}"

@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stacktide.models.labelers import labeler_for
+from stacktide.operators.snapshots import current_files
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY
+from stacktide.sources.snapshot_folder import stream_snapshots, write_snapshot_files
 from stacktide.sources.tables import read_signals, read_table
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming import answers, captures, loads, trends
@@ -22,6 +24,16 @@ def stream_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(warehouse.store.read())
 
 
+def stream_snapshot_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store that results from watching folders of real snapshot files."""
+    warehouse = Warehouse.scratch(spark)
+    root = warehouse.path("delivered")
+    write_snapshot_files(current_files(read_table(spark, data_dir, "snapshot_files")), root)
+    arriving = stream_snapshots(spark, root)
+    loads.stream_refresh(arriving, warehouse, labeler_for(spark, data_dir)).awaitTermination()
+    return flat(warehouse.store.read())
+
+
 def stream_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relabelled days of the store after their batches have streamed in."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))

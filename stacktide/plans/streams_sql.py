@@ -7,6 +7,8 @@ from stacktide.plans.store_sql import NEWEST_RUNS
 
 STREAM_EXTRACT_SNAPSHOTS = flat_signals(KEYWORD_SIGNALS)
 
+STREAM_SNAPSHOT_FOLDER = STREAM_EXTRACT_SNAPSHOTS
+
 STREAM_REPLACE_DAYS = flat_signals(NEWEST_RUNS)
 
 STREAM_TOOL_MOMENTUM = f"FROM {momentum(90)}"

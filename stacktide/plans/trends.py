@@ -24,6 +24,11 @@ def tool_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY)
     return panels.rank_momentum(_momentum(spark, data_dir, as_of))
 
 
+def rank_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Every tool's place in the overall ranking."""
+    return panels.momentum_places(_momentum(spark, data_dir, as_of))
+
+
 def category_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The mean tool score of each category and maturity tier."""
     return momentum.category_momentum(_momentum(spark, data_dir, as_of))
@@ -143,6 +148,11 @@ def topic_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY)
     return momentum.topic_momentum(read_records(spark, data_dir), as_of)
 
 
+def language_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The momentum score of each programming language."""
+    return momentum.language_momentum(read_signals(spark, data_dir), as_of)
+
+
 def new_tools(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Tools that were never mentioned before the last week."""
     return series.new_tools(read_signals(spark, data_dir), as_of)

@@ -40,6 +40,8 @@ def _radar(threshold: float) -> str:
 
 TOOL_MOMENTUM = f"FROM {momentum(90)} ORDER BY {RANKING}"
 
+RANK_MOMENTUM = f"SELECT row_number() OVER (ORDER BY {RANKING})::INT AS place, * FROM {momentum(90)}"
+
 CATEGORY_MOMENTUM = f"FROM {_category_scores(momentum(90))}"
 
 RADAR_MATRIX = _radar(1.2)
@@ -165,6 +167,11 @@ SELECT topic, count(*) AS appearances, count(DISTINCT repo_name) AS repos, {RECE
 FROM (SELECT *, unnest(topics) AS topic FROM {RECORDS})
 WHERE topic IS NOT NULL AND scraped_date >= {TODAY} - 90 GROUP BY topic"""
 
+LANGUAGE_MOMENTUM = f"""
+SELECT language, count(*) AS appearances, count(DISTINCT repo_name) AS repos, {RECENT_COUNTS},
+       {SCORE} AS momentum_score
+FROM tech_signals WHERE language <> '' AND scraped_date >= {TODAY} - 90 GROUP BY language"""
+
 NEW_TOOLS = f"""
 SELECT tool, first_seen, min(repo_name) FILTER (scraped_date = first_seen) AS first_repo,
        count(*) AS appearances, count(DISTINCT repo_name) AS repos

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stacktide.schemas import LISTING_KEY, RECORD, RECORD_FIELDS
 from stacktide.sources.partitioned import DayTable
+from stacktide.sources.snapshot_folder import write_snapshot_files
 
 LISTING = "feed_id bigint, scraped_date date, source string"
 
@@ -46,6 +47,16 @@ class SnapshotArchive:
         entries = listings.select("*", F.posexplode("entries").alias("place", "entry"))
         return entries.select(*LISTING_KEY, "source", "place", "entry.*")
 
+    def export(self, root: str, days: Collection[date] | None = None) -> int:
+        """Write each listing as the JSON array `<root>/<feed id>/<day>.json`; return their number."""
+        records = F.transform("entries", lambda entry: entry.dropFields("pos"))
+        files = self._listings.read(days).select(
+            "feed_id",
+            F.concat(F.col("scraped_date").cast("string"), F.lit(".json")).alias("file_name"),
+            F.to_json(records, {"ignoreNullFields": "false", "pretty": "true"}).alias("content"),
+        )
+        return write_snapshot_files(files, root)
+
     def unchecked(self) -> DataFrame:
         """One row per listing with its entries as the JSON text `content`, for a load to validate."""
         return self._texts.read().selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stacktide.operators.replies import first_answers, validate_signals
+from stacktide.operators.replies import REPLY_VERSION, first_answers, valid_replies
 from stacktide.schemas import REPO_DAY_KEY
 from stacktide.sources.partitioned import DayTable
 from stacktide.sources.warehouse import Warehouse
@@ -37,15 +37,15 @@ def stream_answers(
 
     def match(batch: DataFrame) -> None:
         days = events.partitions_of(batch)
-        events.append(batch)
+        new_records = batch.dropna(subset="record_id").select(*RECORD_COLUMNS)
+        new_answers = valid_replies(batch).select(*ANSWER_COLUMNS)
+        events.append(new_records.unionByName(new_answers, allowMissingColumns=True))
         logged = events.read(days)
-        asked = logged.where("record_id IS NOT NULL").select(*RECORD_COLUMNS).distinct()
-        pairs.overwrite(first_answers(asked, logged.where("reply_id IS NOT NULL"), max_wait_hours))
+        asked = logged.dropna(subset="record_id").select(*RECORD_COLUMNS).distinct()
+        pairs.overwrite(first_answers(asked, logged.dropna(subset="reply_id"), max_wait_hours))
 
-    answers = validate_signals(replies.where(F.col("provider") == provider)).where("reply_fault IS NULL")
-    both = records.select(*RECORD_COLUMNS).unionByName(
-        answers.select(*ANSWER_COLUMNS), allowMissingColumns=True
-    )
+    calls = replies.where(F.col("provider") == provider).select(*REPO_DAY_KEY, *REPLY_VERSION, "reply")
+    both = records.select(*RECORD_COLUMNS).unionByName(calls, allowMissingColumns=True)
     return start(both, match, warehouse, "answers", every)
 
 

@@ -1,8 +1,10 @@
 """Starting streams, and feeding them from stored tables."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,18 +66,18 @@ def replay(
     inbox = scratch_path(spark, "inbox")
     tables = {name: read_table(spark, data_dir, name) for name in clocks}
 
-    def arrival(name: str) -> Column:
-        return F.zeroifnull(F.unix_seconds(F.col(clocks[name]).cast("timestamp")))
-
-    def deliver(name: str, after: float, until: float) -> Callable[[], None]:
-        wave = tables[name].where((arrival(name) > after) & (arrival(name) <= until))
+    def deliver(name: str, after: date | None, until: date | None) -> Callable[[], None]:
+        clock, wave = F.col(clocks[name]), tables[name]
+        if after is not None:
+            wave = wave.where(clock > str(after))
+        if until is not None:
+            wave = wave.where(clock.isNull() | (clock <= str(until)))
         return lambda: wave.write.mode("append").parquet(table_path(inbox, name))
 
     leader = next(iter(clocks))
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = tables[leader].select(arrival(leader).alias("at")).approxQuantile("at", shares, 0.01)
-    bounds = [float("-inf"), *cuts, float("inf")]
-    for after, until in zip(bounds, bounds[1:]):
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    ends = tables[leader].agg(F.percentile_approx(clocks[leader], shares, 100)).first()[0] or []
+    for after, until in pairwise([None, *ends[:-1], None]):
         run_together(spark, [deliver(name, after, until) for name in clocks])
         streams = [stream_table(spark, inbox, name) for name in clocks]
         job(*streams, warehouse).awaitTermination()

@@ -60,7 +60,7 @@ def test_card_text(inner, description):
 
 
 def test_nested_elements_belong_to_their_field():
-    inner = '<span class="float-sm-right x d-inline-block"><span>1</span>2 stars</span><span>9</span>'
+    inner = '<span class="float-sm-right x d-inline-block"><span/><span>1</span>2 stars</span><span>9</span>'
     assert read_cards(card(inner=inner), 25)[0]["stars_today"] == "12 stars"
 
 
@@ -73,8 +73,10 @@ def test_nested_elements_belong_to_their_field():
         card().replace("Box-row", "Box-row-promo"),
         card().replace("article", "div"),
         "<![unknown section",
+        card(inner=f"<p>&#{'9' * 5000};</p>"),
         None,
     ],
+    ids=lambda page: str(page)[:30],
 )
 def test_look_alikes_are_no_cards(page):
     assert read_cards(page, 25) == []
@@ -209,6 +211,10 @@ def test_saved_snapshots_match_plain_python(spark, data_dir, as_if_large):
     assert_same_rows(scraping.scrape_to_snapshots(spark, data_dir), plain.flat(plain.snapshots(data_dir)))
 
 
+def test_unsaved_snapshots_match_plain_python(spark, data_dir):
+    assert_same_rows(scraping.build_snapshots(spark, data_dir), plain.flat(plain.snapshots(data_dir)))
+
+
 def test_stages_in_one_call_match_the_stages_apart(spark, data_dir, tmp_path):
     kept = {name: read_rows(data_dir, name) for name in ("tech_signals", "keyword_rules")}
     scraped = write_tables(tmp_path, raw_repos=plain.snapshots(data_dir), **kept)

@@ -14,9 +14,9 @@ from stacktide.models.chat import ChatModel
 from stacktide.models.keywords import KeywordModel
 from stacktide.operators.inference import enrich
 from stacktide.operators.prompts import INSTRUCTION, build_prompts
-from stacktide.plans.labelling import label_with_language_model
+from stacktide.plans.labelling import call_outcomes, label_with_language_model
 from stacktide.schemas import LABEL_FIELDS
-from tests.awkward import label, record
+from tests.awkward import RULES, label, record
 from tests.support import days_ago, frame, settings, tuples, write_tables
 
 
@@ -71,6 +71,13 @@ def test_keyword_model_matches_whole_ascii_words():
         model("a1c")
 
 
+def test_raw_replies_and_errors_are_kept(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_repos=[record(), record("no/match")], keyword_rules=RULES)
+    failed, answered = tuples(call_outcomes(spark, tables), "reply", "call_error")
+    assert failed == (None, "LookupError: no keyword matches the prompt")
+    assert (json.loads(answered[0])["tools"], answered[1]) == (["Kiln"], None)
+
+
 def test_cache_never_asks_twice(spark, tmp_path):
     def factory():
         return lambda prompt: uuid.uuid4().hex
