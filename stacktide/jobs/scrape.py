@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stacktide.defaults import SITE_URL, SNIPPET_CHARS
 from stacktide.operators.captures import latest_captures, listing_entries, source_fallback
-from stacktide.operators.lookups import attach_readmes, attach_topics
+from stacktide.operators.lookups import attach_lookups
 from stacktide.schemas import LISTING_KEY
 from stacktide.session import staged
 from stacktide.sources.snapshot_archive import SnapshotArchive
@@ -32,7 +32,7 @@ def build_snapshots(
     """The entries of every captured listing, completed with their topics and README snippets."""
     parsed = latest_captures(captures.trending_pages, captures.search_results, limit, site_url)
     entries = staged(listing_entries(source_fallback(parsed)), "entries")
-    return attach_readmes(attach_topics(entries, captures.topic_payloads), captures.readme_payloads, chars)
+    return attach_lookups(entries, captures.topic_payloads, captures.readme_payloads, chars)
 
 
 def scrape(

@@ -50,7 +50,8 @@ def fill_gaps(warehouse: Warehouse, records: DataFrame, replies: DataFrame) -> D
     A load never returns to such days. Stored rows aren't rewritten. Saves and returns the gaps
     found; those that aren't `filled` remain.
     """
-    gaps = fallback_tools(label_gaps(warehouse.store.read(), records, replies))
+    stored = warehouse.store.read(warehouse.store.partitions_of(records))
+    gaps = fallback_tools(label_gaps(stored, records, replies))
     report = gaps.select("record_id", *SIGNAL_FIELDS, F.col("category").isNotNull().alias("filled"))
     report = save_table(report, warehouse.path("gaps"))
     warehouse.store.append(report.where("filled"))

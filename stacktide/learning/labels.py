@@ -9,6 +9,7 @@ from stacktide.functions.scores import commonest
 from stacktide.functions.text import words
 from stacktide.learning.classifier import Classifier
 from stacktide.schemas import CATEGORIES, TIERS
+from stacktide.session import staged
 
 # Lies below every real age and count, so that a tree can split the unknown off.
 UNKNOWN = -1.0
@@ -44,13 +45,13 @@ def label_the_rest(
     A repository's label is its commonest among the classifier's classes. The model is saved at
     `path` and predicts from there.
     """
-    usable = signals.where(F.col(label).isin(*classifier.classes))
-    known = (
-        usable.groupBy("repo_name", label)
+    known = staged(
+        signals.where(F.col(label).isin(*classifier.classes))
+        .groupBy("repo_name", label)
         .count()
         .groupBy("repo_name")
-        .agg(commonest(label, "count").alias(label))
+        .agg(commonest(label, "count").alias(label)),
+        "known-labels",
     )
     classifier.fit(catalog.join(known, "repo_name"), label, path)
-    unlabelled = catalog.join(usable.select("repo_name").distinct(), "repo_name", "left_anti")
-    return classifier.predict(unlabelled, path)
+    return classifier.predict(catalog.join(known, "repo_name", "left_anti"), path)

@@ -124,7 +124,7 @@ def communities(
         state = network.nodes.selectExpr("node", "strength", "slices", "loop", "node AS group")
         may_move = F.expr("volume > strength OR (volume = strength AND option < node)")
         for _ in range(sweeps):
-            state = checkpointed(_move_nodes(network, state, total, may_move))
+            state = staged(_move_nodes(network, state, total, may_move), "communities")
             may_move = F.expr(f"pmod(xxhash64({next(seeds)}, node), 100) < {MOVING_PERCENT}")
         groups = state.select("node", "group")
         links = _relabel(network.links, groups).groupBy("node", "other")

@@ -7,12 +7,14 @@ SMALL_BYTES = 64 << 20
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate shows that even a single task could hold all of `rows`.
+    """Whether everything that `rows` are read from is small enough for a single task.
 
-    Operators skip their precautions against hot keys only behind this check.
+    Operators skip their precautions against hot keys only behind this check. It adds up the sizes
+    of the inputs, because Spark's own estimate for a join is the product of both sides.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < limit
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) < limit
 
 
 def spread(rows: DataFrame) -> DataFrame:

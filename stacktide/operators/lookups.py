@@ -31,15 +31,22 @@ def decode_readmes(payloads: DataFrame, chars: int = SNIPPET_CHARS) -> DataFrame
 
 def attach_topics(entries: DataFrame, payloads: DataFrame) -> DataFrame:
     """Give entries without topics those of the day's latest lookup."""
-    looked_up = _with_latest(entries, decode_topics(payloads))
-    topics = F.when(F.size("topics") > 0, F.col("topics")).otherwise(F.coalesce("names", F.array()))
-    return looked_up.withColumn("topics", topics).drop("names")
+    return _fill_topics(_look_up(entries, _latest(decode_topics(payloads))))
 
 
 def attach_readmes(entries: DataFrame, payloads: DataFrame, chars: int = SNIPPET_CHARS) -> DataFrame:
     """Give every entry the snippet of the day's latest lookup, empty if there is none."""
-    looked_up = _with_latest(entries.drop("readme_snippet"), decode_readmes(payloads, chars))
-    return looked_up.fillna({"readme_snippet": ""})
+    snippets = _latest(decode_readmes(payloads, chars))
+    return _look_up(entries.drop("readme_snippet"), snippets).fillna({"readme_snippet": ""})
+
+
+def attach_lookups(
+    entries: DataFrame, topic_payloads: DataFrame, readme_payloads: DataFrame, chars: int = SNIPPET_CHARS
+) -> DataFrame:
+    """`attach_topics` and `attach_readmes` together, with a single shuffle of the entries."""
+    topics = _latest(decode_topics(topic_payloads))
+    both = topics.join(_latest(decode_readmes(readme_payloads, chars)), REPO_DAY_KEY, "full")
+    return _fill_topics(_look_up(entries.drop("readme_snippet"), both)).fillna({"readme_snippet": ""})
 
 
 def repair_missed_lookups(
@@ -117,6 +124,14 @@ def _decoded(payloads: DataFrame, name: str, value: Column) -> DataFrame:
     return spread(payloads).withColumn(name, once(value)).drop("status", "body")
 
 
-def _with_latest(entries: DataFrame, payloads: DataFrame) -> DataFrame:
-    newest = latest(payloads, REPO_DAY_KEY, CAPTURE_VERSION).drop(*CAPTURE_VERSION)
-    return lookup(entries, newest, REPO_DAY_KEY, ["feed_id", "pos"])
+def _latest(payloads: DataFrame) -> DataFrame:
+    return latest(payloads, REPO_DAY_KEY, CAPTURE_VERSION).drop(*CAPTURE_VERSION)
+
+
+def _look_up(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+    return lookup(entries, payloads, REPO_DAY_KEY, salt_by=["feed_id", "pos"])
+
+
+def _fill_topics(entries: DataFrame) -> DataFrame:
+    topics = F.when(F.size("topics") > 0, F.col("topics")).otherwise(F.coalesce("names", F.array()))
+    return entries.withColumn("topics", topics).drop("names")

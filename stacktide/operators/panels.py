@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stacktide.defaults import MIN_MOMENTUM, TOP_TOOLS
 from stacktide.operators.ranking import number_rows, top, top_per_group
 from stacktide.schemas import TIERS
+from stacktide.session import checkpointed
 
 
 def momentum_order() -> list[Column]:
@@ -79,9 +80,9 @@ def radar_matrix(category_scores: DataFrame, min_momentum: float = MIN_MOMENTUM)
     Each axis holds only values with such a score, and cells without one are 0.
     """
     kept = momentum_at_least(category_scores, min_momentum)
-    scores = kept.select("maturity", "category", "momentum_score")
+    scores = checkpointed(kept.select("maturity", "category", "momentum_score"))
     return (
-        active_categories(kept)
+        active_categories(scores)
         .select("*", F.posexplode(F.lit(list(TIERS))).alias("tier_index", "maturity"))
         .join(scores, "maturity", "left_semi")
         .join(scores, ["maturity", "category"], "left")

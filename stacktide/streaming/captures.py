@@ -8,6 +8,7 @@ from stacktide.defaults import SITE_URL
 from stacktide.operators.captures import ENTRY, latest_captures, listing_entries, source_fallback
 from stacktide.operators.lookups import blocked_windows
 from stacktide.schemas import LISTING_KEY
+from stacktide.session import checkpointed
 from stacktide.sources.partitioned import DayTable
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming.runner import start
@@ -62,7 +63,7 @@ def stream_alerts(
     windows = blocked_windows(topic_payloads, readme_payloads)
     return start(
         windows.withColumn("day", F.col("window_start").cast("date")),
-        lambda changed: table.merge(changed, ["endpoint", "window_start"]),
+        lambda changed: table.merge(checkpointed(changed), ["endpoint", "window_start"]),
         warehouse,
         "lookup_alerts",
         every,

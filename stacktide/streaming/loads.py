@@ -20,7 +20,8 @@ def stream_refresh(
     """Label snapshot files as they arrive, and keep the store's days in step with them.
 
     The journal knows which version of each feed's file it holds. Only a newer one is labelled and
-    takes its place, so neither an overtaken file nor a replayed batch reaches the model.
+    takes its place, so neither an overtaken file nor a replayed batch reaches the model. A day
+    that gets a file is rebuilt from the journal, so rows stored by other means don't survive in it.
     """
 
     def load(batch: DataFrame) -> None:

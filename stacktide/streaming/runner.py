@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stacktide.operators.layout import is_small
 from stacktide.schemas import TABLES
-from stacktide.session import cached, run_together, scratch_path
+from stacktide.session import overridden, run_together, scratch_path
 from stacktide.sources.tables import read_table, table_path
 from stacktide.sources.warehouse import Warehouse
 
@@ -32,19 +33,15 @@ def start(
     """Hand each batch of new or updated rows to `apply_batch`.
 
     Progress is kept in the warehouse under `name`. The stream stops once it has caught up, unless
-    `every` gives an interval such as `5 minutes`.
+    `every` gives an interval such as `5 minutes`. A batch that comes out of Spark's state should be
+    checkpointed before it is used twice, or the work on the state is repeated.
     """
-
-    def apply_once(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            apply_batch(batch)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .trigger(**trigger)
-        .foreachBatch(apply_once)
+        .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
         .start()
     )
 
@@ -77,7 +74,12 @@ def replay(
     leader = next(iter(clocks))
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = tables[leader].agg(F.percentile_approx(clocks[leader], shares, 100)).first()[0] or []
+    # Spark can't coalesce state partitions, and each costs files in every batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    sizing = one_per_core if all(map(is_small, tables.values())) else {}
     for after, until in pairwise([None, *ends[:-1], None]):
         run_together(spark, [deliver(name, after, until) for name in clocks])
         streams = [stream_table(spark, inbox, name) for name in clocks]
-        job(*streams, warehouse).awaitTermination()
+        with overridden(spark, sizing):
+            query = job(*streams, warehouse)
+        query.awaitTermination()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stacktide.defaults import WINDOW_DAYS
 from stacktide.operators.momentum import TOOL_KEY, running_momentum
 from stacktide.operators.repos import daily_presence, trending_spells
+from stacktide.session import checkpointed
 from stacktide.sources.partitioned import KeyedTable
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming.runner import start
@@ -39,15 +40,18 @@ def stream_momentum(
 
     The totals hold for one `as_of` and `window` only, so each such pair has its own state and table.
     """
-    name = _momentum_name(as_of, window)
-    table = KeyedTable(warehouse.spark, warehouse.path(name), MOMENTUM, key="tool")
-    totals = running_momentum(signals, as_of, window)
-    return start(totals, lambda changed: table.merge(changed, TOOL_KEY), warehouse, name, every)
+    table = _momentum(warehouse, as_of, window)
+    return start(
+        running_momentum(signals, as_of, window),
+        lambda changed: table.merge(checkpointed(changed), TOOL_KEY),
+        warehouse,
+        _momentum_name(as_of, window),
+        every,
+    )
 
 
 def read_momentum(warehouse: Warehouse, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
-    path = warehouse.path(_momentum_name(as_of, window))
-    return KeyedTable(warehouse.spark, path, MOMENTUM, key="tool").read()
+    return _momentum(warehouse, as_of, window).read()
 
 
 def stream_spells(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -58,7 +62,8 @@ def stream_spells(records: DataFrame, warehouse: Warehouse, every: str | None =
     """
     table = _spells(warehouse)
 
-    def update(changed: DataFrame) -> None:
+    def update(batch: DataFrame) -> None:
+        changed = checkpointed(batch)
         unchanged = (
             table.read(table.partitions_of(changed))
             .join(changed, "repo_name", "left_semi")
@@ -80,5 +85,9 @@ def _momentum_name(as_of: date, window: int) -> str:
     return f"live_momentum_{as_of}_{window}d"
 
 
+def _momentum(warehouse: Warehouse, as_of: date, window: int) -> KeyedTable:
+    return KeyedTable(warehouse.spark, warehouse.path(_momentum_name(as_of, window)), MOMENTUM, key="tool")
+
+
 def _spells(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.spark, warehouse.path("spells"), SPELLS, key="repo_name")

@@ -71,7 +71,7 @@ UNSTORED_DAY = date(2024, 5, 20)
 
 SIGNALS = [
     {},
-    *twice(signal(tools=["Kiln", "Kiln", None, "", "kiln", "K-i_l.n ", "É", "é", "😀", "￮"])),
+    *twice(signal(tools=["Kiln", "Kiln", None, "", "kiln", "K-i_l.n ", "É", "é", "😀", "\uffee"])),
     *[signal(days_ago(days), stars_today=-days) for days in (-3, 7, 8, 30, 31, 37, 38, 90, 91)],
     signal(None),
     signal(tools=None),
@@ -93,7 +93,7 @@ RECORDS = [
     record(feed_id=2, topics=[None], description="", stars_total=0),
     record("", pos=1, description=" "),
     record("ada/", pos=1),
-    record("plain", pos=2, readme_snippet='KILN "quoted"\r\n é😀\0'),
+    record("plain", pos=2, readme_snippet='KILN "quoted"\r\n\u2028é😀\0'),
     record("ada/topical", pos=3, topics=[None, "t1", "t2", "t3", "t4"]),
     record("ada/blank-topic", pos=4, topics=[""]),
     *[record("ada/loom", days_ago(days), feed_id=3, stars_total=50 + days) for days in (0, 2, 5, 6)],
@@ -146,8 +146,8 @@ TOPIC_PAYLOADS = [
 ]
 
 README_PAYLOADS = [
-    *twice(payload(readme("﻿Kiln\r\n😀".encode() * 200), day=UNSTORED_DAY)),
-    payload(readme(b"a\xffb" + "�".encode() + b"\xe2\x82")),
+    *twice(payload(readme("\ufeffKiln\r\n😀".encode() * 200), day=UNSTORED_DAY)),
+    payload(readme(b"a\xffb" + "\ufffd".encode() + b"\xe2\x82")),
     payload(readme(b"earlier"), "ada/loom", days_ago(3)),
     payload('{"content": "YQ"}', "ada/loom"),
     payload('{"content": 1234}', "plain"),

@@ -3,10 +3,10 @@ import pytest
 from stacktide.operators.joins import HOT_KEY_ROWS_SETTING
 from stacktide.operators.layout import SMALL_BYTES_SETTING
 from stacktide.schemas import TABLES
-from stacktide.session import build_session
+from stacktide.session import build_session, overridden
 from stacktide.sources.warehouse import Warehouse
 from tests.awkward import AWKWARD_ROWS
-from tests.support import read_rows, sample_dir, settings, write_tables
+from tests.support import read_rows, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,5 +52,5 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, large):
+    with overridden(spark, large):
         yield

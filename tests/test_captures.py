@@ -18,7 +18,17 @@ from stacktide.plans.labelling_sql import keyword_labels, with_fallback
 from stacktide.plans.shared_sql import CATEGORY_LIST, STORED_DAYS, TIER_LIST, flat_signals, momentum
 from tests import plain
 from tests.awkward import capture, card, payload, readme
-from tests.support import TODAY, assert_same_rows, days_ago, dicts, frame, read_rows, run_sql, tuples, write_tables
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    days_ago,
+    dicts,
+    frame,
+    read_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def test_counts(spark):
@@ -26,7 +36,7 @@ def test_counts(spark):
         "1,234": 1234,
         "1.2k": 1200,
         "2,345 stars today": 2345,
-        "2 M": 2_000_000,
+        "2\u00a0M": 2_000_000,
         "-5": 5,
         ".5K": 500,
         "3 months": 3_000_000,
@@ -125,7 +135,7 @@ def test_base64_rules(spark):
         "YQ=": "",
         "YQ  ": "",
         "YWJjZ": "",
-        "YWJj ": "",
+        "YWJj\u2003": "",
         "": "",
     }
     bodies = [json.dumps({"content": content}) for content in cases]
@@ -133,7 +143,7 @@ def test_base64_rules(spark):
 
 
 BYTE_PIECES = st.binary(max_size=4) | st.sampled_from(
-    ["�".encode(), b"\x1b", b"0", b"1", b"\xed\xa0\x80", b"\xf0\x9f", "😀".encode()]
+    ["\ufffd".encode(), b"\x1b", b"0", b"1", b"\xed\xa0\x80", b"\xf0\x9f", "😀".encode()]
 )
 
 
@@ -150,7 +160,8 @@ def test_parsers_match_plain_python(spark, data_dir):
 
     pages = expected("trending_pages", plain.page_rows, "topics")
     assert_same_rows(scraping.parse_trending_pages(spark, data_dir), pages)
-    assert_same_rows(scraping.parse_search_results(spark, data_dir), expected("search_results", plain.search_rows))
+    searches = expected("search_results", plain.search_rows)
+    assert_same_rows(scraping.parse_search_results(spark, data_dir), searches)
 
     identities = scraping.normalize_repo_identity(spark, data_dir).groupBy("repo_name", "url").sum("cards")
     assert {(name, url): cards for name, url, cards in identities.collect()} == Counter(
@@ -177,17 +188,17 @@ def test_readmes_match_plain_python(spark, data_dir):
 
 def test_repairs_match_plain_python(spark, data_dir, as_if_large):
     kinds = [
-        ("topics", "topics_from", plain.by_age(read_rows(data_dir, "topic_payloads")), plain.topics),
-        ("readme_snippet", "readme_from", plain.by_age(read_rows(data_dir, "readme_payloads")), plain.snippet),
+        ("topics", "topics_from", read_rows(data_dir, "topic_payloads"), plain.topics),
+        ("readme_snippet", "readme_from", read_rows(data_dir, "readme_payloads"), plain.snippet),
     ]
     expected = {}
     for row in read_rows(data_dir, "raw_repos"):
         repaired = expected[row["record_id"]] = {"record_id": row["record_id"]}
         for field, origin, payloads, decode in kinds:
             repaired |= {field: row[field], origin: None}
-            for lookup in [] if row[field] else payloads:
-                applies = lookup["repo_name"] == row["repo_name"] and lookup["scraped_date"] <= row["scraped_date"]
-                if applies and decode(lookup):
+            own = [lookup for lookup in payloads if lookup["repo_name"] == row["repo_name"]]
+            for lookup in plain.by_age(own):
+                if not row[field] and lookup["scraped_date"] <= row["scraped_date"] and decode(lookup):
                     repaired |= {field: decode(lookup), origin: lookup["scraped_date"]}
     assert_same_rows(scraping.repair_missed_lookups(spark, data_dir), plain.flat(expected.values()))
 
@@ -200,7 +211,8 @@ def test_listings_match_plain_python(spark, data_dir):
 
     days = []
     for day in {day for _, day in listings}:
-        kinds = Counter(rows[0]["source"] if rows else None for key, rows in listings.items() if key[1] == day)
+        of_day = [rows for key, rows in listings.items() if key[1] == day]
+        kinds = Counter(rows[0]["source"] if rows else None for rows in of_day)
         sources = Counter(entry["source"] for entry in entries if entry["scraped_date"] == day)
         share = sources["search"] / sources.total() if sources else None
         days.append((day, kinds.total(), kinds["page"], kinds["search"], kinds[None], sources.total(), share))
@@ -230,10 +242,11 @@ def test_stages_in_one_call_match_the_stages_apart(spark, data_dir, tmp_path):
 
 def test_rerun_overwrites_or_clears_only_the_listings_it_covers(spark, warehouse):
     def run(*pages):
-        tables = [frame(spark, name, list(pages) if name == "trending_pages" else []) for name in Captures._fields]
-        scrape(Captures(*tables), warehouse.snapshots)
+        nothing_else = [frame(spark, name, []) for name in Captures._fields[1:]]
+        scrape(Captures(frame(spark, "trending_pages", list(pages)), *nothing_else), warehouse.snapshots)
 
-    run(*[capture(card("old/a") + card("old/b"), feed) for feed in (1, 2, 3)], capture(card(), 1, days_ago(1)))
+    old_page = card("old/a") + card("old/b")
+    run(*[capture(old_page, feed) for feed in (1, 2, 3)], capture(card(), 1, days_ago(1)))
     run(capture(card("new/a"), 1), capture(card(), 2, status=503))
     assert tuples(warehouse.snapshots.read(), "scraped_date", "feed_id", "repo_name") == [
         (days_ago(1), 1, "ada/kiln"),

@@ -24,7 +24,8 @@ def load(spark, warehouse):
 
     def run(contents: dict, labeler=keywords, **options):
         files = [delivery(content, f"{day}.json") for day, content in contents.items()]
-        return extract(current_snapshots(frame(spark, "snapshot_files", files)), warehouse, labeler, **options)
+        snapshots = current_snapshots(frame(spark, "snapshot_files", files))
+        return extract(snapshots, warehouse, labeler, **options)
 
     return run
 

@@ -63,7 +63,8 @@ def test_later_signals_teach_nothing(spark, tmp_path):
     tables = write_tables(tmp_path, tech_signals=signals, repo_catalog=CATALOG)
     categories = dicts(learning.learn_category_labeler(spark, tables))
     assert [row["probability"] for row in categories] == pytest.approx([1 / len(CATEGORIES)] * len(CATALOG))
-    assert tuples(learning.learn_tool_tagger(spark, tables), "place", "tool") == [(1, "early")] * (len(CATALOG) - 1)
+    suggestions = tuples(learning.learn_tool_tagger(spark, tables), "place", "tool")
+    assert suggestions == [(1, "early")] * (len(CATALOG) - 1)
 
 
 def test_tagger_beats_the_language_fallback(spark, folder):
@@ -71,15 +72,18 @@ def test_tagger_beats_the_language_fallback(spark, folder):
     for name, place, tool in tuples(learning.learn_tool_tagger(spark, folder)):
         suggested.setdefault(name, {})[tool] = place
     assert all(list(places.values()) == [1, 2, 3] for places in suggested.values())
-    untagged = run_sql(f"FROM repo_catalog ANTI JOIN (FROM {MENTIONS} WHERE {EARLY}) USING (repo_name)", folder)
+    tagged = f"(FROM {MENTIONS} WHERE {EARLY})"
+    untagged = run_sql(f"FROM repo_catalog ANTI JOIN {tagged} USING (repo_name)", folder)
     assert set(suggested) == {row["repo_name"] for row in untagged}
 
     later = {(row["repo_name"], row["tool"]) for row in run_sql(f"FROM {MENTIONS} WHERE NOT {EARLY}", folder)}
     plain_hits = 0
     for row in untagged:
-        fallback = [row["language"]] if row["language"] else (row["topics"] or [])[:3]
-        plain_hits += sum((row["repo_name"], t) in later for t in fallback or row["repo_name"].split("/")[-1:])
-    assert sum((name, tool) in later for name, tools in suggested.items() for tool in tools) >= 1.5 * plain_hits
+        name, language, topics = row["repo_name"], row["language"], row["topics"] or []
+        fallback = [language] if language else topics[:3] or name.split("/")[-1:]
+        plain_hits += sum((name, tool) in later for tool in fallback)
+    hits = sum((name, tool) in later for name, tools in suggested.items() for tool in tools)
+    assert hits >= 1.5 * plain_hits
 
 
 def test_forecast_beats_the_overall_mean(spark, folder):
@@ -116,12 +120,12 @@ def test_staying_is_ranked_better_than_chance(spark, folder):
 
 
 def test_measures_of_a_day_ignore_later_days(spark):
-    rows = [signal(days_ago(days), stars_today=stars) for days, stars in ((3, None), (2, 5), (1, 7), (0, 900))]
+    rows = [signal(days_ago(days), stars_today=stars) for days, stars in enumerate((900, 7, 5, None))]
 
     def measures(known):
         return tuples(listing_days(frame(spark, "tech_signals", known)), "scraped_date", *MEASURES)
 
-    assert measures(rows)[:3] == measures(rows[:3])
+    assert measures(rows)[:3] == measures(rows[1:])
 
 
 def test_shape_clusters_are_tight(spark, folder):

@@ -16,8 +16,9 @@ from stacktide.operators.inference import enrich
 from stacktide.operators.prompts import INSTRUCTION, build_prompts
 from stacktide.plans.labelling import call_outcomes, label_with_language_model
 from stacktide.schemas import LABEL_FIELDS
+from stacktide.session import overridden
 from tests.awkward import RULES, label, record
-from tests.support import days_ago, frame, settings, tuples, write_tables
+from tests.support import days_ago, frame, tuples, write_tables
 
 
 def prompts(spark, *texts):
@@ -40,8 +41,8 @@ def test_prompt_layout(spark):
 @pytest.mark.parametrize("calls_in_flight", [1, 3])
 def test_failing_call_fails_only_its_row(spark, calls_in_flight):
     answers = {"fine": "yes", "mistyped": 7}
-    asked = enrich(prompts(spark, "fine", "mistyped", "unknown", None), lambda: answers.__getitem__, calls_in_flight)
-    assert tuples(asked) == [
+    questions = prompts(spark, "fine", "mistyped", "unknown", None)
+    assert tuples(enrich(questions, lambda: answers.__getitem__, calls_in_flight)) == [
         (None, None, None),
         ("fine", "yes", None),
         ("mistyped", None, "AttributeError: 'int' object has no attribute 'encode'"),
@@ -54,13 +55,14 @@ def test_model_is_set_up_once_for_many_batches(spark):
         instance = uuid.uuid4().hex
         return lambda prompt: instance
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert len({row.reply for row in enrich(prompts(spark, *"abcdefg"), factory).collect()}) == 1
 
 
 def test_keyword_model_matches_whole_ascii_words():
-    model = KeywordModel([(2, "a1", "T", "Web", None), (1, "c", None, "Data", "x"), (1, "k", "S", "Web", None)])
-    assert json.loads(model("A1_éC c K kk")) == {
+    rules = [(2, "a1", "T", "Web", None), (1, "c", None, "Data", "x"), (1, "k", "S", "Web", None)]
+    model = KeywordModel(rules)
+    assert json.loads(model("A1_éC c \u212a kk")) == {
         "tools": ["T"],
         "category": "Data",
         "maturity": "x",
@@ -83,11 +85,13 @@ def test_cache_never_asks_twice(spark, tmp_path):
         return lambda prompt: uuid.uuid4().hex
 
     cache = PromptCache(spark, str(tmp_path / "cache"))
-    rows = [record(record_id=1), record(day=days_ago(1), record_id=2), record(record_id=3), record("b", record_id=4)]
+    rows = [record(), record(day=days_ago(1)), record(), record("other")]
+    rows = [row | {"record_id": number} for number, row in enumerate(rows, 1)]
     cache.fill(frame(spark, "raw_repos", rows[:2]), factory)
     first_reply = cache.answer(frame(spark, "raw_repos", rows[:1])).first().reply
     cache.fill(frame(spark, "raw_repos", rows[2:]), factory)
-    answers = tuples(cache.answer(frame(spark, "raw_repos", rows)), "record_id", "asked_for", "reused", "reply")
+    answered = cache.answer(frame(spark, "raw_repos", rows))
+    answers = tuples(answered, "record_id", "asked_for", "reused", "reply")
     assert [answer[:3] for answer in answers] == [(1, 2, True), (2, 2, False), (3, 2, True), (4, 4, False)]
     assert [answer[3] == first_reply for answer in answers] == [True, True, True, False]
 
@@ -119,7 +123,7 @@ def test_chat_model_retries_a_busy_server_only(monkeypatch):
 def test_settings_choose_the_chat_model(spark, tmp_path, monkeypatch):
     text = label(use_case="%s at %s")
     monkeypatch.setattr(labelers, "ChatModel", lambda url, name, key: lambda prompt: text % (name, url))
-    with settings(spark, {"spark.stacktide.chat.url": "host", "spark.stacktide.chat.model": "small"}):
+    with overridden(spark, {"spark.stacktide.chat.url": "host", "spark.stacktide.chat.model": "small"}):
         labels = label_with_language_model(spark, write_tables(tmp_path, raw_repos=[record()]))
     assert tuples(labels, "reply_fault", "use_case") == [(None, "small at host")]
 

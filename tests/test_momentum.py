@@ -8,7 +8,12 @@ import pytest
 
 from stacktide.jobs.publish import View, publish_dashboard
 from stacktide.operators import panels
-from stacktide.operators.momentum import category_momentum, running_momentum, tool_momentum, with_momentum_score
+from stacktide.operators.momentum import (
+    category_momentum,
+    running_momentum,
+    tool_momentum,
+    with_momentum_score,
+)
 from stacktide.operators.series import daily_appearances
 from tests.awkward import signal
 from tests.support import dicts, frame, tuples

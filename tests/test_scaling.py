@@ -9,8 +9,9 @@ from stacktide.operators.joins import HOT_KEY_ROWS_SETTING, lookup
 from stacktide.operators.momentum import tool_momentum
 from stacktide.operators.ranking import latest, number_rows, top_per_group
 from stacktide.plans.index import all_queries
+from stacktide.session import overridden
 from tests.awkward import signal
-from tests.support import TODAY, frame, settings, tuples
+from tests.support import TODAY, frame, tuples
 
 
 def plan(rows) -> str:
@@ -43,7 +44,7 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 
 def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     table = spark.range(6000).selectExpr("id AS key", "-id AS value")
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "50"}):
+    with overridden(spark, {HOT_KEY_ROWS_SETTING: "50"}):
         assert largest_task_share(lookup(skewed, table, ["key"], ["id"])) < 0.4
     assert largest_task_share(skewed.join(table, "key", "left")) > 0.66
 

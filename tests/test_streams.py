@@ -60,11 +60,13 @@ def test_newest_version_of_each_file_wins(spark, run, warehouse):
         return delivery([{"repo_name": f"{name}/kiln"} for name in names], feed_id=feed, arrived_at=at(hours))
 
     emptied = f"{days_ago(1)}.json"
-    early = [file(1, 1, "old", "old"), file(2, 5, "newer"), file(3, 1, "kept"), delivery([{"repo_name": "kiln"}], emptied)]
+    early = [file(1, 1, "old", "old"), file(2, 5, "newer"), file(3, 1, "kept")]
+    early.append(delivery([{"repo_name": "kiln"}], emptied))
     late = [file(1, 2, "rewritten"), file(2, 4, "overtaken"), delivery("[cut", emptied, arrived_at=at(2))]
     labeler = model_labeler(keyword_model(frame(spark, "keyword_rules", RULES)))
     run(partial(loads.stream_refresh, labeler=labeler), {"snapshot_files": early}, {"snapshot_files": late})
-    assert tuples(warehouse.store.read(), "repo_name") == [("kept/kiln",), ("newer/kiln",), ("rewritten/kiln",)]
+    stored = tuples(warehouse.store.read(), "repo_name")
+    assert stored == [("kept/kiln",), ("newer/kiln",), ("rewritten/kiln",)]
     assert tuples(warehouse.quarantine(), "scraped_date", "fault") == [(days_ago(1), "file")]
 
 
@@ -104,7 +106,8 @@ def test_search_stands_in_only_while_the_page_gives_nothing(run, warehouse):
 def test_late_calls_raise_an_alert_and_repeats_do_not_count(run, warehouse):
     early = [payload(None, status=status) for status in [200] * 8 + [403]]
     late = [early[-1], payload(None, status=None), payload(None, status=502), payload(None, status=404)]
-    run(captures.stream_alerts, {"topic_payloads": early, "readme_payloads": early[:1]}, {"topic_payloads": late})
+    both_endpoints = {"topic_payloads": early, "readme_payloads": early[:1]}
+    run(captures.stream_alerts, both_endpoints, {"topic_payloads": late})
     assert tuples(captures.read_alerts(warehouse)) == [
         (endpoint, at(hours), *counts)
         for endpoint, counts in (("readme", (1, 0, False)), ("topics", (12, 3, True)))
@@ -114,7 +117,8 @@ def test_late_calls_raise_an_alert_and_repeats_do_not_count(run, warehouse):
 
 def test_momentum_covers_all_batches(run, warehouse):
     early = [signal(tools=["a", "a", "b"], category=None, maturity="mainstream", stars_today=1)]
-    late = [signal(days_ago(20), ["a"], category=None, maturity="emerging", stars_today=5), signal(days_ago(91))]
+    late = [signal(days_ago(20), ["a"], category=None, maturity="emerging", stars_today=5)]
+    late.append(signal(days_ago(91), ["too old"]))
     run(partial(trends.stream_momentum, as_of=TODAY), {"tech_signals": early}, {"tech_signals": late})
     assert tuples(trends.read_momentum(warehouse, TODAY)) == [
         ("a", None, "mainstream", 3, 2.3, 2, 3, 2.87),
@@ -141,7 +145,10 @@ def test_earlier_reply_that_comes_late_takes_over(run, warehouse):
     }
     late = {
         "raw_repos": [first, record("b", record_id=2)],
-        "model_replies": [reply(label(), "a", reply_id=3, replied_at=at(1)), reply(label(), "never", replied_at=at(50))],
+        "model_replies": [
+            reply(label(), "a", reply_id=3, replied_at=at(1)),
+            reply(label(), "never", replied_at=at(50)),
+        ],
     }
     run(answers.stream_answers, early, late)
     pairs = tuples(answers.read_answers(warehouse), "record_id", "reply_id", "wait_seconds")

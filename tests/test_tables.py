@@ -93,7 +93,8 @@ def test_gaps_are_filled_once_and_the_rest_reported(spark, warehouse):
     warehouse.store.append(signals_on(spark, TODAY))
     stored = files_of(warehouse.store, TODAY)
     records = [record(), record("gap/filled"), record("gap/open"), record("gap/filled", days_ago(1))]
-    replies = [reply(label(), "gap/filled"), reply(None, "gap/filled"), reply(label(), "gap/filled", days_ago(1))]
+    replies = [reply(label(), "gap/filled", day) for day in (TODAY, days_ago(1))]
+    replies.append(reply(None, "gap/filled"))
     inputs = frame(spark, "raw_repos", records), frame(spark, "model_replies", replies)
     gaps = upkeep.fill_gaps(warehouse, *inputs)
     assert tuples(gaps, "repo_name", "filled") == [("gap/filled", True), ("gap/open", False)]
@@ -112,8 +113,9 @@ def test_audit_saves_offenders_with_their_rules(spark, warehouse):
 def test_compaction_keeps_a_whole_most_confident_row(spark, data_dir):
     groups = {}
     for row in plain.flat(read_rows(data_dir, "tech_signals")):
-        if None not in (row["scraped_date"], row["repo_name"], row["confidence"]) and 0 <= row["confidence"] <= 1:
-            groups.setdefault((row["scraped_date"], row["repo_name"]), []).append(row)
+        key = row["scraped_date"], row["repo_name"]
+        if None not in (*key, row["confidence"]) and 0 <= row["confidence"] <= 1:
+            groups.setdefault(key, []).append(row)
     for row in dicts(store_queries.compact_signal_store(spark, data_dir)):
         group = groups.pop((row["scraped_date"], row["repo_name"]))
         assert row.pop("copies") == len(group)

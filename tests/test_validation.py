@@ -12,8 +12,9 @@ from tests.support import TODAY, days_ago, frame, tuples
 
 
 def test_only_exact_date_names_have_a_day(spark):
-    names = ["notes.json", "2024-02-30.json", "2024.json", "20240229.json", "2024-2-9.json", "0000-01-01.json"]
-    names += ["2024-02-29.JSON", " 2024-02-29.json", "2024-02-29.json\n", "a/2024-02-29.json", "2024-02-29.json"]
+    stems = ["notes", "2024-02-30", "2024", "20240229", "2024-2-9", "0000-01-01", " 2024-02-29"]
+    names = [f"{stem}.json" for stem in stems]
+    names += ["2024-02-29.JSON", "2024-02-29.json\n", "a/2024-02-29.json", "2024-02-29.json"]
     files = frame(spark, "snapshot_files", [delivery([], name) for name in names])
     assert tuples(snapshot_dates(files), "file_name", "scraped_date") == [(names[-1], date(2024, 2, 29))]
 
@@ -47,7 +48,7 @@ def test_record_faults(spark):
 
 
 def test_files_without_elements_leave_one_row(spark):
-    broken = [None, "", "[", "{}", '"[]"', "[] []", "[]]", "[],[]", "[1,]", "[NaN]", "['a']", "﻿[]"]
+    broken = [None, "", "[", "{}", '"[]"', "[] []", "[]]", "[],[]", "[1,]", "[NaN]", "['a']", "\ufeff[]"]
     files = frame(spark, "snapshot_files", [delivery(text) for text in [" [\n] ", *broken]])
     checked = [row[1:] for row in tuples(validate_raw(files), "file_id", "pos", "fault", "rejected")]
     assert checked == [(None, None, None)] + [(None, "file", text) for text in broken]
