@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stacktide import defaults
+from stacktide.jobs import upkeep
 from stacktide.jobs.extract import extract
 from stacktide.jobs.publish import View, publish_dashboard
 from stacktide.jobs.refresh import refresh
@@ -34,6 +35,13 @@ STREAMS = {
     "answers": (answers.stream_answers, ["raw_repos", "model_replies"]),
 }
 
+DERIVED_TABLES = {
+    "compacted": upkeep.compact,
+    "tool_counts": upkeep.count_tools,
+    "repo_sketches": upkeep.sketch_repos,
+    "label_history": upkeep.extend_label_history,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit status."""
@@ -81,6 +89,13 @@ def build_parser() -> argparse.ArgumentParser:
     both = command("refresh", run_refresh, data, warehouse, scraping, model, day, view)
     both.add_argument("--publish", action="store_true", help="then save the dashboard's tables")
     command("publish", run_publish, warehouse, day, view)
+    export = command("export", run_export, warehouse)
+    export.add_argument("--to", required=True, help="folder to write <feed id>/<day>.json into")
+    command("relabel", run_relabel, data, warehouse)
+    command("fill-gaps", run_fill_gaps, data, warehouse)
+    command("audit", run_audit, warehouse, day)
+    command("catalog", run_catalog, data, warehouse)
+    command("derive", run_derive, warehouse).add_argument("table", choices=DERIVED_TABLES)
     stream = command("stream", run_stream, data, warehouse, model, folder, day)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
@@ -130,6 +145,41 @@ def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_dashboard(warehouse.store, warehouse.path("dashboard"), view)
 
 
+def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write every saved snapshot as a JSON array file of its own."""
+    Warehouse(spark, options.warehouse).snapshots.export(options.to)
+
+
+def run_relabel(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace stored days by the batches in the table signal_batches."""
+    upkeep.relabel(Warehouse(spark, options.warehouse), read_table(spark, options.data, "signal_batches"))
+
+
+def run_fill_gaps(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the repositories missing from partly failed days, from recorded replies."""
+    records, replies = (read_table(spark, options.data, name) for name in ("raw_repos", "model_replies"))
+    gaps = upkeep.fill_gaps(Warehouse(spark, options.warehouse), records, replies)
+    gaps.groupBy("filled").count().show()
+
+
+def run_audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count and save the stored rows that break the signal rules."""
+    warehouse = Warehouse(spark, options.warehouse)
+    upkeep.audit(warehouse, warehouse.store.read(), options.as_of).show()
+
+
+def run_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the newest records into the warehouse's catalog of repositories."""
+    records, catalog = (read_table(spark, options.data, name) for name in ("raw_repos", "repo_catalog"))
+    upkeep.upsert_catalog(Warehouse(spark, options.warehouse), records, catalog)
+
+
+def run_derive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a table that is derived from the whole store up to date."""
+    warehouse = Warehouse(spark, options.warehouse)
+    DERIVED_TABLES[options.table](warehouse, warehouse.store.read())
+
+
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since its last run."""
     job, tables = STREAMS[options.job]

@@ -15,18 +15,19 @@ WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)(?:\.0+)?\s*\z"
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def parse(text: Column) -> Column:
-    """The variant of a text that is exactly one complete JSON value, else null.
+def parse_array(text: Column) -> Column:
+    """`as_array` of a text that is exactly one complete JSON value, else null."""
+    return _parse(text, "", "array<variant>")
 
-    Spark stops reading after the first value and would accept `{} and so on`. So the text is put
-    into an array, followed by its own hash, and counts only if the parser got through to that.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        as_array(sealed),
-        lambda parts: F.when((F.size(parts) == 2) & (as_text(parts[1]) == seal), parts[0]),
-    )
+
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """`as_object` of a text that is exactly one complete JSON value, else null."""
+    return _parse(text, "", _struct_of(keys))
+
+
+def parse_member(text: Column, key: str) -> Column:
+    """`member` of a text that is exactly one complete JSON value, else null."""
+    return _parse(text, f".{key}", "variant")
 
 
 def as_array(value: Column) -> Column:
@@ -36,8 +37,7 @@ def as_array(value: Column) -> Column:
 
 def as_object(value: Column, keys: Iterable[str]) -> Column:
     """A struct of an object's values for `keys`, as variants. An absent key gives a null field."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return F.try_variant_get(value, "$", f"struct<{fields}>")
+    return F.try_variant_get(value, "$", _struct_of(keys))
 
 
 def member(value: Column, key: str) -> Column:
@@ -83,3 +83,23 @@ def as_decimal_number(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A string as it is, and any other value but null as its JSON."""
     return F.try_variant_get(value, "$", "string")
+
+
+def _struct_of(keys: Iterable[str]) -> str:
+    fields = ", ".join(f"`{key}`: variant" for key in keys)
+    return f"struct<{fields}>"
+
+
+def _parse(text: Column, path: str, sql_type: str) -> Column:
+    """The value at `path` in a complete document.
+
+    Spark stops reading after the first value and would accept `{} and so on`. So the text is put
+    into an array, followed by its own hash, and counts only if that comes out second.
+    """
+    seal = F.xxhash64(text).cast("string")
+
+    def if_sealed(array: Column) -> Column:
+        is_sealed = F.try_variant_get(array, "$[1]", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(array, f"$[0]{path}", sql_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))), if_sealed)

@@ -18,6 +18,7 @@ from stacktide.operators.signals import fallback_tools, label_gaps, newest_run_s
 from stacktide.operators.sketches import REPO_SKETCHES, daily_repo_sketches
 from stacktide.schemas import SIGNAL_FIELDS, SIGNALS, TABLES
 from stacktide.session import run_together
+from stacktide.sources import paths
 from stacktide.sources.partitioned import DayTable, KeyedTable
 from stacktide.sources.tables import save_table
 from stacktide.sources.warehouse import Warehouse
@@ -44,6 +45,14 @@ def apply_batches(store: DayTable, batches: DataFrame) -> dict[date, int]:
     return written
 
 
+def relabel(warehouse: Warehouse, batches: DataFrame) -> None:
+    """`apply_batches`, then renew the replaced days in those daily summaries that exist."""
+    days = apply_batches(warehouse.store, batches)
+    for name, summarize in (("tool_counts", count_tools), ("repo_sketches", sketch_repos)):
+        if paths.exists(warehouse.spark, warehouse.path(name)):
+            summarize(warehouse, warehouse.store.read(days), days)
+
+
 def fill_gaps(warehouse: Warehouse, records: DataFrame, replies: DataFrame) -> DataFrame:
     """Add signals for the repositories that failed on days which are otherwise stored.
 

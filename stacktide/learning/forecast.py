@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacktide.functions.scores import WEEK_DAYS
@@ -35,7 +35,7 @@ def forecast_mentions(
         outlooks.append(sum(misses, F.lit(0.0)).alias(f"miss_{half_life}"))
         outlooks.append((_daily_rate(stored, first_day, half_life) * horizon).alias(f"next_{half_life}"))
     tools = checkpointed(
-        daily_mentions(history)
+        _with_trimmed_peak(daily_mentions(history))
         .groupBy("tool")
         .agg(F.sum("appearances").alias("past_mentions"), *outlooks)
         .where(F.col("past_mentions") >= min_mentions)
@@ -45,17 +45,28 @@ def forecast_mentions(
     return tools.select("tool", "past_mentions", F.col(f"next_{best}").alias("forecast"))
 
 
+def _with_trimmed_peak(daily: DataFrame) -> DataFrame:
+    """Add `trimmed` counts, in which a tool's best day is cut to its second best, or to 1.
+
+    That keeps one flood of repeated rows from passing for a trend.
+    """
+    best_first = Window.partitionBy("tool").orderBy(F.desc("appearances"))
+    next_best = F.lead("appearances", default=1).over(best_first)
+    trimmed = F.when(F.row_number().over(best_first) == 1, next_best).otherwise(F.col("appearances"))
+    return daily.withColumn("trimmed", trimmed)
+
+
 def _daily_rate(stored: Sequence[date], origin: date, half_life: int) -> Column:
     """Aggregate: a tool's weighted mean mentions per stored day before `origin`."""
     all_weights = sum(0.5 ** ((origin - day).days / half_life) for day in stored if day < origin)
     age = f"datediff(DATE '{origin}', scraped_date)"
-    weighted = F.expr(f"sum(IF({age} > 0, appearances * pow(0.5, {age} / {half_life}), 0))")
+    weighted = F.expr(f"sum(IF({age} > 0, trimmed * pow(0.5, {age} / {half_life}), 0))")
     return weighted / (all_weights or 1.0)
 
 
 def _miss(stored: Sequence[date], origin: date, horizon: int, half_life: int) -> Column:
     """Aggregate: how far a forecast made at `origin` was off over the stored days that followed."""
     last = origin + timedelta(horizon - 1)
-    actual = F.expr(f"sum(IF(scraped_date BETWEEN DATE '{origin}' AND DATE '{last}', appearances, 0))")
+    actual = F.expr(f"sum(IF(scraped_date BETWEEN DATE '{origin}' AND DATE '{last}', trimmed, 0))")
     days = sum(origin <= day <= last for day in stored)
     return F.abs(_daily_rate(stored, origin, half_life) * days - actual)

@@ -80,7 +80,7 @@ def search_entries(limit: int | None = None) -> Column:
         )
         return F.when(reduce(and_, well_typed, item.isNotNull()), fields)
 
-    items = strict_json.as_array(strict_json.member(strict_json.parse(_usable_body()), "items"))
+    items = strict_json.as_array(strict_json.parse_member(_usable_body(), "items"))
     first_items = F.slice(items, 1, limit or LISTING_LIMIT)
     objects = F.transform(first_items, lambda item: strict_json.as_object(item, readers))
     return F.array_compact(F.transform(objects, entry))

@@ -45,9 +45,9 @@ class Network:
         """
         carried = [column for column in state.columns if column != "node"]
         return (
-            state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            state.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
             .join(self._lists, ["node", "slice"])
-            .select(F.inline("targets").alias("node", "weight"), *carried)
+            .selectExpr("inline(targets) AS (node, weight)", *carried)
         )
 
 
@@ -63,19 +63,19 @@ def pagerank(
     node_count, total = network.nodes.agg(F.count("*"), F.sum("strength")).first()
     restart = (1 - damping) / max(node_count, 1)
     guess = restart + damping * F.col("strength") / total
-    state = network.nodes.withColumns({"rank": guess, "next": guess})
+    state = network.nodes.withColumns({"rank": guess, "next": guess, "boost": F.lit(1.0)})
+    # The boost is part of the state, so that every step runs the same generated code.
+    boost = _own("boost")
     plain = restart + damping * F.sum(F.col("next") * F.col("weight") / F.col("strength"))
-    previous = _own("rank")
-    carried = [
+    next_state = [
         *[_own(column).alias(column) for column in ("degree", "strength", "slices")],
         _own("next").alias("rank"),
         F.abs(plain - _own("next")).alias("residual"),
+        (boost * plain + (1 - boost) * _own("rank")).alias("next"),
+        (1 / (1 - damping**2 * F.when(boost == 1, 0.5).otherwise(boost / 4))).alias("boost"),
     ]
-    boost = 1.0
     for step in count(1):
-        extrapolated = boost * plain + (1 - boost) * previous
-        state = network.send(state).groupBy("node").agg(*carried, extrapolated.alias("next"))
-        boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
+        state = network.send(state).groupBy("node").agg(*next_state)
         if step % STEPS_PER_CHECKPOINT == 0:
             state = checkpointed(state)
             if _rank_error(state, damping, restart) <= tolerance / (1 + tolerance):

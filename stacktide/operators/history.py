@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stacktide.functions.dates import dated_between
 from stacktide.functions.scores import MONTH_DAYS, WEEK_DAYS, commonest, momentum_score, totals
+from stacktide.operators.layout import partition_by
 from stacktide.operators.momentum import (
     TOOL_KEY,
     category_momentum,
@@ -37,7 +38,7 @@ def momentum_history(signals: DataFrame, first: date, last: date) -> DataFrame:
     so_far = Window.partitionBy(*TOOL_KEY).orderBy("day")
     stretches = (
         daily_mentions(signals, TOOL_KEY)
-        .repartition(*TOOL_KEY)
+        .transform(partition_by, *TOOL_KEY)
         .select(*TOOL_KEY, F.inline(changes))
         .groupBy(*TOOL_KEY, "day")
         .agg(*totals("week_change", "month_change"))
@@ -127,7 +128,7 @@ def _weekly_counts(
 
     return (
         daily_mentions(signals, keys)
-        .repartition(*TOOL_KEY)
+        .transform(partition_by, *TOOL_KEY)
         .withColumn("as_of", F.explode(weeks))
         .where(age.between(-ahead, MONTH_DAYS))
         .groupBy("as_of", *keys)

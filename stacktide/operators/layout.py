@@ -26,6 +26,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows)) if is_small(rows) else rows
 
 
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` once for several later steps. Their groups must be bounded.
+
+    A small input keeps a partition per core, where Spark would leave all those steps to one task.
+    """
+    return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows.repartition(*keys)
+
+
 def cluster_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring equal values of `column` together for a partitioned write with few files.
 

@@ -117,7 +117,7 @@ def blocked_windows(
 
 
 def _body_member(key: str) -> Column:
-    return strict_json.member(strict_json.parse(F.when(lookup_succeeded(), F.col("body"))), key)
+    return strict_json.parse_member(F.when(lookup_succeeded(), F.col("body")), key)
 
 
 def _decoded(payloads: DataFrame, name: str, value: Column) -> DataFrame:

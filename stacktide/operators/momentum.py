@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.defaults import WINDOW_DAYS
+from stacktide.functions.binding import once
 from stacktide.functions.dates import since
 from stacktide.functions.scores import (
     commonest,
@@ -21,6 +22,7 @@ from stacktide.functions.scores import (
     totals,
 )
 from stacktide.functions.text import spelling_key
+from stacktide.operators.layout import partition_by
 
 TOOL_KEY = ["tool", "category"]
 TALLIES = ("appearances", "star_sum", "star_count", "last_7d", "last_30d")
@@ -74,7 +76,7 @@ def momentum_by_window(signals: DataFrame, as_of: date, windows: Sequence[int])
     keys = ["window_days", *TOOL_KEY]
     tallies = (
         _tally(explode_tools(banded), ["narrowest", *TOOL_KEY], as_of)
-        .repartition(*TOOL_KEY)
+        .transform(partition_by, *TOOL_KEY)
         .withColumn("window_days", F.explode(F.lit(windows)))
         .where("window_days >= narrowest")
         .groupBy(*keys, "maturity")
@@ -103,7 +105,8 @@ def merged_spelling_momentum(signals: DataFrame, as_of: date, window: int = WIND
         explode_tools(signals)
         .groupBy("tool")
         .count()
-        .groupBy(spelling_key(F.col("tool")).alias("tool_key"))
+        .withColumn("tool_key", once(spelling_key(F.col("tool"))))
+        .groupBy("tool_key")
         .agg(commonest("tool", "count").alias("tool"), F.count("*").alias("spellings"))
     )
     counts = (

@@ -43,7 +43,7 @@ def validate_signals(replies: DataFrame) -> DataFrame:
             is_bad |= ~F.col("_typed.confidence").between(0, 1)
         fault = fault.when(is_bad, field)
     is_valid = F.isnull("reply_fault")
-    document = strict_json.as_object(strict_json.parse(F.col("reply")), LABEL_FIELDS)
+    document = strict_json.parse_object(F.col("reply"), LABEL_FIELDS)
     return (
         replies.withColumn("_given", once(document))
         .withColumn("_typed", once(typed))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stacktide.functions.dates import week_start
 from stacktide.functions.scores import MONTH_DAYS, WEEK_DAYS, commonest, totals
 from stacktide.operators.joins import join_days
+from stacktide.operators.layout import partition_by
 from stacktide.operators.momentum import trailing_window
 from stacktide.operators.ranking import top
 from stacktide.operators.store_checks import processed_dates
@@ -194,7 +195,7 @@ def _daily_commonest(signals: DataFrame, column: str) -> DataFrame:
         signals.dropna(subset=REPO_DAY_KEY)
         .groupBy(*REPO_DAY_KEY, column)
         .count()
-        .repartition("repo_name")
+        .transform(partition_by, "repo_name")
         .groupBy("repo_name", "scraped_date")
         .agg(commonest(column, "count").alias(column))
     )

@@ -32,11 +32,17 @@ def fallback_tools(labelled: DataFrame) -> DataFrame:
 
 
 def conform_signals(rows: DataFrame) -> DataFrame:
-    """Bring the nine stored columns into their types; null stars, tools and confidence get defaults."""
-    return rows.withColumns(
+    """Bring rows into the stored types. Null or absent stars, tools and confidence get defaults.
+
+    An absent language is null and an absent use case empty; a null use case stays null.
+    """
+    optional = {"stars_today": None, "language": None, "tools": None, "confidence": None, "use_case": ""}
+    absent = [F.lit(value).alias(name) for name, value in optional.items() if name not in rows.columns]
+    return rows.select("*", *absent).withColumns(
         {
             "stars_today": F.zeroifnull("stars_today").cast("int"),
-            "tools": F.coalesce("tools", F.array()),
+            "language": F.col("language").cast("string"),
+            "tools": F.coalesce("tools", F.array()).cast("array<string>"),
             "confidence": F.zeroifnull("confidence").cast("float"),
         }
     )

@@ -122,7 +122,7 @@ def pending_days(
 
 
 def _elements() -> Column:
-    return strict_json.as_array(strict_json.parse(F.col("content")))
+    return strict_json.parse_array(F.col("content"))
 
 
 def _typed_record(given: Column) -> Column:

@@ -11,8 +11,9 @@ from tests.support import read_rows, sample_dir, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """Four cores, and a second try for a failed task as on a cluster."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

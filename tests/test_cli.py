@@ -5,8 +5,9 @@ import json
 import pytest
 
 from stacktide.cli import main
-from tests.awkward import RULES, capture, card, delivery, payload, readme, signal
-from tests.support import TODAY, days_ago, tuples, write_tables
+from stacktide.schemas import RECORD_FIELDS
+from tests.awkward import RULES, batch, capture, card, delivery, label, payload, readme, record, reply, signal
+from tests.support import TODAY, days_ago, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -18,6 +19,9 @@ def tables(spark, tmp_path):
         snapshot_files=[delivery([None])],
         tech_signals=[signal(days_ago(100))],
         keyword_rules=RULES,
+        signal_batches=[batch([signal(tools=["Loom"])])],
+        raw_repos=[record("gap/kiln")],
+        model_replies=[reply(label(), "gap/kiln")],
     )
 
 
@@ -48,6 +52,30 @@ def test_strict_load_exits_with_an_error(run):
     assert run("extract", "--delivered", "--strict") == 1
 
 
+def test_upkeep_commands(spark, run, warehouse):
+    def saved(table, *columns):
+        return tuples(spark.read.parquet(warehouse.path(table)), *columns)
+
+    warehouse.store.append(frame(spark, "tech_signals", [signal(), signal(days_ago(1), use_case=None)]))
+    main(["derive", "tool_counts", "--warehouse", warehouse.root])
+    run("relabel")
+    assert saved("tool_counts", "scraped_date", "tool") == [(days_ago(1), "Kiln"), (TODAY, "Loom")]
+    run("fill-gaps")
+    assert tuples(warehouse.store.read([TODAY]), "repo_name") == [("ada/kiln",), ("gap/kiln",)]
+    run("catalog")
+    assert saved("catalog", "repo_name", "action") == [("gap/kiln", "inserted")]
+    main(["audit", "--warehouse", warehouse.root])
+    assert saved("violations", "rules") == [(["no_use_case"],)]
+
+
+def test_exported_snapshots_are_plain_json_arrays(run, warehouse, tmp_path):
+    run("scrape", "--limit", "1")
+    main(["export", "--warehouse", warehouse.root, "--to", str(tmp_path / "out")])
+    (entry,) = json.loads((tmp_path / f"out/1/{TODAY}.json").read_text())
+    assert tuple(entry) == RECORD_FIELDS
+    assert (entry["repo_name"], entry["language"], entry["readme_snippet"]) == ("ada/kiln", None, "abcdef")
+
+
 def test_query_for_another_day(spark, tables, tmp_path):
     out = str(tmp_path / "out")
     assert main(["query", "rising_tools", "--data", tables, "--as-of", str(days_ago(99)), "--out", out]) == 0

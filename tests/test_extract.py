@@ -1,12 +1,13 @@
 """The incremental load, run repeatedly against one warehouse."""
 
 import pytest
+from pyspark import TaskContext
 
 from stacktide.jobs.extract import extract
 from stacktide.models.keywords import keyword_model
 from stacktide.models.labelers import model_labeler
 from stacktide.operators.snapshots import current_snapshots
-from tests.awkward import RULES, delivery
+from tests.awkward import RULES, delivery, label
 from tests.support import TODAY, days_ago, files_of, frame, tuples
 
 GOOD = {"repo_name": "ada/kiln", "stars_today": 3}
@@ -90,6 +91,18 @@ def test_restart_after_a_crash_relabels_no_stored_day(load, warehouse, monkeypat
     assert files_of(warehouse.journal, days_ago(1)) == finished
 
 
+def test_lost_task_is_redone_without_doubling_rows(load, warehouse):
+    text = label()
+
+    def lost_on_first_try():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return lambda prompt: text
+
+    load({TODAY: [GOOD], days_ago(1): [GOOD]}, model_labeler(lost_on_first_try))
+    assert stored(warehouse) == [(days_ago(1), "ada/kiln"), (TODAY, "ada/kiln")]
+
+
 def test_model_that_cannot_start_erases_nothing(load, warehouse):
     def broken_factory():
         raise ConnectionError("no model here")

@@ -101,9 +101,10 @@ def test_forecast_beats_the_overall_mean(spark, folder):
     assert (both.forecast - both.actual).abs().sum() <= 0.85 * plain_error
 
 
-def test_forecast_ignores_missing_days_and_the_future(spark):
+def test_forecast_ignores_missing_days_a_single_flood_and_the_future(spark):
     rows = [signal(days_ago(days), ["steady"] * 3) for days in range(1, 40) if days % 3]
-    signals = frame(spark, "tech_signals", [*rows, signal(TODAY, ["steady"] * 500)])
+    floods = [signal(day, ["steady"] * 500) for day in (days_ago(2), TODAY)]
+    signals = frame(spark, "tech_signals", rows + floods)
     assert forecast_mentions(signals, TODAY).first().forecast == pytest.approx(21)
 
 

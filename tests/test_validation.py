@@ -4,7 +4,7 @@ import json
 from datetime import date
 
 from stacktide.operators.replies import validate_signals
-from stacktide.operators.signals import fallback_tools
+from stacktide.operators.signals import conform_signals, fallback_tools
 from stacktide.operators.snapshots import pending_days, snapshot_dates, validate_raw
 from stacktide.schemas import RECORD, RECORD_FIELDS
 from tests.awkward import LABEL, delivery, label, reply, signal
@@ -95,6 +95,12 @@ def test_fallback_tools(spark):
     ]
 
 
+def test_absent_signal_columns_get_defaults(spark):
+    conformed = conform_signals(frame(spark, "repo_name string", [{"repo_name": "a/b"}]))
+    assert tuples(conformed) == [("a/b", 0, None, [], 0.0, "")]
+    assert set(conformed.dtypes) < set(frame(spark, "tech_signals", []).dtypes)
+
+
 def test_naming_a_day_does_not_force_it(spark):
     files = frame(spark, "snapshot_files", [delivery([]), delivery(None, f"{days_ago(400)}.json")])
     signals = frame(spark, "tech_signals", [signal(TODAY), signal(None)])
