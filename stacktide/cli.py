@@ -6,18 +6,18 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from stacktide import defaults
 from stacktide.jobs import upkeep
-from stacktide.jobs.extract import extract
+from stacktide.jobs.extract import SnapshotSource, extract
 from stacktide.jobs.publish import View, publish_dashboard
 from stacktide.jobs.refresh import refresh
 from stacktide.jobs.scrape import Captures, scrape
 from stacktide.models.labelers import PROVIDERS, Labeler, labeler_for
-from stacktide.operators.snapshots import current_snapshots
 from stacktide.plans.index import all_queries
 from stacktide.session import build_session
+from stacktide.sources.deliveries import Deliveries
 from stacktide.sources.snapshot_folder import read_snapshots, stream_snapshots
 from stacktide.sources.tables import read_table
 from stacktide.sources.warehouse import Warehouse
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     scraping.add_argument("--limit", type=int, default=defaults.LISTING_LIMIT, help="entries per list")
     scraping.add_argument("--chars", type=int, default=defaults.SNIPPET_CHARS, help="snippet length")
     scraping.add_argument("--site-url", default=defaults.SITE_URL, help="base of the pages' links")
+    scraping.add_argument("--since", type=date.fromisoformat, help="skip captures of earlier days")
     model.add_argument("--provider", choices=PROVIDERS, default="keywords", help="who labels")
     folder.add_argument("--folder", help="take snapshots from FOLDER/<feed id>/<day>.json")
     folder.add_argument("--feed", type=int, help="FOLDER holds just this feed's <day>.json files")
@@ -110,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_scrape(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save a snapshot of every captured listing."""
     archive = Warehouse(spark, options.warehouse).snapshots
-    scrape(Captures.read(spark, options.data), archive, options.limit, options.chars, options.site_url)
+    scrape(_captures(spark, options), archive, options.limit, options.chars, options.site_url)
 
 
 def run_extract(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -130,7 +131,7 @@ def run_extract(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Scrape and extract in one go."""
-    captured, warehouse = Captures.read(spark, options.data), Warehouse(spark, options.warehouse)
+    captured, warehouse = _captures(spark, options), Warehouse(spark, options.warehouse)
     refresh(captured, warehouse, _labeler(spark, options), options.limit, options.chars, options.site_url)
     if options.publish:
         run_publish(spark, options)
@@ -142,7 +143,7 @@ def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     view = View(
         options.as_of, options.window, options.min_momentum, options.top, options.category, options.tool
     )
-    publish_dashboard(warehouse.store, warehouse.path("dashboard"), view)
+    publish_dashboard(warehouse, view)
 
 
 def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -206,14 +207,19 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         rows.show(truncate=40)
 
 
+def _captures(spark: SparkSession, options: argparse.Namespace) -> Captures:
+    captured = Captures.read(spark, options.data)
+    return captured.since(options.since) if options.since else captured
+
+
 def _labeler(spark: SparkSession, options: argparse.Namespace) -> Labeler:
     chars = getattr(options, "chars", defaults.SNIPPET_CHARS)
     return labeler_for(spark, options.data, options.provider, chars)
 
 
-def _snapshots(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def _snapshots(warehouse: Warehouse, options: argparse.Namespace) -> SnapshotSource:
     if options.folder:
-        return current_snapshots(read_snapshots(warehouse.spark, options.folder, options.feed))
+        return Deliveries(read_snapshots(warehouse.spark, options.folder, options.feed))
     if options.delivered:
-        return current_snapshots(read_table(warehouse.spark, options.data, "snapshot_files"))
-    return warehouse.snapshots.unchecked()
+        return Deliveries(read_table(warehouse.spark, options.data, "snapshot_files"))
+    return warehouse.snapshots

@@ -10,11 +10,11 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stacktide.functions.dates import one_of_days
 from stacktide.models.labelers import Labeler
 from stacktide.operators.replies import validate_signals
 from stacktide.operators.signals import fallback_tools
@@ -25,6 +25,16 @@ from stacktide.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class SnapshotSource(Protocol):
+    """Where a load finds snapshots: a `SnapshotArchive` or `Deliveries`."""
+
+    def days(self) -> list[date]:
+        """The days that have a snapshot, in order."""
+
+    def unchecked(self, days: Collection[date]) -> DataFrame:
+        """One row per feed and day, with the file's version and its JSON `content`."""
+
+
 @dataclass(frozen=True)
 class Load:
     """What one run did."""
@@ -47,7 +57,7 @@ class Load:
 
 
 def extract(
-    snapshots: DataFrame,
+    snapshots: SnapshotSource,
     warehouse: Warehouse,
     labeler: Labeler,
     *,
@@ -65,14 +75,12 @@ def extract(
     leaving later days to the next one. Days are committed `days_per_commit` at a time, which
     bounds the work lost to a crash. With nothing to load, the labeler is never used.
     """
-    if only_day is not None:
-        snapshots = _of_days(snapshots, [only_day])
-    pending = warehouse.store.partitions_of(snapshots)
+    pending = [day for day in snapshots.days() if only_day in (None, day)]
     if not force:
-        pending = sorted(set(pending) - set(warehouse.store.days_with_rows(pending)))
+        pending = sorted(set(pending) - set(warehouse.store.days(among=pending)))
 
     days = [day for day in pending if stop_after is None or day <= stop_after]
-    stopped_by = _first_fault(_of_days(snapshots, days)) if strict and days else None
+    stopped_by = _first_fault(snapshots.unchecked(days)) if strict and days else None
     if stopped_by is not None:
         log.error("Stopping at bad input: %s", stopped_by.asDict())
         days = [day for day in days if day < stopped_by.scraped_date]
@@ -80,7 +88,7 @@ def extract(
     loaded = {}
     for start in range(0, len(days), days_per_commit):
         batch = days[start : start + days_per_commit]
-        warehouse.journal.overwrite(label_snapshots(_of_days(snapshots, batch), labeler))
+        warehouse.journal.overwrite(label_snapshots(snapshots.unchecked(batch), labeler))
         loaded |= store_from_journal(warehouse, batch)
     return Load(pending, loaded, stopped_by)
 
@@ -115,10 +123,6 @@ def load_report(journal: DataFrame) -> DataFrame:
     )
 
 
-def _of_days(snapshots: DataFrame, days: Collection[date]) -> DataFrame:
-    return snapshots.where(one_of_days(days))
-
-
 def _first_fault(snapshots: DataFrame) -> Row | None:
     where = ["scraped_date", "feed_id", "file_id", "pos"]
     faults = validate_raw(snapshots).where(F.col("fault").isNotNull())

@@ -13,8 +13,7 @@ from stacktide.operators.momentum import category_momentum, tool_momentum
 from stacktide.operators.series import daily_appearances
 from stacktide.operators.store_checks import date_bounds
 from stacktide.session import run_together
-from stacktide.sources.partitioned import DayTable
-from stacktide.sources.tables import save_table
+from stacktide.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -29,18 +28,18 @@ class View:
     tool: str | None = None
 
 
-def publish_momentum(signals: DataFrame, folder: str, view: View) -> DataFrame:
-    """Save the momentum table in place of the previous one, and return it read back."""
-    return save_table(tool_momentum(signals, view.as_of, view.window), f"{folder}/momentum")
+def publish_momentum(warehouse: Warehouse, signals: DataFrame, view: View) -> DataFrame:
+    """Save the momentum table of `signals` in place of the previous one, and return it read back."""
+    return warehouse.save_report("dashboard/momentum", tool_momentum(signals, view.as_of, view.window))
 
 
-def publish_dashboard(store: DayTable, folder: str, view: View) -> dict[str, DataFrame]:
-    """Save each panel as a table under `folder`, and return them read back, by name.
+def publish_dashboard(warehouse: Warehouse, view: View) -> dict[str, DataFrame]:
+    """Save each panel as a table under `dashboard`, and return them read back, by name.
 
     The store's files are listed once, so all panels show the same state of it.
     """
-    signals = store.read()
-    momentum = publish_momentum(signals, folder, view)
+    signals = warehouse.store.read()
+    momentum = publish_momentum(warehouse, signals, view)
     category, tool = _selection(momentum, view)
     series = daily_appearances(signals, tool, view.as_of, view.window)
     tables = {
@@ -51,8 +50,8 @@ def publish_dashboard(store: DayTable, folder: str, view: View) -> dict[str, Dat
         "series": series.withColumn("tool", F.lit(tool).cast("string")),
         "date_bounds": date_bounds(signals),
     }
-    saves = [partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, run_together(store.spark, saves)))
+    saves = [partial(warehouse.save_report, f"dashboard/{name}", rows) for name, rows in tables.items()]
+    return dict(zip(tables, run_together(warehouse.spark, saves)))
 
 
 def _selection(momentum: DataFrame, view: View) -> tuple[str | None, str | None]:

@@ -20,7 +20,7 @@ def refresh(
 ) -> Load:
     """Save a snapshot of every captured listing, then load the days that aren't stored yet."""
     scrape(captures, warehouse.snapshots, limit, chars, site_url)
-    return extract(warehouse.snapshots.unchecked(), warehouse, labeler)
+    return extract(warehouse.snapshots, warehouse, labeler)
 
 
 def refresh_momentum(
@@ -28,4 +28,4 @@ def refresh_momentum(
 ) -> DataFrame:
     """`refresh`, then save the momentum table and return it read back."""
     refresh(captures, warehouse, labeler, **scrape_options)
-    return publish_momentum(warehouse.store.read(), warehouse.path("dashboard"), view)
+    return publish_momentum(warehouse, warehouse.store.read(), view)

@@ -1,5 +1,6 @@
 """The scrape job: captured responses become one saved snapshot per feed and day."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ class Captures(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> "Captures":
         return cls(*[read_table(spark, data_dir, name) for name in cls._fields])
 
+    def since(self, first_day: date) -> "Captures":
+        """Only the captures for `first_day` and later, for a run that needn't redo the others."""
+        return Captures(*[table.where(table.scraped_date >= first_day) for table in self])
+
 
 def build_snapshots(
     captures: Captures, limit: int | None = None, chars: int = SNIPPET_CHARS, site_url: str = SITE_URL

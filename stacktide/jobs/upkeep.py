@@ -20,7 +20,6 @@ from stacktide.schemas import SIGNAL_FIELDS, SIGNALS, TABLES
 from stacktide.session import run_together
 from stacktide.sources import paths
 from stacktide.sources.partitioned import DayTable, KeyedTable
-from stacktide.sources.tables import save_table
 from stacktide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,14 +61,14 @@ def fill_gaps(warehouse: Warehouse, records: DataFrame, replies: DataFrame) -> D
     stored = warehouse.store.read(warehouse.store.partitions_of(records))
     gaps = fallback_tools(label_gaps(stored, records, replies))
     report = gaps.select("record_id", *SIGNAL_FIELDS, F.col("category").isNotNull().alias("filled"))
-    report = save_table(report, warehouse.path("gaps"))
+    report = warehouse.save_report("gaps", report)
     warehouse.store.append(report.where("filled"))
     return report
 
 
 def audit(warehouse: Warehouse, signals: DataFrame, as_of: date) -> DataFrame:
     """Save the signals that break a rule, and return the number of violations of each rule."""
-    violations = save_table(store_checks.rule_violations(signals, as_of), warehouse.path("violations"))
+    violations = warehouse.save_report("violations", store_checks.rule_violations(signals, as_of))
     return store_checks.violation_counts(signals, violations, as_of)
 
 
@@ -81,7 +80,7 @@ def compact(warehouse: Warehouse, signals: DataFrame) -> DayTable:
         warehouse.spark,
         [
             partial(table.rebuild, store_checks.most_confident(signals)),
-            partial(save_table, set_aside, warehouse.path("set_aside")),
+            partial(warehouse.save_report, "set_aside", set_aside),
         ],
     )
     return table

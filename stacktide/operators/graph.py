@@ -13,6 +13,7 @@ from stacktide.session import checkpointed, staged
 
 SLICE_LINKS = 10_000
 STEPS_PER_CHECKPOINT = 5
+MAX_STEPS = 200
 MOVING_PERCENT = 70
 
 
@@ -74,12 +75,13 @@ def pagerank(
         (boost * plain + (1 - boost) * _own("rank")).alias("next"),
         (1 / (1 - damping**2 * F.when(boost == 1, 0.5).otherwise(boost / 4))).alias("boost"),
     ]
-    for step in count(1):
+    for step in range(1, MAX_STEPS + 1):
         state = network.send(state).groupBy("node").agg(*next_state)
         if step % STEPS_PER_CHECKPOINT == 0:
             state = checkpointed(state)
             if _rank_error(state, damping, restart) <= tolerance / (1 + tolerance):
                 return state.select("node", "degree", "rank")
+    raise ArithmeticError(f"PageRank missed a tolerance of {tolerance} after {MAX_STEPS} steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

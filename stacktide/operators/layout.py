@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 
 SMALL_BYTES_SETTING = "spark.stacktide.smallFrameBytes"
-SMALL_BYTES = 64 << 20
+SMALL_BYTES = 16 << 20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` are read from is small enough for a single task.
+def is_small(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether everything that `rows` are read from is little work for one task, or for `tasks`.
 
     Operators skip their precautions against hot keys only behind this check. It adds up the sizes
     of the inputs, because Spark's own estimate for a join is the product of both sides.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) < limit
+    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
+    return sum(sizes) < limit * tasks
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def spread(rows: DataFrame) -> DataFrame:
     A small, well-compressed file is read by one task. Large inputs have enough splits already and
     aren't shuffled.
     """
-    return rows.repartition(_cores(rows)) if is_small(rows) else rows
+    cores = _cores(rows)
+    return rows.repartition(cores) if is_small(rows, cores) else rows
 
 
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:

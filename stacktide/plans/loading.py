@@ -16,6 +16,7 @@ from stacktide.operators import snapshots
 from stacktide.operators.joins import join_days
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY, RECORD_FIELDS
+from stacktide.sources.deliveries import Deliveries
 from stacktide.sources.snapshot_folder import read_snapshots, write_snapshot_files
 from stacktide.sources.tables import read_signals, read_table, save_table
 from stacktide.sources.warehouse import Warehouse
@@ -76,14 +77,14 @@ def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_new_days(spark: SparkSession, data_dir: str, provider: str = "keywords") -> DataFrame:
     """The store after the incremental load of all pending days."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
-    extract(_current(spark, data_dir), warehouse, labeler_for(spark, data_dir, provider))
+    extract(_delivered(spark, data_dir), warehouse, labeler_for(spark, data_dir, provider))
     return flat(warehouse.store.read())
 
 
 def incremental_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incremental load did on each pending day."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
-    extract(_current(spark, data_dir), warehouse, labeler_for(spark, data_dir))
+    extract(_delivered(spark, data_dir), warehouse, labeler_for(spark, data_dir))
     return load_report(warehouse.journal.read())
 
 
@@ -91,7 +92,7 @@ def extract_force_all_days(spark: SparkSession, data_dir: str, provider: str = "
     """The store after relabelling every snapshot day with another provider."""
     labeler = labeler_for(spark, data_dir, provider)
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
-    extract(_current(spark, data_dir), warehouse, labeler, force=True)
+    extract(_delivered(spark, data_dir), warehouse, labeler, force=True)
     return flat(warehouse.store.read())
 
 
@@ -100,16 +101,16 @@ def extract_one_day(
 ) -> DataFrame:
     """The store after a series of loads of a single day each."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
-    current, labeler = _current(spark, data_dir), labeler_for(spark, data_dir)
+    delivered, labeler = _delivered(spark, data_dir), labeler_for(spark, data_dir)
     for day, force in backfills:
-        extract(current, warehouse, labeler, only_day=day, force=force)
+        extract(delivered, warehouse, labeler, only_day=day, force=force)
     return flat(warehouse.store.read())
 
 
 def extract_until_bad_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a strict load gets: each pending day's outcome and stored rows."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
-    load = extract(_current(spark, data_dir), warehouse, labeler_for(spark, data_dir), strict=True)
+    load = extract(_delivered(spark, data_dir), warehouse, labeler_for(spark, data_dir), strict=True)
     columns = {"scraped_date": load.pending, "outcome": [load.outcome(day) for day in load.pending]}
     outcomes = spark.createDataFrame(pa.table(columns), "scraped_date date, outcome string")
     stored = warehouse.store.read(load.pending).groupBy("scraped_date").count()
@@ -123,10 +124,10 @@ def extract_resume_after_stop(
 ) -> DataFrame:
     """The report of a first load that stops part-way and is finished by a fresh run."""
     root = Warehouse.scratch(spark).root
-    current, labeler = _current(spark, data_dir), labeler_for(spark, data_dir)
-    extract(current, Warehouse(spark, root), labeler, stop_after=stop_after)
+    delivered, labeler = _delivered(spark, data_dir), labeler_for(spark, data_dir)
+    extract(delivered, Warehouse(spark, root), labeler, stop_after=stop_after)
     warehouse = Warehouse(spark, root)
-    extract(current, warehouse, labeler)
+    extract(delivered, warehouse, labeler)
     stored = (
         warehouse.store.read()
         .groupBy("scraped_date")
@@ -153,6 +154,10 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> Deliveries:
+    return Deliveries(_files(spark, data_dir))
+
+
 def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
     root = Warehouse.scratch(spark).path("delivered")
     write_snapshot_files(snapshots.current_files(_files(spark, data_dir)), root)

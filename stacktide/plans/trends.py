@@ -12,8 +12,9 @@ from stacktide.jobs.publish import View, publish_dashboard
 from stacktide.operators import history, momentum, panels, series
 from stacktide.operators.momentum import TOOL_KEY
 from stacktide.plans import REPORT_DAY, flat
+from stacktide.session import scratch_path
 from stacktide.sources.tables import read_records, read_signals, table_path
-from stacktide.sources.warehouse import Warehouse, signal_store
+from stacktide.sources.warehouse import Warehouse
 
 SLIDER_WINDOWS = (7, 14, 30, 60, 90)
 CLEARLY_RISING = 1.2
@@ -170,8 +171,8 @@ def language_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The saved tables of the dashboard's first view, stacked and marked by `panel`."""
-    store = signal_store(spark, table_path(data_dir, "tech_signals"))
-    tables = publish_dashboard(store, Warehouse.scratch(spark).path("dashboard"), View(as_of))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), table_path(data_dir, "tech_signals"))
+    tables = publish_dashboard(warehouse, View(as_of))
     bounds = tables.pop("date_bounds").unpivot([], None, "panel", "scraped_date")
     marked = [rows.withColumn("panel", F.lit(name)) for name, rows in tables.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked, bounds)

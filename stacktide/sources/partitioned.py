@@ -1,10 +1,11 @@
 """Plain partitioned folders that jobs replace or merge into, a partition at a time.
 
-Replacing goes through Spark's dynamic partition overwrite: tasks write to a staging folder,
-and a partition is swapped in only once the whole job has succeeded. A lost executor or a failed
+Replacing goes through Spark's dynamic partition overwrite: tasks write to a staging folder, and
+a partition is swapped in only once the whole job has succeeded. A lost executor or a failed
 job therefore leaves no half-written partition. A table must have one writer at a time.
 """
 
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -60,11 +61,6 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole table. The old rows go first, so this suits only derived tables."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
-
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put `rows` in place of all stored rows with their `keys`.
 
@@ -110,9 +106,16 @@ class DayTable(PartitionedTable):
         super().__init__(spark, path, schema, file_format)
         self.partition = day
 
-    def days_with_rows(self, among: Collection[date]) -> list[date]:
-        """Those of the days `among` that hold at least one row."""
-        return self.partitions_of(self.read(among))
+    def days(self, among: Collection[date] | None = None) -> list[date]:
+        """The days that hold rows, or those of them `among` some days, in order.
+
+        Only folders are listed, since no data file is ever written for a day without rows.
+        """
+        names = paths.visible_names(self.spark, self.path) if self.exists() else []
+        matches = [re.fullmatch(rf"{self.partition}=(\d{{4}}-\d\d-\d\d)", name) for name in names]
+        folders = {date.fromisoformat(match[1]): f"{self.path}/{match[0]}" for match in matches if match}
+        wanted = folders.keys() if among is None else folders.keys() & among
+        return sorted(day for day in wanted if any(paths.visible_names(self.spark, folders[day])))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[date, int]:
         """Make `rows` the whole content of `days`, and return the rows written per day.
@@ -125,11 +128,21 @@ class DayTable(PartitionedTable):
         self.clear_days(set(days) - set(counts))
         return {day: counts.get(day, 0) for day in sorted(days)}
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Make dated `rows` the table's whole content. The old rows stay until the new are written."""
+        earlier_days = self.days()
+        if not earlier_days:
+            self.overwrite(rows)
+            return
+        with cached(rows):
+            self.replace_days(rows, {*earlier_days, *self.partitions_of(rows)})
+
     def clear_days(self, days: Collection[date]) -> None:
         """Overwrite `days` with no rows, which `overwrite` can't express."""
         for folder in self._folders(days):
-            nothing = self.read([]).drop(self.partition)
-            nothing.write.format(self.file_format).mode("overwrite").save(folder)
+            # Unlike a plain write, a partitioned write of no rows leaves no file.
+            nothing = self.read([]).write.format(self.file_format).partitionBy(self.partition)
+            nothing.option("partitionOverwriteMode", "static").mode("overwrite").save(folder)
 
 
 class KeyedTable(PartitionedTable):

@@ -1,6 +1,6 @@
 """Questions about paths on any file system that Spark can read."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,16 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [f"{folder}/{name}" for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in an existing folder, without those that Spark's readers take as hidden."""
+    file_system, location = _locate(spark, folder)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of folders from the top of the file system down to `path`."""
     file_system, location = _locate(spark, path)

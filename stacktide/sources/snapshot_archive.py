@@ -18,6 +18,8 @@ LISTING = "feed_id bigint, scraped_date date, source string"
 
 
 class SnapshotArchive:
+    """What the scrape job saves and the load reads."""
+
     def __init__(self, spark: SparkSession, path: str):
         typed = f"{LISTING}, entries array<struct<pos int, {RECORD}>>"
         self._listings = DayTable(spark, path, typed, file_format="json")
@@ -57,9 +59,13 @@ class SnapshotArchive:
         )
         return write_snapshot_files(files, root)
 
-    def unchecked(self) -> DataFrame:
+    def days(self) -> list[date]:
+        """The days that have a snapshot, even an empty one, in order."""
+        return self._listings.days()
+
+    def unchecked(self, days: Collection[date]) -> DataFrame:
         """One row per listing with its entries as the JSON text `content`, for a load to validate."""
-        return self._texts.read().selectExpr(
+        return self._texts.read(days).selectExpr(
             *LISTING_KEY,
             "CAST(NULL AS timestamp_ntz) AS arrived_at",
             "CAST(NULL AS bigint) AS file_id",

@@ -70,10 +70,12 @@ def _deliveries(files: DataFrame, root: str, feed_id: int | None) -> DataFrame:
         feed = F.regexp_extract(below_root, r"^(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
     else:
         feed = F.when(~below_root.contains("/"), F.lit(feed_id).cast("bigint"))
+    # Spark opens no file that a filter on its metadata rules out. The name there is percent-encoded.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(
         F.xxhash64("path").alias("file_id"),
         feed.alias("feed_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     ).dropna(subset="feed_id")

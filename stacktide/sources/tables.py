@@ -22,7 +22,12 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_repos").dropDuplicates(["record_id"])
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` as the whole Parquet table at `path`, and return them read back."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+def save_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Write `rows` as the Parquet table at `path`, and return them read back.
+
+    The path must be new, unless the caller owns the table there and asks to `replace` it.
+    """
+    rows.write.parquet(path, mode="overwrite" if replace else "error", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

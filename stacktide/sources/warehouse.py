@@ -9,6 +9,7 @@ from stacktide.schemas import LISTING_KEY, SIGNALS
 from stacktide.session import scratch_path
 from stacktide.sources.partitioned import DayTable
 from stacktide.sources.snapshot_archive import SnapshotArchive
+from stacktide.sources.tables import save_table
 
 JOURNAL = (
     "feed_id bigint, arrived_at timestamp_ntz, file_id bigint, pos int, fault string, "
@@ -16,15 +17,13 @@ JOURNAL = (
 )
 
 
-def signal_store(spark: SparkSession, path: str) -> DayTable:
-    """The daily series of signals at `path`."""
-    return DayTable(spark, path, SIGNALS)
-
-
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Names the tables under `root`. With `store_path`, the signal store lies elsewhere."""
+
+    def __init__(self, spark: SparkSession, root: str, store_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.store_path = store_path or self.path("signals")
 
     @classmethod
     def scratch(cls, spark: SparkSession, signals: DataFrame | None = None) -> "Warehouse":
@@ -37,13 +36,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def save_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Save `rows` in place of the previous report of that name, and return them read back."""
+        return save_table(rows, self.path(name), replace=True)
+
     @cached_property
     def snapshots(self) -> SnapshotArchive:
         return SnapshotArchive(self.spark, self.path("snapshots"))
 
     @cached_property
     def store(self) -> DayTable:
-        return signal_store(self.spark, self.path("signals"))
+        """The daily series of signals."""
+        return DayTable(self.spark, self.store_path, SIGNALS)
 
     @cached_property
     def journal(self) -> DayTable:

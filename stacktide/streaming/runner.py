@@ -75,8 +75,9 @@ def replay(
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = tables[leader].agg(F.percentile_approx(clocks[leader], shares, 100)).first()[0] or []
     # Spark can't coalesce state partitions, and each costs files in every batch.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    sizing = one_per_core if all(map(is_small, tables.values())) else {}
+    cores = spark.sparkContext.defaultParallelism
+    is_light = all(is_small(table, cores) for table in tables.values())
+    sizing = {"spark.sql.shuffle.partitions": str(cores)} if is_light else {}
     for after, until in pairwise([None, *ends[:-1], None]):
         run_together(spark, [deliver(name, after, until) for name in clocks])
         streams = [stream_table(spark, inbox, name) for name in clocks]

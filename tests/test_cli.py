@@ -14,7 +14,7 @@ from tests.support import TODAY, days_ago, frame, tuples, write_tables
 def tables(spark, tmp_path):
     return write_tables(
         tmp_path,
-        trending_pages=[capture(card() + card("second/kiln"))],
+        trending_pages=[capture(card() + card("second/kiln")), capture(None, day=days_ago(1))],
         readme_payloads=[payload(readme(b"abcdef"))],
         snapshot_files=[delivery([None])],
         tech_signals=[signal(days_ago(100))],
@@ -69,9 +69,11 @@ def test_upkeep_commands(spark, run, warehouse):
 
 
 def test_exported_snapshots_are_plain_json_arrays(run, warehouse, tmp_path):
-    run("scrape", "--limit", "1")
+    run("scrape", "--limit", "1", "--since", str(TODAY))
     main(["export", "--warehouse", warehouse.root, "--to", str(tmp_path / "out")])
-    (entry,) = json.loads((tmp_path / f"out/1/{TODAY}.json").read_text())
+    (file,) = tmp_path.glob("out/*/*")
+    assert file == tmp_path / f"out/1/{TODAY}.json"
+    (entry,) = json.loads(file.read_text())
     assert tuple(entry) == RECORD_FIELDS
     assert (entry["repo_name"], entry["language"], entry["readme_snippet"]) == ("ada/kiln", None, "abcdef")
 

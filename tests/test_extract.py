@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from stacktide.jobs.extract import extract
 from stacktide.models.keywords import keyword_model
 from stacktide.models.labelers import model_labeler
-from stacktide.operators.snapshots import current_snapshots
+from stacktide.sources.deliveries import Deliveries
 from tests.awkward import RULES, delivery, label
 from tests.support import TODAY, days_ago, files_of, frame, tuples
 
@@ -25,7 +25,7 @@ def load(spark, warehouse):
 
     def run(contents: dict, labeler=keywords, **options):
         files = [delivery(content, f"{day}.json") for day, content in contents.items()]
-        snapshots = current_snapshots(frame(spark, "snapshot_files", files))
+        snapshots = Deliveries(frame(spark, "snapshot_files", files))
         return extract(snapshots, warehouse, labeler, **options)
 
     return run

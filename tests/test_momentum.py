@@ -102,13 +102,12 @@ def test_daily_series_is_in_date_order(signals):
 
 
 def test_publishing_replaces_every_panel(signals, warehouse):
-    folder = warehouse.path("dashboard")
-    empty = publish_dashboard(warehouse.store, folder, View(AS_OF))
+    empty = publish_dashboard(warehouse, View(AS_OF))
     assert {name: rows.count() for name, rows in empty.items() if rows.count()} == {"date_bounds": 1}
     assert not Path(warehouse.store.path).exists()
 
     warehouse.store.append(signals)
-    tables = publish_dashboard(warehouse.store, folder, View(AS_OF, 90, 3.0, 2, "Web", "sql"))
+    tables = publish_dashboard(warehouse, View(AS_OF, 90, 3.0, 2, "Web", "sql"))
     assert tuples(tables["rising"], "place", "tool") == [(1, "spark"), (2, "Spark")]
     assert tuples(tables["drilldown"], "place", "tool") == [(1, "spark"), (2, "Spark"), (3, "perl")]
     assert tuples(tables["series"], "tool", "appearances") == [("sql", 1)] * 3

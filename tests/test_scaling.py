@@ -10,8 +10,11 @@ from stacktide.operators.momentum import tool_momentum
 from stacktide.operators.ranking import latest, number_rows, top_per_group
 from stacktide.plans.index import all_queries
 from stacktide.session import overridden
+from stacktide.sources.deliveries import Deliveries
+from stacktide.sources.snapshot_folder import read_snapshots
+from stacktide.sources.tables import read_table
 from tests.awkward import signal
-from tests.support import TODAY, frame, tuples
+from tests.support import TODAY, days_ago, frame, tuples
 
 
 def plan(rows) -> str:
@@ -36,6 +39,17 @@ def test_momentum_reads_only_its_days_and_columns(spark, warehouse):
     assert "use_case" not in text and "repo_name" not in text
 
 
+def test_load_skips_the_files_of_other_days(spark, data_dir, tmp_path):
+    from_table = Deliveries(read_table(spark, data_dir, "snapshot_files")).unchecked([TODAY])
+    assert f"EqualTo(file_name,{TODAY}.json)" in plan(from_table)
+
+    for days in range(3):
+        (tmp_path / f"{days_ago(days)}.json").write_text("[]")
+    from_folder = Deliveries(read_snapshots(spark, str(tmp_path), feed_id=1)).unchecked([TODAY])
+    scan = from_folder._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().totalNumberOfFiles() == 1
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")

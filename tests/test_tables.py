@@ -44,7 +44,15 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, warehouse):
             (TODAY, "new"),
         ]
     assert files_of(store, days_ago(2)) == untouched
-    assert store.days_with_rows([days_ago(1), TODAY]) == [TODAY]
+    assert store.days() == [days_ago(2), TODAY]
+    assert store.days(among=[days_ago(1), TODAY]) == [TODAY]
+
+
+def test_rebuilding_clears_the_days_that_are_gone(spark, warehouse):
+    warehouse.store.rebuild(signals_on(spark, days_ago(2), days_ago(1)))
+    warehouse.store.rebuild(signals_on(spark, days_ago(1), TODAY, repo_name="new"))
+    stored = tuples(warehouse.store.read(), "scraped_date", "repo_name")
+    assert stored == [(days_ago(1), "new"), (TODAY, "new")]
 
 
 def test_failed_write_changes_nothing(spark, warehouse):
