@@ -82,7 +82,7 @@ def extract(
     days = [day for day in pending if stop_after is None or day <= stop_after]
     stopped_by = _first_fault(snapshots.unchecked(days)) if strict and days else None
     if stopped_by is not None:
-        log.error("Stopping at bad input: %s", stopped_by.asDict())
+        log.error("Stopping at bad input: %s", _in_words(stopped_by))
         days = [day for day in days if day < stopped_by.scraped_date]
 
     loaded = {}
@@ -90,7 +90,9 @@ def extract(
         batch = days[start : start + days_per_commit]
         warehouse.journal.overwrite(label_snapshots(snapshots.unchecked(batch), labeler))
         loaded |= store_from_journal(warehouse, batch)
-    return Load(pending, loaded, stopped_by)
+    load = Load(pending, loaded, stopped_by)
+    log.info("Wrote %d rows for %d of %d pending days", load.rows_written, len(loaded), len(pending))
+    return load
 
 
 def label_snapshots(snapshots: DataFrame, labeler: Labeler) -> DataFrame:
@@ -107,7 +109,7 @@ def store_from_journal(warehouse: Warehouse, days: Collection[date]) -> dict[dat
     )
     warehouse.store.clear_days([day.scraped_date for day in report if not day.rows_written])
     for day in sorted(report):
-        log.info("Loaded %s", day.asDict())
+        log.info("Loaded %s", _in_words(day))
     return {day.scraped_date: day for day in sorted(report)}
 
 
@@ -123,6 +125,10 @@ def load_report(journal: DataFrame) -> DataFrame:
     )
 
 
+def _in_words(row: Row) -> str:
+    return " ".join(f"{name}={value}" for name, value in row.asDict().items())
+
+
 def _first_fault(snapshots: DataFrame) -> Row | None:
     where = ["scraped_date", "feed_id", "file_id", "pos"]
     faults = validate_raw(snapshots).where(F.col("fault").isNotNull())

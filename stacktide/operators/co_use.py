@@ -54,7 +54,7 @@ def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) ->
     in_giants = F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
     set_count = sizes.agg(F.count("*")).scalar()
     return (
-        _block_pairs(lookup(listed, large, ["repo_name"], ["tool"]))
+        _block_pairs(lookup(listed, large, ["repo_name"], ["tool"], count_in=members))
         .groupBy(
             F.col("a.tool").alias("tool_a"),
             F.col("b.tool").alias("tool_b"),

@@ -32,23 +32,27 @@ class Network:
             F.ceil(F.count("*") / slice_links).alias("slices"),
         )
         self.nodes = checkpointed(nodes)
-        sliced = lookup(self.links, self.nodes, ["node"], ["other"]).selectExpr(
-            "node", "pmod(xxhash64(other), slices) AS slice", "other", "weight"
+        strengths = self.nodes.selectExpr("node AS other", "strength")
+        outward = lookup(self.links.where("node != other"), strengths, ["other"], ["node"])
+        slices = self.nodes.select("node", "slices")
+        sliced = lookup(outward, slices, ["node"], ["other"], count_in=self.links).selectExpr(
+            "node", "pmod(xxhash64(other), slices) AS slice", "other", "weight", "strength"
         )
-        to_itself = self.nodes.selectExpr("node", "0", "node AS other", "NULL")
-        targets = F.collect_list(F.struct("other", "weight")).alias("targets")
+        to_itself = self.nodes.selectExpr("node", "0", "node AS other", "NULL", "strength")
+        targets = F.collect_list(F.struct("other", "weight", "strength")).alias("targets")
         self._lists = staged(sliced.union(to_itself).groupBy("node", "slice").agg(targets), "adjacency")
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Each node's state as received by every neighbour, which becomes `node`, with the `weight`.
+        """Each node's state as received by every neighbour, with the `weight` of their edge.
 
-        A node also receives its own state, with a null weight, which saves joining it back.
+        `node` and `own_strength` are the receiver's. A node also receives its own state, with a
+        null weight, which saves joining it back.
         """
         carried = [column for column in state.columns if column != "node"]
         return (
             state.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
             .join(self._lists, ["node", "slice"])
-            .selectExpr("inline(targets) AS (node, weight)", *carried)
+            .selectExpr("inline(targets) AS (node, weight, own_strength)", *carried)
         )
 
 
@@ -123,7 +127,7 @@ def communities(
     modularity, headroom = _modularity(network, total)
     seeds = count()
     while headroom >= min_gain:
-        state = network.nodes.selectExpr("node", "strength", "slices", "loop", "node AS group")
+        state = network.nodes.selectExpr("node", "strength", "slices", "node AS group")
         may_move = F.expr("volume > strength OR (volume = strength AND option < node)")
         for _ in range(sweeps):
             state = staged(_move_nodes(network, state, total, may_move), "communities")
@@ -164,43 +168,40 @@ def _rank_error(state: DataFrame, damping: float, restart: float) -> float:
 def _move_nodes(network: Network, state: DataFrame, total: int, may_move: Column) -> DataFrame:
     """Put each node into the best `option` for which `may_move` holds, or leave it in its group."""
     volumes = state.groupBy("group").agg(F.sum("strength").alias("volume"))
-    ties = (
+    options = (
         network.send(lookup(state, volumes, ["group"], ["node"]))
-        .groupBy("node", F.col("group").alias("option"), "volume")
-        .agg(F.zeroifnull(F.sum("weight")).alias("tie"))
-    )
-    gain = F.expr(
-        f"""IF(option = group, tie - loop - strength / {total} * (volume - strength),
-                               tie - strength / {total} * volume)"""
+        .selectExpr("node", "own_strength AS strength", "group AS option", "volume", "weight", "slices")
+        .groupBy("node", "strength", "option", "volume")
+        .agg(
+            F.zeroifnull(F.sum("weight")).alias("tie"),
+            F.bool_or(F.isnull("weight")).alias("stays"),
+            _own("slices").alias("slices"),
+        )
     )
-    stays = F.expr("option = group")
+    stays = F.col("stays")
+    others_volume = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("tie") - F.col("strength") / total * others_volume
     return (
-        lookup(ties, state, ["node"], ["option"], "inner")
-        .where(stays | may_move)
-        .groupBy("node", "strength", "slices", "loop")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("group"))
+        options.where(stays | may_move)
+        .groupBy("node", "strength")
+        .agg(F.max("slices").alias("slices"), F.max(F.struct(gain, stays, "option"))["option"].alias("group"))
     )
 
 
 def _modularity(network: Network, total: int) -> tuple[float, float]:
     """The modularity with every node on its own, and the most that merging nodes could add."""
-    share = F.col("strength") / total
-    expected = F.col("share") * F.col("other_share")
-    ends = network.nodes.select("node", share.alias("share"))
-    links = lookup(network.links.where("node != other"), ends, ["node"], ["other"])
-    links = lookup(links, ends.toDF("other", "other_share"), ["other"], ["node"])
-    parts = network.nodes.select(F.col("loop") / total - share * share, F.lit(0.0)).union(
-        links.select(F.lit(0.0), F.greatest(F.col("weight") / total - expected, F.lit(0.0)))
-    )
-    modularity, headroom = parts.toDF("own", "gain").groupBy().sum().first()
+    by_chance = (F.col("strength") / total) * (F.col("own_strength") / total)
+    inside = F.when(F.isnull("weight"), F.col("loop") / total - by_chance)
+    on_merging = F.greatest(F.col("weight") / total - by_chance, F.lit(0.0))
+    modularity, headroom = network.send(network.nodes).agg(F.sum(inside), F.sum(on_merging)).first()
     return modularity or 0.0, headroom or 0.0
 
 
 def _relabel(links: DataFrame, groups: DataFrame) -> DataFrame:
     """`links` with both ends replaced by their groups."""
-    for end, opposite in (("node", "other"), ("other", "node")):
-        links = lookup(links, groups.toDF(end, f"{end}_group"), [end], [opposite], "inner")
-    return links.drop("node", "other").withColumnsRenamed({"node_group": "node", "other_group": "other"})
+    near = lookup(links, groups.toDF("node", "near"), ["node"], ["other"], "inner")
+    both = lookup(near, groups.toDF("other", "far"), ["other"], ["node"], "inner", count_in=links)
+    return both.drop("node", "other").withColumnsRenamed({"near": "node", "far": "other"})
 
 
 def _compose(merges: list[DataFrame]) -> DataFrame:

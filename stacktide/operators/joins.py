@@ -14,20 +14,28 @@ MAX_HOT_KEYS = 10_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "left",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key, as a left, inner, semi or anti join.
 
     The rows of a hot key are dealt into slices by a hash of the `salt_by` columns, and the table's
-    rows for that key are repeated for each slice. Other keys are joined as they are. `rows` is
-    read twice, so stage it first if it is costly.
+    rows for that key are repeated for each slice. Other keys are joined as they are.
+
+    Finding the hot keys takes a pass over `rows`. If those are costly, give a cheaper frame with
+    about the same keys to `count_in`; the result doesn't depend on it.
     """
     keys = list(keys)
     if is_small(rows):
         return rows.join(table, keys, how)
     slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     hot_keys = (
-        rows.groupBy(*keys)
+        (rows if count_in is None else count_in)
+        .groupBy(*keys)
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)

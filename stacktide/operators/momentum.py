@@ -14,6 +14,7 @@ from stacktide.defaults import WINDOW_DAYS
 from stacktide.functions.binding import once
 from stacktide.functions.dates import since
 from stacktide.functions.scores import (
+    MONTH_DAYS,
     commonest,
     mean_score,
     momentum_score,
@@ -23,6 +24,8 @@ from stacktide.functions.scores import (
 )
 from stacktide.functions.text import spelling_key
 from stacktide.operators.layout import partition_by
+from stacktide.schemas import REPO_DAY_KEY
+from stacktide.session import checkpointed
 
 TOOL_KEY = ["tool", "category"]
 TALLIES = ("appearances", "star_sum", "star_count", "last_7d", "last_30d")
@@ -98,6 +101,27 @@ def category_momentum(momentum: DataFrame, per: Sequence[str] = ()) -> DataFrame
     )
 
 
+def calibrated_momentum(signals: DataFrame, as_of: date, z: float = 1.96) -> DataFrame:
+    """Each tool's share of its month's sightings that fell in the last week, against all tools'.
+
+    The plain score rises for every tool when days are missing or feeds are added, and gives its
+    maximum to any tool seen once. Here 1 always means keeping pace, and `lower` and `upper` are the
+    Wilson bounds at `z` standard deviations. A sighting is one repository on one day. Since a
+    repository stays listed for days, sightings aren't independent and the bounds are a guide only.
+    """
+    sightings = explode_tools(trailing_window(signals, as_of, MONTH_DAYS).dropna(subset="repo_name"))
+    counts = checkpointed(
+        sightings.select("tool", *REPO_DAY_KEY).distinct().groupBy("tool").agg(*recency_counts(as_of))
+    )
+    usual = counts.agg(F.try_divide(F.sum("last_7d"), F.sum("last_30d"))).scalar()
+    week, month = F.col("last_7d"), F.col("last_30d")
+    centre = (week + z * z / 2) / (month + z * z)
+    margin = z * F.sqrt(week / month * (month - week) + z * z / 4) / (month + z * z)
+    lower = F.when(week > 0, centre - margin).otherwise(0.0)
+    shares = {"pace": week / month, "lower": lower, "upper": centre + margin}
+    return counts.withColumns({name: F.try_divide(share, usual) for name, share in shares.items()})
+
+
 def merged_spelling_momentum(signals: DataFrame, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
     """Momentum per tool with its spellings merged. A signal counts once for each merged tool."""
     signals = trailing_window(signals, as_of, window)

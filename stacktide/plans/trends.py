@@ -134,6 +134,11 @@ def momentum_backtest(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return history.momentum_backtest(read_signals(spark, data_dir), first, last)
 
 
+def calibrated_momentum(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each tool's pace against all tools, with bounds that tell real risers from one-offs."""
+    return momentum.calibrated_momentum(read_signals(spark, data_dir), as_of)
+
+
 def momentum_merged_spellings(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Momentum with the model's different spellings of a tool merged."""
     return momentum.merged_spelling_momentum(read_signals(spark, data_dir), as_of)

@@ -139,6 +139,19 @@ LEFT JOIN next_week n
     ON h.as_of = n.as_of AND h.tool = n.tool AND h.category IS NOT DISTINCT FROM n.category
 WHERE isodow(h.as_of) = 1 AND h.as_of < {TODAY} AND last_30d >= 10 GROUP BY h.as_of, verdict"""
 
+CALIBRATED_MOMENTUM = f"""
+SELECT tool, last_7d, last_30d, p / usual AS pace,
+       if(p > 0, middle - reach, 0) / usual AS lower, (middle + reach) / usual AS upper
+FROM (
+    SELECT *, nullif(sum(last_7d) OVER () / sum(last_30d) OVER (), 0) AS usual,
+           last_7d / last_30d AS p, 1.96::DOUBLE ** 2 / last_30d AS k,
+           (p + k / 2) / (1 + k) AS middle, sqrt(k * p * (1 - p) + k * k / 4) / (1 + k) AS reach
+    FROM (SELECT tool, {RECENT_COUNTS}
+          FROM (SELECT DISTINCT tool, repo_name, scraped_date FROM {MENTIONS}
+                WHERE repo_name IS NOT NULL AND scraped_date >= {TODAY} - 30)
+          GROUP BY tool)
+)"""
+
 MOMENTUM_MERGED_SPELLINGS = f"""
 WITH keyed AS (
     SELECT *, regexp_replace({ascii_lower("tool")}, '[ _.-]', '', 'g') AS tool_key,
