@@ -14,6 +14,10 @@ from stacktide.functions.binding import let
 WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)(?:\.0+)?\s*\z"
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
+# Spark's variant functions recurse, and a few hundred levels overflow an executor's stack.
+MAX_DEPTH = 100
+PARSER_MAX_DEPTH = 1000
+
 
 def parse_array(text: Column) -> Column:
     """`as_array` of a text that is exactly one complete JSON value, else null."""
@@ -102,4 +106,17 @@ def _parse(text: Column, path: str, sql_type: str) -> Column:
         is_sealed = F.try_variant_get(array, "$[1]", "string") == seal
         return F.when(is_sealed, F.try_variant_get(array, f"$[0]{path}", sql_type))
 
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))), if_sealed)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return let(F.when(_is_shallow(text), F.try_parse_json(sealed)), if_sealed)
+
+
+def _is_shallow(text: Column) -> Column:
+    """Whether a text nests at most `MAX_DEPTH` deep.
+
+    Most texts have too few brackets to matter. The others are padded with brackets until anything
+    deeper exceeds the limit of a parser that doesn't recurse.
+    """
+    few_arrays, few_objects = [F.substring_index(text, bracket, MAX_DEPTH // 2) == text for bracket in "[{"]
+    padding = PARSER_MAX_DEPTH - MAX_DEPTH
+    padded = F.concat(F.lit("[" * padding), text, F.lit("]" * padding))
+    return (few_arrays & few_objects) | F.json_array_length(padded).isNotNull()

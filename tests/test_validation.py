@@ -75,6 +75,17 @@ def test_reply_faults(spark):
     assert [(row.reply, row.reply_fault) for row in checked.orderBy("reply_id").collect()] == cases
 
 
+def test_deep_nesting_is_just_a_fault(spark):
+    brackets = [("[", "]"), ('{"a":', "}")]
+    nested = [start * depth + "1" + end * depth for start, end in brackets for depth in (98, 101, 990)]
+    replies = [reply(label(tools="?", use_case="?").replace('"?"', text)) for text in nested]
+    checked = validate_signals(frame(spark, "model_replies", replies)).orderBy("reply_id").collect()
+    assert [row.reply_fault for row in checked] == ["tools", "not_object", "not_object"] * 2
+    files = [delivery(f'[{{"repo_name": "a/b", "stars_today": {text}}}]') for text in nested]
+    checked = validate_raw(frame(spark, "snapshot_files", files)).orderBy("file_id").collect()
+    assert [row.fault for row in checked] == ["stars_today", "file", "file"] * 2
+
+
 def test_fallback_tools(spark):
     rows = [
         {"repo_name": "1", "tools": ["x", "x"], "language": "Go"},
