@@ -9,7 +9,6 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -19,7 +18,6 @@ from stacktide.models.labelers import Labeler
 from stacktide.operators.replies import validate_signals
 from stacktide.operators.signals import fallback_tools
 from stacktide.operators.snapshots import validate_raw
-from stacktide.session import run_together
 from stacktide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -103,14 +101,12 @@ def label_snapshots(snapshots: DataFrame, labeler: Labeler) -> DataFrame:
 def store_from_journal(warehouse: Warehouse, days: Collection[date]) -> dict[date, Row]:
     """Replace `days` in the store by the journal's validly labelled records, and report each."""
     journal = warehouse.journal.read(days)
-    signals = journal.where(F.isnull("reply_fault"))
-    report, _ = run_together(
-        warehouse.spark, [load_report(journal).collect, partial(warehouse.store.overwrite, signals)]
-    )
+    report = sorted(load_report(journal).collect())
+    warehouse.store.overwrite(journal.where(F.isnull("reply_fault")))
     warehouse.store.clear_days([day.scraped_date for day in report if not day.rows_written])
-    for day in sorted(report):
+    for day in report:
         log.info("Loaded %s", _in_words(day))
-    return {day.scraped_date: day for day in sorted(report)}
+    return {day.scraped_date: day for day in report}
 
 
 def load_report(journal: DataFrame) -> DataFrame:
