@@ -9,8 +9,10 @@ from stacktide.defaults import SNIPPET_CHARS
 from stacktide.models.chat import ChatModel
 from stacktide.models.keywords import keyword_model
 from stacktide.operators.inference import ModelFactory, enrich
+from stacktide.operators.layout import is_small
 from stacktide.operators.prompts import build_prompts
 from stacktide.operators.replies import recorded_replies
+from stacktide.session import staged
 from stacktide.sources.tables import read_table
 
 # Adds `reply` and `call_error` to records, without adding or dropping rows.
@@ -31,7 +33,13 @@ def model_labeler(
 
 def replay_labeler(replies: DataFrame, provider: str) -> Labeler:
     """Answer from a provider's recorded calls instead of calling it again."""
-    return lambda records: recorded_replies(records, replies, provider)
+
+    def replay(records: DataFrame) -> DataFrame:
+        # A large join reads its input twice, and records are costly to validate.
+        ready = records if is_small(records) else staged(records, "records")
+        return recorded_replies(ready, replies, provider)
+
+    return replay
 
 
 def labeler_for(

@@ -28,6 +28,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows, cores) else rows
 
 
+def even_out(rows: DataFrame) -> DataFrame:
+    """Deal a large input's rows evenly over tasks, after a step that may have unpacked a huge one."""
+    return rows if is_small(rows) else rows.hint("rebalance")
+
+
 def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` once for several later steps. Their groups must be bounded.
 

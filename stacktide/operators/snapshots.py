@@ -9,7 +9,7 @@ from stacktide.functions import strict_json
 from stacktide.functions.binding import once
 from stacktide.functions.dates import snapshot_day
 from stacktide.operators.joins import join_days, lookup
-from stacktide.operators.layout import spread
+from stacktide.operators.layout import even_out, spread
 from stacktide.operators.ranking import latest
 from stacktide.operators.store_checks import processed_dates
 from stacktide.schemas import LISTING_KEY, RECORD_FIELDS
@@ -49,7 +49,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
         .when(F.isnull("elements"), "bad_content")
         .otherwise("ok")
     )
-    return lookup(measured, current, FILE_KEY, ["file_id"]).select(
+    return lookup(measured, current, FILE_KEY, ["file_id"], count_in=files).select(
         "file_id",
         *LISTING_KEY,
         status.alias("status"),
@@ -81,6 +81,8 @@ def validate_raw(snapshots: DataFrame) -> DataFrame:
             "elements",
         )
         .select("*", F.posexplode_outer("elements").alias("pos", "element"))
+        .drop("elements")
+        .transform(even_out)
         .withColumn("given", once(strict_json.as_object(F.col("element"), RECORD_FIELDS)))
         .withColumn("typed", once(_typed_record(F.col("given"))))
     )

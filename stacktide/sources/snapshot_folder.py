@@ -4,6 +4,7 @@ Each file is one JSON array. The readers give the columns of the table `snapshot
 takes either.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -40,9 +41,9 @@ def write_snapshot_files(files: DataFrame, root: str) -> int:
 
     Rows need a distinct feed and name each. Those without content or with a name that is unsafe
     as a path are skipped. Tasks write under a hidden name and then rename, so a lost task leaves no
-    partial file behind.
+    partial file behind. Spark can't choose file names, so `root` must also be reachable by PyArrow.
     """
-    uri = paths.full_uri(files.sparkSession, root)
+    uri = re.sub("^s3a:", "s3:", paths.full_uri(files.sparkSession, root))
     file_system, base = FileSystem.from_uri(uri)
     file_system.create_dir(base)
 

@@ -1,4 +1,5 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from stacktide.operators.joins import HOT_KEY_ROWS_SETTING
 from stacktide.operators.layout import SMALL_BYTES_SETTING
@@ -8,6 +9,11 @@ from stacktide.sources.warehouse import Warehouse
 from tests.awkward import AWKWARD_ROWS
 from tests.support import read_rows, sample_dir, write_tables
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -147,7 +147,7 @@ BYTE_PIECES = st.binary(max_size=4) | st.sampled_from(
 )
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=4)
 @given(st.lists(st.lists(BYTE_PIECES, max_size=8).map(b"".join), min_size=50, max_size=50))
 def test_any_bytes_decode_as_in_python(spark, texts):
     assert snippets(spark, map(readme, texts)) == [text.decode(errors="ignore") for text in texts]

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from stacktide.operators.joins import HOT_KEY_ROWS_SETTING, lookup
 from stacktide.operators.momentum import tool_momentum
 from stacktide.operators.ranking import latest, number_rows, top_per_group
+from stacktide.operators.snapshots import validate_raw
 from stacktide.plans.index import all_queries
 from stacktide.session import overridden
 from stacktide.sources.deliveries import Deliveries
 from stacktide.sources.snapshot_folder import read_snapshots
 from stacktide.sources.tables import read_table
-from tests.awkward import signal
+from tests.awkward import delivery, signal
 from tests.support import TODAY, days_ago, frame, tuples
 
 
@@ -70,6 +71,11 @@ def test_numbering_spreads_a_hot_group(skewed, as_if_large):
     assert top_per_group(skewed, ["key"], ["id"], 1500).where("key = 0").count() == 1500
 
 
+def test_records_of_one_huge_file_are_spread(spark, as_if_large):
+    files = frame(spark, "snapshot_files", [delivery([{"repo_name": str(n)} for n in range(2000)])])
+    assert largest_task_share(validate_raw(files)) < 0.4
+
+
 def test_latest_cuts_groups_before_the_shuffle(skewed):
     text = plan(latest(skewed, ["key"], ["id"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)

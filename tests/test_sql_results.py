@@ -34,6 +34,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "radar_matrix",
         "listing_turnover",
         "snapshot_file_inventory",
+        "extract_force_all_days",
         "provider_failover",
         "label_with_prompt_cache",
         "tool_pairs",
