@@ -86,13 +86,9 @@ def compact(warehouse: Warehouse, signals: DataFrame) -> DayTable:
     return table
 
 
-def catalog_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.path("catalog"), CATALOG, key="repo_name")
-
-
 def upsert_catalog(warehouse: Warehouse, records: DataFrame, first_catalog: DataFrame) -> KeyedTable:
     """Merge `records` into the warehouse's catalog, which starts as `first_catalog`."""
-    table = catalog_table(warehouse)
+    table = KeyedTable(warehouse.spark, warehouse.path("catalog"), CATALOG, key="repo_name")
     table.overwrite(merge_records(table.read() if table.exists() else first_catalog, records))
     return table
 

@@ -31,12 +31,12 @@ class Classifier:
         """
         classes = F.lit(list(self.classes))
         prior = examples.sparkSession.range(0, 1, 1, 1).select(F.explode(classes).alias(target))
-        rows = spread(examples).unionByName(prior, allowMissingColumns=True).select(
-            "repo_name",
-            (F.array_position(classes, F.col(target)) - 1).alias(
-                "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
-            ),
-            *[value.alias(name) for name, value in self.inputs.items()],
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.classes)}}
+        label = (F.array_position(classes, F.col(target)) - 1).alias("label", metadata=nominal)
+        rows = (
+            spread(examples)
+            .unionByName(prior, allowMissingColumns=True)
+            .select("repo_name", label, *[value.alias(name) for name, value in self.inputs.items()])
         )
         Pipeline(stages=list(self.stages)).fit(_in_fixed_order(checkpointed(rows))).save(path)
 

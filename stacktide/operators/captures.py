@@ -23,10 +23,12 @@ RATE_LIMIT_STATUSES = (403, 429)
 
 
 def listing_succeeded() -> Column:
+    """Whether a page or search was answered with anything but an error."""
     return F.col("status") < 400
 
 
 def lookup_succeeded() -> Column:
+    """Whether a topic or README lookup was answered in full."""
     return F.col("status") == 200
 
 

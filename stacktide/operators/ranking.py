@@ -15,7 +15,10 @@ MAP_SIDE_LIMIT = 1000
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first `count` rows, with `place` from 1. Each task passes on only its own best."""
+    """The first `count` rows, with `place` from 1.
+
+    Each task passes on only its own best, so the window that numbers them sees just `count` rows.
+    """
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 

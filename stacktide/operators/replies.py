@@ -102,14 +102,12 @@ def first_answers(records: DataFrame, answers: DataFrame, max_wait_hours: int =
         .agg(F.min("answer").alias("answer"))
         .withColumn("minute", F.expr("CAST(arrived_at - TIMESTAMP_NTZ'1970-01-01' AS bigint) DIV 60"))
     )
-    later_minutes = Window.partitionBy(*REPO_DAY_KEY).orderBy(F.desc("minute"))
+    minutes = Window.partitionBy(*REPO_DAY_KEY).orderBy(F.desc("minute"))
+    later_minutes = minutes.rowsBetween(Window.unboundedPreceding, -1)
     beyond_minute = (
         moments.groupBy(*minute_key)
         .agg(F.min("answer").alias("answer"))
-        .select(
-            *minute_key,
-            F.min("answer").over(later_minutes.rowsBetween(Window.unboundedPreceding, -1)).alias("beyond"),
-        )
+        .select(*minute_key, F.min("answer").over(later_minutes).alias("beyond"))
     )
     rest_of_minute = Window.partitionBy(*minute_key).orderBy(F.desc("arrived_at"))
     next_answers = (

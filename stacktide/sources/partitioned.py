@@ -19,6 +19,7 @@ from stacktide.session import cached
 from stacktide.sources import paths
 
 BUCKETS = 16
+DATED_FOLDER = re.compile(r"=(\d{4}-\d\d-\d\d)$")
 
 
 class PartitionedTable:
@@ -111,11 +112,16 @@ class DayTable(PartitionedTable):
 
         Only folders are listed, since no data file is ever written for a day without rows.
         """
-        names = paths.visible_names(self.spark, self.path) if self.exists() else []
-        matches = [re.fullmatch(rf"{self.partition}=(\d{{4}}-\d\d-\d\d)", name) for name in names]
-        folders = {date.fromisoformat(match[1]): f"{self.path}/{match[0]}" for match in matches if match}
-        wanted = folders.keys() if among is None else folders.keys() & among
-        return sorted(day for day in wanted if any(paths.visible_names(self.spark, folders[day])))
+        if among is None:
+            names = paths.visible_names(self.spark, self.path) if self.exists() else []
+            folders = [f"{self.path}/{name}" for name in names]
+        else:
+            folders = self._folders(among)
+        return sorted(
+            date.fromisoformat(dated[1])
+            for folder in folders
+            if (dated := DATED_FOLDER.search(folder)) and any(paths.visible_names(self.spark, folder))
+        )
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[date, int]:
         """Make `rows` the whole content of `days`, and return the rows written per day.
@@ -139,7 +145,7 @@ class DayTable(PartitionedTable):
 
     def clear_days(self, days: Collection[date]) -> None:
         """Overwrite `days` with no rows, which `overwrite` can't express."""
-        for folder in self._folders(days):
+        for folder in self._folders(self.days(among=days)):
             # Unlike a plain write, a partitioned write of no rows leaves no file.
             nothing = self.read([]).write.format(self.file_format).partitionBy(self.partition)
             nothing.option("partitionOverwriteMode", "static").mode("overwrite").save(folder)

@@ -10,6 +10,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `schemas.TABLES`, as it was delivered."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -50,6 +50,7 @@ def stream_answers(
 
 
 def read_answers(warehouse: Warehouse) -> DataFrame:
+    """Every record seen so far, with its answer or nulls."""
     return _pairs(warehouse).read()
 
 

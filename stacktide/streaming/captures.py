@@ -71,6 +71,7 @@ def stream_alerts(
 
 
 def read_alerts(warehouse: Warehouse) -> DataFrame:
+    """Every window with a call so far, alerting or not."""
     return _windows(warehouse).read().drop("day")
 
 

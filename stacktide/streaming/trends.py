@@ -51,6 +51,7 @@ def stream_momentum(
 
 
 def read_momentum(warehouse: Warehouse, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
+    """The momentum table after the last batch."""
     return _momentum(warehouse, as_of, window).read()
 
 
@@ -78,6 +79,7 @@ def stream_spells(records: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def read_spells(warehouse: Warehouse) -> DataFrame:
+    """All spells so far, open ones included."""
     return _spells(warehouse).read().drop("daily")
 
 

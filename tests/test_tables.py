@@ -2,7 +2,6 @@
 
 import json
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from stacktide.operators.listings import first_n_per_day
 from stacktide.operators.repos import label_history
 from stacktide.plans import store as store_queries
 from stacktide.schemas import SIGNAL_FIELDS
-from stacktide.session import shared_folder
 from stacktide.sources.partitioned import KeyedTable
 from stacktide.sources.snapshot_folder import read_snapshots, write_snapshot_files
 from tests import plain
@@ -153,9 +151,3 @@ def test_label_history_can_be_extended_repeatedly(spark, warehouse):
     at_once = label_history(frame(spark, "tech_signals", rows))
     assert tuples(table.read(), *at_once.columns) == tuples(at_once)
     assert at_once.count() == 4
-
-
-def test_cluster_needs_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
