@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stacktide.functions.scores import MONTH_DAYS, commonest, recency_counts, totals
 from stacktide.operators import graph
-from stacktide.operators.joins import lookup
+from stacktide.operators.joins import hot_keys, lookup
 from stacktide.operators.momentum import explode_tools, trailing_window, with_momentum_score
 from stacktide.operators.ranking import top
 from stacktide.session import staged
@@ -54,7 +54,7 @@ def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) ->
     in_giants = F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
     set_count = sizes.agg(F.count("*")).scalar()
     return (
-        _block_pairs(lookup(listed, large, ["repo_name"], ["tool"], count_in=members))
+        _block_pairs(lookup(listed, large, ["repo_name"], ["tool"], hot=hot_keys(members, ["repo_name"])))
         .groupBy(
             F.col("a.tool").alias("tool_a"),
             F.col("b.tool").alias("tool_b"),

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stacktide.operators.joins import lookup
+from stacktide.operators.joins import hot_keys, lookup
 from stacktide.session import checkpointed, staged
 
 SLICE_LINKS = 10_000
@@ -35,7 +35,7 @@ class Network:
         strengths = self.nodes.selectExpr("node AS other", "strength")
         outward = lookup(self.links.where("node != other"), strengths, ["other"], ["node"])
         slices = self.nodes.select("node", "slices")
-        sliced = lookup(outward, slices, ["node"], ["other"], count_in=self.links).selectExpr(
+        sliced = lookup(outward, slices, ["node"], ["other"]).selectExpr(
             "node", "pmod(xxhash64(other), slices) AS slice", "other", "weight", "strength"
         )
         to_itself = self.nodes.selectExpr("node", "0", "node AS other", "NULL", "strength")
@@ -200,7 +200,7 @@ def _modularity(network: Network, total: int) -> tuple[float, float]:
 def _relabel(links: DataFrame, groups: DataFrame) -> DataFrame:
     """`links` with both ends replaced by their groups."""
     near = lookup(links, groups.toDF("node", "near"), ["node"], ["other"], "inner")
-    both = lookup(near, groups.toDF("other", "far"), ["other"], ["node"], "inner", count_in=links)
+    both = lookup(near, groups.toDF("other", "far"), ["other"], ["node"], "inner", hot_keys(links, ["other"]))
     return both.drop("node", "other").withColumnsRenamed({"near": "node", "far": "other"})
 
 

@@ -1,51 +1,54 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacktide.operators.layout import is_small
-
 HOT_KEY_ROWS_SETTING = "spark.stacktide.hotKeyRows"
 HOT_KEY_ROWS = 500_000
 # Bounds the broadcast. A key beyond the heaviest 10,000 holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many `rows` for one task, and the number of `_slices` that each needs."""
+    slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+        .where("_slices > 1")
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     salt_by: Sequence[str],
     how: str = "left",
-    count_in: DataFrame | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key, as a left, inner, semi or anti join.
 
     The rows of a hot key are dealt into slices by a hash of the `salt_by` columns, and the table's
-    rows for that key are repeated for each slice. Other keys are joined as they are.
+    rows for that key are repeated for each slice. Rows with a null in their key match nothing, and
+    are dealt over all tasks. Other keys are joined as they are.
 
-    Finding the hot keys takes a pass over `rows`. If those are costly, give a cheaper frame with
-    about the same keys to `count_in`; the result doesn't depend on it.
+    Finding the hot keys takes a pass over `rows`. If those are costly, or are joined many times,
+    pass as `hot` the `hot_keys` of a frame with about the same keys; the result doesn't depend on it.
     """
     keys = list(keys)
-    if is_small(rows):
-        return rows.join(table, keys, how)
-    slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    hot_keys = (
-        (rows if count_in is None else count_in)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
     slices = F.coalesce("_slices", F.lit(1))
-    dealt = rows.join(F.broadcast(hot_keys), keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*salt_by), slices).alias("_slice")
-    )
-    repeated = table.join(F.broadcast(hot_keys), keys, "left").select(
+    salt = F.xxhash64(*salt_by)
+    own_slice = F.when(reduce(or_, map(F.isnull, keys)), salt).otherwise(F.pmod(salt, slices))
+    dealt = rows.join(hot, keys, "left").select(*rows.columns, own_slice.alias("_slice"))
+    repeated = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
     return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")

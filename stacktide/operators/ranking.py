@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stacktide.operators.layout import is_small
 from stacktide.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -30,7 +29,8 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: i
     """
     if count > MAP_SIDE_LIMIT:
         return number_rows(rows, groups, order).where(F.col("place") <= count)
-    return _windowed(rows, groups, order).where(F.col("place") <= count)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.select(place.alias("place"), "*").where(F.col("place") <= count)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -44,8 +44,6 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFra
     A window would pull each group into one task. Instead the rows are sorted into ranges, and
     each range's piece of a group continues from the sizes of the pieces before it.
     """
-    if is_small(rows):
-        return _windowed(rows, groups, order)
     piece = F.struct(*groups, F.spark_partition_id().alias("range_no"))
     ordered = rows.orderBy(*groups, *order).select(
         "*", piece.alias("_piece"), F.monotonically_increasing_id().alias("_serial")
@@ -60,8 +58,3 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFra
     )
     place = (F.col("_serial") + F.col("_shift")).cast("int")
     return ordered.join(shifts, "_piece").select(place.alias("place"), *rows.columns)
-
-
-def _windowed(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.select(place.alias("place"), "*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stacktide.functions import strict_json
 from stacktide.functions.binding import once
 from stacktide.functions.dates import snapshot_day
-from stacktide.operators.joins import join_days, lookup
+from stacktide.operators.joins import hot_keys, join_days, lookup
 from stacktide.operators.layout import even_out, spread
 from stacktide.operators.ranking import latest
 from stacktide.operators.store_checks import processed_dates
@@ -49,7 +49,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
         .when(F.isnull("elements"), "bad_content")
         .otherwise("ok")
     )
-    return lookup(measured, current, FILE_KEY, ["file_id"], count_in=files).select(
+    return lookup(measured, current, FILE_KEY, ["file_id"], hot=hot_keys(files, FILE_KEY)).select(
         "file_id",
         *LISTING_KEY,
         status.alias("status"),

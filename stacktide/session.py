@@ -5,11 +5,17 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stacktide.sources.paths import own_folder
+
+Stage = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stacktide-")
     if context.getCheckpointDir() is None:
@@ -85,10 +91,20 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function like `staged`, for tables that nothing reads after the block.
+
+    They go into a new folder, which is removed at the end. Within the block, each action also
+    frees its shuffle files at once, so a job of many steps needs the disk of its largest only.
+    """
+    folder = scratch_path(spark, purpose)
+    numbers = count()
+    with own_folder(spark, folder), overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
@@ -105,3 +121,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
