@@ -13,12 +13,15 @@ HOT_KEY_ROWS = 500_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many `rows` for one task, and the number of `_slices` that each needs."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], counts: str | None = None) -> DataFrame:
+    """The keys with too many `rows` for one task, and the number of `_slices` that each needs.
+
+    If the rows have been counted already, `counts` names the column that says how many each stands for.
+    """
     slice_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
     return (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+        .agg(F.ceil(F.sum(counts or F.lit(1)) / slice_rows).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)
