@@ -1,14 +1,22 @@
 """Ready-made corpus queries. Each applies one operator to a whole table in a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacktide.llm import bpe
+from stacktide.llm.fitting import held_out
+from stacktide.llm.graph_search import search
+from stacktide.llm.hamming_search import nearest_codes, sign_code
+from stacktide.llm.jaccard_join import jaccard_components
+from stacktide.llm.language_model import score_texts, train_language_model
 from stacktide.llm.mixing import cycled_weights, mix_sources
+from stacktide.llm.neighbour_graph import build_graph, is_usable
+from stacktide.llm.quality import QualityModel, fit_quality
 from stacktide.llm.splitting import whole_text, word_count
 from stacktide.llm.tables import read_table, tokenizer_file
 from stacktide.llm.token_counts import token_count, with_prefix_counts
 from stacktide.llm.token_files import read_token_files, write_token_files
+from stacktide.llm.toxicity import ToxicityModel, fit_toxicity
 from stacktide.session import scratch_path, staged
 
 TOKEN_LIMIT = 512
@@ -16,11 +24,22 @@ END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RATIO = 1.5
 MAX_COPIES = 2
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
+CLASSIFIER_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+NEIGHBOURS = 10
+IS_QUERY = "vec_id % 100 = 0"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_50k.tiktoken"
 FILE_TOKENIZER = "word_bpe_49k.json"
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and its group of exact and near copies."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of `TOKEN_LIMIT` tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -61,3 +80,54 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return read_token_files(spark, path, packed=True).selectExpr(
         "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, whether it passes, and whether its label was held out."""
+    return _classified(spark, data_dir, quality_model(spark, data_dir).score(), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, whether it is flagged, and whether its label was held out."""
+    return _classified(spark, data_dir, toxicity_model(spark, data_dir).score(), TOXICITY_THRESHOLD)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of all documents that aren't held out."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    scored = score_texts(docs, train_language_model(docs.where(~unseen)))
+    return scored.select("doc_id", unseen.alias("held_out"), *scored.drop("doc_id").columns)
+
+
+def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, exactly the ten that differ from it in the fewest signs."""
+    vectors = read_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    bits = vectors.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    codes = vectors.where(F.size("embedding") == bits).select("vec_id", sign_code("embedding").alias("code"))
+    codes = staged(codes, "codes")
+    return nearest_codes(codes, codes.where(IS_QUERY), bits, NEIGHBOURS)
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest that a search of the neighbour graph finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = search(build_graph(vectors), vectors.where(IS_QUERY), NEIGHBOURS)
+    return found.withColumnRenamed("distance", "score")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    return fit_quality(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    return fit_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out(CLASSIFIER_FOLDS))
+
+
+def _classified(spark: SparkSession, data_dir: str, score: Column, threshold: float) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
