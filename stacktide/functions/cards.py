@@ -33,6 +33,8 @@ MARKUP = re.compile(
 )
 SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are already beyond Unicode.
+NUMERIC_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Page:
@@ -50,7 +52,7 @@ class Page:
         if raw and wanted in raw.lower():
             for name, *value in ATTRIBUTE.findall(raw):
                 if name.lower() == wanted:
-                    return unescape("".join(value))
+                    return _decoded("".join(value))
         return ""
 
     def end(self, tag: int, bound: int) -> int:
@@ -71,22 +73,18 @@ class Page:
     def text(self, tag: int, bound: int) -> str:
         """An element's text nodes, each stripped, joined by nothing."""
         nodes = self.texts_after[tag : self.end(tag, bound)]
-        return "".join([unescape(node).strip() for node in nodes if node])
+        return "".join([_decoded(node).strip() for node in nodes if node])
 
 
-def read_cards(html: str | None, limit: int) -> list[dict]:
-    """The raw fields of a page's first `limit` cards. An unreadable page has none."""
+def read_cards(html: str | None, limit: int | None = None) -> list[dict]:
+    """The raw fields of a page's cards, or of the first `limit`."""
     page = Page(html or "")
     articles = [tag for tag, name in enumerate(page.names) if name == "article"]
-    try:
-        starts = [tag for tag in articles if CARD_CLASS in page.attribute(tag, "class").split()]
-        return [_read_card(page, start) for start in starts[:limit]]
-    except ValueError:
-        # A numeric entity with thousands of digits can't be decoded.
-        return []
+    starts = [tag for tag in articles if CARD_CLASS in page.attribute(tag, "class").split()]
+    return [_read_card(page, start) for start in starts[:limit]]
 
 
-def cards(html: Column, limit: int) -> Column:
+def cards(html: Column, limit: int | None = None) -> Column:
     """`read_cards` over a column of pages: an array of structs with `CARD_FIELDS`."""
     fields = ", ".join(f"{field} string" for field in CARD_FIELDS)
 
@@ -98,6 +96,14 @@ def cards(html: Column, limit: int) -> Column:
     return read_pages(html)
 
 
+def _decoded(text: str) -> str:
+    """Text without entities. A number with too many digits for Python becomes U+FFFD."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return unescape(NUMERIC_ENTITY.sub(r"&#\1", text))
+
+
 def _read_card(page: Page, start: int) -> dict:
     """The text of each field's first match within a card."""
     end = page.end(start, len(page.names))

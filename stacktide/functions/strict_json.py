@@ -2,6 +2,10 @@
 
 `from_json` turns numbers into strings and can't tell an absent key from a null one. Variants keep
 both distinctions. The `as_*` functions give null for a value of the wrong type.
+
+Some valid documents can't become a variant: deeply nested or huge ones, and those with an endless
+number or a repeated key. These are first pruned to the keys and levels that the caller reads. Of a
+repeated key the last value counts, whatever the session's settings.
 """
 
 from collections.abc import Iterable
@@ -17,21 +21,43 @@ DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 # Spark's variant functions recurse, and a few hundred levels overflow an executor's stack.
 MAX_DEPTH = 100
 PARSER_MAX_DEPTH = 1000
+PARSER_MAX_DIGITS = 1000
+
+# Makes `from_json`, which doesn't recurse, strict and lifts its limits.
+PRUNING_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Put at the start of every string, so that strings stand out once all values are read as text.
+STRING_MARK = "s"
 
 
-def parse_array(text: Column) -> Column:
-    """`as_array` of a text that is exactly one complete JSON value, else null."""
-    return _parse(text, "", "array<variant>")
+def parse_array(text: Column, keys: Iterable[str]) -> Column:
+    """`as_array` of a text that is exactly one complete JSON value, else null.
+
+    `keys` are those that will be read from its elements.
+    """
+    document = _marked_document(text)
+    elements = let(document, lambda value: _elements(F.when(value.startswith("["), value)))
+    pruned = F.transform(elements, lambda element: _pruned_variant(element, "{[", keys))
+    return F.coalesce(_parse(text, "", "array<variant>"), pruned)
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
     """`as_object` of a text that is exactly one complete JSON value, else null."""
-    return _parse(text, "", _struct_of(keys))
+    pruned = _pruned_variant(_marked_document(text), "{[", keys)
+    return F.coalesce(_parse(text, "", _struct_of(keys)), as_object(pruned, keys))
 
 
-def parse_member(text: Column, key: str) -> Column:
-    """`member` of a text that is exactly one complete JSON value, else null."""
-    return _parse(text, f".{key}", "variant")
+def parse_member(text: Column, key: str, item_keys: Iterable[str] = ()) -> Column:
+    """`member` of a text that is exactly one complete JSON value, else null.
+
+    If the member is a list of objects, `item_keys` are those that will be read from them.
+    """
+    pruned = _pruned_variant(_marked_document(text), "{[{[" if item_keys else "{[", [key, *item_keys])
+    return F.coalesce(_parse(text, f".{key}", "variant"), member(pruned, key))
 
 
 def as_array(value: Column) -> Column:
@@ -100,14 +126,63 @@ def _parse(text: Column, path: str, sql_type: str) -> Column:
     Spark stops reading after the first value and would accept `{} and so on`. So the text is put
     into an array, followed by its own hash, and counts only if that comes out second.
     """
-    seal = F.xxhash64(text).cast("string")
 
     def if_sealed(array: Column) -> Column:
-        is_sealed = F.try_variant_get(array, "$[1]", "string") == seal
+        is_sealed = F.try_variant_get(array, "$[1]", "string") == _seal(text)
         return F.when(is_sealed, F.try_variant_get(array, f"$[0]{path}", sql_type))
 
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return let(F.when(_is_shallow(text), F.try_parse_json(sealed)), if_sealed)
+    return let(F.when(_is_shallow(text), F.try_parse_json(_sealed(text))), if_sealed)
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+
+
+def _marked_document(text: Column) -> Column:
+    """A complete document's text with `STRING_MARK` in all its strings, else null."""
+    values = _elements(F.regexp_replace(_sealed(text), JSON_STRING, f'"{STRING_MARK}$1'))
+    return let(values, lambda both: F.when(F.get(both, 1) == _seal(text), F.get(both, 0)))
+
+
+def _elements(array: Column) -> Column:
+    return F.from_json(array, "array<string>", PRUNING_OPTIONS)
+
+
+def _pruned_variant(marked: Column, levels: str, keys: Iterable[str]) -> Column:
+    """A marked value with only `keys` left in its objects.
+
+    `levels` has the opening bracket that the caller expects at each depth. Any other array or
+    object is emptied, so it still has the wrong type.
+    """
+    names = F.split(F.lit(" ".join(dict.fromkeys(keys))), " ")
+
+    def rewritten(value: Column, levels: str) -> Column:
+        def pair(name: Column, entries: Column) -> Column:
+            given = F.filter(entries, lambda entry: entry["key"] == F.concat(F.lit(STRING_MARK), name))
+            last = F.slice(given["value"], -1, 1)
+            return F.transform(last, lambda one: F.format_string('"%s":%s', name, rewritten(one, levels[1:])))
+
+        inside = {"[": F.lit(""), "{": F.lit("")}
+        if levels.startswith("["):
+            inside["["] = F.array_join(F.transform(_elements(value), lambda one: rewritten(one, levels[1:])), ",")
+        elif levels:
+            entries = F.map_entries(F.from_json(value, "map<string, string>", PRUNING_OPTIONS))
+            pairs = let(entries, lambda bound: F.transform(names, lambda name: pair(name, bound)))
+            inside["{"] = F.array_join(F.flatten(pairs), ",")
+        quoted = F.btrim(F.to_json(F.array(F.substr(value, F.lit(2)))), F.lit("[]"))
+        short = F.when(F.length(value) < PARSER_MAX_DIGITS, value).otherwise(value.try_cast("double").cast("string"))
+        return (
+            F.when(value.startswith(STRING_MARK), quoted)
+            .when(value.startswith("["), F.format_string("[%s]", inside["["]))
+            .when(value.startswith("{"), F.format_string("{%s}", inside["{"]))
+            .otherwise(F.coalesce(F.replace(short, F.lit("Infinity"), F.lit("1e999")), F.lit("null")))
+        )
+
+    return let(marked, lambda value: F.from_json(rewritten(value, levels), "variant"))
 
 
 def _is_shallow(text: Column) -> Column:

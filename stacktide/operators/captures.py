@@ -1,6 +1,6 @@
 """From captured trending pages and searches to the entries of each listing."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stacktide.defaults import LISTING_LIMIT, SITE_URL
 from stacktide.functions import strict_json
+from stacktide.functions.binding import once
 from stacktide.functions.cards import cards
 from stacktide.functions.text import absolute_url, clean_repo_name, parse_count
 from stacktide.operators.layout import spread
@@ -61,7 +62,7 @@ def search_entries(limit: int | None = None) -> Column:
         "full_name": strict_json.as_string,
         "description": strict_json.as_string,
         "language": strict_json.as_string,
-        "stargazers_count": _as_count,
+        "stargazers_count": partial(strict_json.as_whole_number, sql_type="bigint"),
         "topics": strict_json.as_string_list,
         "html_url": strict_json.as_string,
     }
@@ -82,15 +83,15 @@ def search_entries(limit: int | None = None) -> Column:
         )
         return F.when(reduce(and_, well_typed, item.isNotNull()), fields)
 
-    items = strict_json.as_array(strict_json.parse_member(_usable_body(), "items"))
+    items = strict_json.as_array(strict_json.parse_member(_usable_body(), "items", readers))
     first_items = F.slice(items, 1, limit or LISTING_LIMIT)
     objects = F.transform(first_items, lambda item: strict_json.as_object(item, readers))
     return F.array_compact(F.transform(objects, entry))
 
 
-def raw_cards(pages: DataFrame, limit: int | None = None) -> DataFrame:
+def raw_cards(pages: DataFrame) -> DataFrame:
     """One row per card of every usable page, with its texts as the page shows them."""
-    numbered = F.posexplode(cards(_usable_body(), limit or LISTING_LIMIT)).alias("pos", "card")
+    numbered = F.posexplode(cards(_usable_body())).alias("pos", "card")
     usable = spread(pages.where(listing_succeeded()))
     return usable.select("capture_id", numbered).select("capture_id", "pos", "card.*")
 
@@ -110,19 +111,25 @@ def parse_search_results(searches: DataFrame, limit: int | None = None) -> DataF
 
 
 def latest_captures(
-    pages: DataFrame, searches: DataFrame, limit: int | None = None, site_url: str = SITE_URL
+    pages: DataFrame,
+    searches: DataFrame,
+    limit: int | None = None,
+    site_url: str = SITE_URL,
+    all_searches: bool = False,
 ) -> DataFrame:
     """One row per listing with its latest `page` and `search`, even if they failed.
 
-    Each is a struct of its version and its entries. Superseded captures are never parsed.
+    Each is a struct of its version and its entries. Superseded captures are never parsed. Nor is
+    the search of a listing whose page has entries, unless `all_searches` is set.
     """
-
-    def parsed(captures: DataFrame, entries: Column, name: str) -> DataFrame:
-        capture = F.struct(*CAPTURE_VERSION, entries.alias("entries")).alias(name)
-        return spread(latest(captures, LISTING_KEY, CAPTURE_VERSION)).select(*LISTING_KEY, capture)
-
-    return parsed(pages, page_entries(limit, site_url), "page").join(
-        parsed(searches, search_entries(limit), "search"), LISTING_KEY, "full"
+    page = F.struct(*CAPTURE_VERSION, page_entries(limit, site_url).alias("entries"))
+    search = F.struct(*CAPTURE_VERSION, search_entries(limit).alias("entries"))
+    is_needed = F.lit(all_searches) | (F.zeroifnull(F.array_size("page.entries")) == 0)
+    return (
+        spread(latest(pages, LISTING_KEY, CAPTURE_VERSION))
+        .select(*LISTING_KEY, page.alias("page"))
+        .join(latest(searches, LISTING_KEY, CAPTURE_VERSION), LISTING_KEY, "full")
+        .select(*LISTING_KEY, "page", once(F.when(F.isnotnull("capture_id") & is_needed, search)).alias("search"))
     )
 
 
@@ -190,7 +197,3 @@ def capture_health(
 
 def _usable_body() -> Column:
     return F.when(listing_succeeded(), F.col("body"))
-
-
-def _as_count(value: Column) -> Column:
-    return F.when(~strict_json.is_string(value), strict_json.as_whole_number(value, "bigint"))

@@ -124,7 +124,7 @@ def pending_days(
 
 
 def _elements() -> Column:
-    return strict_json.parse_array(F.col("content"))
+    return strict_json.parse_array(F.col("content"), RECORD_FIELDS)
 
 
 def _typed_record(given: Column) -> Column:

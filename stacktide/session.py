@@ -28,7 +28,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The last of a repeated JSON key wins; without this such a document counts as malformed.
+    # Spares a JSON document with a repeated key the slower way through pruning.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every column expression doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

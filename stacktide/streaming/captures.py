@@ -36,7 +36,8 @@ def stream_listings(
     table = _listings(warehouse)
 
     def update(batch: DataFrame) -> None:
-        fresh = latest_captures(batch.where("is_page"), batch.where("NOT is_page"), limit, site_url)
+        arrived = batch.where("is_page"), batch.where("NOT is_page")
+        fresh = latest_captures(*arrived, limit, site_url, all_searches=True)
         both = table.read(table.partitions_of(batch)).unionByName(fresh)
         newest = [F.max(kind).alias(kind) for kind in ("page", "search")]
         table.overwrite(both.groupBy(*LISTING_KEY).agg(*newest))

@@ -83,7 +83,6 @@ def test_nested_elements_belong_to_their_field():
         card().replace("Box-row", "Box-row-promo"),
         card().replace("article", "div"),
         "<![unknown section",
-        card(inner=f"<p>&#{'9' * 5000};</p>"),
         None,
     ],
     ids=lambda page: str(page)[:30],
@@ -112,12 +111,36 @@ def test_limit_applies_before_cards_without_link_are_skipped(spark):
 
 
 def test_mistyped_search_items_keep_their_place(spark):
-    mistyped = [None, [], {"full_name": 1}, {"topics": [1]}, {"stargazers_count": "1"}, {"html_url": {}}]
+    mistyped = [None, [], {"full_name": 1}, {"topics": [1]}, {"stargazers_count": 1.5}, {"html_url": {}}]
     body = json.dumps({"items": [*mistyped, {}, {"stargazers_count": None, "topics": None}]})
     entries = captures.parse_search_results(frame(spark, "search_results", [capture(body)]))
     assert tuples(entries, "pos", "repo_name", "stars_total", "topics") == [(6, "", 0, []), (7, "", None, [])]
 
 
+def test_search_count_may_be_written_as_text(spark):
+    items = [{"stargazers_count": count} for count in (12.0, "12", "1,234", True)]
+    searches = frame(spark, "search_results", [capture(json.dumps({"items": items}))])
+    assert tuples(captures.parse_search_results(searches), "pos", "stars_total") == [(0, 12), (1, 12)]
+
+
+def test_overlong_entity_costs_only_itself():
+    page = card(inner=f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;&lt;</p>") + card()
+    assert [found.get("description") for found in read_cards(page)] == ["a\ufffdbA<", None]
+
+
+def test_raw_cards_go_beyond_the_listing_limit(spark):
+    pages = frame(spark, "trending_pages", [capture("".join(card(f"a/{n}") for n in range(30)))])
+    assert tuples(captures.raw_cards(pages), "pos") == [(pos,) for pos in range(30)]
+
+
+def test_deep_unknown_keys_spoil_no_capture(spark):
+    extra = f'"extra": {"[" * 150}{"]" * 150}'
+    body = f'{{"items": [{{"full_name": "a/b", "topics": ["x"], {extra}}}, 7, {{"topics": [[]]}}], {extra}}}'
+    entries = captures.parse_search_results(frame(spark, "search_results", [capture(body)]))
+    assert tuples(entries, "pos", "repo_name", "topics") == [(0, "a/b", ["x"])]
+    assert snippets(spark, [f'{{{extra}, "content": "aGk=\\n"}}']) == ["hi"]
+
+
 def snippets(spark, bodies, chars=800):
     rows = frame(spark, "readme_payloads", [payload(body) for body in bodies])
     return [text for _, text in tuples(lookups.decode_readmes(rows, chars), "capture_id", "readme_snippet")]

@@ -7,6 +7,7 @@ from stacktide.operators.replies import validate_signals
 from stacktide.operators.signals import conform_signals, fallback_tools
 from stacktide.operators.snapshots import pending_days, snapshot_dates, validate_raw
 from stacktide.schemas import RECORD, RECORD_FIELDS
+from stacktide.session import overridden
 from tests.awkward import LABEL, delivery, label, reply, signal
 from tests.support import TODAY, days_ago, frame, tuples
 
@@ -75,15 +76,34 @@ def test_reply_faults(spark):
     assert [(row.reply, row.reply_fault) for row in checked.orderBy("reply_id").collect()] == cases
 
 
-def test_deep_nesting_is_just_a_fault(spark):
+def test_deep_value_fails_only_its_field(spark):
     brackets = [("[", "]"), ('{"a":', "}")]
-    nested = [start * depth + "1" + end * depth for start, end in brackets for depth in (98, 101, 990)]
+    nested = [start * depth + "1" + end * depth for start, end in brackets for depth in (98, 101, 990, 20_000)]
     replies = [reply(label(tools="?", use_case="?").replace('"?"', text)) for text in nested]
-    checked = validate_signals(frame(spark, "model_replies", replies)).orderBy("reply_id").collect()
-    assert [row.reply_fault for row in checked] == ["tools", "not_object", "not_object"] * 2
+    checked = validate_signals(frame(spark, "model_replies", replies))
+    assert tuples(checked, "reply_fault") == [("tools",)] * 8
     files = [delivery(f'[{{"repo_name": "a/b", "stars_today": {text}}}]') for text in nested]
-    checked = validate_raw(frame(spark, "snapshot_files", files)).orderBy("file_id").collect()
-    assert [row.fault for row in checked] == ["stars_today", "file", "file"] * 2
+    assert tuples(validate_raw(frame(spark, "snapshot_files", files)), "fault") == [("stars_today",)] * 8
+
+
+def test_awkward_unknown_values_and_repeated_keys_keep_their_documents(spark):
+    extras = [f'"x": {value}' for value in ("[" * 150 + "]" * 150, "[" * 5000 + "]" * 5000, "9" * 1001)]
+    extras += ['"x": 1, "x": 2', '"repo_name": 5, "use_case": null']
+    good = '"repo_name": "[a\\"/é]", "stars_today": 12.0, "topics": ["s", ""], "url": null'
+    files = [delivery(f'[{{{extra}, {good}}}, {{"repo_name": 7}}, null, "[]"]') for extra in extras]
+    broken = [f"[{{{extras[0]}, {good},}}]", f"[{{{extras[0]}}}] []", f"[{{{extras[3]}, 'a': NaN}}]", '"[]"']
+    replies = [reply(label().replace("{", f"{{{extra}, ", 1)) for extra in extras]
+    replies.append(reply(label(confidence="?").replace('"?"', "0." + "1" * 1500)))
+    with overridden(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        checked = validate_raw(frame(spark, "snapshot_files", files + [delivery(text) for text in broken]))
+        assert tuples(checked, "pos", "fault", "repo_name", "stars_today", "topics") == (
+            [(None, "file", None, None, None)] * 4
+            + [(0, None, '[a"/é]', 12, ["s", ""])] * 5
+            + [(1, "repo_name", None, None, None)] * 5
+            + [(2, "record", None, None, None)] * 5
+            + [(3, "record", None, None, None)] * 5
+        )
+        assert tuples(validate_signals(frame(spark, "model_replies", replies)), "reply_fault") == [(None,)] * 6
 
 
 def test_fallback_tools(spark):
