@@ -190,7 +190,7 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job == "refresh":
         settings["labeler"] = _labeler(spark, options)
     if options.job == "refresh" and options.folder:
-        inputs = [stream_snapshots(spark, options.folder, options.feed)]
+        inputs = [stream_snapshots(spark, options.folder, options.feed, options.max_files)]
     else:
         inputs = [stream_table(spark, options.data, name, options.max_files) for name in tables]
     job(*inputs, Warehouse(spark, options.warehouse), **settings).awaitTermination()
@@ -219,7 +219,7 @@ def _labeler(spark: SparkSession, options: argparse.Namespace) -> Labeler:
 
 def _snapshots(warehouse: Warehouse, options: argparse.Namespace) -> SnapshotSource:
     if options.folder:
-        return Deliveries(read_snapshots(warehouse.spark, options.folder, options.feed))
+        return Deliveries(read_snapshots(warehouse.spark, options.folder, options.feed, options.date))
     if options.delivered:
         return Deliveries(read_table(warehouse.spark, options.data, "snapshot_files"))
     return warehouse.snapshots

@@ -9,7 +9,7 @@ from stacktide.defaults import SITE_URL, SNIPPET_CHARS
 from stacktide.operators.captures import latest_captures, listing_entries, source_fallback
 from stacktide.operators.lookups import attach_lookups
 from stacktide.schemas import LISTING_KEY
-from stacktide.session import staged
+from stacktide.session import Stage, checkpointed, staging
 from stacktide.sources.snapshot_archive import SnapshotArchive
 from stacktide.sources.tables import read_table
 
@@ -32,11 +32,15 @@ class Captures(NamedTuple):
 
 
 def build_snapshots(
-    captures: Captures, limit: int | None = None, chars: int = SNIPPET_CHARS, site_url: str = SITE_URL
+    captures: Captures,
+    limit: int | None = None,
+    chars: int = SNIPPET_CHARS,
+    site_url: str = SITE_URL,
+    stage: Stage = checkpointed,
 ) -> DataFrame:
     """The entries of every captured listing, completed with their topics and README snippets."""
     parsed = latest_captures(captures.trending_pages, captures.search_results, limit, site_url)
-    entries = staged(listing_entries(source_fallback(parsed)), "entries")
+    entries = stage(listing_entries(source_fallback(parsed)))
     return attach_lookups(entries, captures.topic_payloads, captures.readme_payloads, chars)
 
 
@@ -52,4 +56,5 @@ def scrape(
     A listing whose captures give no rows clears its earlier snapshot. Other listings stay.
     """
     covered = captures.trending_pages.unionByName(captures.search_results).select(*LISTING_KEY)
-    archive.save(build_snapshots(captures, limit, chars, site_url), covered)
+    with staging(covered.sparkSession, "entries") as stage:
+        archive.save(build_snapshots(captures, limit, chars, site_url, stage), covered)

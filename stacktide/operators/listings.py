@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stacktide.defaults import LISTING_LIMIT
 from stacktide.operators.joins import lookup
-from stacktide.operators.ranking import top_per_group
+from stacktide.operators.ranking import number_rows, top_per_group
 from stacktide.schemas import LISTING_KEY
 
 
@@ -18,6 +18,12 @@ def first_n_per_day(records: DataFrame, limit: int | None = None) -> DataFrame:
     return first.withColumn("pos", F.col("place") - 1).drop("place")
 
 
+def in_listing_order(records: DataFrame) -> DataFrame:
+    """All records of each listing, however long, with `pos` renumbered from 0 without gaps."""
+    numbered = number_rows(records, LISTING_KEY, ["pos", "record_id"])
+    return numbered.withColumn("pos", F.col("place") - 1).drop("place")
+
+
 def listing_turnover(records: DataFrame) -> DataFrame:
     """Each listing against its feed's previous one: who entered, dropped out and stayed.
 

@@ -1,7 +1,8 @@
 """Topic and README lookups: decoding them and adding them to listed repositories.
 
 Every feed looks up its own entries, so payloads are reduced to one per repository and day before
-any join. README bodies are decoded where they are read, and only snippets are shuffled.
+any join. README bodies are decoded where they are read, and only snippets are shuffled. An
+argument `hot` is passed on to `lookup`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,15 +30,17 @@ def decode_readmes(payloads: DataFrame, chars: int = SNIPPET_CHARS) -> DataFrame
     return _decoded(payloads, "readme_snippet", F.coalesce(F.substring(text, 1, chars), F.lit("")))
 
 
-def attach_topics(entries: DataFrame, payloads: DataFrame) -> DataFrame:
+def attach_topics(entries: DataFrame, payloads: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Give entries without topics those of the day's latest lookup."""
-    return _fill_topics(_look_up(entries, _latest(decode_topics(payloads))))
+    return _fill_topics(_look_up(entries, _latest(decode_topics(payloads)), hot))
 
 
-def attach_readmes(entries: DataFrame, payloads: DataFrame, chars: int = SNIPPET_CHARS) -> DataFrame:
+def attach_readmes(
+    entries: DataFrame, payloads: DataFrame, chars: int = SNIPPET_CHARS, hot: DataFrame | None = None
+) -> DataFrame:
     """Give every entry the snippet of the day's latest lookup, empty if there is none."""
     snippets = _latest(decode_readmes(payloads, chars))
-    return _look_up(entries.drop("readme_snippet"), snippets).fillna({"readme_snippet": ""})
+    return _look_up(entries.drop("readme_snippet"), snippets, hot).fillna({"readme_snippet": ""})
 
 
 def attach_lookups(
@@ -128,8 +131,8 @@ def _latest(payloads: DataFrame) -> DataFrame:
     return latest(payloads, REPO_DAY_KEY, CAPTURE_VERSION).drop(*CAPTURE_VERSION)
 
 
-def _look_up(entries: DataFrame, payloads: DataFrame) -> DataFrame:
-    return lookup(entries, payloads, REPO_DAY_KEY, salt_by=["feed_id", "pos"])
+def _look_up(entries: DataFrame, payloads: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    return lookup(entries, payloads, REPO_DAY_KEY, salt_by=["feed_id", "pos"], hot=hot)
 
 
 def _fill_topics(entries: DataFrame) -> DataFrame:

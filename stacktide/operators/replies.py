@@ -71,10 +71,13 @@ def recorded_replies(records: DataFrame, replies: DataFrame, provider: str) -> D
     return lookup(records, calls, REPO_DAY_KEY, ["feed_id", "pos"])
 
 
-def failover_labels(records: DataFrame, replies: DataFrame, providers: Sequence[str]) -> DataFrame:
+def failover_labels(
+    records: DataFrame, replies: DataFrame, providers: Sequence[str], hot: DataFrame | None = None
+) -> DataFrame:
     """Add to each record the `provider` and label of the first provider whose latest reply is valid.
 
     Records without one keep nulls. A reply is checked once, however many records share it.
+    `hot` is passed on to `lookup`.
     """
     asked = replies.where(F.col("provider").isin(*providers))
     offers = valid_replies(latest(asked, [*REPO_DAY_KEY, "provider"], REPLY_VERSION))
@@ -82,7 +85,7 @@ def failover_labels(records: DataFrame, replies: DataFrame, providers: Sequence[
         turn = F.array_position(F.lit(list(providers)), F.col("provider"))
         offers = top_per_group(offers, REPO_DAY_KEY, [turn], 1)
     labels = offers.select(*REPO_DAY_KEY, "provider", *LABEL_FIELDS)
-    return lookup(records, labels, REPO_DAY_KEY, ["record_id"])
+    return lookup(records, labels, REPO_DAY_KEY, ["record_id"], hot=hot)
 
 
 def first_answers(records: DataFrame, answers: DataFrame, max_wait_hours: int = 48) -> DataFrame:

@@ -13,7 +13,7 @@ from stacktide.operators.layout import spread
 from stacktide.plans import flat
 from stacktide.schemas import LABEL_FIELDS, SIGNAL_FIELDS
 from stacktide.session import scratch_path
-from stacktide.sources.tables import read_records, read_table
+from stacktide.sources.tables import popular_repos, read_records, read_table
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +113,5 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str, in_turn: tuple[str, ...] = ("local",)) -> DataFrame:
-    return replies.failover_labels(read_records(spark, data_dir), _replies(spark, data_dir), in_turn)
+    records, hot = read_records(spark, data_dir), popular_repos(spark, data_dir)
+    return replies.failover_labels(records, _replies(spark, data_dir), in_turn, hot)

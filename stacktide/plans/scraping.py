@@ -14,7 +14,7 @@ from stacktide.operators.snapshots import file_inventory
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY, RECORD_FIELDS, REPO_DAY_KEY
 from stacktide.sources.snapshot_folder import read_snapshots
-from stacktide.sources.tables import read_records, read_table
+from stacktide.sources.tables import popular_repos, read_records, read_table
 from stacktide.sources.warehouse import Warehouse
 
 
@@ -91,13 +91,15 @@ def decode_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's topics, taken from the day's latest lookup where it has none."""
     payloads = read_table(spark, data_dir, "topic_payloads")
-    return flat(lookups.attach_topics(read_records(spark, data_dir), payloads), "record_id", "topics")
+    attached = lookups.attach_topics(read_records(spark, data_dir), payloads, popular_repos(spark, data_dir))
+    return flat(attached, "record_id", "topics")
 
 
 def attach_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's README snippet according to the day's latest lookup."""
     payloads = read_table(spark, data_dir, "readme_payloads")
-    attached = lookups.attach_readmes(read_records(spark, data_dir), payloads)
+    records = read_records(spark, data_dir)
+    attached = lookups.attach_readmes(records, payloads, hot=popular_repos(spark, data_dir))
     return attached.select("record_id", "readme_snippet")
 
 
@@ -137,7 +139,7 @@ def write_daily_snapshots(
 def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings exported as one JSON array file per feed and day, with each file's length."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.snapshots.save(listings.first_n_per_day(read_records(spark, data_dir)))
+    warehouse.snapshots.save(listings.in_listing_order(read_records(spark, data_dir)))
     warehouse.snapshots.export(warehouse.path("exported"))
     return file_inventory(read_snapshots(spark, warehouse.path("exported"))).drop("file_id")
 

@@ -53,4 +53,4 @@ FROM {PLACED_RECORDS} WHERE place < if(scraped_date = {TODAY} - 1, 5, 25)"""
 
 EXPORT_SNAPSHOTS = f"""
 SELECT feed_id, scraped_date, 'ok' AS status, count(*)::INT AS elements
-FROM {PLACED_RECORDS} WHERE place < 25 GROUP BY feed_id, scraped_date"""
+FROM {RECORDS} GROUP BY feed_id, scraped_date"""

@@ -1,5 +1,6 @@
 """Questions about paths on any file system that Spark can read."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """The paths of those `names` that exist in `folder`."""
     file_system, location = _locate(spark, folder)
@@ -39,6 +46,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """`full_uri` with the scheme under which PyArrow knows that file system."""
+    return re.sub("^s3a:", "s3:", full_uri(spark, path))
+
+
 @contextmanager
 def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Make a folder for the length of a block. It must be new, since it is removed afterwards."""

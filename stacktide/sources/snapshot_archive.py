@@ -1,7 +1,8 @@
 """The saved snapshots: JSON lines in one folder per day, one line per feed.
 
 A file for every listing would mean millions of tiny files. A line is just as addressable, since a
-day is a folder and a feed a filter, and the files stay large and splittable.
+day is a folder and a feed a filter, and the files stay large and splittable. A very long listing
+goes on in further lines, numbered by `part`, so that no row grows without bound.
 """
 
 from collections.abc import Collection
@@ -14,7 +15,8 @@ from stacktide.schemas import LISTING_KEY, RECORD, RECORD_FIELDS
 from stacktide.sources.partitioned import DayTable
 from stacktide.sources.snapshot_folder import write_snapshot_files
 
-LISTING = "feed_id bigint, scraped_date date, source string"
+LISTING = "feed_id bigint, scraped_date date, source string, part int"
+PART_ENTRIES = 1000
 
 
 class SnapshotArchive:
@@ -28,15 +30,16 @@ class SnapshotArchive:
     def save(self, entries: DataFrame, covered: DataFrame | None = None) -> None:
         """Save each listing's entries in place of its earlier snapshot; other listings stay.
 
-        A listing that is among `covered` but has no entries is saved as empty. Listings must
-        already be cut to their limit.
+        A listing that is among `covered` but has no entries is saved as empty. Entries need a
+        distinct `pos` within their listing.
         """
         if "source" not in entries.columns:
             entries = entries.withColumn("source", F.lit(None).cast("string"))
         rows = entries.select(*LISTING_KEY, "source", F.struct("pos", *RECORD_FIELDS).alias("entry"))
         if covered is not None:
             rows = rows.unionByName(covered.select(*LISTING_KEY), allowMissingColumns=True)
-        listings = rows.groupBy(*LISTING_KEY).agg(
+        part = F.expr(f"zeroifnull(entry.pos DIV {PART_ENTRIES}) AS part")
+        listings = rows.groupBy(*LISTING_KEY, part).agg(
             F.max("source").alias("source"), F.sort_array(F.collect_list("entry")).alias("entries")
         )
         self._listings.merge(listings, LISTING_KEY)
@@ -47,27 +50,33 @@ class SnapshotArchive:
         if feed_id is not None:
             listings = listings.where(F.col("feed_id") == feed_id)
         entries = listings.select("*", F.posexplode("entries").alias("place", "entry"))
-        return entries.select(*LISTING_KEY, "source", "place", "entry.*")
+        place = F.zeroifnull("part") * PART_ENTRIES + F.col("place")
+        return entries.select(*LISTING_KEY, "source", place.alias("place"), "entry.*")
 
     def export(self, root: str, days: Collection[date] | None = None) -> int:
         """Write each listing as the JSON array `<root>/<feed id>/<day>.json`; return their number."""
         records = F.transform("entries", lambda entry: entry.dropFields("pos"))
+        array = F.to_json(records, {"ignoreNullFields": "false", "pretty": "true"})
+        parts = Window.partitionBy(*LISTING_KEY).orderBy("part")
+        opening = F.when(F.lag("part").over(parts).isNull(), "[").otherwise(",")
+        closing = F.when(F.lead("part").over(parts).isNull(), "]").otherwise("")
         files = self._listings.read(days).select(
             "feed_id",
             F.concat(F.col("scraped_date").cast("string"), F.lit(".json")).alias("file_name"),
-            F.to_json(records, {"ignoreNullFields": "false", "pretty": "true"}).alias("content"),
+            "part",
+            F.concat(opening, F.btrim(array, F.lit("[]")), closing).alias("content"),
         )
-        return write_snapshot_files(files, root)
+        return write_snapshot_files(files, root, piece_order=["part"])
 
     def days(self) -> list[date]:
         """The days that have a snapshot, even an empty one, in order."""
         return self._listings.days()
 
     def unchecked(self, days: Collection[date]) -> DataFrame:
-        """One row per listing with its entries as the JSON text `content`, for a load to validate."""
+        """One row per saved line with its entries as the JSON text `content`, for a load to validate."""
         return self._texts.read(days).selectExpr(
             *LISTING_KEY,
             "CAST(NULL AS timestamp_ntz) AS arrived_at",
-            "CAST(NULL AS bigint) AS file_id",
+            "CAST(part AS bigint) AS file_id",
             "entries AS content",
         )

@@ -4,64 +4,84 @@ Each file is one JSON array. The readers give the columns of the table `snapshot
 takes either.
 """
 
-import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacktide.operators.layout import spread
+from stacktide.operators.layout import partition_by
+from stacktide.operators.snapshots import FILE_KEY
 from stacktide.sources import paths
 
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
+BATCH_FILES = 10_000
 SAFE_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
 
 
-def read_snapshots(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, root: str, feed_id: int | None = None, only_day: date | None = None
+) -> DataFrame:
     """One row per JSON file directly in a feed's folder. Content that isn't UTF-8 is null.
 
-    With a `feed_id`, `root` is that feed's own folder.
+    With a `feed_id`, `root` is that feed's own folder. With `only_day`, the files of other days
+    aren't even listed.
     """
-    files = spark.read.format("binaryFile").schema(WHOLE_FILE).options(**SCAN_OPTIONS).load(root)
-    return _deliveries(files, root, feed_id)
+    reader = spark.read.format("binaryFile").schema(WHOLE_FILE).options(**SCAN_OPTIONS)
+    if only_day is None:
+        return _deliveries(reader.load(root), root, feed_id)
+    pattern = f"{root}/{'*/' if feed_id is None else ''}{only_day}.json"
+    return _deliveries(reader.load([pattern] if paths.matches(spark, pattern) else []), root, feed_id)
+
 
+def stream_snapshots(
+    spark: SparkSession, root: str, feed_id: int | None = None, max_files: int | None = None
+) -> DataFrame:
+    """`read_snapshots` as a stream of new files, at most `max_files` per batch.
 
-def stream_snapshots(spark: SparkSession, root: str, feed_id: int | None = None) -> DataFrame:
-    """`read_snapshots` as a stream of new files. A file rewritten in place isn't seen again."""
+    A file rewritten in place isn't seen again.
+    """
     reader = spark.readStream.format("binaryFile").schema(WHOLE_FILE).options(**SCAN_OPTIONS)
-    return _deliveries(reader.load(root), root, feed_id)
+    files = reader.option("maxFilesPerTrigger", max_files or BATCH_FILES).load(root)
+    return _deliveries(files, root, feed_id)
 
 
-def write_snapshot_files(files: DataFrame, root: str) -> int:
-    """Write each row's `content` as a file in its feed's folder, and return their number.
+def write_snapshot_files(files: DataFrame, root: str, piece_order: Sequence[str] = ()) -> int:
+    """Write each row's `content` as a file in its feed's folder, and return the number of files.
 
-    Rows need a distinct feed and name each. Those without content or with a name that is unsafe
-    as a path are skipped. Tasks write under a hidden name and then rename, so a lost task leaves no
-    partial file behind. Spark can't choose file names, so `root` must also be reachable by PyArrow.
+    Rows with the same feed and name are pieces of one file, joined in `piece_order`. Those without
+    content or with a name that is unsafe as a path are skipped. Tasks write under a hidden name and
+    then rename, so a lost task leaves no partial file behind. Spark can't choose file names, so
+    `root` must also be reachable by PyArrow.
     """
-    uri = re.sub("^s3a:", "s3:", paths.full_uri(files.sparkSession, root))
+    uri = paths.arrow_uri(files.sparkSession, root)
     file_system, base = FileSystem.from_uri(uri)
     file_system.create_dir(base)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         hidden_name = f".{uuid.uuid4().hex}"
-        for batch in batches:
-            for row in batch.to_pylist():
-                folder = f"{base}/{row['feed_id']}"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(f"{folder}/{hidden_name}") as file:
-                    file.write(row["content"])
-                file_system.move(f"{folder}/{hidden_name}", f"{folder}/{row['file_name']}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+        pieces = (row for batch in batches for row in batch.to_pylist())
+        written = 0
+        for (feed_id, file_name), rows in groupby(pieces, itemgetter(*FILE_KEY)):
+            folder = f"{base}/{feed_id}"
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(f"{folder}/{hidden_name}") as file:
+                file.writelines(row["content"] for row in rows)
+            file_system.move(f"{folder}/{hidden_name}", f"{folder}/{file_name}")
+            written += 1
+        yield pa.record_batch({"files": [written]})
 
     writable = files.where(F.col("content").isNotNull() & F.col("file_name").rlike(SAFE_FILE_NAME))
-    rows = spread(writable).select("feed_id", "file_name", F.col("content").cast("binary"))
-    return rows.mapInArrow(write, "files bigint").agg(F.zeroifnull(F.sum("files"))).first()[0]
+    ordered = partition_by(writable, *FILE_KEY).sortWithinPartitions(*FILE_KEY, *piece_order)
+    counts = ordered.select(*FILE_KEY, F.col("content").cast("binary")).mapInArrow(write, "files bigint")
+    return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
 def _deliveries(files: DataFrame, root: str, feed_id: int | None) -> DataFrame:

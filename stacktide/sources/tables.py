@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stacktide.schemas import TABLES
+from stacktide.operators.joins import hot_keys
+from stacktide.schemas import REPO_DAY_KEY, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,8 +20,16 @@ def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`raw_repos` with each record once, however often it was delivered."""
-    return read_table(spark, data_dir, "raw_repos").dropDuplicates(["record_id"])
+    """`raw_repos` with each record once, however often it was delivered.
+
+    Copies are equal in all columns. Naming the day among the keys lets a date filter reach the scan.
+    """
+    return read_table(spark, data_dir, "raw_repos").dropDuplicates(["record_id", "scraped_date"])
+
+
+def popular_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `hot_keys` of the records by repository and day, found without deduplicating them."""
+    return hot_keys(read_table(spark, data_dir, "raw_repos"), REPO_DAY_KEY)
 
 
 def save_table(

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stacktide.operators.joins import HOT_KEY_ROWS_SETTING, lookup
+from stacktide.operators.listings import first_n_per_day
 from stacktide.operators.momentum import tool_momentum
+from stacktide.operators.prompts import build_prompts
 from stacktide.operators.ranking import latest, number_rows, top_per_group
 from stacktide.operators.snapshots import validate_raw
 from stacktide.plans.index import all_queries
 from stacktide.session import overridden
 from stacktide.sources.deliveries import Deliveries
 from stacktide.sources.snapshot_folder import read_snapshots
-from stacktide.sources.tables import read_table
+from stacktide.sources.tables import read_records, read_table
 from tests.awkward import delivery, signal
 from tests.support import TODAY, days_ago, frame, tuples
 
@@ -40,6 +42,27 @@ def test_momentum_reads_only_its_days_and_columns(spark, warehouse):
     assert "use_case" not in text and "repo_name" not in text
 
 
+def test_date_filters_pass_the_deduplication_of_records(spark, data_dir):
+    records, day = read_records(spark, data_dir), F.col("scraped_date")
+    filtered = {
+        "GreaterThanOrEqual": all_queries()["topic_momentum"](spark, data_dir),
+        "EqualTo": first_n_per_day(records.where(day == F.lit(TODAY))),
+        "LessThan": build_prompts(records.where(day < F.lit(TODAY))),
+    }
+    for comparison, rows in filtered.items():
+        assert re.search(rf"PushedFilters: \[[^\]]*{comparison}\(scraped_date", plan(rows))
+
+
+def test_one_day_of_a_folder_is_listed_alone(spark, tmp_path):
+    (tmp_path / "7").mkdir()
+    for days in range(3):
+        (tmp_path / f"7/{days_ago(days)}.json").write_text("[]")
+    files = read_snapshots(spark, str(tmp_path), only_day=TODAY)
+    assert len(files.inputFiles()) == 1
+    assert tuples(files, "feed_id", "file_name") == [(7, f"{TODAY}.json")]
+    assert read_snapshots(spark, str(tmp_path / "7"), 7, days_ago(9)).isEmpty()
+
+
 def test_load_skips_the_files_of_other_days(spark, data_dir, tmp_path):
     from_table = Deliveries(read_table(spark, data_dir, "snapshot_files")).unchecked([TODAY])
     assert f"EqualTo(file_name,{TODAY}.json)" in plan(from_table)
@@ -57,7 +80,9 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert tuples(lookup(skewed, table, ["key"], ["id"], how)) == tuples(skewed.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large, key):
+    skewed = skewed.withColumn("key", F.expr(key))
     table = spark.range(6000).selectExpr("id AS key", "-id AS value")
     with overridden(spark, {HOT_KEY_ROWS_SETTING: "50"}):
         assert largest_task_share(lookup(skewed, table, ["key"], ["id"])) < 0.4

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stacktide.jobs import upkeep
-from stacktide.operators.listings import first_n_per_day
+from stacktide.operators.listings import first_n_per_day, in_listing_order
 from stacktide.operators.repos import label_history
 from stacktide.plans import store as store_queries
 from stacktide.schemas import SIGNAL_FIELDS
@@ -81,6 +81,18 @@ def test_snapshots_spell_out_nulls_and_a_zero_limit_is_the_default(spark, wareho
     assert entries[0]["description"] is None
 
 
+def test_long_listing_is_saved_in_parts_and_exported_whole(spark, warehouse, tmp_path):
+    names = [f"a/{n}" for n in range(2500)]
+    records = frame(spark, "raw_repos", [record(name, pos=n // 2) for n, name in enumerate(names)])
+    empty_listing = frame(spark, "raw_repos", [record(day=days_ago(1))])
+    warehouse.snapshots.save(in_listing_order(records), empty_listing)
+    assert warehouse.snapshots.unchecked([TODAY]).count() == 3
+    assert tuples(warehouse.snapshots.read(), "place", "repo_name") == list(enumerate(names))
+    assert warehouse.snapshots.export(str(tmp_path / "out")) == 2
+    exported = [json.loads(file.read_text()) for file in sorted(tmp_path.glob("out/*/*"))]
+    assert [[entry["repo_name"] for entry in entries] for entries in exported] == [[], names]
+
+
 def test_folder_scan_skips_stray_files(spark, tmp_path):
     root = tmp_path / "with space"
     files = [delivery(["é"], feed_id=7), delivery([], "../escape.json"), delivery(None, "null.json")]
