@@ -53,16 +53,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    data, warehouse, scraping, model, folder, day, view = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    data, warehouse, scraping, snippet, model, folder, day, view = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     data.add_argument("--data", required=True, help="folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables that jobs keep")
     scraping.add_argument("--limit", type=int, default=defaults.LISTING_LIMIT, help="entries per list")
-    scraping.add_argument("--chars", type=int, default=defaults.SNIPPET_CHARS, help="snippet length")
     scraping.add_argument("--site-url", default=defaults.SITE_URL, help="base of the pages' links")
     scraping.add_argument("--since", type=date.fromisoformat, help="skip captures of earlier days")
+    snippet.add_argument("--chars", type=int, default=defaults.SNIPPET_CHARS, help="snippet length")
     model.add_argument("--provider", choices=PROVIDERS, default="keywords", help="who labels")
+    model.add_argument("--bind-schema", action="store_true", help="send the reply schema to the model")
     folder.add_argument("--folder", help="take snapshots from FOLDER/<feed id>/<day>.json")
     folder.add_argument("--feed", type=int, help="FOLDER holds just this feed's <day>.json files")
     day.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="report day")
@@ -80,14 +81,14 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("scrape", run_scrape, data, warehouse, scraping)
-    load = command("extract", run_extract, data, warehouse, model, folder)
+    command("scrape", run_scrape, data, warehouse, scraping, snippet)
+    load = command("extract", run_extract, data, warehouse, snippet, model, folder)
     load.add_argument("--delivered", action="store_true", help="take the table snapshot_files")
     load.add_argument("--force", action="store_true", help="reload days that are already stored")
     load.add_argument("--date", type=date.fromisoformat, help="consider only this day")
     load.add_argument("--strict", action="store_true", help="stop at the first day with bad input")
     load.add_argument("--stop-after", type=date.fromisoformat, help="leave later days pending")
-    both = command("refresh", run_refresh, data, warehouse, scraping, model, day, view)
+    both = command("refresh", run_refresh, data, warehouse, scraping, snippet, model, day, view)
     both.add_argument("--publish", action="store_true", help="then save the dashboard's tables")
     command("publish", run_publish, warehouse, day, view)
     export = command("export", run_export, warehouse)
@@ -97,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", run_audit, warehouse, day)
     command("catalog", run_catalog, data, warehouse)
     command("derive", run_derive, warehouse).add_argument("table", choices=DERIVED_TABLES)
-    stream = command("stream", run_stream, data, warehouse, model, folder, day)
+    stream = command("stream", run_stream, data, warehouse, snippet, model, folder, day)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="input files per batch")
@@ -213,8 +214,7 @@ def _captures(spark: SparkSession, options: argparse.Namespace) -> Captures:
 
 
 def _labeler(spark: SparkSession, options: argparse.Namespace) -> Labeler:
-    chars = getattr(options, "chars", defaults.SNIPPET_CHARS)
-    return labeler_for(spark, options.data, options.provider, chars)
+    return labeler_for(spark, options.data, options.provider, options.chars, options.bind_schema)
 
 
 def _snapshots(warehouse: Warehouse, options: argparse.Namespace) -> SnapshotSource:

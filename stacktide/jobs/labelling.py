@@ -1,13 +1,12 @@
 """Labelling jobs over typed records, which keep the model's raw replies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stacktide.models.labelers import Labeler
 from stacktide.operators.inference import ModelFactory, enrich
 from stacktide.operators.joins import lookup
 from stacktide.operators.layout import spread
-from stacktide.operators.prompts import build_prompts
+from stacktide.operators.prompts import build_prompts, prompt_key
 from stacktide.operators.ranking import top_per_group
 from stacktide.sources.partitioned import KeyedTable
 from stacktide.sources.tables import save_table
@@ -17,14 +16,13 @@ CACHED_REPLIES = "prompt_key binary, asked_for bigint, reply string, call_error
 
 def label_records(records: DataFrame, labeler: Labeler, path: str) -> DataFrame:
     """Save each record's `reply` or `call_error` at `path`, and return them read back."""
-    return save_table(labeler(spread(records)).select("record_id", "reply", "call_error"), path)
+    return save_table(labeler(records).select("record_id", "reply", "call_error"), path)
 
 
 class PromptCache:
     """One model's outcome for every prompt that it has been asked, failures included.
 
     A repository's prompt rarely changes between feeds and days, so most records need no call.
-    Prompts are known by their SHA-256 digest.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,4 +42,4 @@ class PromptCache:
 
 
 def _keyed(records: DataFrame) -> DataFrame:
-    return build_prompts(records).withColumn("prompt_key", F.unhex(F.sha2("prompt", 256)))
+    return build_prompts(records).withColumn("prompt_key", prompt_key())

@@ -3,19 +3,25 @@
 import json
 import os
 import time
-import urllib.error
 import urllib.request
+from http.client import HTTPException
+from urllib.error import HTTPError
 
+from stacktide.operators.inference import ModelUnavailable
 from stacktide.operators.prompts import INSTRUCTION
+from stacktide.schemas import REPLY_SCHEMA
 
-PASSING_STATUSES = (429, 500, 502, 503, 504)
+PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
+TRIAL_PROMPT = "Name: example/example"
 
 
 class ChatModel:
-    """Asks the model `name` at `base_url` for one JSON object per prompt, at temperature 0.
+    """Asks the model `name` at `base_url` for one object of the reply schema per prompt, at temperature 0.
 
     The API key is read on the executor from the environment variable `key_variable`, so it never
-    appears in a plan or a log. A busy server is tried again after growing pauses.
+    appears in a plan or a log. A server that is busy, slow or out of reach is tried again after
+    growing pauses. A trial prompt, at set-up and after a failed call, tells a dead endpoint from a
+    bad prompt, so that an outage stops a load instead of emptying its days.
     """
 
     def __init__(
@@ -33,22 +39,36 @@ class ChatModel:
         self.headers = {"Content-Type": "application/json"}
         if key_variable:
             self.headers["Authorization"] = f"Bearer {os.environ[key_variable]}"
+        self._check_endpoint()
 
-    def __call__(self, prompt: str) -> str:
+    def __call__(self, prompt: str, schema: dict = REPLY_SCHEMA) -> str:
+        try:
+            return self._ask_patiently(prompt, schema)
+        except (OSError, HTTPException):
+            self._check_endpoint()
+            raise
+
+    def _check_endpoint(self) -> None:
+        try:
+            self._ask_patiently(TRIAL_PROMPT, REPLY_SCHEMA)
+        except (OSError, HTTPException) as error:
+            raise ModelUnavailable(f"{self.name} at {self.url} doesn't answer: {error}") from error
+
+    def _ask_patiently(self, prompt: str, schema: dict) -> str:
         for pause in self.pauses:
             try:
-                return self._ask(prompt)
-            except urllib.error.HTTPError as error:
-                if error.code not in PASSING_STATUSES:
+                return self._ask(prompt, schema)
+            except (OSError, HTTPException) as error:
+                if isinstance(error, HTTPError) and error.code not in PASSING_STATUSES:
                     raise
                 time.sleep(pause)
-        return self._ask(prompt)
+        return self._ask(prompt, schema)
 
-    def _ask(self, prompt: str) -> str:
+    def _ask(self, prompt: str, schema: dict) -> str:
         body = {
             "model": self.name,
             "temperature": 0,
-            "response_format": {"type": "json_object"},
+            "response_format": {"type": "json_schema", "json_schema": {"name": "label", "schema": schema}},
             "messages": [
                 {"role": "system", "content": INSTRUCTION},
                 {"role": "user", "content": prompt},

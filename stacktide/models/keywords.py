@@ -20,18 +20,25 @@ class KeywordModel:
     """Labels a prompt by the rules whose keyword is one of its ASCII words.
 
     A rule is `(priority, keyword, tool, category, maturity)`. Every matching rule adds its tool,
-    and the one with the lowest priority, then keyword, decides the rest.
+    and the one with the lowest priority, then keyword, decides the rest. Given a JSON Schema, only
+    a rule whose category and maturity it allows can decide.
     """
 
     def __init__(self, rules: Iterable[tuple]):
         self.rules = {rule[1].encode(): rule for rule in rules}
 
-    def __call__(self, prompt: str) -> str:
+    def __call__(self, prompt: str, schema: dict | None = None) -> str:
         words = prompt.encode().translate(_TO_LOWER_WORDS).split()
         matches = [self.rules[word] for word in self.rules.keys() & words]
         if not matches:
             raise LookupError("no keyword matches the prompt")
-        _, keyword, _, category, maturity = min(matches)
+        deciding = matches
+        if schema is not None:
+            categories, tiers = (schema["properties"][field]["enum"] for field in ("category", "maturity"))
+            deciding = [rule for rule in matches if rule[3] in categories and rule[4] in tiers]
+        if not deciding:
+            raise LookupError("no matching keyword has labels that the schema allows")
+        _, keyword, _, category, maturity = min(deciding)
         label = {
             "tools": sorted({tool for _, _, tool, _, _ in matches if tool is not None}),
             "category": category,

@@ -9,13 +9,16 @@ from stacktide.defaults import SNIPPET_CHARS
 from stacktide.models.chat import ChatModel
 from stacktide.models.keywords import keyword_model
 from stacktide.operators.inference import ModelFactory, enrich
-from stacktide.operators.layout import is_small
-from stacktide.operators.prompts import build_prompts
+from stacktide.operators.joins import lookup
+from stacktide.operators.layout import spread
+from stacktide.operators.prompts import build_prompts, prompt_key
 from stacktide.operators.replies import recorded_replies
-from stacktide.session import staged
+from stacktide.schemas import LISTING_KEY, REPLY_SCHEMA
+from stacktide.session import checkpointed
 from stacktide.sources.tables import read_table
 
-# Adds `reply` and `call_error` to records, without adding or dropping rows.
+# Adds `reply` and `call_error` to records, without adding or dropping rows. Labelers read the
+# records more than once, and checkpoint them because they are costly to validate.
 Labeler = Callable[[DataFrame], DataFrame]
 
 RECORDED_PROVIDERS = ("local", "cloud_a", "cloud_b")
@@ -25,35 +28,45 @@ CHAT_SETTINGS = "spark.stacktide.chat"
 
 
 def model_labeler(
-    model_factory: ModelFactory, calls_in_flight: int = 1, chars: int = SNIPPET_CHARS
+    model_factory: ModelFactory,
+    calls_in_flight: int = 1,
+    chars: int = SNIPPET_CHARS,
+    schema: dict | None = None,
 ) -> Labeler:
-    """Prompt a model about each record."""
-    return lambda records: enrich(build_prompts(records, chars=chars), model_factory, calls_in_flight)
+    """Ask a model once per distinct prompt, and give its outcome to all records with that prompt."""
 
+    def label(records: DataFrame) -> DataFrame:
+        prompted = build_prompts(checkpointed(records), chars=chars).withColumn("prompt_key", prompt_key())
+        questions = spread(prompted.select("prompt_key", "prompt").dropna().distinct())
+        outcomes = enrich(questions, model_factory, calls_in_flight, schema).drop("prompt")
+        return lookup(prompted.drop("prompt"), outcomes, ["prompt_key"], [*LISTING_KEY, "pos"]).drop("prompt_key")
 
-def replay_labeler(replies: DataFrame, provider: str) -> Labeler:
-    """Answer from a provider's recorded calls instead of calling it again."""
+    return label
 
-    def replay(records: DataFrame) -> DataFrame:
-        # A large join reads its input twice, and records are costly to validate.
-        ready = records if is_small(records) else staged(records, "records")
-        return recorded_replies(ready, replies, provider)
 
-    return replay
+def replay_labeler(replies: DataFrame, provider: str) -> Labeler:
+    """Answer from a provider's recorded calls instead of calling it again."""
+    return lambda records: recorded_replies(checkpointed(records), replies, provider)
 
 
 def labeler_for(
-    spark: SparkSession, data_dir: str, provider: str = "keywords", chars: int = SNIPPET_CHARS
+    spark: SparkSession,
+    data_dir: str,
+    provider: str = "keywords",
+    chars: int = SNIPPET_CHARS,
+    bind_schema: bool = False,
 ) -> Labeler:
     """The labeler that `provider` names.
 
     `keywords` uses the table `keyword_rules`. `chat` calls the language model given by the settings
     `spark.stacktide.chat.url`, `.model` and, optionally, `.keyVariable` and `.callsInFlight`. The
-    recorded providers are replayed from the table `model_replies`.
+    recorded providers are replayed from the table `model_replies`. `bind_schema` sends the reply
+    schema with every call, which the chat model does in any case.
     """
-    provider = provider.strip().lower()
+    provider, schema = provider.strip().lower(), REPLY_SCHEMA if bind_schema else None
     if provider == "keywords":
-        return model_labeler(keyword_model(read_table(spark, data_dir, "keyword_rules")), chars=chars)
+        factory = keyword_model(read_table(spark, data_dir, "keyword_rules"))
+        return model_labeler(factory, chars=chars, schema=schema)
     if provider == "chat":
         url, name, key_variable, calls_in_flight = (
             spark.conf.get(f"{CHAT_SETTINGS}.{setting}", None)
@@ -62,7 +75,7 @@ def labeler_for(
         if not (url and name):
             raise ValueError(f"Set {CHAT_SETTINGS}.url and {CHAT_SETTINGS}.model to use a chat model")
         factory = partial(ChatModel, url, name, key_variable)
-        return model_labeler(factory, int(calls_in_flight or 1), chars)
+        return model_labeler(factory, int(calls_in_flight or 1), chars, schema)
     if provider in RECORDED_PROVIDERS:
         return replay_labeler(read_table(spark, data_dir, "model_replies"), provider)
     raise ValueError(f"There is no provider {provider!r}; choose from {', '.join(PROVIDERS)}")

@@ -8,16 +8,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Model = Callable[[str], str]
+# Takes a prompt, and also the reply's JSON Schema if the caller binds it to one.
+Model = Callable[..., str]
 ModelFactory = Callable[[], Model]
 
 
-def enrich(prompts: DataFrame, model_factory: ModelFactory, calls_in_flight: int = 1) -> DataFrame:
+class ModelUnavailable(Exception):
+    """The model can answer nothing at all. This fails the job, where other errors fail one row."""
+
+
+def enrich(
+    prompts: DataFrame, model_factory: ModelFactory, calls_in_flight: int = 1, schema: dict | None = None
+) -> DataFrame:
     """Add the model's `reply` to each `prompt`, or the `call_error` if the call raised.
 
     Each task sets the model up once, when it meets its first prompt; null prompts cost nothing. A
     model that can't be set up fails the job instead of every row. For a remote model,
-    `calls_in_flight` lets each task wait for several replies at once.
+    `calls_in_flight` lets each task wait for several replies at once. A `schema` goes with every call.
 
     Spark asks again whenever the result is recomputed, so write it down before using it twice.
     """
@@ -31,16 +38,18 @@ def enrich(prompts: DataFrame, model_factory: ModelFactory, calls_in_flight: int
             for batch in batches:
                 if model is None and batch.null_count < len(batch):
                     model = model_factory()
-                yield pa.array(list(each(partial(_call, model), batch.to_pylist())), outcome)
+                yield pa.array(list(each(partial(_call, model, schema), batch.to_pylist())), outcome)
 
     asked = prompts.withColumn("_outcome", ask.asNondeterministic()("prompt"))
     return asked.select(*prompts.columns, "_outcome.*")
 
 
-def _call(model: Model, prompt: str | None) -> tuple[bytes | None, bytes | None]:
+def _call(model: Model, schema: dict | None, prompt: str | None) -> tuple[bytes | None, bytes | None]:
     if prompt is None:
         return None, None
     try:
-        return model(prompt).encode(), None
+        return (model(prompt) if schema is None else model(prompt, schema)).encode(), None
+    except ModelUnavailable:
+        raise
     except Exception as error:
         return None, f"{type(error).__name__}: {error}".encode(errors="replace")

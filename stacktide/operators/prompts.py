@@ -1,6 +1,6 @@
 """The text that a model is asked about a record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.defaults import SNIPPET_CHARS
@@ -41,3 +41,8 @@ def build_prompts(
         or_placeholder(F.col("readme_snippet"), NO_README),
     )
     return records.withColumn("prompt", F.when(F.col("repo_name").isNotNull(), prompt))
+
+
+def prompt_key() -> Column:
+    """What a `prompt` is known by: its SHA-256 digest."""
+    return F.unhex(F.sha2("prompt", 256))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stacktide.defaults import SNIPPET_CHARS
 from stacktide.functions import strict_json
 from stacktide.jobs.extract import extract, load_report
 from stacktide.jobs.publish import View
@@ -81,6 +82,16 @@ def extract_new_days(spark: SparkSession, data_dir: str, provider: str = "keywor
     return flat(warehouse.store.read())
 
 
+def extract_with_reply_schema(
+    spark: SparkSession, data_dir: str, provider: str = "keywords", chars: int = SNIPPET_CHARS
+) -> DataFrame:
+    """A new store, loaded by a model that is bound to the reply schema and so to the allowed labels."""
+    warehouse = Warehouse.scratch(spark)
+    labeler = labeler_for(spark, data_dir, provider, chars, bind_schema=True)
+    extract(_delivered(spark, data_dir), warehouse, labeler)
+    return flat(warehouse.store.read())
+
+
 def incremental_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incremental load did on each pending day."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))

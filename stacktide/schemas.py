@@ -24,6 +24,19 @@ RECORD = (
 )
 
 LABEL_FIELDS = ("tools", "category", "maturity", "confidence", "use_case")
+# The JSON Schema of a valid reply, for models that can be bound to one.
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": {
+        "tools": {"type": "array", "items": {"type": "string"}},
+        "category": {"type": "string", "enum": list(CATEGORIES)},
+        "maturity": {"type": "string", "enum": list(TIERS)},
+        "confidence": {"type": "number", "minimum": 0, "maximum": 1},
+        "use_case": {"type": "string"},
+    },
+    "required": ["category", "maturity", "confidence", "use_case"],
+    "additionalProperties": False,
+}
 
 SIGNAL_FIELDS = (
     "scraped_date",

@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from stacktide.jobs.extract import extract
+from stacktide.models.chat import ChatModel
 from stacktide.models.keywords import keyword_model
 from stacktide.models.labelers import model_labeler
 from stacktide.sources.deliveries import Deliveries
@@ -111,3 +112,32 @@ def test_model_that_cannot_start_erases_nothing(load, warehouse):
     with pytest.raises(Exception, match="no model here"):
         load({TODAY: [GOOD]}, model_labeler(broken_factory), force=True)
     assert stored(warehouse) == [(TODAY, "ada/kiln")]
+
+
+def test_dead_chat_endpoint_erases_nothing(load, warehouse):
+    class DiesAfterSetUp(ChatModel):
+        is_up = True
+
+        def _ask(self, prompt, schema):
+            if not self.is_up:
+                raise ConnectionRefusedError("nobody listens")
+            self.is_up = False
+
+    load({TODAY: [GOOD]})
+    labeler = model_labeler(lambda: DiesAfterSetUp("https://chat.example", "small", pauses=()))
+    with pytest.raises(Exception, match="doesn't answer"):
+        load({TODAY: [GOOD]}, labeler, force=True)
+    assert stored(warehouse) == [(TODAY, "ada/kiln")]
+
+
+def test_equal_prompts_share_one_call(load, warehouse, tmp_path):
+    text, calls = label(), tmp_path / "calls"
+
+    def counting_model(prompt):
+        with calls.open("a") as log:
+            log.write("call\n")
+        return text
+
+    contents = {TODAY: [GOOD, GOOD, UNLABELLED, INVALID], days_ago(1): [GOOD | {"stars_today": 9}]}
+    assert load(contents, model_labeler(lambda: counting_model)).rows_written == 4
+    assert len(calls.read_text().splitlines()) == 2

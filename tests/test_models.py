@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 import uuid
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,10 +13,10 @@ from stacktide.jobs.labelling import PromptCache
 from stacktide.models import labelers
 from stacktide.models.chat import ChatModel
 from stacktide.models.keywords import KeywordModel
-from stacktide.operators.inference import enrich
+from stacktide.operators.inference import ModelUnavailable, enrich
 from stacktide.operators.prompts import INSTRUCTION, build_prompts
 from stacktide.plans.labelling import call_outcomes, label_with_language_model
-from stacktide.schemas import LABEL_FIELDS
+from stacktide.schemas import CATEGORIES, LABEL_FIELDS, REPLY_SCHEMA, TIERS
 from stacktide.session import overridden
 from tests.awkward import RULES, label, record
 from tests.support import days_ago, frame, tuples, write_tables
@@ -96,28 +97,64 @@ def test_cache_never_asks_twice(spark, tmp_path):
     assert [answer[3] == first_reply for answer in answers] == [True, True, True, False]
 
 
-def test_chat_model_retries_a_busy_server_only(monkeypatch):
-    statuses, requests = [429, 503, 200, 401], []
+@pytest.fixture
+def endpoint(monkeypatch):
+    """Stands in for the network. Each request meets the next of `outcomes`: a status or an error."""
+    calls = SimpleNamespace(outcomes=[], requests=[])
 
     def answer(request, timeout):
-        requests.append(request)
-        status = statuses.pop(0)
-        if status != 200:
-            raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
+        calls.requests.append(request)
+        outcome = calls.outcomes.pop(0)
+        if isinstance(outcome, Exception):
+            raise outcome
+        if outcome != 200:
+            raise urllib.error.HTTPError(request.full_url, outcome, "refused", {}, None)
         return io.StringIO(json.dumps({"choices": [{"message": {"content": label()}}]}))
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
+    return calls
+
+
+def test_chat_request_is_bound_to_the_labels(endpoint, monkeypatch):
+    endpoint.outcomes += [200, 200]
     monkeypatch.setenv("CHAT_KEY", "not-a-real-key")
-    model = ChatModel("https://chat.example/v1/", "small", "CHAT_KEY", pauses=(0, 0))
-    assert model("Name: a/b") == label()
-    assert requests[0].full_url == "https://chat.example/v1/chat/completions"
-    assert requests[0].get_header("Authorization") == "Bearer not-a-real-key"
-    body = json.loads(requests[0].data)
+    assert ChatModel("https://chat.example/v1/", "small", "CHAT_KEY")("Name: a/b") == label()
+    request = endpoint.requests[-1]
+    assert request.full_url == "https://chat.example/v1/chat/completions"
+    assert request.get_header("Authorization") == "Bearer not-a-real-key"
+    body = json.loads(request.data)
     assert (body["model"], body["temperature"]) == ("small", 0)
     assert [message["content"] for message in body["messages"]] == [INSTRUCTION, "Name: a/b"]
+    fields = body["response_format"]["json_schema"]["schema"]["properties"]
+    assert (fields["category"]["enum"], fields["maturity"]["enum"]) == ([*CATEGORIES], [*TIERS])
+
+
+def test_chat_model_retries_passing_faults_only(endpoint):
+    endpoint.outcomes += [200, 429, 503, TimeoutError(), ConnectionRefusedError(), 200, 400, 200]
+    model = ChatModel("https://chat.example", "small", pauses=(0, 0, 0, 0))
+    assert model("Name: a/b") == label()
     with pytest.raises(urllib.error.HTTPError):
         model("Name: a/b")
-    assert len(requests) == 4
+    assert not endpoint.outcomes
+
+
+def test_endpoint_that_dies_is_no_fault_of_the_prompt(endpoint):
+    endpoint.outcomes += [200, 401, 401, ConnectionRefusedError()]
+    model = ChatModel("https://chat.example", "small", pauses=())
+    with pytest.raises(ModelUnavailable):
+        model("Name: a/b")
+    with pytest.raises(ModelUnavailable):
+        ChatModel("https://chat.example", "small", pauses=())
+
+
+def test_keyword_model_obeys_the_schema_that_it_is_sent():
+    model = KeywordModel([(1, "a", "A", "web", "growing"), (2, "b", "B", "Web", "growing")])
+    bound = json.loads(model("a b", REPLY_SCHEMA))
+    assert (bound["category"], bound["use_case"], bound["tools"]) == ("Web", "b", ["A", "B"])
+    other = {"properties": {"category": {"enum": ["web"]}, "maturity": {"enum": ["growing"]}}}
+    assert json.loads(model("a b", other))["category"] == "web"
+    with pytest.raises(LookupError):
+        model("a", REPLY_SCHEMA)
 
 
 def test_settings_choose_the_chat_model(spark, tmp_path, monkeypatch):
