@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.defaults import DASHBOARD_WINDOW_DAYS, MIN_MOMENTUM, TOP_TOOLS
+from stacktide.functions.dates import one_of_days
 from stacktide.operators import panels
 from stacktide.operators.momentum import category_momentum, tool_momentum
 from stacktide.operators.series import daily_appearances
 from stacktide.operators.store_checks import date_bounds
 from stacktide.session import run_together
+from stacktide.sources.paths import visible_names
+from stacktide.sources.tables import save_table
 from stacktide.sources.warehouse import Warehouse
 
 
@@ -30,28 +32,41 @@ class View:
 
 def publish_momentum(warehouse: Warehouse, signals: DataFrame, view: View) -> DataFrame:
     """Save the momentum table of `signals` in place of the previous one, and return it read back."""
-    return warehouse.save_report("dashboard/momentum", tool_momentum(signals, view.as_of, view.window))
+    return warehouse.save_report("momentum", tool_momentum(signals, view.as_of, view.window))
 
 
 def publish_dashboard(warehouse: Warehouse, view: View) -> dict[str, DataFrame]:
-    """Save each panel as a table under `dashboard`, and return them read back, by name.
+    """Save the momentum table and each panel, and return the panels read back, by name.
 
-    The store's files are listed once, so all panels show the same state of it.
+    The store's files are listed once, so all panels show the same state of it. They take the place
+    of the previous panels together, once the last is written.
     """
-    signals = warehouse.store.read()
-    momentum = publish_momentum(warehouse, signals, view)
-    category, tool = _selection(momentum, view)
-    series = daily_appearances(signals, tool, view.as_of, view.window)
-    tables = {
-        "radar": panels.radar_matrix(category_momentum(momentum), view.min_momentum),
-        "rising": panels.rising_tools(momentum, view.min_momentum, view.top_n),
-        "categories": panels.active_categories(momentum),
-        "drilldown": panels.category_drilldown(momentum, category),
-        "series": series.withColumn("tool", F.lit(tool).cast("string")),
-        "date_bounds": date_bounds(signals),
-    }
-    saves = [partial(warehouse.save_report, f"dashboard/{name}", rows) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(warehouse.spark, saves)))
+    signals, days = warehouse.store.read(), warehouse.store.days()
+    with warehouse.versions("dashboard").replacing(str(view.as_of)) as folder:
+
+        def save(name: str, rows: DataFrame) -> DataFrame:
+            return save_table(rows, f"{folder}/{name}", replace=True)
+
+        momentum = save("momentum", tool_momentum(signals, view.as_of, view.window))
+        category, tool = _selection(momentum, view)
+        series = daily_appearances(signals, tool, view.as_of, view.window)
+        ends = signals.where(one_of_days([days[0], days[-1]])) if days else signals
+        builders = {
+            "radar": lambda: panels.radar_matrix(category_momentum(momentum), view.min_momentum),
+            "rising": lambda: panels.rising_tools(momentum, view.min_momentum, view.top_n),
+            "categories": lambda: panels.active_categories(momentum),
+            "drilldown": lambda: panels.category_drilldown(momentum, category),
+            "series": lambda: series.withColumn("tool", F.lit(tool).cast("string")),
+            "date_bounds": lambda: date_bounds(ends),
+        }
+        saves = [lambda name=name: save(name, builders[name]()) for name in builders]
+        return dict(zip(builders, run_together(warehouse.spark, saves)))
+
+
+def read_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables of the last complete `publish_dashboard`, by name."""
+    spark, folder = warehouse.spark, warehouse.versions("dashboard").folder()
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in visible_names(spark, folder)}
 
 
 def _selection(momentum: DataFrame, view: View) -> tuple[str | None, str | None]:

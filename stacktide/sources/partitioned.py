@@ -128,20 +128,17 @@ class DayTable(PartitionedTable):
 
         A day without new rows is cleared. Rows of other days are ignored.
         """
-        with cached(rows.where(one_of_days(days, self.partition))) as rows:
-            counts = dict(rows.groupBy(self.partition).count().collect())
-            self.overwrite(rows)
-        self.clear_days(set(days) - set(counts))
+        earlier = self._first_files(days)
+        self.overwrite(rows.where(one_of_days(days, self.partition)))
+        self._clear_unwritten(earlier)
+        counts = dict(self.read(days).groupBy(self.partition).count().collect())
         return {day: counts.get(day, 0) for day in sorted(days)}
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make dated `rows` the table's whole content. The old rows stay until the new are written."""
-        earlier_days = self.days()
-        if not earlier_days:
-            self.overwrite(rows)
-            return
-        with cached(rows):
-            self.replace_days(rows, {*earlier_days, *self.partitions_of(rows)})
+        earlier = self._first_files(None)
+        self.overwrite(rows)
+        self._clear_unwritten(earlier)
 
     def clear_days(self, days: Collection[date]) -> None:
         """Overwrite `days` with no rows, which `overwrite` can't express."""
@@ -150,6 +147,14 @@ class DayTable(PartitionedTable):
             nothing = self.read([]).write.format(self.file_format).partitionBy(self.partition)
             nothing.option("partitionOverwriteMode", "static").mode("overwrite").save(folder)
 
+    def _first_files(self, among: Collection[date] | None) -> dict[date, str]:
+        """One file of each stored day. Every write names its files anew."""
+        folders = {day: f"{self.path}/{self.partition}={day}" for day in self.days(among)}
+        return {day: f"{path}/{next(paths.visible_names(self.spark, path))}" for day, path in folders.items()}
+
+    def _clear_unwritten(self, earlier: dict[date, str]) -> None:
+        self.clear_days([day for day, file in earlier.items() if paths.exists(self.spark, file)])
+
 
 class KeyedTable(PartitionedTable):
     """A table without a time axis, partitioned by a hash of its `key` column.

@@ -1,8 +1,8 @@
-"""Questions about paths on any file system that Spark can read."""
+"""Small operations on paths of any file system that Spark can read."""
 
 import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +51,26 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return re.sub("^s3a:", "s3:", full_uri(spark, path))
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What `write_note` last put at `path`, or None."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text at `path` in one step, by renaming a finished file over the earlier one."""
+    file_system, location = _locate(spark, path)
+    draft, hadoop = location.suffix(".draft"), spark._jvm.org.apache.hadoop.fs
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Make a folder for the length of a block. It must be new, since it is removed afterwards."""

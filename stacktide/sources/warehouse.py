@@ -10,6 +10,7 @@ from stacktide.session import scratch_path
 from stacktide.sources.partitioned import DayTable
 from stacktide.sources.snapshot_archive import SnapshotArchive
 from stacktide.sources.tables import save_table
+from stacktide.sources.versioned import Versions
 
 JOURNAL = (
     "feed_id bigint, arrived_at timestamp_ntz, file_id bigint, pos int, fault string, "
@@ -37,8 +38,18 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Save `rows` in place of the previous report of that name, and return them read back."""
-        return save_table(rows, self.path(name), replace=True)
+        """Save `rows` as the report of that name, and return them read back.
+
+        The previous report stays readable until the new one is complete.
+        """
+        with self.versions(name).replacing() as folder:
+            return save_table(rows, folder, replace=True)
+
+    def read_report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.versions(name).folder())
+
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
 
     @cached_property
     def snapshots(self) -> SnapshotArchive:

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from stacktide.cli import main
+from stacktide.jobs.publish import read_dashboard
 from stacktide.schemas import RECORD_FIELDS
 from tests.awkward import RULES, batch, capture, card, delivery, label, payload, readme, record, reply, signal
 from tests.support import TODAY, days_ago, frame, tuples, write_tables
@@ -34,7 +35,7 @@ def test_refresh_and_publish_can_be_repeated(spark, run, warehouse):
     for _ in range(2):
         assert run("refresh", "--limit", "1", "--chars", "3", "--publish", "--as-of", str(TODAY)) == 0
         assert tuples(warehouse.snapshots.read(), "repo_name", "readme_snippet") == [("ada/kiln", "abc")]
-        rising = spark.read.parquet(warehouse.path("dashboard/rising"))
+        rising = read_dashboard(warehouse)["rising"]
         assert tuples(rising, "tool", "appearances", "momentum_score") == [("Kiln", 1, 4.3)]
 
 
@@ -65,7 +66,7 @@ def test_upkeep_commands(spark, run, warehouse):
     run("catalog")
     assert saved("catalog", "repo_name", "action") == [("gap/kiln", "inserted")]
     main(["audit", "--warehouse", warehouse.root])
-    assert saved("violations", "rules") == [(["no_use_case"],)]
+    assert tuples(warehouse.read_report("violations"), "rules") == [(["no_use_case"],)]
 
 
 def test_exported_snapshots_are_plain_json_arrays(run, warehouse, tmp_path):

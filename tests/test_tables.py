@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stacktide.jobs import upkeep
+from stacktide.jobs import publish, upkeep
 from stacktide.operators.listings import first_n_per_day, in_listing_order
 from stacktide.operators.repos import label_history
 from stacktide.plans import store as store_queries
 from stacktide.schemas import SIGNAL_FIELDS
+from stacktide.sources import versioned
 from stacktide.sources.partitioned import KeyedTable
 from stacktide.sources.snapshot_folder import read_snapshots, write_snapshot_files
 from tests import plain
@@ -72,6 +73,39 @@ def test_merge_matches_null_keys(spark, tmp_path):
     assert tuples(table.read()) == [("a", None, 2), ("a", "x", 1), ("b", None, 1), ("c", None, 2)]
 
 
+def test_failed_publish_leaves_the_earlier_panels(spark, warehouse, monkeypatch):
+    def published():
+        return {name: tuples(rows) for name, rows in publish.read_dashboard(warehouse).items()}
+
+    warehouse.store.append(signals_on(spark, days_ago(3), days_ago(2), days_ago(1)))
+    publish.publish_dashboard(warehouse, publish.View(TODAY))
+    before = published()
+    assert len(before) == 7 and before["date_bounds"] == [(days_ago(3), days_ago(1))]
+    warehouse.store.append(signals_on(spark, TODAY, tools=["Loom"]))
+    monkeypatch.setattr(publish, "date_bounds", lambda rows: rows.select(F.raise_error("full").cast("int")))
+    with pytest.raises(Exception, match="full"):
+        publish.publish_dashboard(warehouse, publish.View(TODAY))
+    assert published() == before
+
+
+def test_logged_table_appends_changes_and_compacts(spark, tmp_path, monkeypatch):
+    def rows(*pairs):
+        return frame(spark, "tool string, n int", [{"tool": tool, "n": n} for tool, n in pairs])
+
+    monkeypatch.setattr(versioned, "BATCHES_PER_COMPACTION", 3)
+    table = versioned.LoggedTable(spark, str(tmp_path), "tool string, n int", ["tool"])
+    assert not table.exists() and tuples(table.read()) == []
+    table.put(rows(("a", 1), ("a", 2), ("gone", 1), ("kept", 1), (None, 1)))
+    first_files = set(tmp_path.rglob("part-*"))
+    table.put(rows(("a", 3)), covered=rows(("a", 0), ("gone", 0)))
+    assert first_files < set(tmp_path.rglob("part-*"))
+    for n in range(2, 8):
+        table.put(rows((None, n)))
+        assert tuples(table.read()) == [(None, n), ("a", 3), ("kept", 1)]
+    assert tuples(table.read(rows((None, 0), ("gone", 0)))) == [(None, 7)]
+    assert len({file.parent for file in tmp_path.rglob("part-*")}) == 6
+
+
 def test_snapshots_spell_out_nulls_and_a_zero_limit_is_the_default(spark, warehouse):
     records = frame(spark, "raw_repos", [record(f"é/{n}", pos=n) for n in range(30)])
     warehouse.snapshots.save(first_n_per_day(records, limit=0))
@@ -124,7 +158,7 @@ def test_gaps_are_filled_once_and_the_rest_reported(spark, warehouse):
 def test_audit_saves_offenders_with_their_rules(spark, warehouse):
     signals = frame(spark, "tech_signals", [signal(), signal(None, [None], repo_name="bad")])
     upkeep.audit(warehouse, signals, TODAY)
-    saved = spark.read.parquet(warehouse.path("violations"))
+    saved = warehouse.read_report("violations")
     assert tuples(saved, "repo_name", "rules") == [("bad", ["no_date", "bad_tools"])]
 
 
@@ -144,7 +178,7 @@ def test_compaction_keeps_a_whole_most_confident_row(spark, data_dir):
 def test_compaction_saves_the_rows_it_sets_aside(spark, warehouse):
     unusable = [signal(None), signal(repo_name=None), signal(confidence=None), signal(confidence=2.0)]
     upkeep.compact(warehouse, frame(spark, "tech_signals", [signal(), *unusable]))
-    set_aside = spark.read.parquet(warehouse.path("set_aside"))
+    set_aside = warehouse.read_report("set_aside")
     assert tuples(set_aside, *SIGNAL_FIELDS) == tuples(frame(spark, "tech_signals", unusable))
 
 
