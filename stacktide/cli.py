@@ -98,8 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit", run_audit, warehouse, day)
     command("catalog", run_catalog, data, warehouse)
     command("derive", run_derive, warehouse).add_argument("table", choices=DERIVED_TABLES)
-    stream = command("stream", run_stream, data, warehouse, snippet, model, folder, day)
+    stream = command("stream", run_stream, data, warehouse, snippet, model, folder)
     stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--as-of", type=date.fromisoformat, help="fixed report day; else it follows today")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     stream.add_argument("--max-files", type=int, help="input files per batch")
     query = command("query", run_query, data)
@@ -187,7 +188,7 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job, tables = STREAMS[options.job]
     settings = {"every": options.every}
     if options.job == "momentum":
-        settings["as_of"] = options.as_of
+        settings["as_of"] = options.as_of or date.today
     if options.job == "refresh":
         settings["labeler"] = _labeler(spark, options)
     if options.job == "refresh" and options.folder:

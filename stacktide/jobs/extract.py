@@ -101,11 +101,17 @@ def label_snapshots(snapshots: DataFrame, labeler: Labeler) -> DataFrame:
 def store_from_journal(warehouse: Warehouse, days: Collection[date]) -> dict[date, Row]:
     """Replace `days` in the store by the journal's validly labelled records, and report each."""
     journal = warehouse.journal.read(days)
-    report = sorted(load_report(journal).collect())
+    report = log_load(journal)
     warehouse.store.overwrite(journal.where(F.isnull("reply_fault")))
-    warehouse.store.clear_days([day.scraped_date for day in report if not day.rows_written])
+    warehouse.store.clear_days([day for day, counts in report.items() if not counts.rows_written])
+    return report
+
+
+def log_load(journal: DataFrame) -> dict[date, Row]:
+    """Log and return each day's row of the `load_report`."""
+    report = sorted(load_report(journal).collect())
     for day in report:
-        log.info("Loaded %s", _in_words(day))
+        log.info("Loading %s", _in_words(day))
     return {day.scraped_date: day for day in report}
 
 

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 
 SMALL_BYTES_SETTING = "spark.stacktide.smallFrameBytes"
 SMALL_BYTES = 16 << 20
+TASK_BYTES = 128 << 20
 
 
 def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether everything that `rows` are read from is little work for one task, or for `tasks`.
 
-    Operators skip their precautions against hot keys only behind this check. It adds up the sizes
-    of the inputs, because Spark's own estimate for a join is the product of both sides.
+    This only decides how rows are laid out, never which algorithm runs.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
-    return sum(sizes) < limit * tasks
+    return _input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES))) * tasks
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """A number of partitions in proportion to the input, and at least one per core."""
+    return max(_cores(rows), _input_bytes(rows) // TASK_BYTES)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -53,3 +55,9 @@ def cluster_by(rows: DataFrame, column: str) -> DataFrame:
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The sizes of a plan's inputs, added up. Spark's own estimate for a join is their product."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

@@ -7,7 +7,7 @@ within each task, so a tool that is in most signals sends one row per task to th
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.defaults import WINDOW_DAYS
@@ -15,6 +15,7 @@ from stacktide.functions.binding import once
 from stacktide.functions.dates import since
 from stacktide.functions.scores import (
     MONTH_DAYS,
+    WEEK_DAYS,
     commonest,
     mean_score,
     momentum_score,
@@ -28,6 +29,7 @@ from stacktide.schemas import REPO_DAY_KEY
 from stacktide.session import checkpointed
 
 TOOL_KEY = ["tool", "category"]
+DAILY_KEY = [*TOOL_KEY, "maturity", "scraped_date"]
 TALLIES = ("appearances", "star_sum", "star_count", "last_7d", "last_30d")
 
 
@@ -53,18 +55,19 @@ def tool_momentum(signals: DataFrame, as_of: date, window: int = WINDOW_DAYS) ->
     return _momentum(_tally(mentions, TOOL_KEY, as_of), TOOL_KEY)
 
 
-def running_momentum(signals: DataFrame, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
-    """`tool_momentum` as the single aggregation that a stream allows."""
-    return with_momentum_score(
-        explode_tools(trailing_window(signals, as_of, window))
-        .groupBy(*TOOL_KEY)
-        .agg(
-            F.mode("maturity", deterministic=True).alias("maturity"),
-            F.count("*").alias("appearances"),
-            to_tenths(F.avg("stars_today")).alias("avg_daily_stars"),
-            *recency_counts(as_of),
-        )
-    )
+def daily_tallies(signals: DataFrame) -> DataFrame:
+    """Mentions and stars per tool, category, maturity and day. Works on streams too."""
+    return explode_tools(signals.dropna(subset="scraped_date")).groupBy(*DAILY_KEY).agg(*_activity())
+
+
+def momentum_from_tallies(tallies: DataFrame, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
+    """`tool_momentum` for any day, from the signals' `daily_tallies` alone."""
+    recent = {
+        name: F.when(since(as_of, days), F.col("appearances")).otherwise(0)
+        for name, days in (("last_7d", WEEK_DAYS), ("last_30d", MONTH_DAYS))
+    }
+    in_window = trailing_window(tallies, as_of, window).withColumns(recent)
+    return _momentum(in_window.groupBy(*TOOL_KEY, "maturity").agg(*totals(*TALLIES)), TOOL_KEY)
 
 
 def momentum_by_window(signals: DataFrame, as_of: date, windows: Sequence[int]) -> DataFrame:
@@ -166,12 +169,15 @@ def language_momentum(signals: DataFrame, as_of: date, window: int = WINDOW_DAYS
 
 
 def _tally(mentions: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
-    return mentions.groupBy(*keys, "maturity").agg(
+    return mentions.groupBy(*keys, "maturity").agg(*_activity(), *recency_counts(as_of))
+
+
+def _activity() -> list[Column]:
+    return [
         F.count("*").alias("appearances"),
         F.sum("stars_today").alias("star_sum"),
         F.count("stars_today").alias("star_count"),
-        *recency_counts(as_of),
-    )
+    ]
 
 
 def _momentum(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,19 +1,23 @@
 """The streaming jobs, run over the stored tables in their order of arrival."""
 
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stacktide.models.labelers import labeler_for
 from stacktide.operators.snapshots import current_files
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY
-from stacktide.sources.snapshot_folder import stream_snapshots, write_snapshot_files
-from stacktide.sources.tables import read_signals, read_table
+from stacktide.session import overridden
+from stacktide.sources.snapshot_folder import BATCH_FILES, stream_snapshots, write_snapshot_files
+from stacktide.sources.tables import read_signals, read_table, save_table, table_path
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming import answers, captures, loads, trends
-from stacktide.streaming.runner import replay
+from stacktide.streaming.runner import replay, state_sizing, stream_table
+
+LATE_DAY_AGE = timedelta(13)
 
 
 def stream_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +32,8 @@ def stream_snapshot_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that results from watching folders of real snapshot files."""
     warehouse = Warehouse.scratch(spark)
     root = warehouse.path("delivered")
-    write_snapshot_files(current_files(read_table(spark, data_dir, "snapshot_files")), root)
-    arriving = stream_snapshots(spark, root)
+    files = write_snapshot_files(current_files(read_table(spark, data_dir, "snapshot_files")), root)
+    arriving = stream_snapshots(spark, root, max_files=min(files // 2 + 1, BATCH_FILES))
     loads.stream_refresh(arriving, warehouse, labeler_for(spark, data_dir)).awaitTermination()
     return flat(warehouse.store.read())
 
@@ -67,6 +71,27 @@ def stream_tool_momentum(spark: SparkSession, data_dir: str, as_of: date = REPOR
     return trends.read_momentum(warehouse, as_of)
 
 
+def stream_momentum_moving_today(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The live momentum table after each of three runs that share their state, marked by `as_of`.
+
+    The first run is a week early and lacks one late day. The second gets all other signals, and
+    the third, on the next day, none.
+    """
+    warehouse, signals = Warehouse.scratch(spark), read_signals(spark, data_dir)
+    inbox, day, week_before = warehouse.path("inbox"), F.col("scraped_date"), as_of - timedelta(7)
+    is_early = ((day <= F.lit(week_before)) & (day != F.lit(as_of - LATE_DAY_AGE))).eqNullSafe(True)
+    tables = []
+    for today, arrives in ((week_before, is_early), (as_of, ~is_early), (as_of + timedelta(1), None)):
+        if arrives is not None:
+            signals.where(arrives).write.mode("append").parquet(table_path(inbox, "tech_signals"))
+        with overridden(spark, state_sizing([signals])):
+            run = trends.stream_momentum(stream_table(spark, inbox, "tech_signals"), warehouse, today)
+        run.awaitTermination()
+        live = trends.read_momentum(warehouse, today)
+        tables.append(save_table(live.select(F.lit(today).alias("as_of"), "*"), warehouse.path(f"seen/{today}")))
+    return reduce(DataFrame.union, tables)
+
+
 def stream_repo_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's spells on the lists after all records have streamed in."""
     warehouse = Warehouse.scratch(spark)

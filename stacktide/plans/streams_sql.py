@@ -2,7 +2,7 @@
 
 from stacktide.plans.labelling_sql import CHECKED_REPLIES
 from stacktide.plans.loading_sql import KEYWORD_SIGNALS
-from stacktide.plans.shared_sql import RECORDS, flat_signals, momentum
+from stacktide.plans.shared_sql import RECORDS, TODAY, flat_signals, momentum
 from stacktide.plans.store_sql import NEWEST_RUNS
 
 STREAM_EXTRACT_SNAPSHOTS = flat_signals(KEYWORD_SIGNALS)
@@ -13,6 +13,17 @@ STREAM_REPLACE_DAYS = flat_signals(NEWEST_RUNS)
 
 STREAM_TOOL_MOMENTUM = f"FROM {momentum(90)}"
 
+EARLY_SIGNALS = f"(FROM tech_signals WHERE scraped_date <= {TODAY} - 7 AND scraped_date <> {TODAY} - 13)"
+
+STREAM_MOMENTUM_MOVING_TODAY = " UNION ALL ".join(
+    f"SELECT {today} AS as_of, * FROM {momentum(90, signals, today)}"
+    for today, signals in (
+        (f"{TODAY} - 7", EARLY_SIGNALS),
+        (TODAY, "tech_signals"),
+        (f"{TODAY} + 1", "tech_signals"),
+    )
+)
+
 STREAM_LOOKUP_ALERTS = """
 SELECT endpoint, window_start, count(*) AS calls,
        count(*) FILTER (status IS NULL OR status IN (403, 429) OR status >= 500) AS blocked,

@@ -64,13 +64,13 @@ class LoggedTable:
         return self._versions.current()[1]
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key is `among` some rows. Null keys match each other."""
+        """The current rows, or those that equal one of `among` in the key columns that it has."""
         number = self._versions.current()[0]
         numbers = range(number - number % BATCHES_PER_COMPACTION, number + 1) if number >= 0 else []
         logged = self._spark.read.schema(self._schema).parquet(*map(self._folder, numbers))
         if among is not None:
-            wanted = among.select(F.struct(*self._keys).alias("_key")).distinct()
-            logged = logged.join(wanted, F.struct(*self._keys) == F.col("_key"), "left_semi")
+            key = F.struct(*[column for column in self._keys if column in among.columns])
+            logged = logged.join(among.select(key.alias("_key")).distinct(), key == F.col("_key"), "left_semi")
         return self._newest(logged)
 
     def put(self, rows: DataFrame, covered: DataFrame | None = None) -> None:

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stacktide.operators.joins import lookup
 from stacktide.operators.replies import REPLY_VERSION, first_answers, valid_replies
 from stacktide.schemas import REPO_DAY_KEY
+from stacktide.session import checkpointed
 from stacktide.sources.partitioned import DayTable
+from stacktide.sources.versioned import LoggedTable
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming.runner import start
 
@@ -30,19 +33,22 @@ def stream_answers(
     """Keep every record paired with the provider's first valid reply in time, or with none.
 
     An outer join of two streams needs a watermark and can't withdraw a match when an earlier reply
-    turns up late. So both sides are logged by day, and the days that changed are matched again.
+    turns up late. So both sides are logged by day, and a batch matches again just the
+    repositories and days that it names.
     """
     events = DayTable(warehouse.spark, warehouse.path("answer_events"), EVENTS)
     pairs = _pairs(warehouse)
 
-    def match(batch: DataFrame) -> None:
+    def match(batch: DataFrame, _number: int) -> None:
         days = events.partitions_of(batch)
         new_records = batch.dropna(subset="record_id").select(*RECORD_COLUMNS)
         new_answers = valid_replies(batch).select(*ANSWER_COLUMNS)
         events.append(new_records.unionByName(new_answers, allowMissingColumns=True))
-        logged = events.read(days)
+        named = batch.select(*REPO_DAY_KEY).distinct()
+        logged = lookup(events.read(days), named, REPO_DAY_KEY, ["record_id", "reply_id"], "left_semi")
+        logged = checkpointed(logged)
         asked = logged.dropna(subset="record_id").select(*RECORD_COLUMNS).distinct()
-        pairs.overwrite(first_answers(asked, logged.dropna(subset="reply_id"), max_wait_hours))
+        pairs.put(first_answers(asked, logged.dropna(subset="reply_id"), max_wait_hours))
 
     calls = replies.where(F.col("provider") == provider).select(*REPO_DAY_KEY, *REPLY_VERSION, "reply")
     both = records.select(*RECORD_COLUMNS).unionByName(calls, allowMissingColumns=True)
@@ -54,5 +60,5 @@ def read_answers(warehouse: Warehouse) -> DataFrame:
     return _pairs(warehouse).read()
 
 
-def _pairs(warehouse: Warehouse) -> DayTable:
-    return DayTable(warehouse.spark, warehouse.path("answers"), PAIRS)
+def _pairs(warehouse: Warehouse) -> LoggedTable:
+    return LoggedTable(warehouse.spark, warehouse.path("answers"), PAIRS, ["record_id"])

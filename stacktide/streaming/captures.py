@@ -35,7 +35,7 @@ def stream_listings(
     """
     table = _listings(warehouse)
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _number: int) -> None:
         arrived = batch.where("is_page"), batch.where("NOT is_page")
         fresh = latest_captures(*arrived, limit, site_url, all_searches=True)
         both = table.read(table.partitions_of(batch)).unionByName(fresh)
@@ -64,7 +64,7 @@ def stream_alerts(
     windows = blocked_windows(topic_payloads, readme_payloads)
     return start(
         windows.withColumn("day", F.col("window_start").cast("date")),
-        lambda changed: table.merge(checkpointed(changed), ["endpoint", "window_start"]),
+        lambda changed, _number: table.merge(checkpointed(changed), ["endpoint", "window_start"]),
         warehouse,
         "lookup_alerts",
         every,

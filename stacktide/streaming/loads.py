@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stacktide.jobs.extract import label_snapshots, store_from_journal
+from stacktide.jobs.extract import label_snapshots, log_load
 from stacktide.models.labelers import Labeler
 from stacktide.operators.signals import newest_run_signals
 from stacktide.operators.snapshots import FILE_VERSION, current_snapshots, snapshot_dates
-from stacktide.schemas import LISTING_KEY, TABLES
+from stacktide.schemas import LISTING_KEY, SIGNAL_FIELDS, TABLES
 from stacktide.sources.partitioned import DayTable
+from stacktide.sources.tables import save_table
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming.runner import start
 
+PLAN_PARTS = ("journal", "store")
+
 
 def stream_refresh(
     files: DataFrame, warehouse: Warehouse, labeler: Labeler, every: str | None = None
@@ -20,21 +23,36 @@ def stream_refresh(
     """Label snapshot files as they arrive, and keep the store's days in step with them.
 
     The journal knows which version of each feed's file it holds. Only a newer one is labelled and
-    takes its place, so neither an overtaken file nor a replayed batch reaches the model. A day
-    that gets a file is rebuilt from the journal, so rows stored by other means don't survive in it.
+    takes its place. The store loses just the signals that the earlier version gave, so rows that
+    were imported, relabelled or filled in stay.
+
+    A batch first saves what it is about to write. If it is replayed after a stop, it writes the
+    same again, without asking the model or looking at half-updated tables.
     """
+    plans = warehouse.versions("progress/refresh/plan")
+    journal, store = warehouse.journal, warehouse.store
 
-    def load(batch: DataFrame) -> None:
-        days = warehouse.journal.partitions_of(batch)
+    def plan(batch: DataFrame, folder: str) -> None:
         version = F.struct(*FILE_VERSION)
-        held = warehouse.journal.read(days).groupBy(*LISTING_KEY).agg(F.max(version).alias("held"))
+        logged = journal.read(journal.partitions_of(batch))
         newer = (
             current_snapshots(batch)
-            .join(held, LISTING_KEY, "left")
+            .join(logged.groupBy(*LISTING_KEY).agg(F.max(version).alias("held")), LISTING_KEY, "left")
             .where(F.isnull("held") | (version > F.col("held")))
         )
-        warehouse.journal.merge(label_snapshots(newer, labeler), LISTING_KEY)
-        store_from_journal(warehouse, days)
+        labelled = label_snapshots(newer, labeler).select(*journal.schema.names)
+        labelled = save_table(labelled, f"{folder}/journal", replace=True)
+        replaced = logged.join(labelled.select(*LISTING_KEY).distinct(), LISTING_KEY, "left_semi")
+        kept = store.read(store.partitions_of(labelled)).exceptAll(_signals(replaced))
+        save_table(kept.union(_signals(labelled)), f"{folder}/store", replace=True)
+
+    def load(batch: DataFrame, number: int) -> None:
+        if plans.current()[1] != str(number):
+            with plans.replacing(str(number)) as folder:
+                plan(batch, folder)
+        labelled, signals = (warehouse.spark.read.parquet(f"{plans.folder()}/{part}") for part in PLAN_PARTS)
+        journal.merge(labelled, LISTING_KEY)
+        store.replace_days(signals, log_load(labelled))
 
     return start(snapshot_dates(files), load, warehouse, "refresh", every)
 
@@ -47,9 +65,15 @@ def stream_batches(batches: DataFrame, warehouse: Warehouse, every: str | None =
     """
     received = DayTable(warehouse.spark, warehouse.path("received_batches"), TABLES["signal_batches"])
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         days = received.partitions_of(batch)
         received.append(batch)
         warehouse.store.replace_days(newest_run_signals(received.read(days)), days)
 
     return start(batches, apply, warehouse, "batches", every)
+
+
+def _signals(journal: DataFrame) -> DataFrame:
+    """The rows that these journal entries put into the store."""
+    valid = journal.where(F.isnull("reply_fault"))
+    return valid.withColumn("confidence", F.col("confidence").cast("float")).select(*SIGNAL_FIELDS)

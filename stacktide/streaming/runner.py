@@ -1,6 +1,6 @@
 """Starting streams, and feeding them from stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from itertools import pairwise
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stacktide.operators.layout import is_small
+from stacktide.operators.layout import tasks_for
 from stacktide.schemas import TABLES
 from stacktide.session import overridden, run_together, scratch_path
 from stacktide.sources.tables import read_table, table_path
@@ -25,12 +25,12 @@ def stream_table(spark: SparkSession, inbox: str, name: str, max_files: int | No
 
 def start(
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[DataFrame, int], object],
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated rows to `apply_batch`.
+    """Hand each batch of new or updated rows to `apply_batch`, with its number.
 
     Progress is kept in the warehouse under `name`. The stream stops once it has caught up, unless
     `every` gives an interval such as `5 minutes`. A batch that comes out of Spark's state should be
@@ -41,11 +41,16 @@ def start(
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
+        .foreachBatch(apply_batch)
         .start()
     )
 
 
+def state_sizing(tables: Iterable[DataFrame]) -> dict[str, str]:
+    """Settings for a stream over known `tables`. Spark can't coalesce state partitions later."""
+    return {"spark.sql.shuffle.partitions": str(max(map(tasks_for, tables)))}
+
+
 def replay(
     data_dir: str,
     clocks: Mapping[str, str],
@@ -74,10 +79,7 @@ def replay(
     leader = next(iter(clocks))
     shares = [wave / waves for wave in range(1, waves + 1)]
     ends = tables[leader].agg(F.percentile_approx(clocks[leader], shares, 100)).first()[0] or []
-    # Spark can't coalesce state partitions, and each costs files in every batch.
-    cores = spark.sparkContext.defaultParallelism
-    is_light = all(is_small(table, cores) for table in tables.values())
-    sizing = {"spark.sql.shuffle.partitions": str(cores)} if is_light else {}
+    sizing = state_sizing(tables.values())
     for after, until in pairwise([None, *ends[:-1], None]):
         run_together(spark, [deliver(name, after, until) for name in clocks])
         streams = [stream_table(spark, inbox, name) for name in clocks]

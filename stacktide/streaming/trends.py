@@ -4,6 +4,7 @@ The state holds running totals, and a batch emits the totals that it changed. Me
 than increments is what makes a replayed batch harmless.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stacktide.defaults import WINDOW_DAYS
-from stacktide.operators.momentum import TOOL_KEY, running_momentum
+from stacktide.operators.momentum import DAILY_KEY, TOOL_KEY, daily_tallies, momentum_from_tallies
 from stacktide.operators.repos import daily_presence, trending_spells
 from stacktide.session import checkpointed
-from stacktide.sources.partitioned import KeyedTable
+from stacktide.sources.versioned import LoggedTable
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming.runner import start
 
+DAILY_TALLIES = (
+    "tool string, category string, maturity string, scraped_date date, appearances bigint, "
+    "star_sum bigint, star_count bigint"
+)
 MOMENTUM = (
     "tool string, category string, maturity string, appearances bigint, avg_daily_stars double, "
     "last_7d bigint, last_30d bigint, momentum_score double"
@@ -32,27 +37,44 @@ SPELLS = (
 def stream_momentum(
     signals: DataFrame,
     warehouse: Warehouse,
-    as_of: date,
+    as_of: date | Callable[[], date] = date.today,
     window: int = WINDOW_DAYS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the momentum table as of one day current, without rereading earlier signals.
+    """Keep the momentum table current as signals arrive and days pass, without rereading signals.
 
-    The totals hold for one `as_of` and `window` only, so each such pair has its own state and table.
+    The state holds daily tallies, which suit any day and window. A batch works out anew only the
+    tools that it mentions. `as_of` is a day, or a clock that is read at the start and before every
+    batch; when it has moved on, all tools are worked out from the saved tallies.
     """
-    table = _momentum(warehouse, as_of, window)
-    return start(
-        running_momentum(signals, as_of, window),
-        lambda changed: table.merge(checkpointed(changed), TOOL_KEY),
-        warehouse,
-        _momentum_name(as_of, window),
-        every,
-    )
+    tallies, live = _tallies(warehouse), _momentum(warehouse)
+
+    def renew(changed: DataFrame | None) -> None:
+        today = as_of() if callable(as_of) else as_of
+        if live.label() != _view(today, window):
+            live.replace(momentum_from_tallies(tallies.read(), today, window), _view(today, window))
+        elif changed is not None:
+            live.put(momentum_from_tallies(tallies.read(changed.select(*TOOL_KEY)), today, window))
+
+    def update(batch: DataFrame, _number: int) -> None:
+        changed = checkpointed(batch)
+        tallies.put(changed)
+        renew(changed)
+
+    if tallies.exists():
+        renew(None)
+    return start(daily_tallies(signals), update, warehouse, "live_momentum", every)
 
 
 def read_momentum(warehouse: Warehouse, as_of: date, window: int = WINDOW_DAYS) -> DataFrame:
-    """The momentum table after the last batch."""
-    return _momentum(warehouse, as_of, window).read()
+    """The momentum table after the last batch.
+
+    If the saved one is for another day or window, as after a quiet night, the tallies stand in.
+    """
+    live = _momentum(warehouse)
+    if live.label() == _view(as_of, window):
+        return live.read()
+    return momentum_from_tallies(_tallies(warehouse).read(), as_of, window)
 
 
 def stream_spells(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -63,15 +85,11 @@ def stream_spells(records: DataFrame, warehouse: Warehouse, every: str | None =
     """
     table = _spells(warehouse)
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _number: int) -> None:
         changed = checkpointed(batch)
-        unchanged = (
-            table.read(table.partitions_of(changed))
-            .join(changed, "repo_name", "left_semi")
-            .select("repo_name", F.inline("daily"))
-            .join(changed, ["repo_name", "scraped_date"], "left_anti")
-        )
-        table.merge(trending_spells(unchanged.unionByName(changed)), ["repo_name"])
+        known = table.read(changed).select("repo_name", F.inline("daily"))
+        unchanged = known.join(changed, ["repo_name", "scraped_date"], "left_anti")
+        table.put(trending_spells(unchanged.unionByName(changed)))
 
     needed = records.select("record_id", "repo_name", "scraped_date", "stars_today", "pos")
     presence = daily_presence(needed.dropDuplicates(["record_id"]))
@@ -83,13 +101,17 @@ def read_spells(warehouse: Warehouse) -> DataFrame:
     return _spells(warehouse).read().drop("daily")
 
 
-def _momentum_name(as_of: date, window: int) -> str:
-    return f"live_momentum_{as_of}_{window}d"
+def _view(as_of: date, window: int) -> str:
+    return f"{window} days before {as_of}"
+
+
+def _tallies(warehouse: Warehouse) -> LoggedTable:
+    return LoggedTable(warehouse.spark, warehouse.path("daily_tallies"), DAILY_TALLIES, DAILY_KEY)
 
 
-def _momentum(warehouse: Warehouse, as_of: date, window: int) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.path(_momentum_name(as_of, window)), MOMENTUM, key="tool")
+def _momentum(warehouse: Warehouse) -> LoggedTable:
+    return LoggedTable(warehouse.spark, warehouse.path("live_momentum"), MOMENTUM, TOOL_KEY)
 
 
-def _spells(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.path("spells"), SPELLS, key="repo_name")
+def _spells(warehouse: Warehouse) -> LoggedTable:
+    return LoggedTable(warehouse.spark, warehouse.path("spells"), SPELLS, ["repo_name"])

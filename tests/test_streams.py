@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stacktide.models.keywords import keyword_model
 from stacktide.models.labelers import model_labeler
+from stacktide.operators.momentum import TOOL_KEY
+from stacktide.sources.snapshot_folder import stream_snapshots
 from stacktide.sources.tables import table_path
+from stacktide.sources.versioned import LoggedTable
 from stacktide.streaming import answers, captures, loads, trends
-from stacktide.streaming.runner import stream_table
+from stacktide.streaming.runner import start, stream_table
 from tests.awkward import RULES, batch, capture, card, delivery, label, payload, record, reply, signal
 from tests.support import TODAY, at, days_ago, frame, tuples
 
@@ -70,6 +73,25 @@ def test_newest_version_of_each_file_wins(spark, run, warehouse):
     assert tuples(warehouse.quarantine(), "scraped_date", "fault") == [(days_ago(1), "file")]
 
 
+def test_streamed_files_leave_rows_that_they_did_not_write(spark, run, warehouse):
+    imported = [signal(day, repo_name="imported") for day in (TODAY, TODAY, days_ago(1))]
+    warehouse.store.append(frame(spark, "tech_signals", imported))
+    early = [delivery([{"repo_name": "withdrawn/kiln"}], arrived_at=at(1)), delivery([], f"{days_ago(1)}.json")]
+    late = [delivery([], arrived_at=at(2)), delivery([{"repo_name": "new/kiln"}], feed_id=2)]
+    labeler = model_labeler(keyword_model(frame(spark, "keyword_rules", RULES)))
+    run(partial(loads.stream_refresh, labeler=labeler), {"snapshot_files": early}, {"snapshot_files": late})
+    assert tuples(warehouse.store.read(), "repo_name") == [("imported",)] * 3 + [("new/kiln",)]
+
+
+def test_folder_stream_takes_a_few_files_at_a_time(spark, warehouse, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for days in range(5):
+        (tmp_path / f"raw/{days_ago(days)}.json").write_text("[]")
+    files, sizes = stream_snapshots(spark, str(tmp_path / "raw"), feed_id=1, max_files=2), []
+    start(files, lambda batch, _number: sizes.append(batch.count()), warehouse, "sizes").awaitTermination()
+    assert sizes == [2, 2, 1]
+
+
 def test_highest_run_of_each_day_wins(spark, run, warehouse):
     warehouse.store.append(frame(spark, "tech_signals", [signal(days_ago(days)) for days in range(3)]))
     redelivered = batch([signal(repo_name="first")], run_no=2)
@@ -126,6 +148,23 @@ def test_momentum_covers_all_batches(run, warehouse):
     ]
 
 
+def test_momentum_follows_the_clock(spark, warehouse, tmp_path):
+    def saved():
+        columns = ["tool", "appearances", "last_7d"]
+        return tuples(LoggedTable(spark, warehouse.path("live_momentum"), trends.MOMENTUM, TOOL_KEY).read(), *columns)
+
+    for rows in ([signal(days_ago(90), ["old"]), signal(days_ago(7), ["a"])], [signal(TODAY, ["b"])]):
+        frame(spark, "tech_signals", rows).coalesce(1).write.mode("append").parquet(table_path(tmp_path, "tech_signals"))
+    signals, clock = stream_table(spark, tmp_path, "tech_signals", max_files=1), iter([TODAY, days_ago(-1)])
+    trends.stream_momentum(signals, warehouse, clock.__next__).awaitTermination()
+    assert saved() == [("a", 1, 0), ("b", 1, 1)]
+    assert tuples(trends.read_momentum(warehouse, days_ago(-88)), "tool", "last_30d") == [("b", 0)]
+    restarted = trends.stream_momentum(signals, warehouse, days_ago(-85))
+    restarted.awaitTermination()
+    assert saved() == [("b", 1, 0)]
+    assert not any(progress["numInputRows"] for progress in restarted.recentProgress)
+
+
 def test_late_day_joins_two_spells(run, warehouse):
     early = [record(day=days_ago(days), pos=3) for days in (0, 4, 7)] + [record("other"), record("")]
     late = [early[0], record(day=days_ago(2), pos=1, stars_today=9), record(day=days_ago(4), pos=2)]
