@@ -39,7 +39,7 @@ DERIVED_TABLES = {
     "compacted": upkeep.compact,
     "tool_counts": upkeep.count_tools,
     "repo_sketches": upkeep.sketch_repos,
-    "label_history": upkeep.extend_label_history,
+    "label_history": upkeep.update_label_history,
 }
 
 
@@ -93,7 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", run_publish, warehouse, day, view)
     export = command("export", run_export, warehouse)
     export.add_argument("--to", required=True, help="folder to write <feed id>/<day>.json into")
-    command("relabel", run_relabel, data, warehouse)
+    relabel = command("relabel", run_relabel, data, warehouse)
+    relabel.add_argument("--dry-run", action="store_true", help="only save a report of the changes")
     command("fill-gaps", run_fill_gaps, data, warehouse)
     command("audit", run_audit, warehouse, day)
     command("catalog", run_catalog, data, warehouse)
@@ -155,7 +156,12 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_relabel(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace stored days by the batches in the table signal_batches."""
-    upkeep.relabel(Warehouse(spark, options.warehouse), read_table(spark, options.data, "signal_batches"))
+    warehouse, batches = Warehouse(spark, options.warehouse), read_table(spark, options.data, "signal_batches")
+    if options.dry_run:
+        changes = upkeep.preview_relabel(warehouse.store.read(), batches)
+        warehouse.save_report("relabel_preview", changes).groupBy("change").count().show()
+    else:
+        upkeep.relabel(warehouse, batches)
 
 
 def run_fill_gaps(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from stacktide.functions.dates import one_of_days
 from stacktide.operators import store_checks
 from stacktide.operators.catalog import merge_records
+from stacktide.operators.changes import signal_changes
 from stacktide.operators.history import momentum_history
-from stacktide.operators.repos import label_history
+from stacktide.operators.repos import daily_labels, label_history
 from stacktide.operators.series import daily_tool_counts
 from stacktide.operators.signals import fallback_tools, label_gaps, newest_run_signals
 from stacktide.operators.sketches import REPO_SKETCHES, daily_repo_sketches
 from stacktide.schemas import SIGNAL_FIELDS, SIGNALS, TABLES
-from stacktide.session import run_together
+from stacktide.session import run_together, staging
 from stacktide.sources import paths
 from stacktide.sources.partitioned import DayTable, KeyedTable
+from stacktide.sources.versioned import LoggedTable
 from stacktide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,9 +31,9 @@ MOMENTUM_HISTORY = (
     "as_of date, tool string, category string, last_7d bigint, last_30d bigint, "
     "momentum_score double"
 )
+DAILY_LABELS = "scraped_date date, repo_name string, category string, maturity string"
 LABEL_HISTORY = (
-    "repo_name string, version int, category string, maturity string, valid_from date, "
-    "valid_to date, last_seen date"
+    "repo_name string, version int, category string, maturity string, valid_from date, valid_to date"
 )
 CATALOG = f"{TABLES['repo_catalog']}, action string"
 
@@ -44,10 +46,20 @@ def apply_batches(store: DayTable, batches: DataFrame) -> dict[date, int]:
     return written
 
 
+def preview_relabel(signals: DataFrame, batches: DataFrame) -> DataFrame:
+    """The `signal_changes` that `apply_batches` would make. Logs the stored days that it would clear."""
+    days = [day for (day,) in store_checks.processed_dates(batches).collect()]
+    old, new = signals.where(one_of_days(days)), newest_run_signals(batches)
+    for (day,) in sorted(store_checks.processed_dates(old).subtract(store_checks.processed_dates(new)).collect()):
+        log.warning("Relabelling would clear %s", day)
+    return signal_changes(old, new)
+
+
 def relabel(warehouse: Warehouse, batches: DataFrame) -> None:
-    """`apply_batches`, then renew the replaced days in those daily summaries that exist."""
+    """`apply_batches`, then renew the replaced days in those derived tables that exist."""
     days = apply_batches(warehouse.store, batches)
-    for name, summarize in (("tool_counts", count_tools), ("repo_sketches", sketch_repos)):
+    derived = {"tool_counts": count_tools, "repo_sketches": sketch_repos, "label_history": update_label_history}
+    for name, summarize in derived.items():
         if paths.exists(warehouse.spark, warehouse.path(name)):
             summarize(warehouse, warehouse.store.read(days), days)
 
@@ -116,14 +128,26 @@ def backfill_momentum(warehouse: Warehouse, signals: DataFrame, first: date, las
     return _renew(table, momentum_history(signals, first, last), days)
 
 
-def extend_label_history(warehouse: Warehouse, signals: DataFrame) -> KeyedTable:
-    """Merge days that follow those merged before into the history of repository labels."""
-    table = KeyedTable(warehouse.spark, warehouse.path("label_history"), LABEL_HISTORY, "repo_name")
-    history = None
-    if table.exists():
-        history = table.read().join(signals.select("repo_name").distinct(), "repo_name", "left_semi")
-    table.merge(label_history(signals, history), ["repo_name", "version"])
-    return table
+def update_label_history(
+    warehouse: Warehouse, signals: DataFrame, days: Collection[date] | None = None
+) -> LoggedTable:
+    """Bring the history of repository labels in line with `signals`, on all days or just on `days`.
+
+    Each day's labels are kept beside the history. A repository whose label on such a day is new,
+    changed or gone gets all its versions anew from them, however old the day is. Others stay as they
+    are. The labels are replaced last, so an interrupted update finds the same changes again.
+    """
+    saved = DayTable(warehouse.spark, warehouse.path("daily_labels"), DAILY_LABELS)
+    history = LoggedTable(warehouse.spark, warehouse.path("label_history"), LABEL_HISTORY, ["repo_name"])
+    on_days = F.lit(True) if days is None else one_of_days(days)
+    with staging(warehouse.spark, "label-history") as stage:
+        old, new = saved.read(days), stage(daily_labels(signals.where(on_days)))
+        differing = old.union(new).groupBy(*new.columns).count().where("count = 1")
+        touched = stage(differing.select("repo_name").distinct())
+        labels = saved.read().where(~on_days).union(new).join(touched, "repo_name", "left_semi")
+        history.put(label_history(labels), covered=touched)
+        _renew(saved, new, days)
+    return history
 
 
 def _renew(table: DayTable, rows: DataFrame, days: Collection[date] | None) -> DayTable:

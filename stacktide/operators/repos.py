@@ -38,38 +38,27 @@ def trending_streaks(signals: DataFrame) -> DataFrame:
     )
 
 
-def label_history(signals: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Versions of each repository's commonest daily (category, maturity), extending `history`.
-
-    The open version has a null `valid_to`. `last_seen` is a version's last labelled day; signals
-    up to that day are taken as merged already, so merging the same days twice changes nothing.
-    Only the versions that are new or were open are returned.
-    """
+def daily_labels(signals: DataFrame) -> DataFrame:
+    """Each repository's commonest pair of `category` and `maturity` on each day that it has one."""
     labelled = signals.dropna(subset=["category", "maturity"])
     days = _daily_commonest(labelled.withColumn("label", F.struct("category", "maturity")), "label")
-    days = days.selectExpr("*", "scraped_date AS last_seen", "CAST(NULL AS int) AS version")
-    repo = Window.partitionBy("repo_name")
-    if history is not None:
-        open_versions = history.where("valid_to IS NULL").selectExpr(
-            "valid_from AS scraped_date",
+    return days.select(*REPO_DAY_KEY, "label.*")
+
+
+def label_history(labels: DataFrame) -> DataFrame:
+    """The runs of equal `daily_labels` as numbered versions. The open one has a null `valid_to`."""
+    label = F.struct("category", "maturity")
+    return (
+        labels.withColumn("continues", label.eqNullSafe(F.lag(label).over(_days_of_repo())))
+        .where("NOT continues")
+        .select(
             "repo_name",
-            "struct(category, maturity) AS label",
-            "last_seen",
-            "version",
-        )
-        merged_until = F.max(F.when(F.col("version").isNotNull(), F.col("last_seen"))).over(repo)
-        days = (
-            days.unionByName(open_versions)
-            .withColumn("merged_until", merged_until)
-            .where("version IS NOT NULL OR merged_until IS NULL OR scraped_date > merged_until")
+            F.row_number().over(_days_of_repo()).alias("version"),
+            "category",
+            "maturity",
+            F.col("scraped_date").alias("valid_from"),
+            F.lead("scraped_date").over(_days_of_repo()).alias("valid_to"),
         )
-    changes = F.count_if("changed").over(_days_of_repo())
-    return (
-        days.withColumn("changed", F.col("label") != F.lag("label").over(_days_of_repo()))
-        .withColumn("version", (F.coalesce(F.max("version").over(repo), F.lit(1)) + changes).cast("int"))
-        .groupBy("repo_name", "version", "label.category", "label.maturity")
-        .agg(F.min("scraped_date").alias("valid_from"), F.max("last_seen").alias("last_seen"))
-        .withColumn("valid_to", F.lead("valid_from").over(repo.orderBy("version")))
     )
 
 

@@ -48,8 +48,8 @@ VALID_OFFERS = f"""(
     WHERE fault IS NULL)"""
 
 
-def keyword_labels(records: str) -> str:
-    """`records` with the keyword model's label, or `failed`, in parentheses."""
+def keyword_labels(records: str, allowed: str = "true") -> str:
+    """`records` with the label of their first `allowed` keyword rule, or `failed`, in parentheses."""
     return f"""(
     WITH prompted AS MATERIALIZED (SELECT *, {PROMPT} AS prompt FROM {records}),
     words AS (
@@ -58,10 +58,10 @@ def keyword_labels(records: str) -> str:
         FROM (SELECT DISTINCT prompt FROM prompted)
     ), answers AS (
         SELECT digest, list_sort(list_distinct(list(tool))) AS tools,
-               first(category ORDER BY priority, keyword) AS category,
-               first(maturity ORDER BY priority, keyword) AS maturity,
+               first(category ORDER BY priority, keyword) FILTER ({allowed}) AS category,
+               first(maturity ORDER BY priority, keyword) FILTER ({allowed}) AS maturity,
                least(count(*) / 8, 1) AS confidence,
-               first(keyword ORDER BY priority, keyword) AS use_case
+               first(keyword ORDER BY priority, keyword) FILTER ({allowed}) AS use_case
         FROM words JOIN keyword_rules USING (keyword) GROUP BY digest
     )
     SELECT *, digest IS NULL AS failed FROM prompted LEFT JOIN answers ON digest = md5(prompt))"""

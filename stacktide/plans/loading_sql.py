@@ -59,8 +59,12 @@ CHECKED_RECORDS = f"""(
 
 VALID_RECORDS = f"(FROM {CHECKED_RECORDS} WHERE fault IS NULL)"
 
-KEYWORD_SIGNALS = with_fallback(
-    f"(FROM {keyword_labels(VALID_RECORDS)} WHERE category IN {CATEGORY_LIST} AND maturity IN {TIER_LIST})"
+ALLOWED_LABEL = f"category IN {CATEGORY_LIST} AND maturity IN {TIER_LIST}"
+
+KEYWORD_SIGNALS = with_fallback(f"(FROM {keyword_labels(VALID_RECORDS)} WHERE {ALLOWED_LABEL})")
+
+EXTRACT_WITH_REPLY_SCHEMA = flat_signals(
+    with_fallback(f"(FROM {keyword_labels(VALID_RECORDS, ALLOWED_LABEL)} WHERE {ALLOWED_LABEL})")
 )
 
 

@@ -40,9 +40,17 @@ def repo_label_history(
 ) -> DataFrame:
     """Versions of each repository's label, built up to one day and then extended with the rest."""
     warehouse, signals = Warehouse.scratch(spark), read_signals(spark, data_dir)
-    is_early = F.col("scraped_date") <= F.lit(built_until)
-    upkeep.extend_label_history(warehouse, signals.where(is_early))
-    return upkeep.extend_label_history(warehouse, signals.where(~is_early)).read().drop("last_seen")
+    later_days = [day for day in warehouse.store.partitions_of(signals) if day > built_until]
+    upkeep.update_label_history(warehouse, signals.where(F.col("scraped_date") <= F.lit(built_until)))
+    return upkeep.update_label_history(warehouse, signals, later_days).read()
+
+
+def correct_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved history of labels, corrected after relabelled days have replaced stored ones."""
+    warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))
+    upkeep.update_label_history(warehouse, warehouse.store.read())
+    days = upkeep.apply_batches(warehouse.store, read_table(spark, data_dir, "signal_batches"))
+    return upkeep.update_label_history(warehouse, warehouse.store.read(days), days).read()
 
 
 def maturity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the repository queries, stated in DuckDB SQL."""
 
 from stacktide.plans.shared_sql import STORED_DAYS, TIER_LIST, TODAY, joined
+from stacktide.plans.store_sql import REPLACED_STORE
 
 DAILY_STARS = """(
     SELECT repo_name, scraped_date, coalesce(max(stars_today), 0) AS stars FROM tech_signals
@@ -48,22 +49,29 @@ FROM (SELECT *, day_no - row_number() OVER (PARTITION BY repo_name ORDER BY scra
       USING (scraped_date))
 GROUP BY repo_name, streak"""
 
-REPO_LABEL_HISTORY = """
-WITH daily AS (
-    SELECT repo_name, scraped_date, category, maturity FROM tech_signals
-    WHERE repo_name IS NOT NULL AND scraped_date IS NOT NULL
-      AND category IS NOT NULL AND maturity IS NOT NULL
-    GROUP BY repo_name, scraped_date, category, maturity
-    QUALIFY row_number() OVER (PARTITION BY repo_name, scraped_date
-                               ORDER BY count(*) DESC, category, maturity) = 1
-), changes AS (
-    FROM daily WINDOW days AS (PARTITION BY repo_name ORDER BY scraped_date)
-    QUALIFY category IS DISTINCT FROM lag(category) OVER days
-         OR maturity IS DISTINCT FROM lag(maturity) OVER days
-)
-SELECT repo_name, (row_number() OVER days)::INT AS version, category, maturity,
-       scraped_date AS valid_from, lead(scraped_date) OVER days AS valid_to
-FROM changes WINDOW days AS (PARTITION BY repo_name ORDER BY scraped_date)"""
+
+def _label_versions(signals: str) -> str:
+    return f"""
+    WITH daily AS (
+        SELECT repo_name, scraped_date, category, maturity FROM {signals}
+        WHERE repo_name IS NOT NULL AND scraped_date IS NOT NULL
+          AND category IS NOT NULL AND maturity IS NOT NULL
+        GROUP BY repo_name, scraped_date, category, maturity
+        QUALIFY row_number() OVER (PARTITION BY repo_name, scraped_date
+                                   ORDER BY count(*) DESC, category, maturity) = 1
+    ), changes AS (
+        FROM daily WINDOW days AS (PARTITION BY repo_name ORDER BY scraped_date)
+        QUALIFY category IS DISTINCT FROM lag(category) OVER days
+             OR maturity IS DISTINCT FROM lag(maturity) OVER days
+    )
+    SELECT repo_name, (row_number() OVER days)::INT AS version, category, maturity,
+           scraped_date AS valid_from, lead(scraped_date) OVER days AS valid_to
+    FROM changes WINDOW days AS (PARTITION BY repo_name ORDER BY scraped_date)"""
+
+
+REPO_LABEL_HISTORY = _label_versions("tech_signals")
+
+CORRECT_LABEL_HISTORY = _label_versions(REPLACED_STORE)
 
 MATURITY_TRANSITIONS = f"""
 WITH daily AS (

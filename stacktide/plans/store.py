@@ -27,6 +27,12 @@ def conform_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(newest_run_signals(read_table(spark, data_dir, "signal_batches")))
 
 
+def preview_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories that `replace_days` would add, lose or label differently. Nothing is written."""
+    batches = read_table(spark, data_dir, "signal_batches")
+    return flat(upkeep.preview_relabel(read_signals(spark, data_dir), batches))
+
+
 def retry_missing_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals that fill the gaps of partly failed days, read back from the store."""
     warehouse = Warehouse.scratch(spark, read_signals(spark, data_dir))

@@ -1,7 +1,7 @@
 """The results of the store queries, stated in DuckDB SQL."""
 
 from stacktide.plans.labelling_sql import CHECKED_REPLIES, with_fallback
-from stacktide.plans.shared_sql import CATEGORY_LIST, STORED_DAYS, TIER_LIST, TODAY, flat_signals
+from stacktide.plans.shared_sql import CATEGORY_LIST, STORED_DAYS, TIER_LIST, TODAY, flat_signals, joined
 
 NEWEST_RUNS = """(
     SELECT * REPLACE (coalesce(stars_today, 0) AS stars_today, coalesce(tools, []) AS tools,
@@ -20,6 +20,37 @@ REPLACE_DAYS = flat_signals(REPLACED_STORE)
 
 CONFORM_SIGNALS = flat_signals(NEWEST_RUNS)
 
+
+def _day_summaries(signals: str) -> str:
+    return f"""(
+    SELECT scraped_date, repo_name,
+           first(category ORDER BY category IS NULL, category_votes DESC, category) AS category,
+           first(maturity ORDER BY maturity IS NULL, maturity_votes DESC, maturity) AS maturity,
+           list_sort(list_distinct(flatten(list(tools)))) AS tools
+    FROM (SELECT *, count(*) OVER (PARTITION BY scraped_date, repo_name, category) AS category_votes,
+                 count(*) OVER (PARTITION BY scraped_date, repo_name, maturity) AS maturity_votes
+          FROM {signals} SEMI JOIN signal_batches USING (scraped_date))
+    GROUP BY scraped_date, repo_name)"""
+
+
+def _tools_only_in(side: str, other: str) -> str:
+    is_missing = f"NOT list_contains(coalesce({other}.tools, []), tool)"
+    return joined(f"list_filter(coalesce({side}.tools, []), lambda tool: {is_missing})")
+
+
+PREVIEW_RELABEL = f"""
+SELECT coalesce(o.scraped_date, n.scraped_date) AS scraped_date,
+       coalesce(o.repo_name, n.repo_name) AS repo_name,
+       CASE WHEN o.scraped_date IS NULL THEN 'added' WHEN n.scraped_date IS NULL THEN 'lost'
+            ELSE 'relabelled' END AS change,
+       o.category AS old_category, n.category AS new_category,
+       o.maturity AS old_maturity, n.maturity AS new_maturity,
+       {_tools_only_in("n", "o")} AS tools_added, {_tools_only_in("o", "n")} AS tools_lost
+FROM {_day_summaries("tech_signals")} o FULL JOIN {_day_summaries(NEWEST_RUNS)} n
+    ON o.scraped_date = n.scraped_date AND o.repo_name IS NOT DISTINCT FROM n.repo_name
+WHERE o.tools IS DISTINCT FROM n.tools OR o.category IS DISTINCT FROM n.category
+   OR o.maturity IS DISTINCT FROM n.maturity"""
+
 LABELLED_GAPS = f"""(
     FROM (SELECT DISTINCT ON (scraped_date, repo_name) *
           FROM raw_repos ANTI JOIN tech_signals USING (scraped_date, repo_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stacktide.jobs import publish, upkeep
 from stacktide.operators.listings import first_n_per_day, in_listing_order
-from stacktide.operators.repos import label_history
+from stacktide.operators.repos import daily_labels, label_history
 from stacktide.plans import store as store_queries
 from stacktide.schemas import SIGNAL_FIELDS
 from stacktide.sources import versioned
@@ -188,12 +188,29 @@ def test_merging_records_again_changes_no_catalog_value(spark, warehouse):
     assert tuples(upkeep.upsert_catalog(warehouse, *inputs).read().drop("action")) == first
 
 
-def test_label_history_can_be_extended_repeatedly(spark, warehouse):
-    tiers = ["emerging", "growing", "growing", "growing", "emerging", "emerging"]
-    rows = [signal(days_ago(10 - day), maturity=tier) for day, tier in enumerate(tiers)]
-    rows.insert(0, signal(days_ago(10), repo_name="only/early"))
-    for part in (rows[:3], rows[3:4], rows[3:6], rows[3:6], rows[6:]):
-        table = upkeep.extend_label_history(warehouse, frame(spark, "tech_signals", part))
-    at_once = label_history(frame(spark, "tech_signals", rows))
-    assert tuples(table.read(), *at_once.columns) == tuples(at_once)
-    assert at_once.count() == 4
+def test_label_history_follows_later_backfilled_relabelled_and_cleared_days(spark, warehouse):
+    tiers = {9: "emerging", 8: "growing", 6: "growing", 5: "emerging"}
+    stored = {days_ago(age): [signal(days_ago(age), maturity=tier)] for age, tier in tiers.items()}
+    stored[days_ago(9)].append(signal(days_ago(9), repo_name="only/early"))
+    upkeep.update_label_history(warehouse, frame(spark, "tech_signals", sum(stored.values(), [])))
+    corrections = [(4, "emerging", 4), (7, "declining", 6), (7, "declining", 6), (7, "growing", 4), (9, None, 2)]
+    for age, tier, versions in corrections:
+        stored[days_ago(age)] = rows = [signal(days_ago(age), maturity=tier)] if tier else []
+        table = upkeep.update_label_history(warehouse, frame(spark, "tech_signals", rows), [days_ago(age)])
+        at_once = tuples(label_history(daily_labels(frame(spark, "tech_signals", sum(stored.values(), [])))))
+        assert tuples(table.read()) == at_once and len(at_once) == versions
+
+
+def test_preview_names_changes_and_days_that_would_be_cleared(spark, caplog):
+    stored = [signal(repo_name=name, tools=["a", "b"]) for name in ("same", "retooled", None)]
+    relabelled = [signal(repo_name="same", tools=["b", "a", None]), signal(repo_name="retooled", tools=["c", "a"])]
+    relabelled += [signal(repo_name=None, tools=["a", "b"], category=None), signal(repo_name="new", tools=None)]
+    batches = frame(spark, "signal_batches", [batch(relabelled), batch([], days_ago(1))])
+    signals = frame(spark, "tech_signals", [*stored, signal(days_ago(1), ["z"]), signal(days_ago(2))])
+    assert tuples(upkeep.preview_relabel(signals, batches), "repo_name", "change", "tools_added", "tools_lost") == [
+        (None, "relabelled", [], []),
+        ("ada/kiln", "lost", [], ["z"]),
+        ("new", "added", [], []),
+        ("retooled", "relabelled", ["c"], ["b"]),
+    ]
+    assert caplog.messages == [f"Relabelling would clear {days_ago(1)}"]
