@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from stacktide.functions.scores import MONTH_DAYS, commonest, recency_counts, totals
 from stacktide.operators import graph
-from stacktide.operators.joins import hot_keys, lookup
+from stacktide.operators.joins import lookup
 from stacktide.operators.momentum import explode_tools, trailing_window, with_momentum_score
-from stacktide.operators.ranking import top
+from stacktide.operators.ranking import top_per_group
 from stacktide.session import staged
 
-# One for each bit of a bigint, but for its sign.
-GIANT_SETS = 63
-
 
 def tool_sets(signals: DataFrame) -> DataFrame:
     """One row per repository and tool of its set, computed once."""
@@ -30,49 +27,62 @@ def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) ->
     huge. Three things avoid that without losing a pair:
 
     - A tool in fewer than `min_repos` sets can't be in a result and is left out.
-    - The giant sets aren't counted by listing. Each tool carries a bit for every giant that holds
-      it, and a pair's shared bits are its count there. Giants list only the tools in `min_repos`
-      of them, because any other pair must also turn up in an ordinary set.
+    - A tool isn't listed in its `min_repos - 1` largest sets, if they exceed a block. A pair with
+      enough sets still turns up in the smallest of them, and the skipped ones are looked up.
     - What is listed is cut into blocks of about `block_size` tools, and each two blocks of a set
       are paired on their own, so no task holds a large set.
     """
     members = tool_sets(signals)
     sizes = members.groupBy("repo_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    large = sizes.where("blocks > 1")
-    giants = top(large, [F.desc("blocks"), "repo_name"], GIANT_SETS).selectExpr(
-        "repo_name", "shiftleft(1L, place - 1) AS bit"
-    )
-    marked = members.join(F.broadcast(giants), "repo_name", "left")
-    tools = (
-        marked.groupBy("tool")
-        .agg(F.count("*").alias("sets"), F.zeroifnull(F.bit_or("bit")).alias("giants"))
-        .where(F.col("sets") >= min_repos)
-    )
-    listed = lookup(marked, tools, ["tool"], ["repo_name"], "inner").where(
-        F.isnull("bit") | (F.bit_count("giants") >= min_repos)
+    sizes = staged(sizes.withColumn("set_id", F.monotonically_increasing_id()), "set-sizes")
+    sized = staged(lookup(members, sizes, ["repo_name"], ["tool"]).drop("repo_name"), "sized-sets")
+    candidates = listed_pairs(sized, min_repos).groupBy("a", "b").count()
+    skipped = "concat(transform(a.skipped, id -> (id, b.tool AS tool)), transform(only_b, id -> (id, a.tool AS tool)))"
+    questions = (
+        candidates.withColumn("only_b", F.array_except("b.skipped", "a.skipped"))
+        .where(F.col("count") + F.size("a.skipped") + F.size("only_b") >= min_repos)
+        .selectExpr(
+            "a.tool AS tool_a",
+            "b.tool AS tool_b",
+            "a.sets AS sets_a",
+            "b.sets AS sets_b",
+            "count",
+            f"inline_outer({skipped}) AS (set_id, tool)",
+        )
     )
-    in_giants = F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
-    set_count = sizes.agg(F.count("*")).scalar()
     return (
-        _block_pairs(lookup(listed, large, ["repo_name"], ["tool"], hot=hot_keys(members, ["repo_name"])))
-        .groupBy(
-            F.col("a.tool").alias("tool_a"),
-            F.col("b.tool").alias("tool_b"),
-            F.col("a.sets").alias("sets_a"),
-            F.col("b.sets").alias("sets_b"),
-        )
-        .agg((F.count_if(F.isnull("bit")) + F.max(in_giants)).alias("repos"))
+        lookup(staged(questions, "pairs"), sized.where("blocks > 1"), ["set_id", "tool"], ["tool_a", "tool_b"])
+        .groupBy("tool_a", "tool_b", "sets_a", "sets_b")
+        .agg((F.max("count") + F.count("blocks")).alias("repos"))
         .where(F.col("repos") >= min_repos)
         .select(
             "tool_a",
             "tool_b",
             "repos",
             F.expr("repos / (sets_a + sets_b - repos)").alias("jaccard"),
-            (F.expr("double(repos)") * set_count / F.expr("double(sets_a) * sets_b")).alias("lift"),
+            (F.expr("double(repos)") * sizes.count() / F.expr("double(sets_a) * sets_b")).alias("lift"),
         )
     )
 
 
+def listed_pairs(sized: DataFrame, min_repos: int) -> DataFrame:
+    """One row per set and pair that `tool_pairs` lists in it.
+
+    `sized` has each set's `set_id` and `blocks` with each `tool`. The results `a` and `b` hold a
+    tool, its number of `sets`, and the ids of those that it `skipped`.
+    """
+    largest = top_per_group(sized.where("blocks > 1"), ["tool"], [F.desc("blocks"), "set_id"], min_repos - 1)
+    tools = (
+        sized.groupBy("tool")
+        .agg(F.count("*").alias("sets"))
+        .where(F.col("sets") >= min_repos)
+        .join(largest.groupBy("tool").agg(F.sort_array(F.collect_list("set_id")).alias("skipped")), "tool", "left")
+        .withColumn("skipped", F.coalesce("skipped", F.array()))
+    )
+    listed = lookup(sized, tools, ["tool"], ["set_id"], "inner").where("NOT array_contains(skipped, set_id)")
+    return _block_pairs(listed).select(*[F.col(side).dropFields("block").alias(side) for side in "ab"])
+
+
 def frequent_stacks(
     signals: DataFrame, min_repos: int = 3, one_in: int = 500, max_size: int = 4
 ) -> DataFrame:
@@ -164,14 +174,13 @@ def _edges(pairs: DataFrame) -> DataFrame:
 
 def _block_pairs(listed: DataFrame) -> DataFrame:
     """Each two listed members `a` and `b` of a set, once, formed from two blocks at a time."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    member = F.struct("tool", "sets", "giants", "block")
+    blocks = F.col("blocks")
+    member = F.struct("tool", "sets", "skipped", "block")
     return (
         listed.withColumn("block", F.pmod(F.xxhash64("tool"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy(
-            "repo_name",
-            "bit",
+            "set_id",
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
         )

@@ -33,9 +33,11 @@ class Network:
         )
         self.nodes = checkpointed(nodes)
         strengths = self.nodes.selectExpr("node AS other", "strength")
-        outward = lookup(self.links.where("node != other"), strengths, ["other"], ["node"])
+        self.hubs = hot_keys(self.nodes, ["node"], "degree")
+        others = self.hubs.withColumnRenamed("node", "other")
+        outward = lookup(self.links.where("node != other"), strengths, ["other"], ["node"], hot=others)
         slices = self.nodes.select("node", "slices")
-        sliced = lookup(outward, slices, ["node"], ["other"]).selectExpr(
+        sliced = lookup(outward, slices, ["node"], ["other"], hot=self.hubs).selectExpr(
             "node", "pmod(xxhash64(other), slices) AS slice", "other", "weight", "strength"
         )
         to_itself = self.nodes.selectExpr("node", "0", "node AS other", "NULL", "strength")
@@ -102,9 +104,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("name"))
             for end in ("node", "other")
         ]
-        leaders = links.groupBy("node").agg(F.min(F.least(own, other))["name"].alias("group"))
-        merges.append(checkpointed(leaders))
-        links = staged(_relabel(links, merges[-1]).where("node != other").distinct(), "links")
+        leader = F.min(F.least(own, other))["name"].alias("group")
+        nodes = checkpointed(links.groupBy("node").agg(leader, F.count("*").alias("degree")))
+        merges.append(nodes.drop("degree"))
+        merged = _relabel(links, merges[-1], hot_keys(nodes, ["node"], "degree"))
+        links = staged(merged.where("node != other").distinct(), "links")
         if links.isEmpty():
             return _compose(merges)
 
@@ -133,7 +137,7 @@ def communities(
             state = staged(_move_nodes(network, state, total, may_move), "communities")
             may_move = F.expr(f"pmod(xxhash64({next(seeds)}, node), 100) < {MOVING_PERCENT}")
         groups = state.select("node", "group")
-        links = _relabel(network.links, groups).groupBy("node", "other")
+        links = _relabel(network.links, groups, network.hubs).groupBy("node", "other")
         network = Network(links.agg(F.sum("weight").alias("weight")), slice_links)
         reached, headroom = _modularity(network, total)
         if reached <= modularity:
@@ -197,10 +201,11 @@ def _modularity(network: Network, total: int) -> tuple[float, float]:
     return modularity or 0.0, headroom or 0.0
 
 
-def _relabel(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """`links` with both ends replaced by their groups."""
-    near = lookup(links, groups.toDF("node", "near"), ["node"], ["other"], "inner")
-    both = lookup(near, groups.toDF("other", "far"), ["other"], ["node"], "inner", hot_keys(links, ["other"]))
+def _relabel(links: DataFrame, groups: DataFrame, hubs: DataFrame) -> DataFrame:
+    """`links` with both ends replaced by their groups. `hubs` are the hot keys of either end."""
+    near = lookup(links, groups.toDF("node", "near"), ["node"], ["other"], "inner", hubs)
+    far_hubs = hubs.withColumnRenamed("node", "other")
+    both = lookup(near, groups.toDF("other", "far"), ["other"], ["node"], "inner", far_hubs)
     return both.drop("node", "other").withColumnsRenamed({"near": "node", "far": "other"})
 
 

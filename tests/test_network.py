@@ -35,7 +35,7 @@ def modularity(edges, group_of) -> float:
     return inside / total - sum((volume / total / 2) ** 2 for volume in volumes.values())
 
 
-@pytest.mark.parametrize("large_sets", [4, co_use.GIANT_SETS + 10])
+@pytest.mark.parametrize("large_sets", [4, 200])
 def test_pairs_are_exact_with_giant_sets(spark, large_sets):
     rng = random.Random(1)
     names = [f"t{n}" for n in range(60)]
@@ -46,6 +46,15 @@ def test_pairs_are_exact_with_giant_sets(spark, large_sets):
     assert tuples(pairs, "tool_a", "tool_b", "repos") == sorted((*p, n) for p, n in counts.items() if n >= 3)
 
 
+def test_pairs_of_many_large_sets_are_counted_without_being_listed(spark, monkeypatch):
+    large = [[f"t{family}.{n}" for n in range(20)] for family in range(100)] * 2
+    listed, list_pairs = [], co_use.listed_pairs
+    monkeypatch.setattr(co_use, "listed_pairs", lambda *given: listed.append(list_pairs(*given)) or listed[0])
+    pairs = co_use.tool_pairs(signal_frame(spark, large + [tools[:2] for tools in large[:100]]), block_size=4)
+    assert tuples(pairs, "tool_a", "tool_b", "repos") == sorted((*tools[:2], 3) for tools in large[:100])
+    assert listed[0].count() == 100
+
+
 def test_stacks_need_their_share_of_the_sets(spark):
     rng = random.Random(2)
     sets = [rng.sample("abcdefgh", rng.randint(1, 7)) for _ in range(60)]
