@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stacktide.operators.layout import spread
 from stacktide.session import checkpointed
 
-MIN_TASK_EXAMPLES = 20_000
+TASK_EXAMPLES = 50_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,5 @@ class Classifier:
 
 def _in_fixed_order(examples: DataFrame) -> DataFrame:
     """Examples laid out by their content alone, so that equal examples give an equal model."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(examples.count() / MIN_TASK_EXAMPLES))
+    tasks = math.ceil(examples.count() / TASK_EXAMPLES)
     return examples.repartition(tasks, "repo_name").sortWithinPartitions(*examples.columns)

@@ -12,6 +12,7 @@ from stacktide.operators.store_checks import processed_dates
 from stacktide.session import checkpointed
 
 HALF_LIVES = (1, 2, 4, 8, 16, 64)
+FLOOD_FACTOR = 5
 
 
 def forecast_mentions(
@@ -46,14 +47,15 @@ def forecast_mentions(
 
 
 def _with_trimmed_peak(daily: DataFrame) -> DataFrame:
-    """Add `trimmed` counts, in which a tool's best day is cut to its second best, or to 1.
+    """Add `trimmed` counts, in which a flood is cut to the tool's next best day.
 
-    That keeps one flood of repeated rows from passing for a trend.
+    A flood is a best day with over `FLOOD_FACTOR` times the next best, as repeated rows cause. It
+    would otherwise pass for a trend. All other days count in full.
     """
     best_first = Window.partitionBy("tool").orderBy(F.desc("appearances"))
     next_best = F.lead("appearances", default=1).over(best_first)
-    trimmed = F.when(F.row_number().over(best_first) == 1, next_best).otherwise(F.col("appearances"))
-    return daily.withColumn("trimmed", trimmed)
+    is_flood = (F.row_number().over(best_first) == 1) & (F.col("appearances") > FLOOD_FACTOR * next_best)
+    return daily.withColumn("trimmed", F.when(is_flood, next_best).otherwise(F.col("appearances")))
 
 
 def _daily_rate(stored: Sequence[date], origin: date, half_life: int) -> Column:
@@ -67,6 +69,6 @@ def _daily_rate(stored: Sequence[date], origin: date, half_life: int) -> Column:
 def _miss(stored: Sequence[date], origin: date, horizon: int, half_life: int) -> Column:
     """Aggregate: how far a forecast made at `origin` was off over the stored days that followed."""
     last = origin + timedelta(horizon - 1)
-    actual = F.expr(f"sum(IF(scraped_date BETWEEN DATE '{origin}' AND DATE '{last}', trimmed, 0))")
+    actual = F.expr(f"sum(IF(scraped_date BETWEEN DATE '{origin}' AND DATE '{last}', appearances, 0))")
     days = sum(origin <= day <= last for day in stored)
     return F.abs(_daily_rate(stored, origin, half_life) * days - actual)

@@ -7,53 +7,83 @@ from pyspark.sql import functions as F
 
 from stacktide.functions.scores import commonest, recency_counts, totals
 from stacktide.functions.text import words
-from stacktide.operators.joins import lookup
+from stacktide.operators.joins import hot_keys, lookup
 from stacktide.operators.layout import spread
 from stacktide.operators.momentum import with_momentum_score
 from stacktide.operators.ranking import top_per_group
 from stacktide.schemas import CATEGORIES
 from stacktide.session import checkpointed
 
+MAX_SWEEPS = 10
 
-def discover_themes(
-    signals: DataFrame, records: DataFrame, as_of: date, max_themes: int = 100, related: int = 3
-) -> DataFrame:
-    """One row per theme: its `related` words, commonest category, repositories and momentum.
 
-    A theme is named by a topical word, and each repository joins the one that stands out most in
-    its use cases, descriptions and README snippets, by TF-IDF. Repositories without a topical word
-    make up a row with a null `theme`. Momentum counts the signals of a theme's repositories.
+def discover_themes(signals: DataFrame, records: DataFrame, as_of: date, related: int = 8) -> DataFrame:
+    """One row per theme: its number of `words`, commonest category, repositories and momentum.
+
+    A theme is a group of topical words that turn up in the same repositories' use cases,
+    descriptions and README snippets. It is named after its commonest word, and the next ones are
+    shown as `related`. Each repository joins the theme that weighs most in its texts, by TF-IDF.
+    Those without a topical word make up a row with a null `theme`. Momentum counts the signals of a
+    theme's repositories.
     """
-    repos = checkpointed(_repo_activity(signals, as_of))
+    repos = checkpointed(_repo_activity(signals, records, as_of))
     terms = checkpointed(_repo_terms(signals, records))
-    vocabulary = F.broadcast(_topical_terms(terms, repos).limit(max_themes))
-    topical = checkpointed(terms.join(vocabulary, "term"))
-    salience = F.col("texts") * F.col("rarity")
-    members = top_per_group(topical, ["repo_name"], [salience.desc(), "term"], 1).selectExpr(
-        "repo_name", "term AS theme"
-    )
-    companions = topical.join(members, "repo_name").where("term != theme").groupBy("theme", "term").count()
-    related_words = (
-        top_per_group(companions, ["theme"], [F.desc("count"), "term"], related)
-        .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("related"))
+    weighed = lookup(terms, _topical_terms(terms, repos), ["term"], ["repo_name"], "inner")
+    # Whole weights add up to the same sums in any order, so ties are always broken alike.
+    uses = checkpointed(weighed.selectExpr("repo_name", "term", "ceil(texts * rarity * 1000) AS weight"))
+    vocabulary, members = _grouped_by_co_occurrence(uses)
+    leading = top_per_group(vocabulary, ["group"], [F.desc("holders"), "term"], related + 1)
+    names = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    themes = (
+        leading.groupBy("group")
+        .agg(names[0].alias("theme"), F.slice(names, 2, related).alias("related"))
+        .join(vocabulary.groupBy("group").agg(F.count("*").alias("words")), "group")
     )
     activity = (
-        members.join(repos, "repo_name", "full")
-        .fillna(0)
-        .groupBy("theme", "category")
+        repos.join(members.select("repo_name", "group"), "repo_name", "left")
+        .groupBy("group", "category")
         .agg(F.count("*").alias("repos"), *totals("last_7d", "last_30d"))
-        .groupBy("theme")
+        .groupBy("group")
         .agg(commonest("category", "repos").alias("category"), *totals("repos", "last_7d", "last_30d"))
     )
-    scored = with_momentum_score(related_words.join(activity, "theme", "right"))
+    scored = with_momentum_score(themes.join(activity, "group", "right").drop("group"))
     return scored.withColumn("rising", F.col("momentum_score") > 1)
 
 
-def _repo_activity(signals: DataFrame, as_of: date) -> DataFrame:
+def _grouped_by_co_occurrence(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `group` of every word and of every repository, by passing labels back and forth.
+
+    Each word starts as a group. A repository takes the heaviest group among its words, and a word
+    the heaviest among its repositories. No pairs of words are formed, so a sweep costs two passes
+    over `uses`.
+    """
+    hot = {key: checkpointed(hot_keys(uses, [key])) for key in ("term", "repo_name")}
+
+    def vote(groups: DataFrame, voter: str, chooser: str) -> DataFrame:
+        return (
+            lookup(uses, groups.select(voter, "group"), [voter], [chooser], "inner", hot[voter])
+            .groupBy(chooser, "group")
+            .agg(*totals("weight"), F.count("*").alias("holders"))
+            .groupBy(chooser)
+            .agg(commonest("group", "weight").alias("group"), *totals("holders"))
+        )
+
+    vocabulary, before = uses.selectExpr("term", "term AS group").distinct(), None
+    for _ in range(MAX_SWEEPS):
+        vocabulary = checkpointed(vote(vote(vocabulary, "term", "repo_name"), "repo_name", "term"))
+        digest = vocabulary.agg(F.bit_xor(F.xxhash64("term", "group"))).first()[0]
+        if digest == before:
+            break
+        before = digest
+    return vocabulary, vote(vocabulary, "term", "repo_name")
+
+
+def _repo_activity(signals: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
+    """Every named repository's commonest category and recent signals, also if it has none."""
     known = F.when(F.col("category").isin(*CATEGORIES), F.col("category"))
     return (
-        signals.where(F.col("repo_name") != "")
+        signals.unionByName(records.select("repo_name"), allowMissingColumns=True)
+        .where(F.col("repo_name") != "")
         .groupBy("repo_name", known.alias("category"))
         .agg(F.count("*").alias("signals"), *recency_counts(as_of))
         .groupBy("repo_name")
@@ -77,7 +107,7 @@ def _repo_terms(signals: DataFrame, records: DataFrame) -> DataFrame:
 def _topical_terms(
     terms: DataFrame, repos: DataFrame, min_repos: int = 3, min_excess: float = 0.25
 ) -> DataFrame:
-    """The words that lean toward some category, commonest first, with their `rarity`.
+    """The words that lean toward some category, with their `rarity`.
 
     A word leans if a category's share of its repositories exceeds that category's share of all by
     `min_excess`. Filler words don't, so no stop list is needed in any language.
@@ -97,5 +127,4 @@ def _topical_terms(
         .where((F.col("count") >= min_repos) & (excess >= min_excess) & F.col("term").rlike(r"\p{L}"))
         .selectExpr("term", "ln(1 + all_repos / holders) AS rarity")
         .distinct()
-        .orderBy("rarity", "term")
     )

@@ -1,6 +1,7 @@
 """The learnt models, scored on signals that they never saw."""
 
 from collections import Counter
+import random
 from datetime import date
 
 import numpy as np
@@ -108,6 +109,13 @@ def test_forecast_ignores_missing_days_a_single_flood_and_the_future(spark):
     assert forecast_mentions(signals, TODAY).first().forecast == pytest.approx(21)
 
 
+def test_forecast_counts_an_ordinary_peak_in_full(spark):
+    rows = [signal(days_ago(days), ["flat", "peaked"] * 3) for days in range(1, 30)]
+    signals = frame(spark, "tech_signals", [*rows, signal(days_ago(1), ["peaked"] * 3)])
+    (_, flat), (_, peaked) = tuples(forecast_mentions(signals, TODAY), "tool", "forecast")
+    assert peaked > flat + 0.5
+
+
 def test_staying_is_ranked_better_than_chance(spark, folder):
     scored = learning.predict_still_trending(spark, folder).toPandas()
     listed = {(row["repo_name"], row["scraped_date"]) for row in read_rows(folder, "tech_signals")}
@@ -163,3 +171,19 @@ def test_themes_split_a_category_and_skip_filler(spark):
         ("speech", "AI/ML", 5, False),
         ("tensor", "AI/ML", 4, True),
     ]
+
+
+def test_themes_are_groups_of_words_and_a_rare_rising_one_shows(spark):
+    rng = random.Random(3)
+    planted = [("vision", "AI/ML", 60, 150, 20), ("audio", "AI/ML", 60, 150, 20), ("css", "Web", 8, 300, 20)]
+    planted.append(("qubit", "Data", 3, 4, 0))
+    signals = []
+    for stem, category, size, repos, age in planted:
+        for n in range(repos):
+            text = " ".join(f"{stem}{word}" for word in rng.sample(range(size), min(size, 12)))
+            signals.append(signal(days_ago(age), repo_name=f"{stem}/{n}", category=category, use_case=text))
+    records = frame(spark, "raw_repos", [record("never/labelled")])
+    themes = dicts(discover_themes(frame(spark, "tech_signals", signals), records, TODAY))
+    found = {(row["theme"] or "").rstrip("0123456789"): (row["words"], row["repos"], row["rising"]) for row in themes}
+    assert len(themes) == 5 and found.pop("") == (None, 1, None)
+    assert found == {stem: (size, repos, age == 0) for stem, _, size, repos, age in planted}
