@@ -42,10 +42,10 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str | Path, text: str =
 
     @F.arrow_udf("array<int>")
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of_chunks = Memo(PrefixCounter(definition).of_chunks)
+        counter = PrefixCounter(definition)
         for texts in batches:
             for span in text_spans(texts):
-                yield _joined_counts(texts[span], of_chunks)
+                yield counter.of_texts(texts[span])
 
     return docs.withColumn("prefix_counts", prefix_counts(whole_text(text)))
 
@@ -75,7 +75,7 @@ def truncated(text: Column, counts: Column, budget: Column | int) -> Column:
 
 
 class PrefixCounter:
-    """Counts the tokens of each byte prefix of a chunk. Only counts at the end of a character matter."""
+    """Counts the tokens of each byte prefix, once per distinct chunk, and keeps those that end a character."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
@@ -83,8 +83,19 @@ class PrefixCounter:
         longest_first = map(regex.escape, sorted(specials, key=len, reverse=True))
         self._special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._fits = _Neighbours(tokenizer.model)
-
-    def of_chunks(self, texts: list[str]) -> pa.ListArray:
+        self._remembered = Memo(self._of_chunks)
+
+    def of_texts(self, texts: pa.Array) -> pa.ListArray:
+        """Each chunk's counts, continued from the chunks before it in its text."""
+        found = chunks(texts)
+        inside, bounds = flat_lists(self._remembered(found.distinct).take(found.codes))
+        so_far = offsets_of(inside[bounds[1:] - 1])
+        before = so_far[:-1] - np.repeat(so_far[found.offsets[:-1]], np.diff(found.offsets))
+        counts = inside + np.repeat(before.astype(np.int32), np.diff(bounds))
+        ends_character = np.roll(flat_bytes(texts)[0] & 0xC0 != 0x80, -1)
+        return as_lists(counts[ends_character], offsets_of(pc.utf8_length(texts).to_numpy()))
+
+    def _of_chunks(self, texts: list[str]) -> pa.ListArray:
         counts = [self._of_chunk(text) for text in texts]
         return as_lists(np.fromiter(chain.from_iterable(counts), np.int32), offsets_of([*map(len, counts)]))
 
@@ -99,18 +110,18 @@ class PrefixCounter:
         return counts[1:] + self._of_ordinary(rest, counts[-1])
 
     def _of_ordinary(self, text: str, before: int) -> list[int]:
-        counts, previous = [before], ""
+        counts, previous, before_previous = [], "", before
         for piece in PRE_TOKEN.findall(text):
-            start = len(counts) - 1
-            counts += self._of_pre_token(piece, counts[start])
+            own = self._of_pre_token(piece, before)
+            after = own[-1]
             if piece in LONG_CONTRACTIONS:
-                counts[start + 2] = counts[start] + 2
-            elif previous and SPACE.match(previous[-1]) and SPACE.match(piece):
+                own[1] = before + 2
+            elif SPACE.match(previous[-1:]) and SPACE.match(piece):
                 # A prefix that ends with this run of white space keeps all of it in one pre-token.
-                run = self._of_pre_token(previous + piece[0], counts[start - len(previous.encode())])
-                counts[start + len(piece[0].encode())] = run[-1]
-            previous = piece
-        return counts[1:]
+                own[len(piece[0].encode()) - 1] = self._of_pre_token(previous + piece[0], before_previous)[-1]
+            counts += own
+            previous, before_previous, before = piece, before, after
+        return counts
 
     def _of_pre_token(self, piece: str, before: int) -> list[int]:
         letters, fits = piece.encode().decode("latin-1").translate(BYTE_LETTERS), self._fits
@@ -139,17 +150,6 @@ class _Neighbours(dict):
         return self[pair]
 
 
-def _joined_counts(texts: pa.Array, of_chunks: Memo) -> pa.ListArray:
-    """Each chunk's counts, continued from the chunks before it in its text."""
-    found = chunks(texts)
-    inside, bounds = flat_lists(of_chunks(found.distinct).take(found.codes))
-    so_far = offsets_of(inside[bounds[1:] - 1])
-    before = so_far[:-1] - np.repeat(so_far[found.offsets[:-1]], np.diff(found.offsets))
-    counts = inside + np.repeat(before.astype(np.int32), np.diff(bounds))
-    ends_character = np.roll(flat_bytes(texts)[0] & 0xC0 != 0x80, -1)
-    return as_lists(counts[ends_character], offsets_of(pc.utf8_length(texts).to_numpy()))
-
-
 def _byte_level_definition(path: str | Path) -> str:
     """The text of a tokenizer file, once it is known to split and merge as the counter assumes."""
     definition = Path(path).read_text(encoding="utf-8")
