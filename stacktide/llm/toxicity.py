@@ -1,10 +1,12 @@
 """A toxicity classifier that is penalised for reacting to which group a sentence mentions.
 
 It is a logistic model of the cues that a whole text holds: its words, and their first letters, which
-carry over to other forms of a word. Weights are sparse and never negative, so harmless text around
-an insult can't hide it. In training, identity terms in the labelled sentences are swapped, and the
-squared change of the logit is added to the loss (Garg et al., "Counterfactual fairness in text
-classification through robustness", 2019).
+carry over to other forms of a word. Only cues with clear evidence get a weight, and never a
+negative one, so harmless text around an insult can't hide it.
+
+In training, identity terms in the labelled sentences are swapped, and the squared change of the
+logit is added to the loss (Garg et al., "Counterfactual fairness in text classification through
+robustness", 2019).
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,9 +42,12 @@ IDENTITY_TERMS = (
 MAX_DOCUMENTS = 30_000
 MAX_CUES = 5000
 MAX_SWAPS = 50_000
-STEM_LENGTHS = (4, 5, 6)
-# A cue must be this many times as common in toxic documents as in the others.
-MIN_LIFT = 3
+STEM_LENGTHS = (4, 5, 6, 7)
+# Further uses of a cue in one text add nothing.
+MAX_USES = 3
+# A cue's evidence is the log of how much commoner it is in toxic documents, less this many standard errors.
+CAUTION = 2.5
+MIN_EVIDENCE = 0.3
 STEPS = 300
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
@@ -52,7 +57,7 @@ SENTENCE = regex.compile(r"[^.!?\n]{1,300}\w{0,50}")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Cues with their positive weights. A cue that ends in `*` stands for all words that begin so."""
+    """Cues with their positive weights. A cue that ends in `*` stands for the longer words that begin so."""
 
     cues: pa.Array
     weights: np.ndarray
@@ -72,7 +77,7 @@ def fit_toxicity(
     label: str = "toxic",
     identity_terms: IdentityTerms = IDENTITY_TERMS,
     swap_penalty: float = 2.0,
-    sparsity: float = 0.3,
+    shrinkage: float = 2.0,
     max_documents: int = MAX_DOCUMENTS,
 ) -> ToxicityModel:
     """Fit the model to `labels`, in which `label` is 1 for a toxic `doc_id` and 0 for another.
@@ -80,14 +85,15 @@ def fit_toxicity(
     The sample is bounded by `max_documents`. Spark counts their cues, and the fit sees which of the
     `MAX_CUES` most telling each holds, and at most `MAX_SWAPS` kinds of swapped sentence. Null and
     contradictory labels are ignored; without a toxic example every text scores 0. `swap_penalty`
-    weighs a sentence's mean squared change of logit, and `sparsity` the sum of the weights.
+    weighs a sentence's mean squared change of logit, and `shrinkage` the size of the weights.
     """
     with staging(docs.sparkSession, "toxicity") as stage:
         sample = stage(labelled_sample(docs, labels, label, max_documents))
         toxic, clean = sample.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
         if not toxic:
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-        cues = _telling_cues(sample, toxic, clean)
+        telling = _telling_cues(sample, toxic, clean)
+        cues = telling["cue"].combine_chunks()
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_batches(batches):
@@ -100,13 +106,13 @@ def fit_toxicity(
         changes = (
             described.select(F.inline("swaps"))
             .where("before != after")
-            .groupBy(F.array_except("before", "after").alias("lost"), F.array_except("after", "before").alias("won"))
+            .groupBy("before", "after")
             .agg(F.round(F.sum("weight"), 6).alias("weight"))
-            .orderBy(F.desc("weight"), "lost", "won")
+            .orderBy(F.desc("weight"), "before", "after")
             .limit(MAX_SWAPS)
             .toArrow()
         )
-    return _fitted(cues, examples, changes, swap_penalty, sparsity)
+    return _fitted(telling, examples, changes, swap_penalty, shrinkage)
 
 
 def counterfactuals(text: str, identity_terms: IdentityTerms) -> Iterator[tuple[str, list[str]]]:
@@ -124,11 +130,11 @@ def counterfactuals(text: str, identity_terms: IdentityTerms) -> Iterator[tuple[
 
 
 def cues_in(texts: pa.Array, cues: pa.Array) -> pa.ListArray:
-    """For each text, the places in `cues` of those that it holds, ascending."""
+    """For each text, the places in `cues` of those that it holds, once per use up to `MAX_USES`."""
     found, forms = _forms(texts)
     places = places_in(forms.flatten(), cues)
     known = places >= 0
-    return _sets(found, as_lists(places[known], offsets_of(known)[forms.offsets.to_numpy()]))
+    return _sets(found, as_lists(places[known], offsets_of(known)[forms.offsets.to_numpy()]), MAX_USES)
 
 
 class CueRows:
@@ -154,22 +160,23 @@ def _forms(texts: pa.Array) -> tuple[Pieces, pa.ListArray]:
     parts = pc.ascii_split_whitespace(pc.replace_with_mask(lowered, marked, spaced))
     plain = parts.flatten()
     stems = [pc.utf8_replace_slice(plain, length, 1 << 31, "*") for length in STEM_LENGTHS]
-    usable = pc.utf8_length(plain).to_numpy()[:, None] >= np.array([1, *STEM_LENGTHS])
+    usable = pc.utf8_length(plain).to_numpy()[:, None] > np.array([0, *STEM_LENGTHS])
     word, kind = np.nonzero(usable)
     forms = pa.concat_arrays([plain, *stems]).take(kind * len(plain) + word)
     return found, as_lists(forms, offsets_of(usable.sum(axis=1))[parts.offsets.to_numpy()])
 
 
-def _sets(found: Pieces, numbers: pa.ListArray) -> pa.ListArray:
-    """Given numbers per distinct piece, the distinct numbers of each text."""
+def _sets(found: Pieces, numbers: pa.ListArray, repeats: int = 1) -> pa.ListArray:
+    """Given numbers per distinct piece, those of each text in ascending order, each at most `repeats` times."""
     values, offsets = found.expand(numbers)
     pairs = np.sort(owners(offsets) << 32 | values)
-    first = np.diff(pairs, prepend=-1) > 0
-    return as_lists(pairs[first].astype(np.int32), offsets_of(first)[offsets])
+    kept = np.ones(len(pairs), bool)
+    kept[repeats:] = pairs[repeats:] != pairs[:-repeats]
+    return as_lists(pairs[kept].astype(np.int32), offsets_of(kept)[offsets])
 
 
-def _telling_cues(sample: DataFrame, toxic: int, clean: int) -> pa.Array:
-    """The cues of at least two toxic documents that lean most clearly towards them."""
+def _telling_cues(sample: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """Each `cue` that clearly leans towards the `toxic` documents, with its `evidence`."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -181,15 +188,18 @@ def _telling_cues(sample: DataFrame, toxic: int, clean: int) -> pa.Array:
             yield pa.record_batch({"cue": encoded.dictionary, "clean": counts[::2], "toxic": counts[1::2]})
 
     lift = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / (clean + 1))
-    chosen = (
+    error = F.sqrt(1 / F.col("toxic") + 1 / (F.col("clean") + 1))
+    return (
         sample.mapInArrow(tally, "cue string, clean bigint, toxic bigint")
         .groupBy("cue")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= 2) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "cue")
+        .where("toxic > 0")
+        .select("cue", (F.log(lift) - CAUTION * error).alias("evidence"))
+        .where(F.col("evidence") > MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "cue")
         .limit(MAX_CUES)
+        .toArrow()
     )
-    return chosen.toArrow()["cue"].combine_chunks()
 
 
 def _swaps(texts: pa.Array, identity_terms: IdentityTerms, cues: pa.Array) -> pa.ListArray:
@@ -208,22 +218,24 @@ def _swaps(texts: pa.Array, identity_terms: IdentityTerms, cues: pa.Array) -> pa
 
 
 def _fitted(
-    cues: pa.Array, examples: pa.Table, changes: pa.Table, swap_penalty: float, sparsity: float
+    telling: pa.Table, examples: pa.Table, swaps: pa.Table, swap_penalty: float, shrinkage: float
 ) -> ToxicityModel:
-    """Weights are fitted as squares, which keeps them positive and makes their sum a smooth penalty."""
-    held, lost, won = [CueRows(lists.combine_chunks()) for lists in (examples["cues"], *changes.columns[:2])]
-    toxic, stiffness, width = examples["label"].to_numpy(), swap_penalty * changes["weight"].to_numpy(), len(cues)
+    """Weights are fitted as squares, which keeps them positive. Those with little evidence shrink most."""
+    held = CueRows(examples["cues"].combine_chunks())
+    before, after = [CueRows(swaps[side].combine_chunks()) for side in ("before", "after")]
+    toxic, stiffness = examples["label"].to_numpy(), swap_penalty * swaps["weight"].to_numpy()
+    scales, width = telling["evidence"].to_numpy() ** 2, len(telling)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, roots = point[0], point[1:]
-        weights = roots**2
-        logits, change = bias + held.times(weights), won.times(weights) - lost.times(weights)
-        loss = np.logaddexp(0, logits).sum() - logits @ toxic + stiffness @ change**2 + sparsity * weights.sum()
+        bias, squares = point[0], point[1:] ** 2
+        weights = scales * squares
+        logits, change = bias + held.times(weights), after.times(weights) - before.times(weights)
+        penalty = stiffness @ change**2 + shrinkage * squares @ squares / 2
         excess, pull = logistic(logits) - toxic, 2 * stiffness * change
-        slope = held.transposed_times(excess, width) + sparsity
-        slope += won.transposed_times(pull, width) - lost.transposed_times(pull, width)
-        return loss, np.append(excess.sum(), 2 * roots * slope)
+        slope = after.transposed_times(pull, width) - before.transposed_times(pull, width)
+        slope = scales * (slope + held.transposed_times(excess, width)) + shrinkage * squares
+        gradient = np.append(excess.sum(), 2 * point[1:] * slope)
+        return np.logaddexp(0, logits).sum() - logits @ toxic + penalty, gradient
 
-    point = minimise(objective, np.full(1 + width, 0.5), STEPS)
-    used = point[1:] ** 2 > 1e-3
-    return ToxicityModel(cues.filter(used), point[1:][used] ** 2, float(point[0]))
+    point = minimise(objective, np.full(1 + width, 0.3), STEPS)
+    return ToxicityModel(telling["cue"].combine_chunks(), scales * point[1:] ** 2, float(point[0]))
