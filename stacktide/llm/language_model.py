@@ -36,8 +36,8 @@ COMMON_WORDS = (1 << 16) - FIRST_WORD
 WINDOW_TOKENS = 256
 BATCH_TOKENS = 1 << 18
 # Each state's emissions are smoothed as if it had also seen this many tokens of the whole corpus.
-PRIOR_TOKENS = 20_000
-STICKINESS = 0.9
+PRIOR_TOKENS = 10_000
+STICKINESS = 0.99
 # The share of earlier counts that a warm-up step keeps.
 MEMORY = 0.3
 
@@ -191,7 +191,7 @@ def maximised(counts: np.ndarray, unigram: np.ndarray) -> Parameters:
 
 def _initial(unigram: np.ndarray, states: int, seed: int) -> Parameters:
     """States that last and differ at random, so that each soon settles on one kind of text."""
-    emissions = unigram[:, None] * np.random.default_rng(seed).gamma(4, size=(len(unigram), states))
+    emissions = unigram[:, None] * np.random.default_rng(seed).gamma(2, size=(len(unigram), states))
     moves = STICKINESS * np.eye(states) + (1 - STICKINESS) / states
     return Parameters(np.full(states, 1 / states), moves, emissions / emissions.sum(axis=0))
 
