@@ -41,7 +41,7 @@ from stacktide.llm.arrays import (
 )
 from stacktide.llm.splitting import chunks, whole_text
 from stacktide.session import staging
-from stacktide.sources.paths import exists, full_uri
+from stacktide.sources.paths import arrow_uri, exists
 
 FILE_BYTES = 128 << 20
 FILE_DOCUMENTS = 500_000
@@ -80,7 +80,7 @@ def write_token_files(
     spark = docs.sparkSession
     if exists(spark, path):
         raise FileExistsError(path)
-    folder = full_uri(spark, path)
+    folder = arrow_uri(spark, path)
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_padding()
     tokenizer.no_truncation()
@@ -110,7 +110,7 @@ def read_token_files(
     `packed`, `ids` is a binary of little-endian unsigned 32-bit integers instead of a list. A frame
     or table that is damaged fails the job.
     """
-    folder = full_uri(spark, path)
+    folder = arrow_uri(spark, path)
     manifest = spark.read.schema(f"{FILES}, start bigint").parquet(f"{path}/manifest")
     wanted = None if doc_ids is None else np.fromiter(doc_ids, np.int64)
     if wanted is not None:
