@@ -30,6 +30,9 @@ PRUNING_OPTIONS = {
     **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+UP_TO_BRACKET = rf'(?:[^"\[\]{{}}]++|{JSON_STRING})*+[\[\]{{}}]?'
+HOLLOW_DEPTH = PARSER_MAX_DEPTH - 10
+SCAN_STATE = "struct<depth: int, start: int, end: int, kept: string>"
 # Put at the start of every string, so that strings stand out once all values are read as text.
 STRING_MARK = "s"
 
@@ -144,10 +147,29 @@ def _sealed(text: Column) -> Column:
 
 def _marked_document(text: Column) -> Column:
     """A complete document's text with `STRING_MARK` in all its strings, else null."""
-    values = _elements(F.regexp_replace(_sealed(text), JSON_STRING, f'"{STRING_MARK}$1'))
+    values = _elements(F.regexp_replace(let(_sealed(text), _hollowed), JSON_STRING, f'"{STRING_MARK}$1'))
     return let(values, lambda both: F.when(F.get(both, 1) == _seal(text), F.get(both, 0)))
 
 
+def _hollowed(text: Column) -> Column:
+    """`text` with the arrays and objects at `HOLLOW_DEPTH` emptied, in one pass over its brackets."""
+
+    def scan(state: Column, piece: Column) -> Column:
+        end, bracket = state["end"] + F.length(piece), F.right(piece, F.lit(1))
+        depth = state["depth"] + bracket.isin("[", "{").cast("int") - bracket.isin("]", "}").cast("int")
+        was_inside = state["depth"] >= HOLLOW_DEPTH
+        passed = F.concat(state["kept"], F.substr(text, state["start"], end - state["start"] + 1))
+        kept = F.when(~was_inside & (depth == HOLLOW_DEPTH), passed).otherwise(state["kept"])
+        return F.struct(depth, F.when(was_inside, end).otherwise(state["start"]), end, kept).cast(SCAN_STATE)
+
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit(UP_TO_BRACKET), 0),
+        F.expr("(0, 1, 0, '')").cast(SCAN_STATE),
+        scan,
+        lambda state: F.concat(state["kept"], F.substr(text, state["start"])),
+    )
+
+
 def _elements(array: Column) -> Column:
     return F.from_json(array, "array<string>", PRUNING_OPTIONS)
 
