@@ -1,6 +1,6 @@
 """Arrow batches as flat NumPy arrays with offsets, cut to sizes that a Python worker can afford."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 4 << 20
-MEMO_BYTES = 48 << 20
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -76,23 +75,3 @@ def python_values(values: pa.Array) -> list:
 def places_in(keys: pa.Array, known: pa.Array) -> np.ndarray:
     """The index of each key in `known`, or -1."""
     return pc.index_in(keys, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-
-
-class Memo:
-    """A function from strings to lists of integers that remembers its first `limit` bytes of results.
-
-    The strings met first in a corpus are mostly its common ones, so nothing is ever evicted.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], pa.ListArray], limit: int = MEMO_BYTES):
-        self._compute, self._limit = compute, limit
-        self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def __call__(self, distinct: pa.Array) -> pa.ListArray:
-        places = places_in(distinct, self._keys)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._keys) + np.arange(len(new))
-        values = pa.concat_arrays([self._values, self._compute(python_values(new))])
-        if self._keys.nbytes + new.nbytes + values.nbytes <= self._limit:
-            self._keys, self._values = pa.concat_arrays([self._keys, new]), values
-        return values.take(places)

@@ -8,6 +8,7 @@ lookups in the stored column, by the column functions below.
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stacktide.llm.arrays import Memo, as_lists, flat_bytes, flat_lists, offsets_of, text_spans
+from stacktide.llm.arrays import as_lists, flat_bytes, flat_lists, offsets_of, text_spans
+from stacktide.llm.memo import Memo, per_worker
 from stacktide.llm.splitting import PRE_TOKEN, chunks, whole_text
 
 MAX_REMEMBERED_PAIRS = 400_000
@@ -38,14 +40,13 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str | Path, text: str =
     token's string counts as one token once it is complete. Null and empty texts give an empty list.
     Nothing is shuffled, and a task needs memory in proportion to its longest text.
     """
-    definition = _byte_level_definition(tokenizer_path)
+    counter = per_worker(docs.sparkSession, partial(PrefixCounter, _byte_level_definition(tokenizer_path)))
 
     @F.arrow_udf("array<int>")
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(definition)
         for texts in batches:
             for span in text_spans(texts):
-                yield counter.of_texts(texts[span])
+                yield counter().of_texts(texts[span])
 
     return docs.withColumn("prefix_counts", prefix_counts(whole_text(text)))
 

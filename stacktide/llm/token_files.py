@@ -30,7 +30,6 @@ from tokenizers import Tokenizer
 
 from stacktide.llm.arrays import (
     BATCH_BYTES,
-    Memo,
     as_lists,
     as_texts,
     flat_lists,
@@ -39,6 +38,7 @@ from stacktide.llm.arrays import (
     spans,
     text_batches,
 )
+from stacktide.llm.memo import Memo
 from stacktide.llm.splitting import chunks, whole_text
 from stacktide.session import staging
 from stacktide.sources.paths import arrow_uri, exists
