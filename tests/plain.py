@@ -44,7 +44,7 @@ def _usable(capture: dict | None) -> bool:
     return bool(capture) and capture["status"] is not None and capture["status"] < 400
 
 
-def page_rows(capture: dict | None) -> list[dict]:
+def page_rows(capture: dict | None, limit: int | None = 25) -> list[dict]:
     if not _usable(capture):
         return []
     articles = _Tree(capture["body"] or "").stack[0].iter("article")
@@ -65,7 +65,7 @@ def page_rows(capture: dict | None) -> list[dict]:
             "topics": [],
             "url": "https://code.example" + links[0].get("href") if links[0].get("href") else None,
         }
-        for pos, card in enumerate(cards[:25])
+        for pos, card in enumerate(cards[:limit])
         if (links := card.findall(".//h2//a"))
     ]
 

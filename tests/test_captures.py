@@ -188,7 +188,7 @@ def test_parsers_match_plain_python(spark, data_dir):
 
     identities = scraping.normalize_repo_identity(spark, data_dir).groupBy("repo_name", "url").sum("cards")
     assert {(name, url): cards for name, url, cards in identities.collect()} == Counter(
-        (row["repo_name"], row["url"]) for row in pages
+        (row["repo_name"], row["url"]) for row in expected("trending_pages", lambda c: plain.page_rows(c, None))
     )
     counts = dicts(scraping.parse_counts(spark, data_dir))
     assert counts and all(row["stars"] == plain.count(row["written"]) for row in counts)

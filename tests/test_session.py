@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from stacktide.session import CHECKPOINT_SETTING, overridden, shared_folder
+from stacktide.session import CHECKPOINT_SETTING, overridden, shared_folder, staging
+from stacktide.sources.paths import own_folder
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -16,9 +17,10 @@ def test_cluster_uses_the_folder_that_it_names():
     assert shared_folder(session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
 
 
-def test_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        shared_folder(session_on("yarn", {}))
+        shared_folder(session_on(master, {}))
 
 
 def test_local_session_gets_a_temporary_folder():
@@ -34,3 +36,14 @@ def test_overridden_settings_come_back_after_an_error(spark):
         assert spark.conf.get("new.key") == "x"
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_staging_removes_its_own_tables_only(spark, tmp_path):
+    (tmp_path / "other").mkdir()
+    shared_folder(spark)
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)}
+    with overridden(spark, settings), staging(spark, "trial") as stage:
+        assert stage(spark.range(3)).count() == 3 and any(tmp_path.glob("trial-*/0/part-*"))
+    with pytest.raises(FileExistsError), own_folder(spark, str(tmp_path / "other")):
+        pass
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]

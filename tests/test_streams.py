@@ -153,8 +153,9 @@ def test_momentum_follows_the_clock(spark, warehouse, tmp_path):
         columns = ["tool", "appearances", "last_7d"]
         return tuples(LoggedTable(spark, warehouse.path("live_momentum"), trends.MOMENTUM, TOOL_KEY).read(), *columns)
 
+    inbox = table_path(tmp_path, "tech_signals")
     for rows in ([signal(days_ago(90), ["old"]), signal(days_ago(7), ["a"])], [signal(TODAY, ["b"])]):
-        frame(spark, "tech_signals", rows).coalesce(1).write.mode("append").parquet(table_path(tmp_path, "tech_signals"))
+        frame(spark, "tech_signals", rows).coalesce(1).write.mode("append").parquet(inbox)
     signals, clock = stream_table(spark, tmp_path, "tech_signals", max_files=1), iter([TODAY, days_ago(-1)])
     trends.stream_momentum(signals, warehouse, clock.__next__).awaitTermination()
     assert saved() == [("a", 1, 0), ("b", 1, 1)]
