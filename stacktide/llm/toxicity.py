@@ -101,7 +101,8 @@ def fit_toxicity(
                 yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], **found})
 
         swap = "struct<before: array<int>, after: array<int>, weight: double>"
-        described = stage(sample.mapInArrow(describe, f"doc_id bigint, label int, cues array<int>, swaps array<{swap}>"))
+        schema = f"doc_id bigint, label int, cues array<int>, swaps array<{swap}>"
+        described = stage(sample.mapInArrow(describe, schema))
         examples = described.drop("swaps").toArrow().sort_by("doc_id")
         changes = (
             described.select(F.inline("swaps"))
