@@ -35,6 +35,7 @@ def lookup(
     salt_by: Sequence[str],
     how: str = "left",
     hot: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` with few rows per key, as a left, inner, semi or anti join.
 
@@ -44,6 +45,7 @@ def lookup(
 
     Finding the hot keys takes a pass over `rows`. If those are costly, or are joined many times,
     pass as `hot` the `hot_keys` of a frame with about the same keys; the result doesn't depend on it.
+    `strategy` is a join hint for the table; without one, Spark chooses by its size.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
@@ -54,7 +56,7 @@ def lookup(
     repeated = table.join(hot, keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    return dealt.join(repeated.hint(strategy) if strategy else repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def join_days(rows: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
