@@ -40,7 +40,7 @@ from stacktide.session import Stage, staged, staging
 NEAR_COPY = Similarity()
 TILE_LOAD = 1 << 19
 # What a text weighs in a tile besides its shingles. This bounds the number of short texts in one.
-TEXT_LOAD = 1 << 10
+TEXT_LOAD = 1 << 12
 
 
 def jaccard_components(
@@ -125,7 +125,8 @@ def _screened(texts: DataFrame, unshared: DataFrame, similarity: Similarity) ->
             sets = as_texts(shingles, 8 * offsets, pa.binary()).take(pa.array(np.arange(len(batch)), mask=settled))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": np.diff(offsets), "shingles": sets})
 
-    counted = lookup(texts, unshared, ["doc_id"], ["text"]).fillna(0, ["even", "odd"])
+    # The counts grow with the corpus, and compress so well that Spark would misjudge a broadcast.
+    counted = lookup(texts, unshared, ["doc_id"], ["text"], strategy="merge").fillna(0, ["even", "odd"])
     screened = counted.mapInArrow(screen, "doc_id bigint, n_shingles bigint, shingles binary")
     return screened.withColumn("fingerprint", F.unhex(F.md5("shingles")))
 
