@@ -30,7 +30,7 @@ class Chains:
         rank = np.argsort(np.argsort(-lengths, kind="stable"))
         self.order = np.empty(len(owner), np.int64)
         self.order[bounds[np.arange(len(owner)) - offsets[owner]] + rank[owner]] = np.arange(len(owner))
-        self._steps = list(pairwise(bounds.tolist()))
+        self._bounds = bounds.tolist()
         self._owner, self._count, self._started = owner[self.order], len(lengths), np.count_nonzero(lengths)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -41,7 +41,7 @@ class Chains:
         """State probabilities given each prefix, and the factors whose product is a sequence's weight."""
         filtered, scales, ones = np.empty_like(evidence), np.empty(len(evidence)), np.ones(len(start))
         expected = start[None]
-        for first, end in self._steps:
+        for first, end in pairwise(self._bounds):
             joint = expected[: end - first] * evidence[first:end]
             scales[first:end] = scale = joint @ ones
             expected = np.divide(joint, scale[:, None], out=filtered[first:end]) @ moves
@@ -50,7 +50,7 @@ class Chains:
     def posterior(self, start: np.ndarray, moves: np.ndarray, evidence: np.ndarray) -> Posterior:
         states, scales = self.forward(start, moves, evidence)
         flow, ahead = np.zeros_like(moves), np.empty((0, len(start)))
-        for first, end in reversed(self._steps):
+        for end, first in pairwise(reversed(self._bounds)):
             continued = states[first : first + len(ahead)]
             flow += continued.T @ ahead
             future = ahead @ moves.T

@@ -1,4 +1,4 @@
-"""The corpus tables, each read with its declared schema, and the tokenizer files."""
+"""Where the corpus tables and the tokenizer files are found."""
 
 import os
 from pathlib import Path
@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stacktide.sources.tables import table_path
 
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<double>, label int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `TABLES`. Embeddings may be stored in single or double precision."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """`documents`, `labels` or `embeddings` with all their columns. Operators cast those that they read."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -12,21 +12,26 @@ from tokenizers import Tokenizer
 from stacktide.llm.bpe import load_ranks
 from stacktide.llm.queries import ENCODING_RANKS
 from stacktide.llm.splitting import PRE_TOKEN
-from stacktide.llm.tables import TABLES, tokenizer_file
+from stacktide.llm.tables import tokenizer_file
 from tests.support import frame
 
+TABLES = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<double>, label int",
+}
 ODD_TEXTS = [
     None,
     "",
     " \t\r\n ",
-    "Hello, world. It's  they're we'll\n\n\nNEXT    　x 12345 ...,",
+    "Hello, world. It's  they're we'll\n\n\nNEXT  \u00a0 \u3000x 12345 ...,",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|endoftext",
-    "naïve café ΟΔΟΣ İ 日本語のテキスト 👩‍👩‍👧 \x00\x1c\x85﻿�",
+    "naïve cafe\u0301 ΟΔΟΣ İ 日本語のテキスト 👩\u200d👩\u200d👧 \x00\x1c\x85\ufeff\ufffd",
     "ab" * 3000 + " " * 700 + "=" * 900,
 ]
 # Pieces that sit on the edges of the splitting rules.
 TRICKY_TEXTS = st.lists(
-    st.sampled_from([*"asrevlT'.,1é日😀 \n\t\x1c\x85\xa0   　", "  ", "the", "<|endoftext|>"]),
+    st.sampled_from([*"asrevlT'.,1é日😀 \n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000", "  ", "the", "<|endoftext|>"]),
     max_size=14,
 ).map("".join)
 # Names that operators use inside or add to their results.
