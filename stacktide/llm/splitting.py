@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from stacktide.llm.arrays import as_lists, as_texts, flat_bytes, flat_lists, python_values
 
@@ -15,6 +17,7 @@ from stacktide.llm.arrays import as_lists, as_texts, flat_bytes, flat_lists, pyt
 WORD = r"[^\x20\x09-\x0D]+"
 # The pre-tokens of byte-level BPE: contractions, letters, digits, other signs and white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+TOKENIZER_SPLIT = Split(Regex(PRE_TOKEN.pattern), "isolated")
 LATIN_PRE_TOKEN = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -71,7 +74,7 @@ def pre_tokens(texts: pa.Array) -> Pieces:
     found = chunks(texts)
     mixed = ~pc.match_substring_regex(found.distinct, LATIN_PRE_TOKEN).to_numpy(zero_copy_only=False)
     plain = found.distinct.filter(~mixed)
-    split = [PRE_TOKEN.findall(chunk) for chunk in python_values(found.distinct.filter(mixed))]
+    split = [split_chunk(chunk) for chunk in python_values(found.distinct.filter(mixed))]
     lists = pa.concat_arrays(
         [as_lists(plain, np.arange(len(plain) + 1)), pa.array(split, pa.list_(pa.string()))]
     )
@@ -80,6 +83,17 @@ def pre_tokens(texts: pa.Array) -> Pieces:
     return Pieces(parts.distinct, *found.expand(as_lists(parts.codes, parts.offsets).take(places)))
 
 
+def split_chunk(chunk: str) -> list[str]:
+    """The pre-tokens of one chunk.
+
+    Pattern engines disagree on the letters of the newest Unicode versions. Python takes those as
+    unprintable, and leaves them to the slower engine that tokenizers use.
+    """
+    if chunk.isascii() or chunk.lstrip().isprintable():
+        return PRE_TOKEN.findall(chunk)
+    return [piece for piece, _ in TOKENIZER_SPLIT.pre_tokenize_str(chunk)]
+
+
 def _encoded(pieces: pa.Array, offsets: np.ndarray) -> Pieces:
     encoded = pieces.dictionary_encode()
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), offsets)

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from stacktide.llm.arrays import as_lists, flat_bytes, flat_lists, offsets_of, text_spans
 from stacktide.llm.memo import Memo, per_worker
-from stacktide.llm.splitting import PRE_TOKEN, chunks, whole_text
+from stacktide.llm.splitting import chunks, split_chunk, whole_text
 
 MAX_REMEMBERED_PAIRS = 400_000
 SPACE = regex.compile(r"\s")
@@ -112,7 +112,7 @@ class PrefixCounter:
 
     def _of_ordinary(self, text: str, before: int) -> list[int]:
         counts, previous, before_previous = [], "", before
-        for piece in PRE_TOKEN.findall(text):
+        for piece in split_chunk(text):
             own = self._of_pre_token(piece, before)
             after = own[-1]
             if piece in LONG_CONTRACTIONS:

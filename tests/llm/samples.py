@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "Hello, world. It's  they're we'll\n\n\nNEXT  \u00a0 \u3000x 12345 ...,",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|endoftext",
     "naïve cafe\u0301 ΟΔΟΣ İ 日本語のテキスト 👩\u200d👩\u200d👧 \x00\x1c\x85\ufeff\ufffd",
-    "ab" * 3000 + " " * 700 + "=" * 900,
+    "\u088f's x\U000323b0't \U00011de0'd " + "ab" * 3000 + " " * 700 + "=" * 900,
 ]
 # Pieces that sit on the edges of the splitting rules.
 TRICKY_TEXTS = st.lists(
