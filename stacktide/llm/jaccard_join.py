@@ -7,13 +7,13 @@ one, taken in an order common to all, one is in the other too. The join uses tha
    which settles most texts with one aggregation.
 2. Let one text stand for all with the same set, and join the rest on their rarest cells only, so
    that shared boilerplate brings no texts together.
-3. Verify each bucket in tiles of bounded size. A tile returns only links that connect something
-   new, so a group of near copies costs about its size and not its square.
+3. Verify each bucket in tiles of bounded size. For components, a tile returns only links that
+   connect something new, so a group of near copies costs about its size and not its square.
 
 Shingles are compared by 64-bit hashes; nothing else is approximate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +31,7 @@ from stacktide.llm.arrays import (
     text_spans,
 )
 from stacktide.llm.components import smallest_reachable
-from stacktide.llm.parity_sketches import Similarity
+from stacktide.llm.parity_sketches import Link, Similarity, Tile
 from stacktide.llm.splitting import whole_text
 from stacktide.operators.joins import hot_keys, lookup
 from stacktide.operators.ranking import top_per_group
@@ -41,6 +41,7 @@ NEAR_COPY = Similarity()
 TILE_LOAD = 1 << 19
 # What a text weighs in a tile besides its shingles. This bounds the number of short texts in one.
 TEXT_LOAD = 1 << 12
+LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
 def jaccard_components(
@@ -54,25 +55,37 @@ def jaccard_components(
     has the links of all their texts. Other columns are ignored. `tile_load` bounds the shingles
     that a task verifies at once, and never changes the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     with staging(docs.sparkSession, "jaccard") as stage:
-        screened = stage(_screened(texts, stage(_unshared_cells(texts, similarity)), similarity))
-        suspects = screened.dropna(subset="fingerprint")
-        firsts = top_per_group(suspects, ["fingerprint"], ["doc_id"], 1)
-        sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()))
-        originals = sets.selectExpr("fingerprint", "doc_id AS original")
-        copies = lookup(suspects.select("fingerprint", "doc_id"), originals, ["fingerprint"], ["doc_id"])
-        members = stage(_sliced(stage(_buckets(sets, similarity, stage)), tile_load))
-        links = stage(_verified(_overlapping_tiles(members), sets, similarity))
-        roots = smallest_reachable(links.union(copies.drop("fingerprint")), stage)
+        screened, sets, members = _candidates(docs, similarity, tile_load, stage)
+
+        def connections(tiles: DataFrame) -> DataFrame:
+            return _verified(tiles, sets, similarity, Tile.spanning_links).drop("jaccard")
+
+        links = stage(connections(_overlapping_tiles(members)))
+        roots = smallest_reachable(links.union(_copies(screened, sets)), stage)
         remaining = stage(_remaining_tiles(members, roots, tile_load, stage))
         if not remaining.isEmpty():
-            roots = smallest_reachable(roots.union(_verified(remaining, sets, similarity)), stage)
+            roots = smallest_reachable(roots.union(connections(remaining)), stage)
         sizes = screened.select("doc_id", "n_shingles")
         placed = lookup(sizes, roots.toDF("doc_id", "root"), ["doc_id"], ["n_shingles"])
         return staged(placed.select(*sizes.columns, _root().alias("component_id")), "components")
 
 
+def jaccard_links(docs: DataFrame, similarity: Similarity = NEAR_COPY, tile_load: int = TILE_LOAD) -> DataFrame:
+    """The join's links as `doc_id`, a greater `other_id`, and their `jaccard` index.
+
+    The least id stands for all documents with its set of shingles, and is linked to each of them
+    with the index 1. Among those that stand for a set, every similar pair is a link. So the result
+    grows with the square of a group of near copies, which `jaccard_components` avoids. Odd rows are
+    treated as there.
+    """
+    with staging(docs.sparkSession, "jaccard") as stage:
+        screened, sets, members = _candidates(docs, similarity, tile_load, stage)
+        similar = _verified(_all_tiles(members), sets, similarity, Tile.all_links)
+        links = similar.union(_copies(screened, sets).withColumn("jaccard", F.lit(1.0))).where("doc_id != other_id")
+        return staged(links.groupBy("doc_id", "other_id").agg(F.max("jaccard").alias("jaccard")), "links")
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """One row of each component, that with the least id, with all its columns. Rows without an id stay."""
     others = jaccard_components(docs, similarity).where("doc_id != component_id")
@@ -83,6 +96,24 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Dat
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
+def _candidates(
+    docs: DataFrame, similarity: Similarity, tile_load: int, stage: Stage
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All screened rows, the distinct sets that may have a partner, and the members of their buckets."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    screened = stage(_screened(texts, stage(_unshared_cells(texts, similarity)), similarity))
+    firsts = top_per_group(screened.dropna(subset="fingerprint"), ["fingerprint"], ["doc_id"], 1)
+    sets = stage(firsts.withColumn("set_id", F.monotonically_increasing_id()))
+    return screened, sets, stage(_sliced(stage(_buckets(sets, similarity, stage)), tile_load))
+
+
+def _copies(screened: DataFrame, sets: DataFrame) -> DataFrame:
+    """The id that stands for each set, with every id that has that set."""
+    holders = screened.select("fingerprint", "doc_id").dropna()
+    originals = sets.selectExpr("fingerprint", "doc_id AS original")
+    return lookup(holders, originals, ["fingerprint"], ["doc_id"]).select("original", "doc_id")
+
+
 def _unshared_cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each id, how many leading cells no other text has, in its `even` and in its `odd` band.
 
@@ -177,6 +208,18 @@ def _sliced(members: DataFrame, tile_load: int) -> DataFrame:
     return lookup(members, slices, ["bucket"], ["set_id"], "inner")
 
 
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """One tile for every two slices of a bucket, and one for each slice with itself."""
+    return members.withColumns({"slice": _slice("slices"), "partner": _each("slices")}).selectExpr(
+        "bucket",
+        "least(slice, partner) * slices + greatest(slice, partner) AS tile",
+        "set_id",
+        "doc_id AS group",
+        "slice <= partner AS seeks",
+        "slice >= partner AS offers",
+    )
+
+
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """A small bucket is one tile. In a large one each set joins two, so that links chain across them."""
     tile = F.explode(F.array_distinct(F.array(_slice("slices", 1), _slice("slices", 2))))
@@ -208,8 +251,10 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_load: int, stage
     )
 
 
-def _verified(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the groups that turn out to hold similar sets; fewer than a tile has members."""
+def _verified(
+    tiles: DataFrame, sets: DataFrame, similarity: Similarity, links_of: Callable[[Tile], Iterator[Link]]
+) -> DataFrame:
+    """Bring each tile's shingles together, and find its links."""
     roles = ("group", "seeks", "offers")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,15 +264,15 @@ def _verified(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             for start, end in pairwise(batch["members"].offsets.to_pylist()):
                 packed = python_values(members.field("shingles")[start:end])
                 shingles = [np.frombuffer(data, np.uint64) for data in packed]
-                links += similarity.spanning_links(shingles, *[column[start:end] for column in columns])
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+                links += links_of(Tile(similarity, shingles, *[column[start:end] for column in columns]))
+            yield pa.RecordBatch.from_struct_array(pa.array(links, LINK))
 
     return (
         lookup(tiles, sets.select("set_id", "shingles"), ["set_id"], ["bucket", "tile"], "inner")
         .repartition("bucket", "tile")
         .groupBy("bucket", "tile")
         .agg(F.collect_list(F.struct(*roles, "shingles")).alias("members"))
-        .mapInArrow(verify, "node bigint, root bigint")
+        .mapInArrow(verify, "doc_id bigint, other_id bigint, jaccard double")
     )
 
 

@@ -5,6 +5,7 @@ Shingles that two sets share cancel out between their sketches, so the number of
 their Hamming distance, is at most the size of the sets' symmetric difference.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +17,8 @@ import xxhash
 from stacktide.llm.arrays import offsets_of, owners, python_values, run_sums
 from stacktide.llm.splitting import words
 
+Link = tuple[int, int, float | None]
+
 # The multipliers of the SplitMix64 finaliser.
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # Keeps the few shingles of a short text in cells of their own.
@@ -96,28 +99,54 @@ class Similarity:
         """Sets of these sizes are similar exactly if their symmetric difference is no larger."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
-    def spanning_links(
-        self, sets: list[np.ndarray], groups: np.ndarray, seeks: np.ndarray, offers: np.ndarray
-    ) -> list[tuple[int, int]]:
-        """Merge the `groups` of similar sets, one that `seeks` and one that `offers`.
 
-        Returns each group that was merged away with the smallest that it joined. Sketches with
-        cells of one bit rule out most pairs, and pairs that are already connected are skipped.
-        """
-        sizes, merged = np.array([len(shingles) for shingles in sets]), groups.copy()
-        width = sizes.max() * BITS_PER_SHINGLE // 64 + 1
+class Tile:
+    """A bounded number of sets, in which each that `seeks` is compared with those that `offer`.
+
+    Sketches with cells of one bit rule out most pairs before their shingles are compared. Links
+    name the sets' `groups`, the smaller first.
+    """
+
+    def __init__(
+        self, similarity: Similarity, sets: list[np.ndarray], groups: np.ndarray, seeks: np.ndarray, offer: np.ndarray
+    ):
+        self._similarity, self._sets, self._groups, self._offer = similarity, sets, groups, offer
+        self._seekers, self._sizes = np.flatnonzero(seeks), np.array([len(shingles) for shingles in sets])
+        width = self._sizes.max() * BITS_PER_SHINGLE // 64 + 1
         bits = (np.concatenate(sets) % np.uint64(width * 64)).astype(np.int64)
-        sketches = np.zeros((len(sets), width), np.int64)
-        np.bitwise_xor.at(sketches.ravel(), owners(offsets_of(sizes)) * width + bits // 64, 1 << bits % 64)
-        for own in np.flatnonzero(seeks):
-            others = np.flatnonzero(offers & (merged != merged[own]))
-            distances = np.bitwise_count((sketches[others] ^ sketches[own]).view(np.uint64)).sum(axis=1)
-            allowed = self.most_difference(sizes[own], sizes[others])
-            for other, most in zip(others[distances <= allowed], allowed[distances <= allowed]):
+        sketches = np.zeros(len(sets) * width, np.int64)
+        np.bitwise_xor.at(sketches, owners(offsets_of(self._sizes)) * width + bits // 64, 1 << bits % 64)
+        self._sketches = sketches.view(np.uint64).reshape(len(sets), width)
+
+    def all_links(self) -> Iterator[Link]:
+        """Every similar pair, with its Jaccard index."""
+        waiting = self._offer.copy()
+        for own in self._seekers:
+            waiting[own] = False
+            for other in self._candidates(own, waiting):
+                if jaccard := self._verified(own, other):
+                    yield *sorted(self._groups[[own, other]].tolist()), jaccard
+
+    def spanning_links(self) -> Iterator[Link]:
+        """Each group with the least that it reaches. Pairs that are connected already are skipped."""
+        merged = self._groups.copy()
+        for own in self._seekers:
+            for other in self._candidates(own, self._offer & (merged != merged[own])):
                 low, high = sorted((merged[own], merged[other]))
-                if low != high and len(np.setxor1d(sets[own], sets[other], assume_unique=True)) <= most:
+                if low != high and self._verified(own, other):
                     merged[merged == high] = low
-        return sorted(set(zip(groups[merged != groups].tolist(), merged[merged != groups].tolist())))
+        return ((low, high, None) for low, high in set(zip(merged.tolist(), self._groups.tolist())) if low != high)
+
+    def _candidates(self, own: int, among: np.ndarray) -> np.ndarray:
+        others = np.flatnonzero(among)
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[own]).sum(axis=1)
+        return others[distances <= self._similarity.most_difference(self._sizes[own], self._sizes[others])]
+
+    def _verified(self, own: int, other: int) -> float | None:
+        """The Jaccard index of two sets, if they are similar."""
+        common = len(np.intersect1d(self._sets[own], self._sets[other], assume_unique=True))
+        union = self._sizes[own] + self._sizes[other] - common
+        return common / union if 100 * common >= self._similarity.percent * union else None
 
 
 def _run_starts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

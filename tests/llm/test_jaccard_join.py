@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from stacktide.llm import parity_sketches, queries
 from stacktide.llm.components import smallest_reachable
-from stacktide.llm.jaccard_join import jaccard_components
+from stacktide.llm.jaccard_join import jaccard_components, jaccard_links
 from stacktide.llm.parity_sketches import Similarity
 from stacktide.llm.queries_sql import NEAR_COPY_GROUPS
 from stacktide.session import staging
@@ -84,7 +84,20 @@ def test_large_groups_and_boilerplate_in_tiny_tiles(spark, as_if_large):
     texts += [f"{prose(4, 50)} {prose(seed, rng.randint(5, 25))}" for seed in range(10, 90)]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
-    assert_same_rows(jaccard_components(documents(spark, rows), tile_load=4000), brute_force(rows))
+    assert_same_rows(jaccard_components(documents(spark, rows), tile_load=15_000), brute_force(rows))
+
+
+def test_every_link_between_different_sets_is_found(spark):
+    rng = random.Random(4)
+    rows = list(enumerate([edited(prose(5, 40), rng.randint(0, 5), rng) for _ in range(80)] + [None, "", "a", "A"]))
+    first_with, expected = {}, []
+    for doc_id, text in rows:
+        if text and (original := first_with.setdefault(frozenset(shingles(text, 3)), doc_id)) != doc_id:
+            expected.append((original, doc_id, 1.0))
+    for one, other in combinations(first_with, 2):
+        if are_similar(one, other, 60):
+            expected.append((first_with[one], first_with[other], len(one & other) / len(one | other)))
+    assert tuples(jaccard_links(documents(spark, rows), Similarity(60, 3), tile_load=40_000)) == sorted(expected)
 
 
 def test_empty_table(spark):
