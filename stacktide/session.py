@@ -30,6 +30,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Spares a JSON document with a repeated key the slower way through pruning.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Iterative jobs and streams run more distinct plans than the default hundred, again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars, so generated code needn't look for classes through a loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,13 +24,11 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny jobs spend their time on listing folders, side files and compiling code.
+            # Tiny jobs spend their time on listing folders and on side files.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
