@@ -53,8 +53,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, bits: int, k: int = 10)
         for radius in range(max(width for _, _, width in segments) + 1):
             reach = len(segments) * radius
             tables = searching.select("*", _cut("wanted", segments)).where(f"{reach} + segment <= bound")
+            # Spark would size the probes by the few queries that they come from, and broadcast them.
             found = (
-                lookup(index, _flipped(tables, radius), ["segment", "value"], ["vec_id"], "inner", hot)
+                lookup(index, _flipped(tables, radius), ["segment", "value"], ["vec_id"], "inner", hot, "merge")
                 .where((distance <= F.col("bound")) & (F.col("vec_id") != F.col("query_id")))
                 .select("query_id", "vec_id", distance.alias("distance"))
             )
