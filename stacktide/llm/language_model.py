@@ -137,7 +137,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         rows = stage(texts.mapInArrow(score, schema).withColumns(numbered))
         known = (
             rows.select("row", F.explode("rare").alias("word"))
-            .join(model.counts, "word")
+            .join(model.counts.hint("merge"), "word")
             .groupBy("row")
             .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
         )
