@@ -105,7 +105,7 @@ def fit_quality(
     """Fit the field to `labels`, in which `label` is 1 for a good `doc_id` and 0 for a bad one.
 
     The sample is bounded: at most `max_documents`, and from each a run of at most `max_lines` at a
-    place that its id decides. Lines take their document's label. The runs are spliced into chains,
+    place that a hash decides. Lines take their document's label. The runs are spliced into chains,
     so that the field also sees good text turn bad and back. Null and contradictory labels are
     ignored, and without any label every line is as likely good as bad.
     """
@@ -120,7 +120,7 @@ def fit_quality(
             runs = as_texts(lines.levels[chosen].ravel(), FEATURES * offsets_of(taken), pa.binary())
             yield pa.record_batch({"draw": batch["draw"], "label": batch["label"], "run": runs})
 
-    sample = labelled_sample(docs, labels, label, max_documents).withColumn("draw", F.xxhash64("doc_id"))
+    sample = labelled_sample(docs, labels, label, max_documents).withColumn("draw", F.xxhash64("text", "label"))
     runs = sample.mapInArrow(sample_runs, "draw bigint, label int, run binary").toArrow().sort_by("draw")
     levels, offsets = flat_bytes(runs["run"].combine_chunks())
     good = np.repeat(runs["label"].to_numpy(), np.diff(offsets) // FEATURES)
