@@ -12,11 +12,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacktide.llm.arrays import (
+    BATCH_BYTES,
     as_lists,
     as_texts,
     flat_bytes,
@@ -24,6 +26,7 @@ from stacktide.llm.arrays import (
     offsets_of,
     places_in,
     python_values,
+    spans,
     text_batches,
     text_spans,
 )
@@ -37,7 +40,7 @@ COMMON_WORDS = 1 << 19
 # A place among the common words is written in at most three groups of seven bits.
 PLACE_SHIFTS = np.array([0, 7, 14], np.int32)
 LAYOUT_BATCH_BYTES = 2 << 20
-IDS_PER_ROW = 16
+MAX_VOCABULARY = 1 << 20
 
 
 def load_ranks(path: str | Path) -> dict[bytes, int]:
@@ -47,11 +50,11 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, the `ids` of its whole `text`, and a `sequence_key`.
+    """One row per row of `docs`: `doc_id`, and the `ids` of its whole `text`.
 
-    Special tokens aren't recognised. Null and empty texts give no ids. The key is a hash of id and
-    text, so a null or repeated `doc_id` does no harm. Other columns are ignored. `common_words`
-    bounds the broadcast and never changes the result.
+    Special tokens aren't recognised. Null and empty texts give no ids. Words find their text by a
+    hash of id and text, so a null or repeated `doc_id` does no harm. Other columns are ignored.
+    `common_words` bounds the broadcast and never changes the result.
     """
     if not 0 <= common_words < 1 << 21:
         raise ValueError("common_words must be from 0 to 2,097,151")
@@ -67,41 +70,31 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> D
     return _reassembled(texts, rare, words, ids)
 
 
-def decode(sequences: DataFrame, ranks: Ranks, key: str = "sequence_key") -> DataFrame:
-    """`sequences` with `decoded`, the bytes that their `ids` stand for, in place of `ids`.
+def decode(sequences: DataFrame, tokens: DataFrame) -> DataFrame:
+    """`sequences` with `decoded`, the bytes that their `ids` stand for in the table `tokens`.
 
-    Rows with equal `key` must be equal. Null and unknown ids add no bytes, and a null list gives
-    none. The ids are exploded, several to a row, and joined to the broadcast token table. The
-    output of `encode` is already partitioned by its key, so regrouping it takes no shuffle.
+    The table is broadcast, after a check of its size, and each task joins its flattened ids to it.
+    So the ids are neither exploded into rows nor shuffled. Null and unknown ids add no bytes, and
+    a null list gives none.
     """
-    others = sequences.drop("ids", "decoded", key).columns
-    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
-    lanes = range(IDS_PER_ROW)
-    rows = sequences.select(
-        F.col(key).alias("key"), F.struct(*others).alias("others"), "ids", F.explode(starts).alias("start")
-    ).select(
-        "key",
-        "start",
-        F.when(F.col("start") == 0, F.col("others")).alias("others"),
-        *[F.get("ids", F.col("start") + lane).alias(f"id{lane}") for lane in lanes],
-    )
-    table = F.broadcast(token_table(sequences.sparkSession, ranks))
-    for lane in lanes:
-        rows = rows.join(table.toDF(f"id{lane}", f"bytes{lane}"), f"id{lane}", "left")
-    # Spark joins lists of strings but not of binaries. These casts leave the bytes as they are.
-    piece = F.concat_ws("", *[F.col(f"bytes{lane}").cast("string") for lane in lanes])
-    pieces = F.sort_array(F.collect_set(F.struct("start", "piece")))["piece"]
-    return (
-        rows.select("key", "start", "others", piece.alias("piece"))
-        .groupBy("key")
-        .agg(
-            F.first("others", ignorenulls=True).alias("others"),
-            F.count("others").cast("int").alias("copies"),
-            F.array_join(pieces, "").cast("binary").alias("decoded"),
-        )
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(F.col("key").alias(key), "others.*", "decoded")
-    )
+    table = tokens.select(F.col("id").cast("int"), "bytes").dropna().limit(MAX_VOCABULARY + 1).toArrow()
+    if len(table) > MAX_VOCABULARY:
+        raise ValueError(f"The token table has over {MAX_VOCABULARY} rows")
+    shared = sequences.sparkSession.sparkContext.broadcast(table)
+
+    # Handing the ids back lets Spark run this in the same Python worker as a preceding `encode`.
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known_ids, known_bytes = [column.combine_chunks() for column in shared.value.columns]
+        for batch in batches:
+            for ids in (batch[span] for span in spans(np.diff(batch.offsets), BATCH_BYTES // 4)):
+                rows, offsets = pc.index_in(ids.flatten(), known_ids), ids.offsets.to_numpy()
+                data, bounds = flat_bytes(known_bytes.take(rows).fill_null(b""))
+                decoded = as_texts(data, bounds[offsets - offsets[0]], pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "bytes"])
+
+    both = sequences.withColumn("decoded", joined(F.col("ids").cast("array<int>")))
+    return both.withColumns({"ids": F.col("decoded.ids"), "decoded": F.col("decoded.bytes")})
 
 
 def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
@@ -190,7 +183,7 @@ def _reassembled(texts: DataFrame, rare: DataFrame, words: Broadcast, ids: Broad
     return (
         texts.select("doc_id", "sequence_key", layout("text").alias("layout"))
         .join(gathered.hint("merge"), "sequence_key", "left")
-        .select("doc_id", filled("layout", "rare").alias("ids"), "sequence_key")
+        .select("doc_id", filled("layout", "rare").alias("ids"))
     )
 
 

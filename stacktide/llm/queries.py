@@ -64,12 +64,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Checksums of each document's token ids, and of the bytes that they decode to."""
     ranks = bpe.load_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-    }
-    decoded = bpe.decode(encoded.withColumns(digests), ranks)
-    return decoded.select("doc_id", *digests, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.decode(encoded, bpe.token_table(spark, ranks)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
