@@ -7,31 +7,40 @@ from pyspark.sql import functions as F
 
 from stacktide.functions.scores import commonest, recency_counts, totals
 from stacktide.functions.text import words
-from stacktide.operators.joins import hot_keys, lookup
+from stacktide.operators.co_use import pairs_in_sets
+from stacktide.operators.graph import connected_components
+from stacktide.operators.joins import lookup
 from stacktide.operators.layout import spread
 from stacktide.operators.momentum import with_momentum_score
 from stacktide.operators.ranking import top_per_group
 from stacktide.schemas import CATEGORIES
 from stacktide.session import checkpointed
 
-MAX_SWEEPS = 10
 
-
-def discover_themes(signals: DataFrame, records: DataFrame, as_of: date, related: int = 8) -> DataFrame:
+def discover_themes(
+    signals: DataFrame, records: DataFrame, as_of: date, min_jaccard: float = 0.1, related: int = 8
+) -> DataFrame:
     """One row per theme: its number of `words`, commonest category, repositories and momentum.
 
-    A theme is a group of topical words that turn up in the same repositories' use cases,
-    descriptions and README snippets. It is named after its commonest word, and the next ones are
-    shown as `related`. Each repository joins the theme that weighs most in its texts, by TF-IDF.
-    Those without a topical word make up a row with a null `theme`. Momentum counts the signals of a
-    theme's repositories.
+    A theme is a group of topical words from use cases, descriptions and README snippets. Two words
+    belong together if their repositories overlap by `min_jaccard`. A theme is named after its
+    commonest word, and the next ones are shown as `related`. Each repository joins the theme that
+    weighs most in its texts, by TF-IDF. Those without a topical word make up a row with a null
+    `theme`. Momentum counts the signals of a theme's repositories.
     """
     repos = checkpointed(_repo_activity(signals, records, as_of))
     terms = checkpointed(_repo_terms(signals, records))
     weighed = lookup(terms, _topical_terms(terms, repos), ["term"], ["repo_name"], "inner")
     # Whole weights add up to the same sums in any order, so ties are always broken alike.
     uses = checkpointed(weighed.selectExpr("repo_name", "term", "ceil(texts * rarity * 1000) AS weight"))
-    vocabulary, members = _grouped_by_co_occurrence(uses)
+    vocabulary = checkpointed(_grouped_words(uses, min_jaccard))
+    members = (
+        lookup(uses, vocabulary, ["term"], ["repo_name"], "inner")
+        .groupBy("repo_name", "group")
+        .agg(*totals("weight"))
+        .groupBy("repo_name")
+        .agg(commonest("group", "weight").alias("group"))
+    )
     leading = top_per_group(vocabulary, ["group"], [F.desc("holders"), "term"], related + 1)
     names = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     themes = (
@@ -40,7 +49,7 @@ def discover_themes(signals: DataFrame, records: DataFrame, as_of: date, related
         .join(vocabulary.groupBy("group").agg(F.count("*").alias("words")), "group")
     )
     activity = (
-        repos.join(members.select("repo_name", "group"), "repo_name", "left")
+        repos.join(members, "repo_name", "left")
         .groupBy("group", "category")
         .agg(F.count("*").alias("repos"), *totals("last_7d", "last_30d"))
         .groupBy("group")
@@ -50,32 +59,12 @@ def discover_themes(signals: DataFrame, records: DataFrame, as_of: date, related
     return scored.withColumn("rising", F.col("momentum_score") > 1)
 
 
-def _grouped_by_co_occurrence(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `group` of every word and of every repository, by passing labels back and forth.
-
-    Each word starts as a group. A repository takes the heaviest group among its words, and a word
-    the heaviest among its repositories. No pairs of words are formed, so a sweep costs two passes
-    over `uses`.
-    """
-    hot = {key: checkpointed(hot_keys(uses, [key])) for key in ("term", "repo_name")}
-
-    def vote(groups: DataFrame, voter: str, chooser: str) -> DataFrame:
-        return (
-            lookup(uses, groups.select(voter, "group"), [voter], [chooser], "inner", hot[voter])
-            .groupBy(chooser, "group")
-            .agg(*totals("weight"), F.count("*").alias("holders"))
-            .groupBy(chooser)
-            .agg(commonest("group", "weight").alias("group"), *totals("holders"))
-        )
-
-    vocabulary, before = uses.selectExpr("term", "term AS group").distinct(), None
-    for _ in range(MAX_SWEEPS):
-        vocabulary = checkpointed(vote(vote(vocabulary, "term", "repo_name"), "repo_name", "term"))
-        digest = vocabulary.agg(F.bit_xor(F.xxhash64("term", "group"))).first()[0]
-        if digest == before:
-            break
-        before = digest
-    return vocabulary, vote(vocabulary, "term", "repo_name")
+def _grouped_words(uses: DataFrame, min_jaccard: float) -> DataFrame:
+    """Every word with its number of `holders`, and the `group` that chains of strong pairs put it in."""
+    pairs = pairs_in_sets(uses.selectExpr("repo_name", "term AS tool")).where(F.col("jaccard") >= min_jaccard)
+    groups = connected_components(pairs.selectExpr("tool_a AS node", "tool_b AS other", "repos AS weight"))
+    counted = uses.groupBy("term").agg(F.count("*").alias("holders"))
+    return counted.join(groups.toDF("term", "group"), "term", "left").withColumn("group", F.coalesce("group", "term"))
 
 
 def _repo_activity(signals: DataFrame, records: DataFrame, as_of: date) -> DataFrame:

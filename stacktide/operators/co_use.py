@@ -21,7 +21,12 @@ def tool_sets(signals: DataFrame) -> DataFrame:
 
 
 def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) -> DataFrame:
-    """The pairs of tools that share at least `min_repos` sets, exactly, with Jaccard index and lift.
+    """The pairs of tools that share at least `min_repos` sets, exactly, with Jaccard index and lift."""
+    return pairs_in_sets(tool_sets(signals), min_repos, block_size)
+
+
+def pairs_in_sets(members: DataFrame, min_repos: int = 3, block_size: int = 128) -> DataFrame:
+    """`tool_pairs` for any saved, distinct rows of `repo_name` and `tool`.
 
     Listing every pair of a set would cost its size squared, and a much-listed repository's set is
     huge. Three things avoid that without losing a pair:
@@ -32,7 +37,6 @@ def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) ->
     - What is listed is cut into blocks of about `block_size` tools, and each two blocks of a set
       are paired on their own, so no task holds a large set.
     """
-    members = tool_sets(signals)
     sizes = members.groupBy("repo_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     sizes = staged(sizes.withColumn("set_id", F.monotonically_increasing_id()), "set-sizes")
     sized = staged(lookup(members, sizes, ["repo_name"], ["tool"]).drop("repo_name"), "sized-sets")
@@ -66,7 +70,7 @@ def tool_pairs(signals: DataFrame, min_repos: int = 3, block_size: int = 128) ->
 
 
 def listed_pairs(sized: DataFrame, min_repos: int) -> DataFrame:
-    """One row per set and pair that `tool_pairs` lists in it.
+    """One row per set and pair that `pairs_in_sets` lists in it.
 
     `sized` has each set's `set_id` and `blocks` with each `tool`. The results `a` and `b` hold a
     tool, its number of `sets`, and the ids of those that it `skipped`.

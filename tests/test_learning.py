@@ -180,7 +180,7 @@ def test_themes_are_groups_of_words_and_a_rare_rising_one_shows(spark):
     signals = []
     for stem, category, size, repos, age in planted:
         for n in range(repos):
-            text = " ".join(f"{stem}{word}" for word in rng.sample(range(size), min(size, 12)))
+            text = " ".join(f"{stem}{word}" for word in rng.sample(range(size), min(size, 20)))
             signals.append(signal(days_ago(age), repo_name=f"{stem}/{n}", category=category, use_case=text))
     records = frame(spark, "raw_repos", [record("never/labelled")])
     themes = dicts(discover_themes(frame(spark, "tech_signals", signals), records, TODAY))
