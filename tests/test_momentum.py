@@ -10,7 +10,8 @@ from stacktide.jobs.publish import View, publish_dashboard
 from stacktide.operators import panels
 from stacktide.operators.momentum import (
     category_momentum,
-    running_momentum,
+    daily_tallies,
+    momentum_from_tallies,
     tool_momentum,
     with_momentum_score,
 )
@@ -53,7 +54,11 @@ def signals(spark):
     return frame(spark, "tech_signals", rows)
 
 
-@pytest.mark.parametrize("compute", [tool_momentum, running_momentum])
+def by_way_of_tallies(signals, as_of):
+    return momentum_from_tallies(daily_tallies(signals), as_of)
+
+
+@pytest.mark.parametrize("compute", [tool_momentum, by_way_of_tallies])
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ranking(signals, compute, partitions):
     ranked = panels.rank_momentum(compute(signals.repartition(partitions), AS_OF))
