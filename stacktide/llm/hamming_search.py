@@ -19,6 +19,8 @@ from stacktide.session import staged, staging
 WORD_BITS = 64
 MIN_SEGMENT_BITS = 4
 MAX_SEGMENT_BITS = 32
+# A probe must be shuffled, while a row that it finds is verified in place, so fuller buckets pay.
+ROWS_PER_VALUE = 8
 
 
 def sign_code(vector: str) -> Column:
@@ -80,8 +82,8 @@ def _usable(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _segments(bits: int, rows: int) -> list[tuple[int, int, int]]:
-    """The word, first bit and width of each segment, so that a table has about one row per value."""
-    wanted = min(max(math.log2(rows + 1), MIN_SEGMENT_BITS), MAX_SEGMENT_BITS)
+    """The word, first bit and width of each segment, so that a table has about `ROWS_PER_VALUE`."""
+    wanted = min(max(math.log2(rows / ROWS_PER_VALUE + 1), MIN_SEGMENT_BITS), MAX_SEGMENT_BITS)
     segments = []
     for word, first in enumerate(range(0, bits, WORD_BITS)):
         width = min(bits - first, WORD_BITS)
