@@ -80,8 +80,9 @@ def _hop(searching: DataFrame, nodes: DataFrame, beam_width: int, front: int) ->
     bound = F.coalesce(F.get("beam", beam_width - 1)["distance"], F.lit(math.inf)).alias("bound")
     visits = searching.select("query_id", "wanted", bound, F.explode("pending").alias("node"))
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "node", "links"))), 1, beam_width)
+    # Spark would size the visits by the few queries that they come from, and broadcast them.
     arrivals = (
-        lookup(visits, nodes, ["node"], ["query_id"], "inner")
+        lookup(visits, nodes, ["node"], ["query_id"], "inner", strategy="merge")
         .select("query_id", "node", "links", "bound", once(F.expr(DISTANCE)).alias("distance"))
         .where("distance <= bound")
         .groupBy("query_id")
