@@ -14,6 +14,7 @@ task leaves at most files that nothing reads.
 
 import uuid
 from collections.abc import Collection, Iterable, Iterator
+from functools import partial
 from itertools import chain, count
 from pathlib import Path
 from struct import calcsize, pack, unpack
@@ -38,7 +39,7 @@ from stacktide.llm.arrays import (
     spans,
     text_batches,
 )
-from stacktide.llm.memo import Memo
+from stacktide.llm.memo import Memo, per_worker
 from stacktide.llm.splitting import chunks, whole_text
 from stacktide.session import staging
 from stacktide.sources.paths import arrow_uri, exists
@@ -74,7 +75,7 @@ def write_token_files(
     a null or empty text as the end id alone, null ids first, and rows with one id in a fixed order.
     An empty table gives an empty manifest.
 
-    `by_word` encodes each distinct word once per task, which is several times faster. It is right
+    `by_word` encodes each distinct word once per worker, which is several times faster. It is right
     for tokenizers that split before white space and before punctuation, and add no prefix space.
     """
     spark = docs.sparkSession
@@ -86,9 +87,10 @@ def write_token_files(
     tokenizer.no_truncation()
     id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
     shared = spark.sparkContext.broadcast(tokenizer)
+    memo = per_worker(spark, lambda: Memo(partial(_encode_chunks, shared.value)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _encoded(batches, shared.value, id_type.type(end_id), by_word)
+        documents = _encoded(batches, shared.value, id_type.type(end_id), memo() if by_word else None)
         for serial, first in zip(count(), documents):
             yield _write_file(folder, serial, chain([first], documents), file_bytes)
 
@@ -173,13 +175,12 @@ class TokenFile:
 
 
 def _encoded(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: np.unsignedinteger, by_word: bool
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: np.unsignedinteger, memo: Memo | None
 ) -> Iterator[Document]:
-    of_chunks = Memo(lambda texts: _encode_chunks(tokenizer, texts))
     for batch in text_batches(batches):
-        if by_word:
+        if memo:
             found = chunks(batch["text"])
-            ids, offsets = found.expand(of_chunks(found.distinct))
+            ids, offsets = found.expand(memo(found.distinct))
         else:
             texts = python_values(batch["text"])
             lists = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
