@@ -23,7 +23,8 @@ from stacktide.llm.splitting import whole_text, words
 
 MAX_DOCUMENTS = 5000
 MAX_LINES = 16
-CHAIN_LINES = 64
+# Training chains take these lengths in turn. The short ones teach the field to do without neighbours.
+CHAIN_LINES = (1, 1, 1, 1, 2, 2, 4, 8)
 STEPS = 60
 LEVELS = 12
 FEATURES = 15
@@ -105,9 +106,10 @@ def fit_quality(
     """Fit the field to `labels`, in which `label` is 1 for a good `doc_id` and 0 for a bad one.
 
     The sample is bounded: at most `max_documents`, and from each a run of at most `max_lines` at a
-    place that a hash decides. Lines take their document's label. The runs are spliced into chains,
-    so that the field also sees good text turn bad and back. Null and contradictory labels are
-    ignored, and without any label every line is as likely good as bad.
+    place that a hash decides. Lines take their document's label. The runs are spliced and cut into
+    chains of several lengths, so that the field sees good text turn bad and back, and also lines
+    that stand alone. Null and contradictory labels are ignored, and without any label every line
+    is as likely good as bad.
     """
 
     def sample_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,9 +135,9 @@ def fit_lines(levels: np.ndarray, good: np.ndarray, penalty: float) -> QualityMo
     What is fitted and penalised are the differences between neighbouring levels, so a level that
     the sample lacks behaves like those beside it.
     """
-    offsets = np.append(np.arange(0, len(good), CHAIN_LINES), len(good))
+    offsets = np.unique(offsets_of(np.resize(CHAIN_LINES, len(good))).clip(max=len(good)))
     chains, shape = Chains(offsets), (3, FEATURES, LEVELS + 1)
-    continues = np.arange(1, len(good)) % CHAIN_LINES > 0
+    continues = np.diff(owners(offsets)) == 0
     seen_moves = np.bincount((2 * good[:-1] + good[1:])[continues], minlength=4)
     cells, good = neighbourhoods(levels, offsets)[:, chains.order].astype(np.intp, order="C"), good[chains.order]
     # Level 0 carries a feature's constant, and the missing neighbour has a weight of its own.

@@ -57,6 +57,14 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark):
     assert model.scores(pa.array([spoilt_at_the_end, "", " \n"])) == pytest.approx([0.17, 0, 0], abs=0.1)
 
 
+def test_model_from_few_labels_keeps_good_texts_of_one_line(spark):
+    model, folder = queries.quality_model(spark, sample_dir("sf0.01")), sample_dir("sf0.1")
+    good = {row["doc_id"] for row in read_rows(folder, "labels") if row["quality"]}
+    texts = [row["text"] for row in read_rows(folder, "documents") if row["doc_id"] in good]
+    alone = [text for text in texts if "\n" not in text]
+    assert len(alone) > 100 and np.mean(model.scores(pa.array(alone)) >= queries.QUALITY_THRESHOLD) > 0.97
+
+
 def test_identity_terms_are_swapped_within_their_row():
     swapped = list(counterfactuals("No group here. Two Women, women-only!", [("men", "women", "girls")]))
     assert swapped == [(" two women, women-only", [" two girls, girls-only", " two men, men-only"])]
