@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.functions.binding import once
@@ -13,66 +14,129 @@ from stacktide.llm.arrays import flat_lists
 from stacktide.llm.neighbour_graph import NeighbourGraph, entry_buckets, usable_vectors
 from stacktide.operators.joins import lookup
 from stacktide.operators.ranking import top_per_group
-from stacktide.session import staged, staging
+from stacktide.session import Stage, staged, staging
 
 BEAM_WIDTH = 200
+# A beam must fit into one row. Queries that need a wider one get exact answers from a scan.
+MAX_BEAM_WIDTH = 6400
+# Leaves room for the sample's error, so that the recall of all queries is above 0.9.
+MIN_RECALL = 0.95
 RECALL_QUERIES = 500
+SCAN_QUERIES = 2000
 DISTANCE = "sqrt(aggregate(zip_with(wanted, vector, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap))"
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = BEAM_WIDTH) -> DataFrame:
+def search(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = BEAM_WIDTH, min_recall: float = MIN_RECALL
+) -> DataFrame:
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and Euclidean `distance`.
 
     A query enters the graph in its own buckets and keeps a beam of the nearest nodes seen. Every
-    hop visits the neighbours of the beam's newcomers, until one adds nothing near its front. A
-    wider beam finds more of the true neighbours. Distances are exact in double precision.
+    hop visits the neighbours of the beam's newcomers, until one adds nothing near its front.
+    Distances are exact in double precision.
+
+    A larger graph needs a wider beam. So `beam_width` is doubled, and the front with it, until a
+    sample of the queries finds `min_recall` of its true neighbours; the others then use that width.
+    If no width is enough, every query is compared with all rows, which is exact but slow.
 
     `queries` have `vec_id` and `embedding`. Ties go to the smaller id, and no query finds its own.
     Queries that `usable_vectors` leaves out, or of another length than the graph's, get no rows.
     """
-    front = max(2 * (k + 1), beam_width // 8)
-    asked = usable_vectors(queries).where(F.size("vector") == graph.hyperplanes.dimensions)
     with staging(queries.sparkSession, "graph-search") as stage:
-        doors = stage(asked.select("*", entry_buckets(graph.hyperplanes.buckets())))
-        searching = stage(
-            lookup(doors, graph.entries, ["bucket"], ["vec_id"])
-            .groupBy(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
-            .agg(F.collect_set(F.coalesce("node", graph.entries.agg(F.min("node")).scalar())).alias("pending"))
-            .selectExpr("*", "pending AS seen", "CAST(array() AS array<struct<distance: double, node: bigint>>) beam")
-        )
-        beams = searching.limit(0)
-        while not searching.isEmpty():
-            moved = stage(_hop(searching, graph.nodes, max(beam_width, front), front))
-            searching, beams = moved.where("size(pending) > 0"), beams.union(moved.where("size(pending) = 0"))
-        reached = beams.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
-        # Of rows with equal vectors, no query can return any but the first k + 1.
-        copies = top_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).join(graph.nodes, "vector")
-        found = lookup(reached, copies.select("node", "vec_id"), ["node"], ["query_id"], "inner")
-        return staged(_ranked(found.where("vec_id != query_id"), k), "neighbours")
+        asked = stage(usable_vectors(queries).where(_fits(graph)))
+        sample = stage(_sampled(asked, RECALL_QUERIES))
+        others = asked.join(F.broadcast(sample.select("vec_id")), "vec_id", "anti")
+        truth = stage(_scan_block(graph, sample, k))
+        for width in _widths(graph, max(beam_width, 2 * (k + 1))):
+            found = _walk(graph, sample, k, width, stage)
+            if _recall(found, truth) >= min_recall:
+                if not others.isEmpty():
+                    found = found.union(_walk(graph, others, k, width, stage))
+                break
+        else:
+            found = reduce(DataFrame.union, map(stage, _scans(graph, others, k)), truth)
+        return staged(found, "neighbours")
 
 
 def measure_recall(
     graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 10, sample: int = RECALL_QUERIES
 ) -> float:
     """The share of the true `k` nearest that `found` holds, by brute force for at most `sample` queries."""
-    dimensions = graph.hyperplanes.dimensions
-    fits = F.size("vector") == dimensions
-    chosen = usable_vectors(queries).where(fits).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
-    query_ids, wanted = chosen["vec_id"].to_numpy(), flat_lists(chosen["vector"].combine_chunks())[0]
+    chosen = _sampled(usable_vectors(queries).where(_fits(graph)), sample)
+    return _recall(found, _scan_block(graph, chosen, k))
+
+
+def _fits(graph: NeighbourGraph) -> Column:
+    return F.size("vector") == graph.hyperplanes.dimensions
+
+
+def _sampled(asked: DataFrame, count: int) -> DataFrame:
+    return asked.orderBy(F.xxhash64("vec_id")).limit(count)
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    pair = ["query_id", "vec_id"]
+    hits, total = truth.select(pair).join(found, pair, "left").agg(F.count("rank"), F.count("*")).first()
+    return hits / total if total else 1.0
+
+
+def _widths(graph: NeighbourGraph, width: int) -> Iterator[int]:
+    """`width`, and its doubles while a beam has fewer links to follow than a scan has nodes to read."""
+    yield width
+    nodes, links = graph.nodes.agg(F.count("*"), F.avg(F.array_size("links"))).first()
+    while (width := 2 * width) <= min(MAX_BEAM_WIDTH, nodes / (links or 1)):
+        yield width
+
+
+def _scans(graph: NeighbourGraph, asked: DataFrame, k: int) -> Iterator[DataFrame]:
+    """The true `k` nearest of any number of queries, in blocks of about `SCAN_QUERIES`."""
+    blocks = math.ceil(asked.count() / SCAN_QUERIES)
+    for block in range(blocks):
+        yield _scan_block(graph, asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block), k)
+
+
+def _scan_block(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
+    """The true `k` nearest of queries that are few enough to be sent to every task."""
+    dimensions, block = graph.hyperplanes.dimensions, asked.toArrow()
+    query_ids, wanted = block["vec_id"].to_numpy(), flat_lists(block["vector"].combine_chunks())[0]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, points = batch["vec_id"].to_numpy(), flat_lists(batch["vector"])[0].reshape(-1, dimensions)
+            gaps = np.empty_like(points)
             for query_id, query in zip(query_ids, wanted.reshape(-1, dimensions)):
-                distances = np.linalg.norm(points - query, axis=1)
-                best = np.lexsort((ids, distances))[: k + 1]
+                np.subtract(points, query, out=gaps)
+                distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+                last = min(k, len(ids) - 1)
+                near = np.flatnonzero(distances <= np.partition(distances, last)[last])
+                best = near[np.lexsort((ids[near], distances[near]))[: k + 1]]
                 columns = [np.full(len(best), query_id), ids[best], distances[best]]
                 yield pa.record_batch(columns, ["query_id", "vec_id", "distance"])
 
-    nearest = graph.rows.where(fits).mapInArrow(scan, "query_id bigint, vec_id bigint, distance double")
-    truth = _ranked(nearest.where("vec_id != query_id"), k).select("query_id", "vec_id")
-    hits, total = truth.join(found, ["query_id", "vec_id"], "left").agg(F.count("rank"), F.count("*")).first()
-    return hits / total if total else 1.0
+    nearest = graph.rows.where(_fits(graph)).mapInArrow(scan, "query_id bigint, vec_id bigint, distance double")
+    return _ranked(nearest.where("vec_id != query_id"), k)
+
+
+def _walk(graph: NeighbourGraph, asked: DataFrame, k: int, beam_width: int, keep: Stage) -> DataFrame:
+    """What a beam of one width finds. Only the result, staged by `keep`, outlives the call."""
+    front = max(2 * (k + 1), beam_width // 8)
+    with staging(asked.sparkSession, "graph-walk") as stage:
+        doors = stage(asked.select("*", entry_buckets(graph.hyperplanes.buckets())))
+        searching = stage(
+            lookup(doors, graph.entries, ["bucket"], ["vec_id"])
+            .groupBy(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
+            .agg(F.collect_set(F.coalesce("node", graph.entries.agg(F.min("node")).scalar())).alias("pending"))
+            .selectExpr("*", "pending AS seen", "CAST(array() AS array<struct<distance: double, node: bigint>>) beam")
+        )
+        beams = searching.limit(0)
+        while not searching.isEmpty():
+            moved = stage(_hop(searching, graph.nodes, beam_width, front))
+            searching, beams = moved.where("size(pending) > 0"), beams.union(moved.where("size(pending) = 0"))
+        reached = beams.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
+        # Of rows with equal vectors, no query can return any but the first k + 1.
+        copies = top_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).join(graph.nodes, "vector")
+        found = lookup(reached, copies.select("node", "vec_id"), ["node"], ["query_id"], "inner")
+        return keep(_ranked(found.where("vec_id != query_id"), k))
 
 
 def _hop(searching: DataFrame, nodes: DataFrame, beam_width: int, front: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stacktide.llm import queries
+from stacktide.llm import graph_search, queries
 from stacktide.llm.graph_search import measure_recall, search
 from stacktide.llm.hamming_search import nearest_codes
 from stacktide.llm.neighbour_graph import build_graph
@@ -42,6 +43,10 @@ def sample_vectors(folder: str) -> tuple[dict, dict]:
     return vectors, {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 100 == 0}
 
 
+def unit_vectors(points: np.ndarray) -> dict:
+    return dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).astype("f4").tolist()))
+
+
 def test_hamming_search_is_exact_with_ties_copies_and_odd_rows(spark, as_if_large):
     rng = random.Random(1)
     codes = {n: [rng.getrandbits(64) - 2**63, rng.getrandbits(16)] for n in range(300)}
@@ -91,6 +96,26 @@ def test_graph_search_returns_all_of_too_few_candidates(spark, count):
     assert tuples(search(build_graph(rows), rows)) == brute_force(vectors, vectors, math.dist)
 
 
+def test_graph_search_widens_a_beam_that_is_too_narrow(spark):
+    vectors = unit_vectors(np.random.default_rng(3).normal(size=(4700, 64)))
+    asked = {n: vectors.pop(n) for n in range(4000, 4700)}
+    graph = build_graph(embeddings(spark, vectors.items()), degree=16, max_steps=0)
+    found = tuples(search(graph, embeddings(spark, asked.items()), beam_width=22))
+    truth = brute_force(vectors, asked, math.dist)
+    assert [row[:2] for row in found] == [row[:2] for row in truth]
+    # A scan would have found every neighbour.
+    assert 0.9 < recall(found, truth) < 1
+
+
+def test_graph_search_scans_when_no_beam_is_wide_enough(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "SCAN_QUERIES", 40)
+    vectors = {n: [1.0, float(n // 2)] for n in range(600)}
+    rows = embeddings(spark, vectors.items())
+    graph = build_graph(rows, max_steps=0)
+    unlinked = replace(graph, nodes=graph.nodes.withColumn("links", F.slice("links", 1, 0)))
+    assert tuples(search(unlinked, rows)) == brute_force(vectors, vectors, math.dist)
+
+
 def test_graph_query_has_high_recall_and_exact_distances(spark):
     folder = sample_dir("sf0.1")
     vectors, asked = sample_vectors(folder)
