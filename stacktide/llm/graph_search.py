@@ -37,7 +37,8 @@ def search(
 
     A larger graph needs a wider beam. So `beam_width` is doubled, and the front with it, until a
     sample of the queries finds `min_recall` of its true neighbours; the others then use that width.
-    If no width is enough, every query is compared with all rows, which is exact but slow.
+    If no width is enough, every query is compared with all rows, which is exact but slow. So is
+    any query that the graph leads to fewer than `k` rows.
 
     `queries` have `vec_id` and `embedding`. Ties go to the smaller id, and no query finds its own.
     Queries that `usable_vectors` leaves out, or of another length than the graph's, get no rows.
@@ -54,8 +55,11 @@ def search(
                     found = found.union(_walk(graph, others, k, width, stage))
                 break
         else:
-            found = reduce(DataFrame.union, map(stage, _scans(graph, others, k)), truth)
-        return staged(found, "neighbours")
+            found = truth
+        complete = found.where(F.col("rank") == k).select("query_id")
+        short = stage(asked.join(complete.toDF("vec_id"), "vec_id", "anti"))
+        scanned = map(stage, _scans(graph, short, k))
+        return staged(reduce(DataFrame.union, scanned, found.join(complete, "query_id", "semi")), "neighbours")
 
 
 def measure_recall(

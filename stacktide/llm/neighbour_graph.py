@@ -26,8 +26,6 @@ TABLES = 16
 BUCKET_NODES = 256
 # The hyperplanes are placed by this many vectors. Every vector is then indexed.
 SAMPLE_VECTORS = 1000
-# The most new neighbours that a node takes from one group.
-OFFERS = 5
 
 
 @dataclass(frozen=True)
@@ -70,6 +68,9 @@ def build_graph(
 ) -> NeighbourGraph:
     """Link every usable vector to about its `degree` nearest, and back from the nearest that link to it.
 
+    Every bucket and neighbourhood may offer a node a whole list. With fewer offers, a handful of
+    near copies would be offered only one another.
+
     The descent ends once a step replaces under `min_gain` of the links; the search makes up for the
     rest. Vectors of another length than the commonest take no part. An empty table gives an empty
     graph.
@@ -82,9 +83,9 @@ def build_graph(
         points = distinct.where(F.size("vector") == dimensions)
         hyperplanes = _hyperplanes(points, count, dimensions, seed)
         bucketed = stage(points.withColumn("buckets", hyperplanes.buckets()))
-        lists = stage(_merged(_offers(_first_groups(bucketed), OFFERS), degree))
+        lists = stage(_merged(_offers(_first_groups(bucketed), degree), degree))
         for _ in range(max_steps):
-            offers = _offers(_neighbourhoods(lists, points, degree), OFFERS)
+            offers = _offers(_neighbourhoods(lists, points, degree), degree)
             lists = stage(_merged(offers.union(lists.selectExpr("node", "near", "near.node AS before")), degree))
             if not lists.agg(F.sum("gained") > min_gain * F.sum(F.size("near"))).first()[0]:
                 break
@@ -180,7 +181,8 @@ def _offers(members: DataFrame, count: int) -> DataFrame:
 
 def _nearest_within(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest others and their squared distances. Centring keeps tight clusters precise."""
-    centred = points - points[0]
+    # In single precision, rounding would fill the lists of near copies with distances that no offer beats.
+    centred = points.astype("f8") - points[0]
     squares = centred @ centred.T
     norms = squares.diagonal().copy()
     squares = norms[:, None] + norms - 2 * squares

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stacktide.llm import graph_search, queries
 from stacktide.llm.graph_search import measure_recall, search
 from stacktide.llm.hamming_search import nearest_codes
-from stacktide.llm.neighbour_graph import build_graph
+from stacktide.llm.neighbour_graph import DEGREE, build_graph
 from tests.llm.samples import embeddings, with_clashing_columns
 from tests.support import frame, read_rows, sample_dir, tuples
 
@@ -81,7 +81,8 @@ def test_graph_search_in_tight_clusters_with_copies_and_odd_rows(spark):
     assert graph.nodes.agg(F.count("*"), F.max(F.size("links")) <= 36).first() == (1200, True)
 
     questions = embeddings(spark, [*asked.items(), *odd])
-    result = search(graph, questions, beam_width=40)
+    # Neither a wider beam nor a scan of all queries may make up for a poor graph here.
+    result = search(graph, questions, beam_width=40, min_recall=0)
     found, truth = tuples(result), brute_force(vectors, asked, math.dist)
     assert [row[:2] for row in found] == [row[:2] for row in truth] and recall(found, truth) >= 0.95
     assert [row for row in found if row[0] == 1700] == [row for row in truth if row[0] == 1700]
@@ -116,6 +117,30 @@ def test_graph_search_scans_when_no_beam_is_wide_enough(spark, monkeypatch):
     assert tuples(search(unlinked, rows)) == brute_force(vectors, vectors, math.dist)
 
 
+def test_groups_of_near_copies_are_linked_to_other_groups(spark):
+    rng = np.random.default_rng(4)
+    centres = np.repeat(rng.normal(size=(150, 64)), [6, 7, 8, 9, 10] * 30, axis=0)
+    vectors = unit_vectors(centres + 1e-5 * rng.normal(size=centres.shape))
+    asked = {n: vectors[n] for n in range(0, len(vectors), 7)}
+    graph = build_graph(embeddings(spark, vectors.items()))
+    found = tuples(search(graph, embeddings(spark, asked.items())))
+    truth = brute_force(vectors, asked, math.dist)
+    assert recall(found, truth) >= 0.95 and [row[:2] for row in found] == [row[:2] for row in truth]
+    assert graph.nodes.agg(F.min(F.size("links"))).first()[0] >= DEGREE
+
+
+def test_graph_search_completes_a_query_that_finds_too_few(spark):
+    rng = np.random.default_rng(5)
+    island = -10 + 1e-3 * rng.normal(size=(9, 4))
+    vectors = unit_vectors(np.concatenate([island, 10 + rng.normal(size=(200, 4))]))
+    # Only one query is on the island, so the recall of all is high without its last two neighbours.
+    asked = {n: vectors[n] for n in range(8, 100)}
+    graph = build_graph(embeddings(spark, vectors.items()), degree=8)
+    found, truth = tuples(search(graph, embeddings(spark, asked.items()))), brute_force(vectors, asked, math.dist)
+    assert [row[:2] for row in found] == [row[:2] for row in truth]
+    assert np.array(found[:10]) == pytest.approx(np.array(truth[:10]), 1e-14)
+
+
 def test_graph_query_has_high_recall_and_exact_distances(spark):
     folder = sample_dir("sf0.1")
     vectors, asked = sample_vectors(folder)
