@@ -35,7 +35,7 @@ from stacktide.llm.parity_sketches import Link, Similarity, Tile
 from stacktide.llm.splitting import whole_text
 from stacktide.operators.joins import hot_keys, lookup
 from stacktide.operators.ranking import top_per_group
-from stacktide.session import Stage, staged, staging
+from stacktide.session import Stage, measured_broadcasts, staged, staging
 
 NEAR_COPY = Similarity()
 TILE_LOAD = 1 << 19
@@ -55,7 +55,7 @@ def jaccard_components(
     has the links of all their texts. Other columns are ignored. `tile_load` bounds the shingles
     that a task verifies at once, and never changes the result.
     """
-    with staging(docs.sparkSession, "jaccard") as stage:
+    with measured_broadcasts(docs.sparkSession), staging(docs.sparkSession, "jaccard") as stage:
         screened, sets, members = _candidates(docs, similarity, tile_load, stage)
 
         def connections(tiles: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = NEAR_COPY, tile_load
     grows with the square of a group of near copies, which `jaccard_components` avoids. Odd rows are
     treated as there.
     """
-    with staging(docs.sparkSession, "jaccard") as stage:
+    with measured_broadcasts(docs.sparkSession), staging(docs.sparkSession, "jaccard") as stage:
         screened, sets, members = _candidates(docs, similarity, tile_load, stage)
         similar = _verified(_all_tiles(members), sets, similarity, Tile.all_links)
         links = similar.union(_copies(screened, sets).withColumn("jaccard", F.lit(1.0))).where("doc_id != other_id")
@@ -92,7 +92,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> Dat
     rows = docs.dropna(subset="doc_id").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), F.struct("*").alias("row")
     )
-    kept = top_per_group(rows, ["doc_id"], ["tie"], 1).join(others, "doc_id", "left_anti")
+    kept = top_per_group(rows, ["doc_id"], ["tie"], 1).join(others.hint("merge"), "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 

@@ -16,6 +16,8 @@ Stage = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_SETTING = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +65,17 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark chooses a table for broadcast only after measuring its rows.
+
+    Otherwise it goes by the size of the files, and repetitive rows can be a hundred times larger.
+    """
+    limit = spark.conf.get(MEASURED_BROADCAST_SETTING, None) or spark.conf.get(ESTIMATED_BROADCAST_SETTING)
+    with overridden(spark, {ESTIMATED_BROADCAST_SETTING: "-1", MEASURED_BROADCAST_SETTING: limit}):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 

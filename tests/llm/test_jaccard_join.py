@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stacktide import session
 from stacktide.llm import parity_sketches, queries
 from stacktide.llm.components import smallest_reachable
-from stacktide.llm.jaccard_join import jaccard_components, jaccard_links
+from stacktide.llm.jaccard_join import drop_near_copies, jaccard_components, jaccard_links
 from stacktide.llm.parity_sketches import Similarity
 from stacktide.llm.queries_sql import NEAR_COPY_GROUPS
 from stacktide.session import staging
@@ -100,6 +102,23 @@ def test_every_link_between_different_sets_is_found(spark):
     assert tuples(jaccard_links(documents(spark, rows), Similarity(60, 3), tile_load=40_000)) == sorted(expected)
 
 
+def test_only_hot_keys_are_broadcast_without_being_measured(spark, monkeypatch):
+    written, broadcast = session._written, []
+
+    def note_broadcasts(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        broadcast.extend(re.findall(r"BroadcastExchange.*\n\W*(.*\n.*)", plan))
+        return rows
+
+    monkeypatch.setattr(session, "_written", lambda rows, path: written(note_broadcasts(rows), path))
+    settings_before = spark.conf.getAll
+    docs = documents(spark, [(1, prose(6, 60)), (2, prose(6, 61)), (3, prose(7, 60))])
+    assert tuples(note_broadcasts(drop_near_copies(docs)), "doc_id") == [(1,), (3,)]
+    hot_keys = re.compile(r"TakeOrderedAndProject.*_slices|Filter \(isnotnull\(_slices")
+    assert broadcast and [source for source in broadcast if not hot_keys.search(source)] == []
+    assert spark.conf.getAll == settings_before
+
+
 def test_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
