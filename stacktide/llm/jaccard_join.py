@@ -9,6 +9,8 @@ one, taken in an order common to all, one is in the other too. The join uses tha
    that shared boilerplate brings no texts together.
 3. Verify each bucket in tiles of bounded size. For components, a tile returns only links that
    connect something new, so a group of near copies costs about its size and not its square.
+   Sets that this leaves outside a large group then meet its members once, however many buckets
+   they share. Only that step grows with a product: their number times the size of the group.
 
 Shingles are compared by 64-bit hashes; nothing else is approximate.
 """
@@ -41,6 +43,8 @@ NEAR_COPY = Similarity()
 TILE_LOAD = 1 << 19
 # What a text weighs in a tile besides its shingles. This bounds the number of short texts in one.
 TEXT_LOAD = 1 << 12
+# Where every slice meets every other, fuller tiles compare no more pairs and need fewer copies of a set.
+REMAINING_TEXT_LOAD = 1 << 7
 LINK = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -203,8 +207,7 @@ def _buckets(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame
 
 def _sliced(members: DataFrame, tile_load: int) -> DataFrame:
     """The members of buckets with several, and the number of `slices` that their bucket needs."""
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
-    slices = buckets.where("size > 1").select("bucket", _slices(tile_load).alias("slices"))
+    slices = _bucket_slices(members, tile_load).where("size > 1").drop("size")
     return lookup(members, slices, ["bucket"], ["set_id"], "inner")
 
 
@@ -231,19 +234,20 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_load: int, stage: Stage) -> DataFrame:
     """Tiles in which the sets outside a large bucket's main component meet all sets of that bucket."""
     placed = lookup(members.where("slices > 1"), roots.toDF("doc_id", "root"), ["doc_id"], ["set_id"])
-    large = stage(placed.withColumn("group", _root()))
-    buckets = (
+    load = F.col("load") - TEXT_LOAD + REMAINING_TEXT_LOAD
+    large = stage(placed.select("bucket", "set_id", load.alias("load"), _root().alias("group")))
+    mains = (
         large.groupBy("bucket", "group")
-        .agg(F.struct(F.sum("load").alias("load"), F.count("*").alias("size"), "group").alias("part"))
+        .agg(F.struct(F.sum("load"), "group").alias("part"))
         .groupBy("bucket")
-        .agg(
-            F.max("part")["group"].alias("main"),
-            *[(F.sum(f"part.{name}") - F.max("part")[name]).alias(name) for name in ("size", "load")],
-        )
-        .where("size > 0")
-        .select("bucket", "main", _slices(tile_load).alias("strips"))
+        .agg(F.max("part")["group"].alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .drop("groups")
     )
-    rows = stage(lookup(large, buckets, ["bucket"], ["set_id"], "inner"))
+    pooled = stage(_pooled(stage(lookup(large, mains, ["bucket"], ["set_id"], "inner"))))
+    slices = _bucket_slices(pooled, tile_load)
+    strips = _bucket_slices(pooled.where("group != main"), tile_load).selectExpr("bucket", "slices AS strips")
+    rows = lookup(pooled, slices.join(strips, "bucket"), ["bucket"], ["set_id"], "inner")
     offering = rows.withColumns({"slice": _slice("slices"), "strip": _each("strips"), "seeks": F.lit(False)})
     seeking = rows.withColumns({"slice": _each("slices"), "strip": _slice("strips"), "seeks": F.lit(True)})
     return offering.union(seeking.where("group != main")).selectExpr(
@@ -251,6 +255,26 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, tile_load: int, stage
     )
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """Buckets with the same `main` component become one, if that leaves fewer pairs to compare.
+
+    The edited copies of one text share dozens of buckets, and would meet again in each of them.
+    """
+    pairs = F.expr("count(*) * count_if(group != main) AS pairs")
+    together = members.drop("bucket").distinct().groupBy("main").agg(pairs)
+    pools = (
+        members.groupBy("main", "bucket")
+        .agg(pairs)
+        .groupBy("main")
+        .agg(F.sum("pairs").alias("apart"), F.min("bucket").alias("pool"))
+        .join(together, "main")
+        .where("pairs < apart")
+        .select("main", "pool")
+    )
+    placed = lookup(members, pools, ["main"], ["set_id"])
+    return placed.withColumn("bucket", F.coalesce("pool", "bucket")).drop("pool").distinct()
+
+
 def _verified(
     tiles: DataFrame, sets: DataFrame, similarity: Similarity, links_of: Callable[[Tile], Iterator[Link]]
 ) -> DataFrame:
@@ -276,8 +300,10 @@ def _verified(
     )
 
 
-def _slices(tile_load: int) -> Column:
-    return F.least(F.ceil(F.col("load") / tile_load), F.ceil(F.col("size") / 2))
+def _bucket_slices(members: DataFrame, tile_load: int) -> DataFrame:
+    """Each bucket's `size`, and the number of `slices` that these members of it need."""
+    slices = F.least(F.ceil(F.sum("load") / tile_load), F.ceil(F.count("*") / 2))
+    return members.groupBy("bucket").agg(F.count("*").alias("size"), slices.alias("slices"))
 
 
 def _slice(count: str, seed: int = 0) -> Column:

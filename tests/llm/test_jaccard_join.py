@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stacktide import session
-from stacktide.llm import parity_sketches, queries
+from stacktide.llm import jaccard_join, parity_sketches, queries
 from stacktide.llm.components import smallest_reachable
 from stacktide.llm.jaccard_join import drop_near_copies, jaccard_components, jaccard_links
 from stacktide.llm.parity_sketches import Similarity
@@ -89,6 +90,35 @@ def test_large_groups_and_boilerplate_in_tiny_tiles(spark, as_if_large):
     assert_same_rows(jaccard_components(documents(spark, rows), tile_load=15_000), brute_force(rows))
 
 
+def test_near_misses_meet_a_large_group_only_once(spark, monkeypatch):
+    rng, remaining_tiles, places = random.Random(5), jaccard_join._remaining_tiles, []
+
+    def reworded(edits: int) -> str:
+        words = prose(8, 300).split()
+        for place in rng.sample(range(len(words)), edits):
+            words[place] = rng.choice("xyz")
+        return " ".join(words)
+
+    def noted(*arguments):
+        tiles = remaining_tiles(*arguments)
+        places.extend(tuples(tiles, "bucket", "tile", "seeks"))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_remaining_tiles", noted)
+    rows = [(doc_id, reworded(rng.randint(1, 14))) for doc_id in range(300)]
+    assert_same_rows(jaccard_components(documents(spark, rows), tile_load=40_000), brute_force(rows))
+    sizes = Counter(places)
+    pairs = sum(size * sizes[bucket, tile, False] for (bucket, tile, seeks), size in sizes.items() if seeks)
+    assert 0 < pairs < len(rows) ** 2
+
+
+def test_buckets_are_pooled_only_where_that_saves_pairs(spark):
+    overlapping = [(bucket, set_id, 0, set_id) for bucket in (1, 2) for set_id in (0, 1, 2)]
+    touching = [(bucket, set_id, 10, set_id) for bucket in (3, 4) for set_id in (10, 10 * bucket, 11 * bucket)]
+    members = spark.createDataFrame(overlapping + touching, "bucket int, set_id int, main int, group int")
+    assert tuples(jaccard_join._pooled(members), *members.columns) == overlapping[:3] + touching
+
+
 def test_every_link_between_different_sets_is_found(spark):
     rng = random.Random(4)
     rows = list(enumerate([edited(prose(5, 40), rng.randint(0, 5), rng) for _ in range(80)] + [None, "", "a", "A"]))
