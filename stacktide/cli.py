@@ -18,7 +18,7 @@ from stacktide.models.labelers import PROVIDERS, Labeler, labeler_for
 from stacktide.plans.index import all_queries
 from stacktide.session import build_session
 from stacktide.sources.deliveries import Deliveries
-from stacktide.sources.snapshot_folder import read_snapshots, stream_snapshots
+from stacktide.sources.snapshot_folder import many_small_files, read_snapshots, stream_snapshots
 from stacktide.sources.tables import read_table
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming import answers, captures, loads, trends
@@ -197,11 +197,14 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         settings["as_of"] = options.as_of or date.today
     if options.job == "refresh":
         settings["labeler"] = _labeler(spark, options)
+    warehouse = Warehouse(spark, options.warehouse)
     if options.job == "refresh" and options.folder:
-        inputs = [stream_snapshots(spark, options.folder, options.feed, options.max_files)]
+        with many_small_files(spark):
+            files = stream_snapshots(spark, options.folder, options.feed, options.max_files)
+            job(files, warehouse, **settings).awaitTermination()
     else:
         inputs = [stream_table(spark, options.data, name, options.max_files) for name in tables]
-    job(*inputs, Warehouse(spark, options.warehouse), **settings).awaitTermination()
+        job(*inputs, warehouse, **settings).awaitTermination()
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -39,7 +39,9 @@ def model_labeler(
         prompted = build_prompts(checkpointed(records), chars=chars).withColumn("prompt_key", prompt_key())
         questions = spread(prompted.select("prompt_key", "prompt").dropna().distinct())
         outcomes = enrich(questions, model_factory, calls_in_flight, schema).drop("prompt")
-        return lookup(prompted.drop("prompt"), outcomes, ["prompt_key"], [*LISTING_KEY, "pos"]).drop("prompt_key")
+        # Spark can't know the size of the replies, and would misjudge a broadcast.
+        answered = lookup(prompted.drop("prompt"), outcomes, ["prompt_key"], [*LISTING_KEY, "pos"], strategy="merge")
+        return answered.drop("prompt_key")
 
     return label
 

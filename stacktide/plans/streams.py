@@ -11,7 +11,7 @@ from stacktide.operators.snapshots import current_files
 from stacktide.plans import REPORT_DAY, flat
 from stacktide.schemas import LISTING_KEY
 from stacktide.session import overridden
-from stacktide.sources.snapshot_folder import BATCH_FILES, stream_snapshots, write_snapshot_files
+from stacktide.sources.snapshot_folder import BATCH_FILES, many_small_files, stream_snapshots, write_snapshot_files
 from stacktide.sources.tables import read_signals, read_table, save_table, table_path
 from stacktide.sources.warehouse import Warehouse
 from stacktide.streaming import answers, captures, loads, trends
@@ -33,8 +33,9 @@ def stream_snapshot_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     root = warehouse.path("delivered")
     files = write_snapshot_files(current_files(read_table(spark, data_dir, "snapshot_files")), root)
-    arriving = stream_snapshots(spark, root, max_files=min(files // 2 + 1, BATCH_FILES))
-    loads.stream_refresh(arriving, warehouse, labeler_for(spark, data_dir)).awaitTermination()
+    with many_small_files(spark):
+        arriving = stream_snapshots(spark, root, max_files=min(files // 2 + 1, BATCH_FILES))
+        loads.stream_refresh(arriving, warehouse, labeler_for(spark, data_dir)).awaitTermination()
     return flat(warehouse.store.read())
 
 

@@ -6,6 +6,7 @@ takes either.
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from itertools import groupby
 from operator import itemgetter
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stacktide.operators.layout import partition_by
 from stacktide.operators.snapshots import FILE_KEY
+from stacktide.session import overridden
 from stacktide.sources import paths
 
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,6 +27,20 @@ BATCH_FILES = 10_000
 SAFE_FILE_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._-]{0,199}\z"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each task lists or reads many snapshot files.
+
+    By default Spark starts a task for every path that it lists, and reads 32 small files in one.
+    What so many tasks report back far outweighs the names of the files.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.ignoreDataLocality": "true",
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return overridden(spark, settings)
+
+
 def read_snapshots(
     spark: SparkSession, root: str, feed_id: int | None = None, only_day: date | None = None
 ) -> DataFrame:
@@ -34,10 +50,11 @@ def read_snapshots(
     aren't even listed.
     """
     reader = spark.read.format("binaryFile").schema(WHOLE_FILE).options(**SCAN_OPTIONS)
-    if only_day is None:
-        return _deliveries(reader.load(root), root, feed_id)
-    pattern = f"{root}/{'*/' if feed_id is None else ''}{only_day}.json"
-    return _deliveries(reader.load([pattern] if paths.matches(spark, pattern) else []), root, feed_id)
+    with many_small_files(spark):
+        if only_day is None:
+            return _deliveries(reader.load(root), root, feed_id)
+        pattern = f"{root}/{'*/' if feed_id is None else ''}{only_day}.json"
+        return _deliveries(reader.load([pattern] if paths.matches(spark, pattern) else []), root, feed_id)
 
 
 def stream_snapshots(
@@ -45,7 +62,8 @@ def stream_snapshots(
 ) -> DataFrame:
     """`read_snapshots` as a stream of new files, at most `max_files` per batch.
 
-    A file rewritten in place isn't seen again.
+    A file rewritten in place isn't seen again. Spark lists the files of every batch anew, with the
+    session's settings of that moment, so keep the stream within `many_small_files` until it ends.
     """
     reader = spark.readStream.format("binaryFile").schema(WHOLE_FILE).options(**SCAN_OPTIONS)
     files = reader.option("maxFilesPerTrigger", max_files or BATCH_FILES).load(root)

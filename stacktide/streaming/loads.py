@@ -35,9 +35,11 @@ def stream_refresh(
     def plan(batch: DataFrame, folder: str) -> None:
         version = F.struct(*FILE_VERSION)
         logged = journal.read(journal.partitions_of(batch))
+        # The versions grow with the journal, so they aren't broadcast anew for every batch.
+        versions = logged.groupBy(*LISTING_KEY).agg(F.max(version).alias("held")).hint("merge")
         newer = (
             current_snapshots(batch)
-            .join(logged.groupBy(*LISTING_KEY).agg(F.max(version).alias("held")), LISTING_KEY, "left")
+            .join(versions, LISTING_KEY, "left")
             .where(F.isnull("held") | (version > F.col("held")))
         )
         labelled = label_snapshots(newer, labeler).select(*journal.schema.names)

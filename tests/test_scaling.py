@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stacktide.models.labelers import labeler_for
 from stacktide.operators.joins import HOT_KEY_ROWS_SETTING, lookup
 from stacktide.operators.listings import first_n_per_day
 from stacktide.operators.momentum import tool_momentum
@@ -12,12 +13,14 @@ from stacktide.operators.prompts import build_prompts
 from stacktide.operators.ranking import latest, number_rows, top_per_group
 from stacktide.operators.snapshots import validate_raw
 from stacktide.plans.index import all_queries
+from stacktide.plans.streams import stream_snapshot_folder
 from stacktide.session import overridden
 from stacktide.sources.deliveries import Deliveries
 from stacktide.sources.snapshot_folder import read_snapshots
 from stacktide.sources.tables import read_records, read_table
-from tests.awkward import delivery, signal
-from tests.support import TODAY, days_ago, frame, tuples
+from stacktide.streaming import loads
+from tests.awkward import RULES, delivery, signal
+from tests.support import TODAY, days_ago, frame, tuples, write_tables
 
 
 def plan(rows) -> str:
@@ -63,6 +66,29 @@ def test_one_day_of_a_folder_is_listed_alone(spark, tmp_path):
     assert read_snapshots(spark, str(tmp_path / "7"), 7, days_ago(9)).isEmpty()
 
 
+def test_folder_stream_starts_no_task_per_file(spark, tmp_path, monkeypatch):
+    files = [delivery([{"repo_name": "ada/kiln"}], feed_id=feed) for feed in range(400)]
+    data_dir = write_tables(tmp_path, snapshot_files=files, keyword_rules=RULES)
+    start, started = loads.start, []
+
+    def noted(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(loads, "start", noted)
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"}):
+        assert stream_snapshot_folder(spark, data_dir).count() == len(files)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(started[0].runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_replies_are_not_broadcast(spark, data_dir):
+    records = validate_raw(Deliveries(read_table(spark, data_dir, "snapshot_files")).unchecked([TODAY]))
+    assert re.search(r"SortMergeJoin \[prompt_key#\d+, _slice", plan(labeler_for(spark, data_dir)(records)))
+
+
 def test_load_skips_the_files_of_other_days(spark, data_dir, tmp_path):
     from_table = Deliveries(read_table(spark, data_dir, "snapshot_files")).unchecked([TODAY])
     assert f"EqualTo(file_name,{TODAY}.json)" in plan(from_table)
