@@ -9,10 +9,13 @@ from stacktide.defaults import SITE_URL, SNIPPET_CHARS
 from stacktide.operators.captures import latest_captures, listing_entries, source_fallback
 from stacktide.operators.lookups import attach_lookups
 from stacktide.schemas import LISTING_KEY
-from stacktide.session import Stage, checkpointed, staging
+from stacktide.session import Stage, checkpointed, overridden, staging
 from stacktide.sources.snapshot_archive import SnapshotArchive
 from stacktide.sources.tables import read_table
 
+# Left to itself, Spark hands each Python worker thousands of whole pages at once.
+PAGE_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 class Captures(NamedTuple):
     """The responses that a crawler recorded."""
@@ -40,7 +43,8 @@ def build_snapshots(
 ) -> DataFrame:
     """The entries of every captured listing, completed with their topics and README snippets."""
     parsed = latest_captures(captures.trending_pages, captures.search_results, limit, site_url)
-    entries = stage(listing_entries(source_fallback(parsed)))
+    with overridden(parsed.sparkSession, PAGE_BATCHES):
+        entries = stage(listing_entries(source_fallback(parsed)))
     return attach_lookups(entries, captures.topic_payloads, captures.readme_payloads, chars)
 
 
