graph_neighbours: work on vectors in batches, not row by row

Symptom: graph_neighbours spent most of its CPU in the JVM on moving and comparing vectors one row at a time.
Evidence: on 51,282 vectors one hop shuffled 2.4 million copies of query vectors and took 41 s of JVM CPU in the stage with the interpreted distance; the build sorted offers as arrays of structs, and every walk sorted all rows by vector.
Fix: queries and nodes meet in bounded tiles, where NumPy sums the same distances in the same order; offers are flat lists merged from sorted batches; only crowded buckets are looked up; equal vectors are matched once per search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 974 -> 916 s, shuffle 4.31 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.24 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 176 -> 103 MB; at 6 GB of input CPU 21524 -> 9658 s, shuffle 134.01 -> 128.79 GB, spill 257.93 -> 4.21 GB, read 56.51 -> 56.55 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 1410 -> 279 MB; with hot keys, at 0.6 GB of input CPU 956 -> 908 s, shuffle 3.46 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 103 MB.

@@ -43,6 +43,19 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     return (batch[span] for batch in batches for span in text_spans(batch["text"], limit))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """`batches` that are sorted by a non-null `key`, cut so that no group is split, with the groups' offsets."""
+    rest = None
+    for batch in filter(len, batches):
+        batch = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        starts = np.unique(batch[key].to_numpy(), return_index=True)[1]
+        if len(starts) > 1:
+            yield batch[: starts[-1]], starts
+        rest = batch[starts[-1] :]
+    if rest is not None:
+        yield rest, offsets_of([len(rest)])
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all `texts`, which must hold no null, and their offsets."""
     texts = texts.cast(pa.large_binary())

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacktide.functions.binding import once
-from stacktide.llm.arrays import flat_lists
-from stacktide.llm.neighbour_graph import NeighbourGraph, entry_buckets, usable_vectors
-from stacktide.operators.joins import lookup
+from stacktide.llm.arrays import as_lists, flat_lists, offsets_of, owners, places_in, spans
+from stacktide.llm.neighbour_graph import DEGREE, NeighbourGraph, entry_buckets, usable_vectors
+from stacktide.operators.joins import hot_keys, lookup
 from stacktide.operators.ranking import top_per_group
 from stacktide.session import Stage, staged, staging
 
@@ -23,7 +23,14 @@ MAX_BEAM_WIDTH = 6400
 MIN_RECALL = 0.95
 RECALL_QUERIES = 500
 SCAN_QUERIES = 2000
-DISTANCE = "sqrt(aggregate(zip_with(wanted, vector, (a, b) -> a - b), 0D, (sum, gap) -> sum + gap * gap))"
+# So many queries form a party, which fetches a node only once in a hop.
+PARTY_QUERIES = 2000
+# A party's visits are cut into tiles whose nodes hold at most about this many components and links.
+TILE_NUMBERS = 3_000_000
+# Bounds the node ids that are broadcast, so that a hop with few visits needn't shuffle the whole graph.
+FEW_VISITS = 50_000
+# Bounds the copies of query vectors that a Python worker makes at once.
+SPLIT_VISITS = 10_000
 
 
 def search(
@@ -48,11 +55,12 @@ def search(
         sample = stage(_sampled(asked, RECALL_QUERIES))
         others = asked.join(F.broadcast(sample.select("vec_id")), "vec_id", "anti")
         truth = stage(_scan_block(graph, sample, k))
+        copies = stage(_copies(graph, k))
         for width in _widths(graph, max(beam_width, 2 * (k + 1))):
-            found = _walk(graph, sample, k, width, stage)
+            found = _walk(graph, copies, sample, k, width, stage)
             if _recall(found, truth) >= min_recall:
                 if not others.isEmpty():
-                    found = found.union(_walk(graph, others, k, width, stage))
+                    found = found.union(_walk(graph, copies, others, k, width, stage))
                 break
         else:
             found = truth
@@ -121,7 +129,17 @@ def _scan_block(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
     return _ranked(nearest.where("vec_id != query_id"), k)
 
 
-def _walk(graph: NeighbourGraph, asked: DataFrame, k: int, beam_width: int, keep: Stage) -> DataFrame:
+def _copies(graph: NeighbourGraph, k: int) -> DataFrame:
+    """Each `node` with the `vec_id` of the first k + 1 rows that have its vector. No query can return others."""
+    # Sorting by a digest first spares nearly all comparisons of whole vectors.
+    rows, nodes = (side.withColumn("digest", F.xxhash64("vector")) for side in (graph.rows, graph.nodes))
+    same_vector = ["digest", "vector"]
+    return top_per_group(rows, same_vector, ["vec_id"], k + 1).join(nodes, same_vector).select("node", "vec_id")
+
+
+def _walk(
+    graph: NeighbourGraph, copies: DataFrame, asked: DataFrame, k: int, beam_width: int, keep: Stage
+) -> DataFrame:
     """What a beam of one width finds. Only the result, staged by `keep`, outlives the call."""
     front = max(2 * (k + 1), beam_width // 8)
     with staging(asked.sparkSession, "graph-walk") as stage:
@@ -133,29 +151,79 @@ def _walk(graph: NeighbourGraph, asked: DataFrame, k: int, beam_width: int, keep
             .selectExpr("*", "pending AS seen", "CAST(array() AS array<struct<distance: double, node: bigint>>) beam")
         )
         beams = searching.limit(0)
-        while not searching.isEmpty():
-            moved = stage(_hop(searching, graph.nodes, beam_width, front))
+        while (left := searching.selectExpr("count(*) AS queries", "sum(size(pending)) AS visits").first()).visits:
+            visited = _visit(graph, searching, beam_width, left.queries, left.visits)
+            moved = stage(_hop(searching, visited, beam_width, front))
             searching, beams = moved.where("size(pending) > 0"), beams.union(moved.where("size(pending) = 0"))
         reached = beams.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
-        # Of rows with equal vectors, no query can return any but the first k + 1.
-        copies = top_per_group(graph.rows, ["vector"], ["vec_id"], k + 1).join(graph.nodes, "vector")
-        found = lookup(reached, copies.select("node", "vec_id"), ["node"], ["query_id"], "inner")
+        found = lookup(reached, copies, ["node"], ["query_id"], "inner", strategy="merge")
         return keep(_ranked(found.where("vec_id != query_id"), k))
 
 
-def _hop(searching: DataFrame, nodes: DataFrame, beam_width: int, front: int) -> DataFrame:
-    """Visit each query's `pending` nodes, update its `beam`, and find the next nodes not yet `seen`."""
+def _visit(graph: NeighbourGraph, searching: DataFrame, beam_width: int, queries: int, visits: int) -> DataFrame:
+    """The `distance` and `links` of each `pending` node that is near enough for its query's beam.
+
+    Queries and nodes meet in tiles of one party and one block of nodes, so a vector travels once per
+    tile and not once per visit. More `queries` or `visits` give more tiles, not larger ones, also if
+    all queries visit the same node.
+    """
+    dimensions = graph.hyperplanes.dimensions
+    parties = math.ceil(queries / PARTY_QUERIES)
+    blocks = math.ceil(visits / parties * (dimensions + DEGREE) / TILE_NUMBERS)
+
+    def block_of(node: Column) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    def measure(requests: pa.Table, nodes: pa.Table) -> pa.Table:
+        pending, offsets = flat_lists(requests["pending"].combine_chunks())
+        places = places_in(pa.array(pending), nodes["node"].combine_chunks())
+        askers, places = owners(offsets)[places >= 0], places[places >= 0]
+        wanted = flat_lists(requests["wanted"].combine_chunks())[0].reshape(-1, dimensions)
+        points = flat_lists(nodes["vector"].combine_chunks())[0].reshape(-1, dimensions)
+        distances = np.sqrt(sum((a[askers] - b[places]) ** 2 for a, b in zip(wanted.T, points.T)))
+        near = distances <= requests["bound"].to_numpy()[askers]
+        found = nodes.select(["node", "links"]).take(places[near])
+        columns = [requests["query_id"].take(askers[near]), distances[near], *found.columns]
+        return pa.table(columns, ["query_id", "distance", "node", "links"])
+
+    party = F.pmod(F.xxhash64("query_id"), F.lit(parties)).alias("party")
     bound = F.coalesce(F.get("beam", beam_width - 1)["distance"], F.lit(math.inf)).alias("bound")
-    visits = searching.select("query_id", "wanted", bound, F.explode("pending").alias("node"))
+    asking = searching.select(party, "query_id", "wanted", bound, "pending")
+    needed = asking.select("party", F.explode("pending").alias("node")).distinct()
+    nodes = graph.nodes.join(F.broadcast(needed), "node", "semi") if visits <= FEW_VISITS else graph.nodes
+    # A node is needed at most once per party, so there is no hot one to look for.
+    none_hot = hot_keys(needed.limit(0), ["node"])
+    # Spark would size the needed nodes by the few queries that they come from, and broadcast them.
+    fetched = lookup(needed, nodes, ["node"], ["party"], "inner", none_hot, strategy="merge")
+    tiles = fetched.withColumn("block", block_of(F.col("node"))).groupBy("party", "block")
+    requests = _per_block(asking.withColumn("blocks", F.transform("pending", block_of)), blocks)
+    schema = "query_id bigint, distance double, node bigint, links array<bigint>"
+    return requests.groupBy("party", "block").cogroup(tiles).applyInArrow(measure, schema)
+
+
+def _per_block(asking: DataFrame, blocks: int) -> DataFrame:
+    """A row for each query and `block`, with the `pending` nodes that its list `blocks` places there."""
+    passed_on = ["party", "query_id", "wanted", "bound"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in spans(batch["pending"].value_lengths().to_numpy(), SPLIT_VISITS):
+                pending, offsets = flat_lists(batch["pending"][span])
+                pairs = owners(offsets) * blocks + flat_lists(batch["blocks"][span])[0]
+                distinct, sizes = np.unique(pairs, return_counts=True)
+                askers, block = np.divmod(distinct, blocks)
+                repeated = batch[span].select(passed_on).take(askers)
+                lists = as_lists(pending[np.argsort(pairs)], offsets_of(sizes))
+                yield pa.record_batch([*repeated.columns, block, lists], [*passed_on, "block", "pending"])
+
+    schema = "party bigint, query_id bigint, wanted array<double>, bound double, block bigint, pending array<bigint>"
+    return asking.mapInArrow(split, schema)
+
+
+def _hop(searching: DataFrame, visited: DataFrame, beam_width: int, front: int) -> DataFrame:
+    """Update each query's `beam` by the nodes that it has `visited`, and find the next ones not yet `seen`."""
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "node", "links"))), 1, beam_width)
-    # Spark would size the visits by the few queries that they come from, and broadcast them.
-    arrivals = (
-        lookup(visits, nodes, ["node"], ["query_id"], "inner", strategy="merge")
-        .select("query_id", "node", "links", "bound", once(F.expr(DISTANCE)).alias("distance"))
-        .where("distance <= bound")
-        .groupBy("query_id")
-        .agg(nearest.alias("new"))
-    )
+    arrivals = visited.groupBy("query_id").agg(nearest.alias("new"))
     newcomers = "coalesce(transform(new, one -> struct(one.distance, one.node)), array())"
     onward = "flatten(filter(new, one -> one.distance <= last AND one.links IS NOT NULL).links)"
     advanced = f"arrays_overlap(slice(beam.node, 1, {front}), new.node)"

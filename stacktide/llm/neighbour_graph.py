@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stacktide.llm.arrays import as_lists, flat_lists, offsets_of
+from stacktide.llm.arrays import as_lists, flat_lists, offsets_of, whole_groups
 from stacktide.operators.joins import lookup
 from stacktide.operators.ranking import top_per_group
-from stacktide.session import staged, staging
+from stacktide.session import Stage, staged, staging
 
 DEGREE = 28
 TABLES = 16
@@ -83,10 +83,11 @@ def build_graph(
         points = distinct.where(F.size("vector") == dimensions)
         hyperplanes = _hyperplanes(points, count, dimensions, seed)
         bucketed = stage(points.withColumn("buckets", hyperplanes.buckets()))
-        lists = stage(_merged(_offers(_first_groups(bucketed), degree), degree))
+        lists = stage(_merged(_offers(_first_groups(bucketed, stage), degree), degree))
         for _ in range(max_steps):
             offers = _offers(_neighbourhoods(lists, points, degree), degree)
-            lists = stage(_merged(offers.union(lists.selectExpr("node", "near", "near.node AS before")), degree))
+            held = lists.selectExpr("node", "near.node AS others", "near.square AS squares", "near.node AS before")
+            lists = stage(_merged(offers.union(held), degree))
             if not lists.agg(F.sum("gained") > min_gain * F.sum(F.size("near"))).first()[0]:
                 break
         edges = _limited_edges(lists, degree).selectExpr("other AS node", "node AS other")
@@ -127,12 +128,15 @@ def _hyperplanes(points: DataFrame, count: int, dimensions: int, seed: int) -> H
     return Hyperplanes(normals, np.median(heights, axis=2) if planes else np.zeros((TABLES, 0)))
 
 
-def _first_groups(bucketed: DataFrame) -> DataFrame:
+def _first_groups(bucketed: DataFrame, stage: Stage) -> DataFrame:
     """Every node in each of its buckets. A crowded bucket is dealt into several groups."""
-    members = bucketed.select("node", _compact_vector(), F.explode("buckets").alias("bucket"))
+    members = bucketed.select("node", _compact_vector(), "buckets").withColumn("bucket", F.explode("buckets"))
     parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * BUCKET_NODES)).alias("parts"))
-    group = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), "parts")).alias("group")
-    dealt = lookup(members, parts, ["bucket"], ["node"], "inner")
+    # Knowing how few buckets are crowded, Spark needn't shuffle the vectors to find them.
+    crowded = stage(parts.where("parts > 1"))
+    part = F.pmod(F.xxhash64("bucket", "node"), F.coalesce("parts", F.lit(1)))
+    group = F.xxhash64("bucket", part).alias("group")
+    dealt = lookup(members, crowded, ["bucket"], ["node"])
     return dealt.select(group, "node", "vector", F.lit(math.inf).cast("float").alias("limit"))
 
 
@@ -160,23 +164,23 @@ def _offers(members: DataFrame, count: int) -> DataFrame:
     """For each member of each group, the `count` nearest others there whose squared distance beats its limit."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, limits, vectors = batch["members"].flatten().flatten()
-            points = flat_lists(vectors)[0].reshape(len(nodes), -1)
+        for batch, groups in whole_groups(batches, "group"):
+            nodes = batch["node"]
+            points = flat_lists(batch["vector"])[0].reshape(len(nodes), -1)
             others, squares = np.zeros((len(nodes), count), np.int64), np.full((len(nodes), count), np.inf, "f4")
-            for start, end in pairwise(batch["members"].offsets.to_pylist()):
+            for start, end in pairwise(groups.tolist()):
                 places, values = _nearest_within(points[start:end], count)
                 others[start:end, : places.shape[1]] = start + places
                 squares[start:end, : places.shape[1]] = values
-            better = squares < limits.to_numpy()[:, None]
-            near = pa.StructArray.from_arrays([squares[better], nodes.take(others[better])], ["square", "node"])
-            offers = pa.record_batch({"node": nodes, "near": as_lists(near, offsets_of(better.sum(axis=1)))})
-            yield offers.filter(better.any(axis=1))
+            better = squares < batch["limit"].to_numpy()[:, None]
+            offsets = offsets_of(better.sum(axis=1))
+            columns = [nodes, as_lists(nodes.take(others[better]), offsets), as_lists(squares[better], offsets)]
+            yield pa.record_batch(columns, ["node", "others", "squares"]).filter(better.any(axis=1))
 
-    gathered = F.sort_array(F.collect_list(F.struct("node", "limit", "vector"))).alias("members")
-    groups = members.repartition("group").groupBy("group").agg(gathered)
-    offers = groups.mapInArrow(compare, "node bigint, near array<struct<square: float, node: bigint>>")
-    return offers.withColumn("before", F.lit(None).cast("array<bigint>"))
+    in_order = members.repartition("group").sortWithinPartitions("group", "node")
+    offers = in_order.mapInArrow(compare, "node bigint, others array<bigint>, squares array<float>")
+    # Empty and not null, since Spark is slow to turn a long run of null lists into Arrow.
+    return offers.withColumn("before", F.array().cast("array<bigint>"))
 
 
 def _nearest_within(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,19 +197,36 @@ def _nearest_within(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndar
 
 def _merged(offers: DataFrame, degree: int) -> DataFrame:
     """Each node's nearest distinct offers, and how many it `gained` over the list it had `before`."""
-    offered = F.sort_array(F.flatten(F.collect_list("near")))
-    return (
-        offers.repartition("node")
-        .groupBy("node")
-        .agg(offered.alias("offered"), F.flatten(F.collect_list("before")).alias("before"))
-        .selectExpr("*", "explode(array(offered.node)) AS others")
-        .selectExpr("*", f"slice(array_distinct(others), 1, {degree}) AS kept")
-        .selectExpr(
-            "node",
-            "transform(kept, other -> offered[array_position(others, other) - 1]) AS near",
-            "size(array_except(kept, before)) AS gained",
-        )
-    )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, groups in whole_groups(batches, "node"):
+            (others, offsets), (squares, _) = flat_lists(batch["others"]), flat_lists(batch["squares"])
+            kept = [
+                start + _nearest_distinct(others[start:end], squares[start:end], degree)
+                for start, end in pairwise(offsets[groups].tolist())
+            ]
+            places = np.concatenate(kept)
+            near = pa.StructArray.from_arrays([squares[places], others[places]], ["square", "node"])
+            before, before_offsets = flat_lists(batch["before"])
+            yield pa.record_batch(
+                {
+                    "node": batch["node"].take(groups[:-1]),
+                    "near": as_lists(near, offsets_of([len(one) for one in kept])),
+                    "before": as_lists(before, before_offsets[groups]),
+                }
+            )
+
+    in_order = offers.repartition("node").sortWithinPartitions("node")
+    schema = "node bigint, near array<struct<square: float, node: bigint>>, before array<bigint>"
+    gained = F.size(F.array_except("near.node", "before")).alias("gained")
+    return in_order.mapInArrow(merge, schema).select("node", "near", gained)
+
+
+def _nearest_distinct(others: np.ndarray, squares: np.ndarray, count: int) -> np.ndarray:
+    """Where the best offer of each of the `count` nearest `others` is. Ties go to the smaller node."""
+    order = np.lexsort((others, squares))
+    firsts = np.unique(others[order], return_index=True)[1]
+    return order[np.sort(firsts)[:count]]
 
 
 def _compact_vector() -> Column:
