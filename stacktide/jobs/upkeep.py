@@ -141,11 +141,15 @@ def update_label_history(
     history = LoggedTable(warehouse.spark, warehouse.path("label_history"), LABEL_HISTORY, ["repo_name"])
     on_days = F.lit(True) if days is None else one_of_days(days)
     with staging(warehouse.spark, "label-history") as stage:
-        old, new = saved.read(days), stage(daily_labels(signals.where(on_days)))
-        differing = old.union(new).groupBy(*new.columns).count().where("count = 1")
-        touched = stage(differing.select("repo_name").distinct())
-        labels = saved.read().where(~on_days).union(new).join(touched, "repo_name", "left_semi")
-        history.put(label_history(labels), covered=touched)
+        new = stage(daily_labels(signals.where(on_days)))
+        if saved.exists():
+            differing = saved.read(days).union(new).groupBy(*new.columns).count().where("count = 1")
+            touched = stage(differing.select("repo_name").distinct())
+            labels = saved.read().where(~on_days).union(new).join(touched, "repo_name", "left_semi")
+            history.put(label_history(labels), covered=touched)
+        else:
+            # In a first build every label is new, so there is nothing to compare or to remove.
+            history.put(label_history(new))
         _renew(saved, new, days)
     return history
 

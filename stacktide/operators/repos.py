@@ -40,9 +40,7 @@ def trending_streaks(signals: DataFrame) -> DataFrame:
 
 def daily_labels(signals: DataFrame) -> DataFrame:
     """Each repository's commonest pair of `category` and `maturity` on each day that it has one."""
-    labelled = signals.dropna(subset=["category", "maturity"])
-    days = _daily_commonest(labelled.withColumn("label", F.struct("category", "maturity")), "label")
-    return days.select(*REPO_DAY_KEY, "label.*")
+    return _daily_commonest(signals.dropna(subset=["category", "maturity"]), "category", "maturity")
 
 
 def label_history(labels: DataFrame) -> DataFrame:
@@ -178,13 +176,18 @@ def _daily_stars(signals: DataFrame) -> DataFrame:
     )
 
 
-def _daily_commonest(signals: DataFrame, column: str) -> DataFrame:
-    """The commonest value per repository and day, partitioned for windows over repositories."""
+def _daily_commonest(signals: DataFrame, *columns: str) -> DataFrame:
+    """The commonest values of `columns` per repository and day, partitioned for windows over repositories.
+
+    They become one struct only after the shuffles, where a struct would widen every row.
+    """
     return (
         signals.dropna(subset=REPO_DAY_KEY)
-        .groupBy(*REPO_DAY_KEY, column)
+        .groupBy(*REPO_DAY_KEY, *columns)
         .count()
         .transform(partition_by, "repo_name")
+        .withColumn("value", F.struct(*columns))
         .groupBy("repo_name", "scraped_date")
-        .agg(commonest(column, "count").alias(column))
+        .agg(commonest("value", "count").alias("value"))
+        .select(*REPO_DAY_KEY, "value.*")
     )
