@@ -11,7 +11,7 @@ from stacktide.functions import strict_json
 from stacktide.functions.binding import once
 from stacktide.functions.cards import cards
 from stacktide.functions.text import absolute_url, clean_repo_name, parse_count
-from stacktide.operators.layout import spread
+from stacktide.operators.layout import spread, spread_few_files
 from stacktide.operators.ranking import latest
 from stacktide.schemas import LISTING_KEY
 
@@ -125,10 +125,14 @@ def latest_captures(
     page = F.struct(*CAPTURE_VERSION, page_entries(limit, site_url).alias("entries"))
     search = F.struct(*CAPTURE_VERSION, search_entries(limit).alias("entries"))
     is_needed = F.lit(all_searches) | (F.zeroifnull(F.array_size("page.entries")) == 0)
+    last_pages = latest(pages, LISTING_KEY, CAPTURE_VERSION).withColumn("has_page", F.lit(True))
+    last_searches = latest(searches, LISTING_KEY, CAPTURE_VERSION).select(
+        *LISTING_KEY, F.struct(*CAPTURE_VERSION, "status", "body").alias("last_search")
+    )
+    # Until pages are parsed, both sides are still partitioned by listing, and join without a shuffle.
     return (
-        spread(latest(pages, LISTING_KEY, CAPTURE_VERSION))
-        .select(*LISTING_KEY, page.alias("page"))
-        .join(latest(searches, LISTING_KEY, CAPTURE_VERSION), LISTING_KEY, "full")
+        spread_few_files(last_pages.join(last_searches, LISTING_KEY, "full"))
+        .select(*LISTING_KEY, F.when(F.col("has_page"), page).alias("page"), "last_search.*")
         .select(*LISTING_KEY, "page", once(F.when(F.isnotnull("capture_id") & is_needed, search)).alias("search"))
     )
 

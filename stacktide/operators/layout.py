@@ -30,6 +30,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows, cores) else rows
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """`spread` for bulky rows, which aren't worth a shuffle once they come from a file per core."""
+    return spread(rows) if len(rows.inputFiles()) < _cores(rows) else rows
+
+
 def even_out(rows: DataFrame) -> DataFrame:
     """Deal a large input's rows evenly over tasks, after a step that may have unpacked a huge one."""
     return rows if is_small(rows) else rows.hint("rebalance")

@@ -14,7 +14,7 @@ from stacktide.functions.binding import let, once
 from stacktide.functions.text import decode_base64, decode_utf8
 from stacktide.operators.captures import CAPTURE_VERSION, RATE_LIMIT_STATUSES, lookup_succeeded
 from stacktide.operators.joins import lookup
-from stacktide.operators.layout import spread
+from stacktide.operators.layout import spread_few_files
 from stacktide.operators.ranking import latest
 from stacktide.schemas import REPO_DAY_KEY
 
@@ -124,7 +124,7 @@ def _body_member(key: str) -> Column:
 
 
 def _decoded(payloads: DataFrame, name: str, value: Column) -> DataFrame:
-    return spread(payloads).withColumn(name, once(value)).drop("status", "body")
+    return spread_few_files(payloads).withColumn(name, once(value)).drop("status", "body")
 
 
 def _latest(payloads: DataFrame) -> DataFrame:

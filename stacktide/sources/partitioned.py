@@ -57,25 +57,31 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and no others."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def overwrite(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that `rows` fall into, and no others.
+
+        Rows that are `clustered` already, with few partitions in each task, are written where they are.
+        """
+        writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str], clustered: bool = False) -> None:
         """Put `rows` in place of all stored rows with their `keys`.
 
         Only the partitions that `rows` fall into are read and rewritten. Merging the same rows
-        again changes nothing.
+        again changes nothing. `clustered` is as for `overwrite`.
         """
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite(rows, clustered)
             return
         with cached(rows.selectExpr(*self.schema.names)) as rows:
             same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
             stored = self.read(self.partitions_of(rows)).alias("old")
             replaced = rows.select(*keys).distinct().alias("new")
-            self.overwrite(stored.join(replaced, same_key, "left_anti").unionByName(rows))
+            kept = stored.join(replaced, same_key, "left_anti")
+            if clustered:
+                kept = cluster_by(self._with_partition(kept), self.partition).select(*rows.columns)
+            self.overwrite(kept.unionByName(rows), clustered)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -84,12 +90,14 @@ class PartitionedTable:
         names = [f"{self.partition}={value}" for value in partitions]
         return paths.existing(self.spark, self.path, names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         typed = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
-        clustered = cluster_by(self._with_partition(typed), self.partition)
-        writer = clustered.write.format(self.file_format).partitionBy(self.partition)
+        placed = self._with_partition(typed)
+        if not clustered:
+            placed = cluster_by(placed, self.partition)
+        writer = placed.write.format(self.file_format).partitionBy(self.partition)
         return writer.option("ignoreNullFields", "false")
 
 

@@ -17,6 +17,8 @@ from stacktide.sources.snapshot_folder import write_snapshot_files
 
 LISTING = "feed_id bigint, scraped_date date, source string, part int"
 PART_ENTRIES = 1000
+# A busy day is gathered and written in shares of about this many listings.
+SHARE_LISTINGS = 250
 
 
 class SnapshotArchive:
@@ -31,18 +33,17 @@ class SnapshotArchive:
         """Save each listing's entries in place of its earlier snapshot; other listings stay.
 
         A listing that is among `covered` but has no entries is saved as empty. Entries need a
-        distinct `pos` within their listing.
+        distinct `pos` within their listing. As `covered` also tells how busy each day is, it lets
+        one shuffle gather the listings and lay them out for the days' files.
         """
         if "source" not in entries.columns:
             entries = entries.withColumn("source", F.lit(None).cast("string"))
         rows = entries.select(*LISTING_KEY, "source", F.struct("pos", *RECORD_FIELDS).alias("entry"))
-        if covered is not None:
-            rows = rows.unionByName(covered.select(*LISTING_KEY), allowMissingColumns=True)
-        part = F.expr(f"zeroifnull(entry.pos DIV {PART_ENTRIES}) AS part")
-        listings = rows.groupBy(*LISTING_KEY, part).agg(
-            F.max("source").alias("source"), F.sort_array(F.collect_list("entry")).alias("entries")
-        )
-        self._listings.merge(listings, LISTING_KEY)
+        rows = rows.withColumn("part", F.expr(f"zeroifnull(entry.pos DIV {PART_ENTRIES})"))
+        line = [*LISTING_KEY, "part"]
+        lines = rows.groupBy(*line) if covered is None else _in_shares(rows, covered).groupBy(*line, "share")
+        listings = lines.agg(F.max("source").alias("source"), F.sort_array(F.collect_list("entry")).alias("entries"))
+        self._listings.merge(listings, LISTING_KEY, clustered=covered is not None)
 
     def read(self, days: Collection[date] | None = None, feed_id: int | None = None) -> DataFrame:
         """One row per saved entry, with its `place` in the snapshot from 0."""
@@ -80,3 +81,18 @@ class SnapshotArchive:
             "CAST(part AS bigint) AS file_id",
             "entries AS content",
         )
+
+
+def _in_shares(rows: DataFrame, covered: DataFrame) -> DataFrame:
+    """`rows` and a blank for each `covered` listing, partitioned by day, `share` of its feeds and part."""
+    blanks = covered.select(*LISTING_KEY).distinct().withColumn("part", F.lit(0))
+    # Keyed by a date instead of its number, the broadcast would take a whole page of memory.
+    day_no = F.unix_date("scraped_date")
+    days = blanks.groupBy(day_no.alias("day_no")).agg(F.ceil(F.count("*") / SHARE_LISTINGS).alias("shares"))
+    feed = F.xxhash64("feed_id")
+    return (
+        rows.unionByName(blanks, allowMissingColumns=True)
+        .join(F.broadcast(days), day_no == F.col("day_no"), "left")
+        .withColumn("share", F.coalesce(F.pmod(feed, "shares"), feed))
+        .repartition("scraped_date", "share", "part")
+    )
